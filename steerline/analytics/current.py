@@ -82,14 +82,22 @@ def locate_line(files: DataFrame, line: str = DEFAULT_LINE) -> DataFrame:
     return records.select(*columns, marker_label().alias("label"))
 
 
+def _newest_records(results: DataFrame) -> DataFrame:
+    return result_files.result_records(result_files.newest_results(results).select("feed_id", "file_id", "body"))
+
+
+def newest_markers(results: DataFrame, line: str = DEFAULT_LINE) -> DataFrame:
+    """One line's markers from each feed's newest result file; older files never fill in."""
+    return marker_rows(filter_line(_newest_records(results), line), "feed_id")
+
+
 def map_markers(results: DataFrame, choices: DataFrame, default_line: str = DEFAULT_LINE) -> DataFrame:
     """Markers from each feed's newest result file, for the line that was picked last.
 
     Just after a change the newest file still holds the line before, and so gives no markers.
     """
     picked = first_rows(choices.where(F.col("linha").isNotNull()), ["feed_id"], F.desc("chosen_at"), F.desc("choice_id"))
-    records = result_files.result_records(result_files.newest_results(results).select("feed_id", "file_id", "body"))
-    shown = records.join(picked.select("feed_id", F.col("linha").alias("picked")), "feed_id", "left").where(
+    shown = _newest_records(results).join(picked.select("feed_id", F.col("linha").alias("picked")), "feed_id", "left").where(
         F.col("linha") == F.coalesce("picked", F.lit(default_line))
     )
     return marker_rows(shown, "feed_id", "file_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from steerline.analytics.fixes import fix_hour, located_fixes
 from steerline.functions.clock import utc_day
 from steerline.operators.ordered import Timeline, running_totals
-from steerline.operators.python_tasks import shipped
+from steerline.operators.python_tasks import map_sorted_groups
 from steerline.storage.folders import materialize
 
 _SPAN = ["codigo", "day", "span"]
@@ -48,26 +48,11 @@ def _kept_points(x: np.ndarray, y: np.ndarray, ends: np.ndarray, tolerance: floa
     return kept
 
 
-def _simplify_spans(spans: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Simplify whole spans that lie one after another, each in time order."""
-    begins = spans[_SPAN].ne(spans[_SPAN].shift()).any(axis=1).to_numpy()
+def _simplify_spans(spans: pd.DataFrame, begins: np.ndarray, tolerance: float) -> pd.DataFrame:
     ends = begins | np.append(begins[1:], True)
     return spans[_kept_points(spans["longitude"].to_numpy(), spans["latitude"].to_numpy(), ends, tolerance)]
 
 
-def _simplify_partition(batches, tolerance: float):
-    """Work batch by batch, holding back the last span of each, which may go on in the next."""
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        unfinished = rows[_SPAN].eq(rows[_SPAN].iloc[-1]).all(axis=1)
-        held = rows[unfinished]
-        if not unfinished.all():
-            yield _simplify_spans(rows[~unfinished], tolerance)
-    if held is not None:
-        yield _simplify_spans(held, tolerance)
-
-
 def _offset_column(start: Column, end: Column) -> Column:
     """:func:`_offsets` in Spark, with the same operations in the same order."""
     x, y, x0, y0 = F.col("longitude"), F.col("latitude"), start["longitude"], start["latitude"]
@@ -111,13 +96,7 @@ def simplify_tracks(positions: DataFrame, tolerance: float = 0.0005, max_span_fi
     for spans in short:
         points = points.unionByName(spans)
 
-    finish = shipped(_simplify_partition)
-    kept = (
-        points.repartition(*_SPAN)
-        .sortWithinPartitions(*_SPAN, "datahora")
-        .mapInPandas(lambda batches: finish(batches, tolerance), points.schema)
-        .drop("span")
-    )
+    kept = map_sorted_groups(points, _SPAN, ["datahora"], _simplify_spans, points.schema, tolerance).drop("span")
     kept = materialize(kept.distinct() if short else kept, "kept")
     numbered = running_totals(kept, Timeline(["codigo", "day"], ["datahora"], fix_hour()), point_no=F.lit(1))
     return numbered.select("record_id", "codigo", "day", F.col("point_no").cast("int"), "latitude", "longitude")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from steerline.analytics.fixes import MAX_GAP_S, follows_within, located_fixes, this_fix, track
 from steerline.functions import checks, geo
 from steerline.functions.clock import MILLIS, MINUTE, floor_div, utc_day
-from steerline.operators.ordered import with_neighbours
+from steerline.operators.ordered import running_totals, with_neighbours
 from steerline.operators.runs import RunRule, count_rows
 from steerline.schema import MAX_SPEED_KMH
+from steerline.storage.folders import materialize
 
 _PLACE = ("latitude", "longitude")
 
@@ -119,3 +120,30 @@ def resample_tracks(positions: DataFrame, step_s: int = MINUTE) -> DataFrame:
             (elapsed > 0).alias("interpolated"),
         )
     )
+
+
+def without_jumps(fixes: DataFrame) -> DataFrame:
+    """The fixes that are left when single leaps are hidden."""
+    return with_adjacent_fixes(fixes).where(~F.coalesce(is_jump(), F.lit(False))).select(*fixes.columns)
+
+
+def number_trips(fixes: DataFrame, *way: str) -> DataFrame:
+    """Add each fix's ``trip_no`` within its vehicle, and ``odometer_m``, which counts only the legs within trips.
+
+    A trip ends where a column of ``way`` changes or the vehicle falls silent. ``turns`` counts how
+    many of a fix's two sides are such a change, so it adds up to 2 over a trip seen from end to end.
+    """
+    previous, fix, following = F.col("previous"), this_fix(*_PLACE, *way), F.col("next")
+
+    def same_way(other: Column) -> Column:
+        return F.struct(*(other[name].alias(name) for name in way)) == F.struct(*way)
+
+    after, before = (F.coalesce(follows_within(*pair), F.lit(False)) for pair in ((previous, fix), (fix, following)))
+    goes_on = after & same_way(previous)
+    marked = with_adjacent_fixes(fixes, *way).select(
+        *fixes.columns,
+        ((after & ~same_way(previous)).cast("int") + (before & ~same_way(following)).cast("int")).alias("turns"),
+        (~goes_on).cast("int").alias("trip_no"),
+        F.when(goes_on, geo.distance_m(previous, fix)).otherwise(0.0).alias("odometer_m"),
+    )
+    return running_totals(materialize(marked, "legs"), track(), trip_no=F.col("trip_no"), odometer_m=F.col("odometer_m"))

@@ -7,19 +7,19 @@ from steerline.sources.inbox import deliveries
 from steerline.storage.folders import scratch_folder
 
 
-def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def positions(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of records."""
-    return read_table(spark, data_dir, "bus_positions")
+    return read_table(spark, folder, "bus_positions")
 
 
-def arriving_positions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def arriving_positions(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The archive of records as deliveries, in the order in which they were loaded."""
-    return deliveries(positions(spark, data_dir), "record_id")
+    return deliveries(positions(spark, folder), "record_id")
 
 
-def arriving_files(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
+def arriving_files(spark: SparkSession, folder: str, table: str) -> list[DataFrame]:
     """A table of files as deliveries, oldest first."""
-    return deliveries(read_table(spark, data_dir, table), "modified_at")
+    return deliveries(read_table(spark, folder, table), "modified_at")
 
 
 def output_root(spark: SparkSession, out: str | None, job: str) -> str:

@@ -14,7 +14,15 @@ def names() -> list[str]:
     return sorted({entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir()} - {_SHARED})
 
 
+def _text(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def with_shared_views(query: str) -> str:
+    """A query that uses the shared views, as one self-contained statement."""
+    return f"WITH {_text(_SHARED)}\nSELECT * FROM (\n{query})"
+
+
 def sql_for(name: str) -> str:
-    """One self-contained statement."""
-    shared, query = ((_FOLDER / f"{stem}.sql").read_text(encoding="utf-8") for stem in (_SHARED, name))
-    return f"WITH {shared}\nSELECT * FROM (\n{query})"
+    """The statement for one job."""
+    return with_shared_views(_text(name))

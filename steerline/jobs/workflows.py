@@ -14,13 +14,14 @@ from steerline.jobs.common import arriving_files, output_root, positions
 from steerline.plans.by_line import LineArchive
 from steerline.plans.history import DailyOutput, preview_edit, sample_lines
 from steerline.plans.step_files import read_step_files
-from steerline.plans.steps import Step, StepRefused, keep_columns, keep_line
+from steerline.plans.steps import Step, StepRefused, keep_columns, keep_line, run_chain
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS, POSITION_FIELDS
 from steerline.sources.archive import read_table, stream_table
 from steerline.sources.inbox import Inbox, cut_points, deliveries, split_at
 from steerline.storage.folders import Location
 from steerline.streaming.editing import StepFolderEditor
 from steerline.streaming.ingest import csv_workflow, json_workflow
+from steerline.streaming.job import FileSink
 from steerline.streaming.steering import SteeredFilter
 from steerline.streaming.workflow import Options, Workflow
 
@@ -50,7 +51,7 @@ LENIENT_LINE_STEP = Step(
 DISTINCT_COLUMNS_STEP = f"SELECT DISTINCT {', '.join(MAP_FIELDS)} FROM input2"
 
 
-def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the archive that the usual chain reads."""
     return positions(spark, data_dir).select("record_id", "captured_at", *MAP_FIELDS)
 
@@ -87,10 +88,43 @@ def sql_step(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
     return Workflow(source, [FAST_STEP, FAST_OR_STOPPED_STEP], root, Options(name="speeds")).run().output()
 
 
+def chained_steps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The usual chain fused into one streaming query, for when nobody needs to edit it or see between its steps."""
+    rows = run_chain(stream_table(spark, data_dir, "bus_positions"), [keep_line(), keep_columns("record_id")])
+    sink = FileSink(spark, output_root(spark, out, "fused-chain"))
+    sink.start(rows, interval=None).awaitTermination()
+    return sink.read(rows.schema)
+
+
+def csv_stream_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Export the archive as a stream to CSV with headers, and read every value back unchanged."""
+    rows = stream_table(spark, data_dir, "bus_positions")
+    sink = FileSink(spark, output_root(spark, out, "csv-export"), "csv")
+    sink.start(rows, interval=None).awaitTermination()
+    return sink.read(rows.schema)
+
+
+def steer_workflow(spark: SparkSession, data_dir: str, out: str | None = None, line: str = OTHER_LINE) -> DataFrame:
+    """Steer a chain on a timed trigger to another line for the middle third of the archive's time, and back."""
+    root = output_root(spark, out, "steer-workflow")
+    first, second, third = deliveries(_map_records(spark, data_dir), "captured_at", 3)
+    inbox = Inbox(spark, f"{root}/inbox", first.schema)
+    steps = [keep_line(), keep_columns("record_id", ":generation AS generation")]
+
+    inbox.deliver(first)
+    with Workflow(inbox.stream(), steps, root, Options(name="steered")) as workflow:
+        workflow.start(PLAYBACK_INTERVAL).drain()
+        for picked, records in ((line, second), (DEFAULT_LINE, third)):
+            workflow.steer(picked)
+            inbox.deliver(records)
+            workflow.drain()
+    return workflow.output()
+
+
 def swap_step_query(spark: SparkSession, data_dir: str, out: str | None = None, edit_at: datetime = EDIT_AT) -> DataFrame:
     """Edit the second step of a running chain three times; only the edit that keeps moving vehicles is sound."""
     root = output_root(spark, out, "swap-step")
-    before, after = split_at(map_records(spark, data_dir), "captured_at", [F.lit(edit_at)])
+    before, after = split_at(_map_records(spark, data_dir), "captured_at", [F.lit(edit_at)])
     inbox = Inbox(spark, f"{root}/inbox", before.schema)
     projection = keep_columns("record_id", ":generation AS generation")
     edits = [projection.sql.replace("SELECT", "SELEC"), projection.sql.replace(", trajeto", ""), f"{projection.sql} WHERE velocidade > 0 AND NOT isnan(velocidade)"]
@@ -113,7 +147,7 @@ def replay_history(
 ) -> DataFrame:
     """Change the line of a running chain, recompute its whole history, and go on streaming."""
     root = output_root(spark, out, "replay")
-    before, after = split_at(map_records(spark, data_dir), "captured_at", [F.lit(edit_at)])
+    before, after = split_at(_map_records(spark, data_dir), "captured_at", [F.lit(edit_at)])
     inbox = Inbox(spark, f"{root}/inbox", before.schema)
     steps = [keep_line(), keep_columns("record_id", ":generation AS generation", "captured_at")]
 
@@ -129,7 +163,7 @@ def replay_history(
 def step_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows in and out of both steps, with the archive played back as one batch per day."""
     root = output_root(spark, out, "step-progress")
-    records = map_records(spark, data_dir)
+    records = _map_records(spark, data_dir)
     days = sorted(row.day for row in records.select(utc_day("captured_at").alias("day")).distinct().collect())
     inbox = Inbox(spark, f"{root}/inbox", records.schema)
     workflow = Workflow(inbox.stream(), [keep_line(), keep_columns()], root, Options(name="counted", track_progress=True))

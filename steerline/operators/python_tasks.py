@@ -1,12 +1,51 @@
-"""Running a function of this library inside Python workers that do not have it installed."""
+"""Numpy over many small groups at a time."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
-def shipped(function: Callable) -> Callable:
-    """Have a function, and the helpers from its module that it calls, travel with each task."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Re-cut batches so that none ends in the middle of a group."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        unfinished = batch[keys].eq(batch[keys].iloc[-1]).all(axis=1)
+        if not unfinished.all():
+            yield pd.concat([*held, batch[~unfinished]], ignore_index=True)
+            held = []
+        held.append(batch[unfinished])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[..., pd.DataFrame],
+    schema: StructType | str,
+    *arguments,
+) -> DataFrame:
+    """Like ``applyInPandas``, but one call gets many whole groups, so small ones cost little.
+
+    ``function(groups, begins, *arguments)`` gets groups one after another, each in ``order``, and a
+    boolean array that marks each group's first row. The keys are not null, and the caller keeps
+    groups small enough for a task. The function's module travels with the task, so executors need
+    not have this library installed.
+    """
+    keys = list(keys)
+    for module in (__name__, function.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in _whole_groups(batches, keys):
+            columns = [groups[key].to_numpy() for key in keys]
+            begins = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+            yield function(groups, begins, *arguments)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)

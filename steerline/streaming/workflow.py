@@ -194,7 +194,15 @@ class Workflow:
         ones are left as they are. Unlike a swap, a replay may change the step's columns.
         """
         with self._lock:
-            chain = [self._edited(number, sql, params), *self.steps[number:]]
+            self.replay_steps(number, [self._edited(number, sql, params), *self.steps[number:]])
+
+    def replay_steps(self, number: int, steps: Sequence[Step | str]) -> None:
+        """As :meth:`replay`, with new definitions for a step and all later ones at once."""
+        chain = as_steps(steps)
+        with self._lock:
+            self._stage(number)
+            if len(chain) != len(self._stages) - number + 1:
+                raise StepRefused(number, f"this workflow has {len(self._stages)} steps; use a new root for others")
             generation = self.generation + 1
             footprints = self._try(number, chain)
             self._restart(number, [_Stage(*pair, generation, generation) for pair in zip(chain, footprints)])
