@@ -32,16 +32,15 @@ def fleet_rollup(positions: DataFrame) -> DataFrame:
     """
     levels = ["day", "linha", "sentido"]
     per_vehicle = positions.withColumn("day", utc_day("captured_at")).groupBy(*levels, "codigo").agg(*speed_totals())
-    return (
-        per_vehicle.rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("n_records").alias("n_records"),
-            F.count_distinct("codigo").alias("n_vehicles"),
-            mean_speed(),
-        )
-        .select("depth", *levels, "n_records", "n_vehicles", "mean_speed")
-    )
+    figures = [
+        F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records"),
+        F.count_distinct("codigo").alias("n_vehicles"),
+        mean_speed(),
+    ]
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    by_level = per_vehicle.groupingSets([levels[:3], levels[:2], levels[:1]], *levels).agg(depth, *figures)
+    overall = per_vehicle.agg(F.lit(0).alias("depth"), *figures)
+    return by_level.unionByName(overall, allowMissingColumns=True).select("depth", *levels, *overall.columns[1:])
 
 
 def peak_fleet(positions: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Service as riders meet it: the nearest buses, waits, bunching and riding times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steerline.analytics.fixes import MAX_GAP_S, fix_hour, follows_within, located_fixes, this_fix, track
+from steerline.analytics.fixes import MAX_GAP_S, fix_hour, follows_within, this_fix, timely_records, track
 from steerline.functions import checks
 from steerline.functions.clock import MILLIS, MINUTE, QUARTER_HOUR, floor_div, period_start, utc_day
 from steerline.operators import spatial
@@ -24,9 +24,16 @@ def located_stations(stations: DataFrame) -> DataFrame:
     return stations.where(checks.has_position()).select("station_id", "latitude", "longitude")
 
 
-def with_station(fixes: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the ``station_id`` that each fix is at, or null."""
-    return spatial.with_nearest_place(fixes, located_stations(stations), STATION_RADIUS_M, "station_id")
+def station_sightings(positions: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
+    """Timely, located records, once for each ``station_id`` that they are near or once with null."""
+    records = timely_records(positions, checks.has_position(), "latitude", "longitude", *columns)
+    near = spatial.join_within(records, located_stations(stations), STATION_RADIUS_M, "station", how="left")
+    return near.select("codigo", "datahora", "record_id", *columns, "station.station_id", "distance_m")
+
+
+def station_fixes(sightings: DataFrame) -> DataFrame:
+    """Each fix once, at the nearest station of its first record. One ranking settles both."""
+    return first_rows(sightings, ["codigo", "datahora"], "record_id", "distance_m", "station_id")
 
 
 def nearest_buses(positions: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
@@ -58,7 +65,7 @@ def station_arrivals(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """The moments at which a vehicle of a line and direction comes near a station after being away.
 
     Sightings are first reduced to the first and last of each five minutes. Within such a slot no gap
-    is long enough to make a new arrival.
+    is long enough to make a new arrival, and the calendar bounds the number of slots in a window.
     """
     keys = ["station_id", "linha", "sentido", "codigo"]
     usable = checks.has_vehicle() & checks.has_line() & checks.has_direction() & checks.has_position()
@@ -69,9 +76,8 @@ def station_arrivals(positions: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy(*keys, floor_div("datahora", MAX_GAP_S * MILLIS).alias("slot"))
         .agg(F.min("datahora").alias("datahora"), F.max("datahora").alias("until"))
     )
-    away = F.col("datahora") - F.col("previous.until")
-    linked = with_neighbours(slots, Timeline(keys, ["slot"], floor_div("slot", 100_000)), "until")
-    return linked.where(away.isNull() | (away > MAX_GAP_S * MILLIS)).select(*keys, "datahora")
+    away = F.col("datahora") - F.lag("until").over(Window.partitionBy(*keys).orderBy("slot"))
+    return slots.withColumn("arrives", away.isNull() | (away > MAX_GAP_S * MILLIS)).where("arrives").select(*keys, "datahora")
 
 
 def station_headways(positions: DataFrame, stations: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def station_headways(positions: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_links(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """The pairs of stations that buses drove between at least twice, with the lower median time as ``cost``."""
-    at_station = with_station(located_fixes(positions), stations).where(F.col("station_id").isNotNull())
+    at_station = station_fixes(station_sightings(positions, stations)).where(F.col("station_id").isNotNull())
     hops = (
         with_neighbours(at_station.select("codigo", "datahora", "station_id"), track(), "datahora", "station_id")
         .where((F.col("station_id") != F.col("next.station_id")) & follows_within(this_fix(), F.col("next"), _LONGEST_HOP_S))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from steerline.sources.archive import read_table
-from steerline.sources.inbox import deliveries
+from steerline.sources.inbox import cut_points, deliveries, split_at
 from steerline.storage.folders import scratch_folder
 
 
@@ -12,14 +12,23 @@ def positions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bus_positions")
 
 
+def files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of files whose bodies are about to be parsed.
+
+    Text compresses tenfold, so a table too small to give every core a split is spread over them first.
+    """
+    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, "file_id") if rows.rdd.getNumPartitions() < cores else rows
+
+
 def arriving_positions(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The archive of records as deliveries, in the order in which they were loaded."""
     return deliveries(positions(spark, folder), "record_id")
 
 
-def arriving_files(spark: SparkSession, folder: str, table: str) -> list[DataFrame]:
+def arriving_files(spark: SparkSession, folder: str, table: str, parts: int = 2) -> list[DataFrame]:
     """A table of files as deliveries, oldest first."""
-    return deliveries(read_table(spark, folder, table), "modified_at")
+    return split_at(files(spark, folder, table), "modified_at", cut_points(read_table(spark, folder, table), "modified_at", parts))
 
 
 def output_root(spark: SparkSession, out: str | None, job: str) -> str:

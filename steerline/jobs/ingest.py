@@ -5,10 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerline.jobs.common import arriving_files, output_root
+from steerline.jobs.common import arriving_files, files, output_root
 from steerline.schema import POSITION_FIELDS
 from steerline.sources import csv_snapshots, json_snapshots
-from steerline.sources.archive import read_table
 from steerline.sources.inbox import Inbox, split_at
 from steerline.storage.tables import VersionedTable
 from steerline.streaming.ingest import FileBatches, SnapshotConverter, SnapshotLoader, SourceCounts, records_of_both
@@ -16,27 +15,27 @@ from steerline.streaming.ingest import FileBatches, SnapshotConverter, SnapshotL
 
 def snapshot_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Classify every raw snapshot file. The broken ones are stored with their bodies, under ``status=invalid``."""
-    files = json_snapshots.classify_snapshots(read_table(spark, data_dir, "json_files"))
+    classified = json_snapshots.classify_snapshots(files(spark, data_dir, "json_files"))
     table = VersionedTable(spark, output_root(spark, out, "snapshot-validation"), ["status"], rebalance=False)
-    table.replace(files.withColumn("body", F.when(F.col("status") == "invalid", F.col("body"))))
+    table.replace(classified.withColumn("body", F.when(F.col("status") == "invalid", F.col("body"))))
     return table.read().select("file_id", "feed_id", "status", "n_records", "message", "captured_at")
 
 
 def skip_error_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that hold an array of records, with its length."""
-    documents = json_snapshots.parse_documents(read_table(spark, data_dir, "json_files"), POSITION_FIELDS[:1])
+    documents = json_snapshots.parse_documents(files(spark, data_dir, "json_files"), POSITION_FIELDS[:1])
     usable = json_snapshots.skip_error_snapshots(documents)
     return usable.select("file_id", "feed_id", "file_name", F.array_size("records").alias("n_records"))
 
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per record of every usable JSON body."""
-    return json_snapshots.json_records(read_table(spark, data_dir, "json_files").select("file_id", "body"))
+    return json_snapshots.json_records(files(spark, data_dir, "json_files").select("file_id", "body"))
 
 
 def record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each feed's records carry, and where a header from the first record would lose one."""
-    return json_snapshots.record_keys(read_table(spark, data_dir, "json_files"))
+    return json_snapshots.record_keys(files(spark, data_dir, "json_files"))
 
 
 def convert_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -51,9 +50,9 @@ def consume_once(
 ) -> DataFrame:
     """Load snapshots in three separate runs, of which the last finds nothing new, and return the ledger."""
     root = output_root(spark, out, "consume-once")
-    files = read_table(spark, data_dir, "json_files")
-    inbox = Inbox(spark, f"{root}/inbox", files.schema)
-    for delivery in split_at(files, "modified_at", [F.lit(first_run_at)]):
+    snapshots = files(spark, data_dir, "json_files")
+    inbox = Inbox(spark, f"{root}/inbox", snapshots.schema)
+    for delivery in split_at(snapshots, "modified_at", [F.lit(first_run_at)]):
         inbox.deliver(delivery)
         SnapshotLoader(spark, root).run(inbox.stream())
     loader = SnapshotLoader(spark, root)
@@ -63,24 +62,24 @@ def consume_once(
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's column names and types; ``csv_snapshots.feed_schema`` turns them into a stream's schema."""
-    return csv_snapshots.infer_columns(read_table(spark, data_dir, "csv_files")).drop("place")
+    return csv_snapshots.infer_columns(files(spark, data_dir, "csv_files")).drop("place")
 
 
 def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the CSV lines that the first step accepts."""
-    return csv_snapshots.drop_malformed(read_table(spark, data_dir, "csv_files").select("file_id", "body"))
+    return csv_snapshots.drop_malformed(files(spark, data_dir, "csv_files").select("file_id", "body"))
 
 
 def csv_malformed_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine the CSV lines that the first step drops, each with its reason."""
     quarantine = VersionedTable(spark, output_root(spark, out, "csv-quarantine"))
-    quarantine.replace(csv_snapshots.malformed_lines(read_table(spark, data_dir, "csv_files").select("file_id", "body")))
+    quarantine.replace(csv_snapshots.malformed_lines(files(spark, data_dir, "csv_files").select("file_id", "body")))
     return quarantine.read()
 
 
 def csv_load_by_header(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load CSV files of any layout into one table. Lines that do not fit are kept whole, under ``part=set_aside``."""
-    lines = csv_snapshots.lines_by_header(read_table(spark, data_dir, "csv_files").select("file_id", "body"))
+    lines = csv_snapshots.lines_by_header(files(spark, data_dir, "csv_files").select("file_id", "body"))
     fits, values = F.col("fits"), [*POSITION_FIELDS, "extra"]
     table = VersionedTable(spark, output_root(spark, out, "csv-load"), ["part"], rebalance=False)
     table.replace(
@@ -108,7 +107,7 @@ def stream_union_sources(spark: SparkSession, data_dir: str, out: str | None = N
     tables = ("json_files", "csv_files")
     inboxes = [Inbox(spark, f"{root}/{table}", "file_id bigint, feed_id bigint, body string") for table in tables]
     for arrivals in zip(*(arriving_files(spark, data_dir, table) for table in tables)):
-        for inbox, files in zip(inboxes, arrivals):
-            inbox.deliver(files.select("file_id", "feed_id", "body"))
+        for inbox, rows in zip(inboxes, arrivals):
+            inbox.deliver(rows.select("file_id", "feed_id", "body"))
         counts.run(records_of_both(*(inbox.stream() for inbox in inboxes)))
     return counts.result()

@@ -1,12 +1,13 @@
+-- isfinite is spelt out because DuckDB drops a range check that a file's statistics, which ignore NaN, satisfy.
 records AS (
     SELECT *,
            epoch_us(captured_at) AS poll_us,
            (captured_at AT TIME ZONE 'UTC')::DATE AS day,
            datahora::HUGEINT * 1000 - epoch_us(captured_at) AS ahead_us,
-           coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+           coalesce(isfinite(latitude + longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
                     AND NOT (latitude = 0 AND longitude = 0), false) AS located,
            coalesce(sentido IN ('ida', 'volta'), false) AS directed,
-           coalesce(velocidade BETWEEN 0 AND 150, false) AS sane_speed
+           coalesce(isfinite(velocidade) AND velocidade BETWEEN 0 AND 150, false) AS sane_speed
     FROM bus_positions
 ),
 timely AS (
@@ -20,7 +21,8 @@ fixes AS (
 ),
 located_stations AS (
     SELECT * FROM stations
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+    WHERE isfinite(latitude + longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+      AND NOT (latitude = 0 AND longitude = 0)
 ),
 near_station AS (
     SELECT r.record_id, s.station_id,

@@ -207,7 +207,7 @@ def edit_running_workflow(spark: SparkSession, data_dir: str, out: str | None =
     (folder / "1/filter.sql").publish_text("SELECT * FROM input1 WHERE linha = :usual")
     (folder / "2/columns.sql").publish_text(projection)
     params = {"usual": DEFAULT_LINE, "other": line}
-    first, second, third = deliveries(read_table(spark, data_dir, "csv_files"), "modified_at", 3)
+    first, second, third = arriving_files(spark, data_dir, "csv_files", 3)
     inbox = Inbox(spark, f"{root}/inbox", first.schema)
 
     inbox.deliver(first)

@@ -38,6 +38,11 @@ class Timeline:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_crowded_blocks(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, Timeline]:
     """Cut blocks by range instead, if any holds more than a task's fair share of the rows.
 
@@ -46,7 +51,7 @@ def split_crowded_blocks(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame
     """
     sizes = rows.groupBy(*timeline.keys, timeline.block.alias(BLOCK)).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     if not total or largest <= max(_SMALL_BLOCK_ROWS, total / tasks):
         return rows, timeline
     ranged = rows.repartitionByRange(4 * tasks, *timeline.keys, *timeline.order)

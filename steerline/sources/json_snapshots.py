@@ -4,6 +4,8 @@ All functions take file rows with a ``body``, in batch or as a stream, and pass
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,9 @@ from steerline.schema import MESSAGE_KEY, POSITION_FIELDS, POSITION_TYPES, RECOR
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NAME_WITH_TIME = r"\Abrt_(\d{14})\.json\z"
 
-# Spark reads a bare 3E1 as "30.0". Quoting such numbers first keeps a line code's spelling.
-_EXACT_FIELDS = "|".join(name for name, kind in POSITION_TYPES.items() if kind != "double")
-_BARE_FRACTION = (
-    rf'("(?:{_EXACT_FIELDS})"\s*+:\s*+)(?=-0|-?\d++[.eE])'
+_TEXT_FIELDS = [name for name, kind in POSITION_TYPES.items() if kind == "string"]
+_BARE_NUMBER_IN_TEXT_FIELD = (
+    rf'("(?:{"|".join(_TEXT_FIELDS)})"\s*+:\s*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
 )
 
@@ -40,18 +41,29 @@ def capture_time() -> Column:
     return F.when((digits != "") & ~digits.startswith("0000"), instant)
 
 
-def _records_one_by_one(body: Column, record_type: str) -> Column:
-    """The slow way, for arrays that hold more than objects; any such element becomes null.
+def _may_be_respelt(records: Column, fields: Sequence[str]) -> Column:
+    """Whether a text field may have held a bare number such as ``3E1`` or ``-0``, which Spark reads as 30.0 or 0."""
+
+    def suspicious(text: Column) -> Column:
+        return (text.contains(".") & ~text.contains(" ")) | ((text == "0") & F.col("body").contains("-0"))
+
+    texts = [name for name in fields if name in _TEXT_FIELDS]
+    return F.exists(records, lambda record: reduce(or_, (suspicious(record[name]) for name in texts), F.lit(False)))
+
+
+def _records_one_by_one(record_type: str) -> Column:
+    """The slow, careful way: bare numbers keep their spelling, and an element that is no object becomes null.
 
     Variants tell an object from a string that spells one, but refuse repeated keys.
     """
+    body = F.regexp_replace("body", _BARE_NUMBER_IN_TEXT_FIELD, '$1"$2"')
     variants = F.from_json(body, f"{RECORDS_KEY} array<variant>", _STRICT)[RECORDS_KEY]
     texts = F.from_json(body, f"{RECORDS_KEY} array<string>", _STRICT)[RECORDS_KEY]
     elements = F.coalesce(F.transform(variants, lambda element: F.to_json(element)), texts)
     return F.transform(elements, lambda text: F.when(text.startswith("{"), F.from_json(text, record_type)))
 
 
-def _parse(files: DataFrame, record_type: str) -> DataFrame:
+def _parse(files: DataFrame, record_type: str, fields: Sequence[str] = ()) -> DataFrame:
     """Add ``well_formed``, ``message`` and ``records``, which is null unless the key holds an array.
 
     ``from_json`` stops reading after the first value, so the body is parsed as the first element
@@ -59,23 +71,21 @@ def _parse(files: DataFrame, record_type: str) -> DataFrame:
     through a generator, which keeps later filters from parsing the body again.
     """
     document_type = f"struct<{RECORDS_KEY} array<{record_type}>, {MESSAGE_KEY} variant, _end int>"
-    text, size = F.col("_text"), F.octet_length("_text")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), size.cast("string"), F.lit("}]"))
-    parsed = files.withColumn("_text", F.regexp_replace("body", _BARE_FRACTION, '$1"$2"')).withColumn(
-        "_parts", F.explode_outer(F.array(F.from_json(wrapped, f"array<{document_type}>", _STRICT)))
-    )
+    size = F.octet_length("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"_end":'), size.cast("string"), F.lit("}]"))
+    parsed = files.withColumn("_parts", F.explode_outer(F.array(F.from_json(wrapped, f"array<{document_type}>", _STRICT))))
 
     document, closing = F.get("_parts", 0), F.get("_parts", 1)
     well_formed = F.coalesce(document.isNotNull() & (closing["_end"] == size), F.lit(False))
-    message = document[MESSAGE_KEY]
-    records = F.coalesce(document[RECORDS_KEY], _records_one_by_one(text, record_type))
+    message, quick = document[MESSAGE_KEY], document[RECORDS_KEY]
+    records = F.when(quick.isNull() | _may_be_respelt(quick, fields), _records_one_by_one(record_type)).otherwise(quick)
     return parsed.withColumns(
         {
             "well_formed": well_formed,
             "message": F.when(well_formed & (F.schema_of_variant(message) == "STRING"), message.cast("string")),
             "records": F.when(well_formed, records),
         }
-    ).drop("_text", "_parts")
+    ).drop("_parts")
 
 
 def parse_documents(files: DataFrame, fields: Sequence[str] = POSITION_FIELDS) -> DataFrame:
@@ -84,7 +94,7 @@ def parse_documents(files: DataFrame, fields: Sequence[str] = POSITION_FIELDS) -
     Adds ``well_formed``, true for exactly one JSON object; ``message``, the feed's error text; and
     ``records``, the given fields of each record as raw text, null for error responses.
     """
-    return _parse(files, "struct<" + ", ".join(f"{name} string" for name in fields) + ">")
+    return _parse(files, "struct<" + ", ".join(f"{name} string" for name in fields) + ">", fields)
 
 
 def skip_error_snapshots(documents: DataFrame) -> DataFrame:

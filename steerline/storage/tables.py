@@ -15,6 +15,10 @@ from steerline.storage import csv_format
 from steerline.storage.folders import CommitLog, Location
 
 _WHOLE_TABLE = ""
+_MAX_WRITES_PER_PARTITION = 32
+
+# Up to this many partitions, each task may as well write a file to all of them.
+_FEW_PARTITIONS = 6
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,7 +39,7 @@ class VersionedTable:
     The first column of ``partition_by`` is the unit of replacement. Its values must be non-null
     numbers, dates or plain words. A commit may name the micro-batch that made it; committing that
     batch again does nothing. Files are never changed or removed, so readers are never disturbed.
-    Turn ``rebalance`` off where partitions are so few that every task may write to each.
+    Turn ``rebalance`` off where every task has rows for only a few partitions, which saves a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), rebalance: bool = True):
@@ -87,9 +91,17 @@ class VersionedTable:
         """As :meth:`read`, but a table that does not exist yet is empty, with the columns of ``rows``."""
         return self.read(partitions) if self.exists() else _no_rows(rows.sparkSession, rows.schema)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> list[str]:
+        """Add rows and return the partitions that got some, also when the latest batch is repeated.
+
+        A partition that has been added to many times is rewritten into full files.
+        """
         self.replace(rows, partitions=(), batch_id=batch_id)
+        head = self._log.latest()
+        scattered = [key for key in head["written"] if len(head["writes"][key]) > _MAX_WRITES_PER_PARTITION]
+        if scattered:
+            self._log.commit(head | self._write_files(self.read(scattered), scattered, head) | {"written": head["written"]})
+        return head["written"]
 
     def replace(
         self,
@@ -106,18 +118,9 @@ class VersionedTable:
         if self.has_batch(batch_id):
             return
         head = self._log.latest() or {"writes": {}, "last_batch": -1}
-        write_id = f"w{uuid.uuid4().hex[:16]}"
-        folder = self._data / f"write_id={write_id}"
-        _write(rows, folder.path, self.partition_by, "parquet", self.rebalance)
-        if check:
-            check(self.spark.read.schema(rows.schema).parquet(folder.path))
-
-        dropped = head["writes"].keys() if partitions is None else set(map(str, partitions))
-        writes = {key: ids for key, ids in head["writes"].items() if key not in dropped}
-        for key in self._partitions_in(folder):
-            writes[key] = [*writes.get(key, ()), write_id]
+        dropped = None if partitions is None else [str(key) for key in partitions]
         last_batch = head["last_batch"] if batch_id is None else batch_id
-        self._log.commit({"schema": rows.schema.jsonValue(), "writes": writes, "last_batch": last_batch})
+        self._log.commit(self._write_files(rows, dropped, head, check) | {"last_batch": last_batch})
 
     def merge(
         self,
@@ -133,10 +136,21 @@ class VersionedTable:
             partitions = self.partitions_of(changes)
         self.replace(combine(changes.unionByName(self.read_like(changes, partitions))), partitions, batch_id)
 
-    def compact(self, partitions: Iterable | None = None) -> None:
-        """Rewrite partitions that many appends have left in small files."""
-        partitions = None if partitions is None else list(partitions)
-        self.replace(self.read(partitions), partitions)
+    def _write_files(
+        self, rows: DataFrame, dropped: list[str] | None, head: dict, check: Callable[[DataFrame], None] | None = None
+    ) -> dict:
+        """Write rows to a new folder and describe the table that has them instead of the dropped partitions."""
+        write_id = f"w{uuid.uuid4().hex[:16]}"
+        folder = self._data / f"write_id={write_id}"
+        few = bool(dropped) and len(dropped) <= _FEW_PARTITIONS
+        _write(rows, folder.path, self.partition_by, "parquet", self.rebalance and not few)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(folder.path))
+        writes = {} if dropped is None else {key: head["writes"][key] for key in head["writes"].keys() - set(dropped)}
+        written = self._partitions_in(folder)
+        for key in written:
+            writes[key] = [*writes.get(key, ()), write_id]
+        return {"schema": rows.schema.jsonValue(), "writes": writes, "written": written}
 
     def _partitions_in(self, folder: Location) -> list[str]:
         if not self.partition_by:

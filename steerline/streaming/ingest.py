@@ -24,6 +24,7 @@ from steerline.streaming.workflow import Options, Workflow
 FILE_COLUMNS = ("file_id", "feed_id", "file_name", "modified_at", "body")
 
 _FIELDS_DDL = ", ".join(f"{name} {kind}" for name, kind in POSITION_TYPES.items())
+_BATCHES = "file_id bigint, feed_id bigint, batch_no bigint, n_lines bigint, lines_so_far bigint"
 
 
 def _name_day() -> Column:
@@ -41,7 +42,7 @@ class _ConsumeOnce(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.ledger = VersionedTable(spark, f"{root}/ledger", ["name_day"])
+        self.ledger = VersionedTable(spark, f"{root}/ledger", ["name_day"], rebalance=False)
         self._runs = CommitLog(Location(spark, f"{root}/runs"))
         self._run_no = 0
 
@@ -93,7 +94,7 @@ class SnapshotLoader(_ConsumeOnce):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.archive = VersionedTable(spark, f"{root}/archive", ["name_day"])
+        self.archive = VersionedTable(spark, f"{root}/archive", ["name_day"], rebalance=False)
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
         snapshots = files.select("feed_id", "file_id", _name_day().alias("name_day"), "body")
@@ -191,7 +192,7 @@ class FileBatches(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.batches = VersionedTable(spark, f"{root}/batches")
+        self.batches = BatchFolders(spark, f"{root}/batches", StructType.fromDDL(_BATCHES))
         self.totals = VersionedTable(spark, f"{root}/totals")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

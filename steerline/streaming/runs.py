@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerline.analytics import fixes
-from steerline.analytics.stations import with_station
+from steerline.analytics.stations import station_fixes, station_sightings
 from steerline.functions import checks
-from steerline.functions.clock import HOUR, MICROS, floor_div, micros_between, period_no
+from steerline.functions.clock import DAY, HOUR, MICROS, floor_div, micros_between, period_no
 from steerline.operators.ordered import BLOCK, Timeline, running_totals, with_neighbours
 from steerline.operators.picking import first_rows
 from steerline.operators.runs import Measure, RunRule, count_rows, distinct_values
+from steerline.storage.folders import materialize
 from steerline.storage.tables import VersionedTable
 from steerline.streaming.job import StreamJob
 
@@ -29,7 +30,7 @@ class _PiecesJob(StreamJob):
         if period_s % HOUR:
             raise ValueError("a period must be a whole number of hours")
         self.period_s = period_s
-        self.observations = VersionedTable(spark, f"{root}/observations", ["period"])
+        self.observations = VersionedTable(spark, f"{root}/observations", ["period"], rebalance=False)
         self.pieces = VersionedTable(spark, f"{root}/pieces", ["period"])
 
     @abstractmethod
@@ -42,15 +43,14 @@ class _PiecesJob(StreamJob):
 
     @abstractmethod
     def combine(self, observations: DataFrame) -> DataFrame:
-        """Stored and new observations with one row per place in the rule's order."""
+        """Observations reduced to one row per place in the rule's order."""
 
     def update_pieces(self, batch: DataFrame, batch_id: int) -> list[int]:
         """Store a batch and return the periods it touched."""
         rule, hours = self.rule(), self.period_s // HOUR
         observed = self.observe(batch).withColumn("period", floor_div(rule.timeline.block, hours))
-        periods = self.observations.partitions_of(observed)
-        self.observations.merge(observed, self.combine, batch_id, periods)
-        pieces = rule.cut(self.observations.read(periods)).withColumn("period", floor_div(BLOCK, hours))
+        periods = [int(period) for period in self.observations.append(observed, batch_id)]
+        pieces = rule.cut(self.combine(self.observations.read(periods))).withColumn("period", floor_div(BLOCK, hours))
         self.pieces.replace(pieces, periods, batch_id)
         return periods
 
@@ -77,14 +77,11 @@ class _RunsJob(_PiecesJob):
         reach = min(since, self.runs.read(affected).agg(F.min(begins)).first()[0]) if affected else since
         pieces = self.pieces.read(period for period in map(int, self.pieces.partitions()) if period >= reach)
         runs = self.rule().stitch(pieces).drop("is_latest").withColumn("period", ends)
-        self.runs.replace(runs.where(F.col("period") >= since), affected, batch_id)
+        self.runs.replace(runs.where(F.col("period") >= since), {*affected, *touched}, batch_id)
 
 
 class _FixRunsJob(_RunsJob):
-    """Runs over a vehicle's fixes, each of which counts once."""
-
-    def combine(self, observations: DataFrame) -> DataFrame:
-        return fixes.once_each(observations)
+    """Runs over a vehicle's fixes."""
 
     def time_of(self, observation: Column) -> Column:
         return F.timestamp_millis(observation["datahora"])
@@ -100,8 +97,10 @@ class StationVisits(_FixRunsJob):
         self.stations = stations
 
     def observe(self, batch: DataFrame) -> DataFrame:
-        records = fixes.timely_records(batch, checks.has_position(), "linha", "latitude", "longitude")
-        return with_station(records, self.stations).drop("latitude", "longitude")
+        return station_sightings(batch, self.stations, "linha")
+
+    def combine(self, observations: DataFrame) -> DataFrame:
+        return station_fixes(observations)
 
     def rule(self) -> RunRule:
         return RunRule(
@@ -141,6 +140,9 @@ class SpeedingEpisodes(_FixRunsJob):
     def observe(self, batch: DataFrame) -> DataFrame:
         return fixes.timely_records(batch, checks.has_speed(), "linha", "velocidade")
 
+    def combine(self, observations: DataFrame) -> DataFrame:
+        return fixes.once_each(observations)
+
     def rule(self) -> RunRule:
         def too_fast(fix: Column) -> Column:
             return fix["velocidade"] > self.limit_kmh
@@ -176,10 +178,10 @@ class VehicleSessions(_RunsJob):
     columns = ("codigo", "captured_at", "linha")
 
     def observe(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("n", F.lit(1).cast("bigint"))
+        return batch
 
     def combine(self, observations: DataFrame) -> DataFrame:
-        return observations.groupBy("period", *self.columns).agg(F.sum("n").alias("n"))
+        return observations.groupBy(*self.columns).agg(F.count("*").alias("n"))
 
     def time_of(self, observation: Column) -> Column:
         return observation["captured_at"]
@@ -254,8 +256,9 @@ class LineHistory(_PiecesJob):
             F.col("last.captured_at").alias("last_seen"),
             "n_sightings",
         )
-        in_order = Timeline(["codigo"], ["valid_from"], period_no("valid_from", HOUR))
-        numbered = with_neighbours(running_totals(periods, in_order, period_no=F.lit(1)), in_order, "valid_from")
+        in_order = Timeline(["codigo"], ["valid_from"], period_no("valid_from", DAY))
+        numbered = running_totals(materialize(periods, "periods"), in_order, period_no=F.lit(1))
+        numbered = with_neighbours(numbered, in_order, "valid_from")
         history = numbered.select(
             *("codigo", F.col("period_no").cast("int"), "linha", "valid_from"),
             *(F.col("next.valid_from").alias("valid_to"), "last_seen", "n_sightings", bucket.alias("bucket")),

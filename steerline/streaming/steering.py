@@ -18,6 +18,7 @@ _STEERED = (
     "record_id bigint, feed_id bigint, choice_id bigint, codigo string, linha string, "
     "latitude double, longitude double, sentido string, velocidade double, trajeto string"
 )
+_MATCHES = "choice_id bigint, record_id bigint, captured_at timestamp, codigo string, latitude double, longitude double"
 
 
 class SteeredFilter(StreamJob):
@@ -73,9 +74,9 @@ class ChoiceMatches(StreamJob):
             raise ValueError("a period must be at least as long as the distance of a match")
         self.within_s = within_s
         self.period_s = period_s
-        self.matches = VersionedTable(spark, f"{root}/matches")
+        self.matches = BatchFolders(spark, f"{root}/matches", StructType.fromDDL(_MATCHES))
         self.choices = VersionedTable(spark, f"{root}/choices", ["period"])
-        self.records = VersionedTable(spark, f"{root}/records", ["period"])
+        self.records = VersionedTable(spark, f"{root}/records", ["period"], rebalance=False)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("period", period_no("at", self.period_s))

@@ -1,12 +1,17 @@
 """Comparing Spark results with DuckDB or with plain Python values."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from steerline.sources.archive import SCHEMAS
 
@@ -15,9 +20,8 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     """A connection in which the archive's tables are views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = f"{data_dir}/{table}.parquet"
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+    for name in SCHEMAS:
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
@@ -27,8 +31,8 @@ def _plain(value):
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with instants in UTC whatever the time zone of the session or the machine."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
+    columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns
+    return list(zip(*([_plain(value) for value in column.to_pylist()] for column in columns)))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -61,6 +65,48 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
-    kinds = [[str(kind).partition("[")[0] for kind in table.schema.types] for table in (actual, expected)]
+    kinds = [[str(kind).partition("[")[0] for kind in side.schema.types] for side in (actual, expected)]
     assert kinds[0] == kinds[1]
     assert_rows(rows_of(actual), rows_of(expected))
+
+
+def utc(text: str) -> datetime:
+    """An instant from text such as ``2025-03-10 08:00:00``."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame from tuples, or from dicts in which missing columns are null."""
+    fields = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def archive_table(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame with the columns of one of the archive's tables."""
+    return table(spark, SCHEMAS[name], rows)
+
+
+def file_rows(spark: SparkSession, *bodies: str) -> DataFrame:
+    """Bodies as files numbered from 0."""
+    return table(spark, "file_id bigint, feed_id bigint, body string", ((number, 1, body) for number, body in enumerate(bodies)))
+
+
+def in_parallel(tasks: Mapping[Hashable, Callable[[], object]]) -> dict[Hashable, Future]:
+    """Run independent Spark work side by side, as small jobs leave most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        return {key: pool.submit(task) for key, task in tasks.items()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def haversine_m(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The great-circle distance between two (latitude, longitude) pairs."""
+    north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
+    half = math.sin(north / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(east / 2) ** 2
+    return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(half)))
