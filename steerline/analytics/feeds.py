@@ -107,7 +107,9 @@ def feed_health(log: DataFrame, positions: DataFrame, late_after_s: int = 60) ->
     """Per feed and hour: its errors, its empty, late and repeated snapshots, and the records delivered."""
     sizes = positions.groupBy("snapshot_id").count()
     good = F.col("message").isNull()
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(period_no("captured_at", MINUTE), F.lit(60)).cast("int"))
+    minute_bit = F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.pmod(period_no("captured_at", MINUTE), F.lit(60)).cast("int")
+    )
     return (
         log.join(sizes, "snapshot_id", "left")
         .groupBy("feed_id", period_start("captured_at", HOUR).alias("hour_start"))
@@ -130,8 +132,12 @@ def snapshot_changes(log: DataFrame, positions: DataFrame) -> DataFrame:
     Each sighting is counted under its own snapshot and under the next, then paired up by vehicle.
     """
     snapshots = good_snapshots(log).select("snapshot_id", "feed_id", "captured_at")
-    linked = with_neighbours(*split_crowded_blocks(snapshots, _by_capture_time("feed_id", "snapshot_id")), "snapshot_id")
-    records = positions.where(checks.has_vehicle()).select("snapshot_id", "codigo", "record_id", "latitude", "longitude")
+    linked = with_neighbours(
+        *split_crowded_blocks(snapshots, _by_capture_time("feed_id", "snapshot_id")), "snapshot_id"
+    )
+    records = positions.where(checks.has_vehicle()).select(
+        "snapshot_id", "codigo", "record_id", "latitude", "longitude"
+    )
     sightings = first_rows(records, ["snapshot_id", "codigo"], "record_id").join(
         linked.select("snapshot_id", F.col("next.snapshot_id").alias("next_id")), "snapshot_id"
     )
@@ -140,7 +146,12 @@ def snapshot_changes(log: DataFrame, positions: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("as_previous") == int(as_previous), F.col(coordinate)))
 
     pairs = (
-        sightings.select("codigo", "latitude", "longitude", F.posexplode(F.array("snapshot_id", "next_id")).alias("as_previous", "snapshot_id"))
+        sightings.select(
+            "codigo",
+            "latitude",
+            "longitude",
+            F.posexplode(F.array("snapshot_id", "next_id")).alias("as_previous", "snapshot_id"),
+        )
         .where(F.col("snapshot_id").isNotNull())
         .groupBy("snapshot_id", "codigo")
         .agg(

@@ -25,8 +25,15 @@ def speed_tiles(positions: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame
     """
     finest = max(zooms)
     on_map = checks.has_position() & F.col("latitude").between(-85, 85) & (F.col("longitude") < 180)
-    fine = positions.where(on_map).withColumns(geo.map_tile(finest)).groupBy("tile_x", "tile_y", "codigo", "linha").agg(*speed_totals())
-    coarser = {axis: F.call_function("shiftright", F.col(axis), finest - F.col("zoom")) for axis in ("tile_x", "tile_y")}
+    fine = (
+        positions.where(on_map)
+        .withColumns(geo.map_tile(finest))
+        .groupBy("tile_x", "tile_y", "codigo", "linha")
+        .agg(*speed_totals())
+    )
+    coarser = {
+        axis: F.call_function("shiftright", F.col(axis), finest - F.col("zoom")) for axis in ("tile_x", "tile_y")
+    }
     return (
         fine.withColumn("zoom", F.explode(F.lit(list(zooms))))
         .withColumns(coarser)
@@ -46,7 +53,9 @@ def stop_clusters(positions: DataFrame) -> DataFrame:
     A cluster is named after its least cell.
     """
     standing = positions.where(checks.has_vehicle() & checks.has_position() & (F.col("velocidade") == 0))
-    visits = materialize(standing.groupBy(geo.cell_id(_STOP_CELLS_PER_DEGREE).alias("cell"), "codigo").count(), "visits")
+    visits = materialize(
+        standing.groupBy(geo.cell_id(_STOP_CELLS_PER_DEGREE).alias("cell"), "codigo").count(), "visits"
+    )
     dense = visits.groupBy("cell").agg(F.sum("count").alias("n_records"), F.count("*").alias("n_vehicles"))
     dense = dense.where(F.col("n_vehicles") >= 2).select("cell", "n_records")
 

@@ -77,7 +77,12 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     )
     span, cut = F.col("span"), F.col("cut")
     halves = F.when(time == cut, F.array(span, cut)).when(time > cut, F.array(cut)).otherwise(F.array(span))
-    return spanned.join(cuts, _SPAN, "left").where(cut.isNotNull() | is_end).withColumn("span", F.explode(halves)).select(*points.columns)
+    return (
+        spanned.join(cuts, _SPAN, "left")
+        .where(cut.isNotNull() | is_end)
+        .withColumn("span", F.explode(halves))
+        .select(*points.columns)
+    )
 
 
 def simplify_tracks(positions: DataFrame, tolerance: float = 0.0005, max_span_fixes: int = 500_000) -> DataFrame:

@@ -44,7 +44,9 @@ def nearest_buses(positions: DataFrame, stations: DataFrame, count: int = 3) ->
     )
     last = first_rows(records, ["quarter_start", "codigo"], F.desc("captured_at"), F.desc("record_id"))
     vehicles = materialize(last.drop("captured_at"), "vehicles")
-    nearest = spatial.nearest_points(located_stations(stations), vehicles, "station_id", "quarter_start", "record_id", count)
+    nearest = spatial.nearest_points(
+        located_stations(stations), vehicles, "station_id", "quarter_start", "record_id", count
+    )
     return nearest.select("station_id", "quarter_start", "place", "record_id", "codigo", "linha", "distance_m")
 
 
@@ -52,12 +54,21 @@ def bunched_pairs(positions: DataFrame, within_m: float = 200) -> DataFrame:
     """The pairs of vehicles of one snapshot, line and direction that are that close together."""
     usable = checks.has_vehicle() & checks.has_line() & checks.has_direction() & checks.has_position()
     group = ["snapshot_id", "linha", "sentido"]
-    records = positions.where(usable & checks.is_timely(10 * MINUTE)).select(*group, "codigo", "record_id", "latitude", "longitude")
+    records = positions.where(usable & checks.is_timely(10 * MINUTE)).select(
+        *group, "codigo", "record_id", "latitude", "longitude"
+    )
     vehicles = first_rows(records, ["snapshot_id", "codigo"], "record_id").drop("record_id")
     return (
         spatial.join_within(vehicles, vehicles, within_m, "other", on=group)
         .where(F.col("codigo") < F.col("other.codigo"))
-        .select("snapshot_id", F.col("codigo").alias("codigo_a"), F.col("other.codigo").alias("codigo_b"), "linha", "sentido", "distance_m")
+        .select(
+            "snapshot_id",
+            F.col("codigo").alias("codigo_a"),
+            F.col("other.codigo").alias("codigo_b"),
+            "linha",
+            "sentido",
+            "distance_m",
+        )
     )
 
 
@@ -77,7 +88,11 @@ def station_arrivals(positions: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(F.min("datahora").alias("datahora"), F.max("datahora").alias("until"))
     )
     away = F.col("datahora") - F.lag("until").over(Window.partitionBy(*keys).orderBy("slot"))
-    return slots.withColumn("arrives", away.isNull() | (away > MAX_GAP_S * MILLIS)).where("arrives").select(*keys, "datahora")
+    return (
+        slots.withColumn("arrives", away.isNull() | (away > MAX_GAP_S * MILLIS))
+        .where("arrives")
+        .select(*keys, "datahora")
+    )
 
 
 def station_headways(positions: DataFrame, stations: DataFrame) -> DataFrame:
@@ -108,7 +123,10 @@ def station_links(positions: DataFrame, stations: DataFrame) -> DataFrame:
     at_station = station_fixes(station_sightings(positions, stations)).where(F.col("station_id").isNotNull())
     hops = (
         with_neighbours(at_station.select("codigo", "datahora", "station_id"), track(), "datahora", "station_id")
-        .where((F.col("station_id") != F.col("next.station_id")) & follows_within(this_fix(), F.col("next"), _LONGEST_HOP_S))
+        .where(
+            (F.col("station_id") != F.col("next.station_id"))
+            & follows_within(this_fix(), F.col("next"), _LONGEST_HOP_S)
+        )
         .groupBy(
             F.col("station_id").alias("source"),
             F.col("next.station_id").alias("target"),
@@ -116,12 +134,17 @@ def station_links(positions: DataFrame, stations: DataFrame) -> DataFrame:
         )
         .count()
     )
-    medians = exact_quantiles(hops, ["source", "target"], "millis", floor_div("millis", 60_000), {"cost": 0.5}, interpolate=False)
+    medians = exact_quantiles(
+        hops, ["source", "target"], "millis", floor_div("millis", 60_000), {"cost": 0.5}, interpolate=False
+    )
     return medians.where(F.col("n") >= 2).drop("n")
 
 
 def travel_times(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """The fastest riding time between all stations over those links; changing lines is free."""
     return shortest_paths(station_links(positions, stations)).select(
-        F.col("source").alias("from_station"), F.col("target").alias("to_station"), F.col("cost").alias("travel_ms"), "n_links"
+        F.col("source").alias("from_station"),
+        F.col("target").alias("to_station"),
+        F.col("cost").alias("travel_ms"),
+        "n_links",
     )

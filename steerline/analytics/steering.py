@@ -38,11 +38,15 @@ def steered_records(records: DataFrame, choices: DataFrame, default_line: str =
     return records.join(in_force, ["feed_id", "arrived_at", "linha"])
 
 
-def missed_rows(positions: DataFrame, log: DataFrame, choices: DataFrame, default_line: str = DEFAULT_LINE) -> DataFrame:
+def missed_rows(
+    positions: DataFrame, log: DataFrame, choices: DataFrame, default_line: str = DEFAULT_LINE
+) -> DataFrame:
     """Per feed and line ever in force there, the records that steering kept and those only a replay would add."""
     counts = positions.groupBy("snapshot_id", "feed_id", "captured_at", "linha").count()
     chosen = choices.select("feed_id", "linha", F.lit(True).alias("_chosen")).distinct()
-    wanted = counts.join(chosen, ["feed_id", "linha"], "left").where(F.col("_chosen") | (F.col("linha") == default_line))
+    wanted = counts.join(chosen, ["feed_id", "linha"], "left").where(
+        F.col("_chosen") | (F.col("linha") == default_line)
+    )
     timed = with_arrival_time(wanted, log).select("feed_id", "linha", "arrived_at", "count")
     kept = F.col("linha") == _line_in_force(default_line)
     return (

@@ -38,7 +38,11 @@ def trip_fixes(positions: DataFrame, *columns: str) -> DataFrame:
 def vehicle_trips(positions: DataFrame) -> DataFrame:
     """Each vehicle's track cut wherever its line or direction changes or it falls silent."""
     rule = RunRule(
-        track(), ["linha", "sentido", *_PLACE], same_trip, {"n_fixes": count_rows()}, legs={"distance_m": geo.distance_m}
+        track(),
+        ["linha", "sentido", *_PLACE],
+        same_trip,
+        {"n_fixes": count_rows()},
+        legs={"distance_m": geo.distance_m},
     )
     return rule.runs(trip_fixes(positions)).select(
         "codigo",
@@ -113,7 +117,9 @@ def resample_tracks(positions: DataFrame, step_s: int = MINUTE) -> DataFrame:
             "codigo",
             F.timestamp_millis(F.col("tick") * step).alias("minute_at"),
             *(
-                F.when(elapsed > 0, F.col(axis) + (following[axis] - F.col(axis)) * share).otherwise(F.col(axis)).alias(axis)
+                F.when(elapsed > 0, F.col(axis) + (following[axis] - F.col(axis)) * share)
+                .otherwise(F.col(axis))
+                .alias(axis)
                 for axis in _PLACE
             ),
             "linha",
@@ -146,4 +152,6 @@ def number_trips(fixes: DataFrame, *way: str) -> DataFrame:
         (~goes_on).cast("int").alias("trip_no"),
         F.when(goes_on, geo.distance_m(previous, fix)).otherwise(0.0).alias("odometer_m"),
     )
-    return running_totals(materialize(marked, "legs"), track(), trip_no=F.col("trip_no"), odometer_m=F.col("odometer_m"))
+    return running_totals(
+        materialize(marked, "legs"), track(), trip_no=F.col("trip_no"), odometer_m=F.col("odometer_m")
+    )

@@ -46,7 +46,10 @@ def convert_snapshots(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def consume_once(
-    spark: SparkSession, data_dir: str, out: str | None = None, first_run_at: datetime = datetime(2025, 3, 16, 11, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    first_run_at: datetime = datetime(2025, 3, 16, 11, tzinfo=UTC),
 ) -> DataFrame:
     """Load snapshots in three separate runs, of which the last finds nothing new, and return the ledger."""
     root = output_root(spark, out, "consume-once")

@@ -34,7 +34,9 @@ OTHER_LINE = "417A1"
 # Played-back input is there at once, so running steps need not wait seconds for their next batch.
 PLAYBACK_INTERVAL = "50 milliseconds"
 
-FAST_STEP = Step("SELECT * FROM input1 WHERE velocidade > :above AND velocidade <= :at_most", {"above": 60, "at_most": 150})
+FAST_STEP = Step(
+    "SELECT * FROM input1 WHERE velocidade > :above AND velocidade <= :at_most", {"above": 60, "at_most": 150}
+)
 FAST_OR_STOPPED_STEP = """
 SELECT record_id, 'fast' AS kind, codigo, upper(linha) AS linha, velocidade
 FROM input2
@@ -56,7 +58,9 @@ def _map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions(spark, data_dir).select("record_id", "captured_at", *MAP_FIELDS)
 
 
-def _run_on_files(workflow_over, arrivals: list[DataFrame], steps: Sequence[Step | str], root: str, name: str) -> DataFrame:
+def _run_on_files(
+    workflow_over, arrivals: list[DataFrame], steps: Sequence[Step | str], root: str, name: str
+) -> DataFrame:
     inbox = Inbox(arrivals[0].sparkSession, f"{root}/inbox", arrivals[0].schema)
     workflow = workflow_over(inbox.stream(), steps, root, Options(name=name))
     for files in arrivals:
@@ -68,7 +72,9 @@ def _run_on_files(workflow_over, arrivals: list[DataFrame], steps: Sequence[Step
 def line_filter_step(spark: SparkSession, data_dir: str, out: str | None = None, line: str = DEFAULT_LINE) -> DataFrame:
     """The first step alone: CSV files in, the well-formed records of one line out as CSV."""
     root = output_root(spark, out, "line-filter")
-    kept = _run_on_files(csv_workflow, arriving_files(spark, data_dir, "csv_files"), [keep_line(line)], root, "line_filter")
+    kept = _run_on_files(
+        csv_workflow, arriving_files(spark, data_dir, "csv_files"), [keep_line(line)], root, "line_filter"
+    )
     return kept.select("file_id", *POSITION_FIELDS)
 
 
@@ -121,13 +127,19 @@ def steer_workflow(spark: SparkSession, data_dir: str, out: str | None = None, l
     return workflow.output()
 
 
-def swap_step_query(spark: SparkSession, data_dir: str, out: str | None = None, edit_at: datetime = EDIT_AT) -> DataFrame:
+def swap_step_query(
+    spark: SparkSession, data_dir: str, out: str | None = None, edit_at: datetime = EDIT_AT
+) -> DataFrame:
     """Edit the second step of a running chain three times; only the edit that keeps moving vehicles is sound."""
     root = output_root(spark, out, "swap-step")
     before, after = split_at(_map_records(spark, data_dir), "captured_at", [F.lit(edit_at)])
     inbox = Inbox(spark, f"{root}/inbox", before.schema)
     projection = keep_columns("record_id", ":generation AS generation")
-    edits = [projection.sql.replace("SELECT", "SELEC"), projection.sql.replace(", trajeto", ""), f"{projection.sql} WHERE velocidade > 0 AND NOT isnan(velocidade)"]
+    edits = [
+        projection.sql.replace("SELECT", "SELEC"),
+        projection.sql.replace(", trajeto", ""),
+        f"{projection.sql} WHERE velocidade > 0 AND NOT isnan(velocidade)",
+    ]
 
     inbox.deliver(before)
     with Workflow(inbox.stream(), [keep_line(), projection], root, Options(name="swapped")) as workflow:
@@ -166,7 +178,9 @@ def step_progress(spark: SparkSession, data_dir: str, out: str | None = None) ->
     records = _map_records(spark, data_dir)
     days = sorted(row.day for row in records.select(utc_day("captured_at").alias("day")).distinct().collect())
     inbox = Inbox(spark, f"{root}/inbox", records.schema)
-    workflow = Workflow(inbox.stream(), [keep_line(), keep_columns()], root, Options(name="counted", track_progress=True))
+    workflow = Workflow(
+        inbox.stream(), [keep_line(), keep_columns()], root, Options(name="counted", track_progress=True)
+    )
     for day in days:
         inbox.deliver(records.where(captured_on(day, day)))
         workflow.run()
@@ -195,7 +209,9 @@ def steer_line(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     return step.result()
 
 
-def edit_running_workflow(spark: SparkSession, data_dir: str, out: str | None = None, line: str = OTHER_LINE) -> DataFrame:
+def edit_running_workflow(
+    spark: SparkSession, data_dir: str, out: str | None = None, line: str = OTHER_LINE
+) -> DataFrame:
     """Run a folder of SQL files over CSV snapshots on a timer, while the files are edited.
 
     Between the first and second third of the files the line changes, after an edit with a typing
@@ -211,10 +227,14 @@ def edit_running_workflow(spark: SparkSession, data_dir: str, out: str | None =
     inbox = Inbox(spark, f"{root}/inbox", first.schema)
 
     inbox.deliver(first)
-    with csv_workflow(inbox.stream(), read_step_files(spark, folder.path, params), root, Options(name="edited")) as workflow:
+    with csv_workflow(
+        inbox.stream(), read_step_files(spark, folder.path, params), root, Options(name="edited")
+    ) as workflow:
         editor = StepFolderEditor(workflow, folder.path)
         workflow.start(PLAYBACK_INTERVAL).drain()
-        for name, sql in (("v2", "SELECT * FROM input1 WHERE lnha = :other"), ("v3", "SELECT * FROM input1 WHERE linha = :other")):
+        for name, sql in (
+            ("v2", "SELECT * FROM input1 WHERE lnha = :other"), ("v3", "SELECT * FROM input1 WHERE linha = :other")
+        ):
             (folder / f"1/{name}.sql").publish_text(sql)
             editor.apply_edits()
         inbox.deliver(second)

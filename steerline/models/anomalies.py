@@ -68,7 +68,9 @@ def unusual_trips(positions: DataFrame, min_fixes: int = 5, min_trips: int = 5)
     usual = trips.groupBy(*_WAY).agg(
         F.count("*").alias("n_trips"),
         *(
-            F.percentile_approx(F.when(F.col("is_complete"), F.col(measure)), [0.25, 0.5, 0.75]).alias(f"usual_{measure}")
+            F.percentile_approx(
+                F.when(F.col("is_complete"), F.col(measure)), [0.25, 0.5, 0.75]
+            ).alias(f"usual_{measure}")
             for measure in ("duration_s", "distance_m")
         ),
     )

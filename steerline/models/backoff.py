@@ -18,7 +18,9 @@ class BackoffModel:
 
     def __init__(self, spark, path: str, levels: Sequence[Sequence[Column | str]], smoothing: float, default: float):
         self.table = VersionedTable(spark, path, ["level"], rebalance=False)
-        self.keys = [F.lit(0).cast("bigint"), *(F.xxhash64(F.lit(place), *features) for place, features in enumerate(levels))]
+        self.keys = [
+            F.lit(0).cast("bigint"), *(F.xxhash64(F.lit(place), *features) for place, features in enumerate(levels))
+        ]
         self.smoothing = smoothing
         self.default = default
 
@@ -27,7 +29,9 @@ class BackoffModel:
         memberships = examples.where(label.isNotNull()).select(
             label.cast("double").alias("label"), F.posexplode(F.array(*self.keys)).alias("level", "key")
         )
-        self.table.replace(memberships.groupBy("level", "key").agg(F.count("*").alias("n"), F.sum("label").alias("total")))
+        self.table.replace(
+            memberships.groupBy("level", "key").agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+        )
         return self
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
@@ -35,7 +39,9 @@ class BackoffModel:
         overall = self.table.read([0]).first()
         estimated = rows.withColumn(name, F.lit(overall.total / overall.n if overall else float(self.default)))
         for level, key in enumerate(self.keys[1:], 1):
-            groups = self.table.read([level]).select(*(F.col(column).alias(f"_{column}") for column in ("key", "n", "total")))
+            groups = self.table.read([level]).select(
+                *(F.col(column).alias(f"_{column}") for column in ("key", "n", "total"))
+            )
             refined = (F.col("_total") + self.smoothing * F.col(name)) / (F.col("_n") + self.smoothing)
             estimated = (
                 estimated.join(groups, key == F.col("_key"), "left")

@@ -29,14 +29,18 @@ class LineModel:
 
     def fit(self, fixes: DataFrame) -> "LineModel":
         """Learn from the fixes that name a line, and store the model."""
-        self.table.replace(fixes.where(checks.has_line()).groupBy("linha", geo.cell_id(_CELLS_PER_DEGREE).alias("cell")).count())
+        self.table.replace(
+            fixes.where(checks.has_line()).groupBy("linha", geo.cell_id(_CELLS_PER_DEGREE).alias("cell")).count()
+        )
         return self
 
     def predict(self, fixes: DataFrame, path_keys: list[str]) -> DataFrame:
         """Per path, its ``n_fixes`` and the ``predicted`` line; the commonest line if all its cells are new."""
         counts = self.table.read()
         lines = counts.groupBy("linha").agg(F.sum("count").alias("line_fixes"))
-        total, commonest = lines.agg(F.sum("line_fixes"), F.min_by("linha", F.struct(-F.col("line_fixes"), "linha"))).first()
+        total, commonest = lines.agg(
+            F.sum("line_fixes"), F.min_by("linha", F.struct(-F.col("line_fixes"), "linha"))
+        ).first()
         cells = counts.groupBy("cell").agg(F.sum("count").alias("cell_fixes"))
         lift = F.log1p(F.col("count") * (total or 0) / (_PRIOR_FIXES * F.col("cell_fixes")))
         evidence = counts.join(cells, "cell").select("cell", "linha", lift.alias("lift"))
@@ -49,12 +53,19 @@ class LineModel:
         score = F.col("lift") - F.col("n_known") * F.log(size + _PRIOR_FIXES) + F.log(size)
         return (
             known.join(
-                visits.join(evidence, "cell").groupBy(*path_keys, "linha").agg(F.sum(F.col("n") * F.col("lift")).alias("lift")).join(lines, "linha"),
+                visits.join(evidence, "cell")
+                .groupBy(*path_keys, "linha")
+                .agg(F.sum(F.col("n") * F.col("lift")).alias("lift"))
+                .join(lines, "linha"),
                 path_keys,
                 "left",
             )
             .groupBy(*path_keys, "n_fixes")
-            .agg(F.coalesce(F.min_by("linha", F.struct(-score, "linha")), F.lit(commonest).cast("string")).alias("predicted"))
+            .agg(
+                F.coalesce(
+                    F.min_by("linha", F.struct(-score, "linha")), F.lit(commonest).cast("string")
+                ).alias("predicted")
+            )
         )
 
 
@@ -63,7 +74,9 @@ def predict_lines(positions: DataFrame, train_before: datetime, path: str, min_f
     fixes = materialize(located_fixes(positions, "captured_at", "linha"), "fixes")
     model = LineModel(positions.sparkSession, path).fit(fixes.where(F.col("captured_at") < train_before))
     keys = ["codigo", "hour_start"]
-    later = fixes.where(F.col("captured_at") >= train_before).withColumn("hour_start", period_start("captured_at", HOUR))
+    later = fixes.where(F.col("captured_at") >= train_before).withColumn(
+        "hour_start", period_start("captured_at", HOUR)
+    )
     reported = (
         later.where(checks.has_line())
         .groupBy(*keys, "linha")

@@ -40,7 +40,9 @@ def _fit_and_predict(model: BackoffModel, examples: DataFrame, label: Column, tr
 
 def predict_speeds(positions: DataFrame, train_before: datetime, path: str) -> DataFrame:
     """The usual running speed at each fix's place and hour, as a yardstick for congestion."""
-    moving = located_fixes(positions, "captured_at", "velocidade", usable=checks.has_speed() & (F.col("velocidade") > 0))
+    moving = located_fixes(
+        positions, "captured_at", "velocidade", usable=checks.has_speed() & (F.col("velocidade") > 0)
+    )
     levels = [
         [geo.cell_id(16)],
         [geo.cell_id(64)],
@@ -59,7 +61,9 @@ def predict_directions(positions: DataFrame, train_before: datetime, path: str)
     moved = F.coalesce(follows_within(previous, fix) & (geo.distance_m(previous, fix) > _MOVED_M), F.lit(False))
     sector = F.floor(geo.heading_degrees(previous, fix) * _HEADING_SECTORS / 360)
     fixes = located_fixes(positions, "captured_at", "linha", "sentido", usable=checks.has_line())
-    steps = with_adjacent_fixes(fixes).select(*fixes.columns, moved.alias("moved"), F.when(moved, sector).alias("heading"))
+    steps = with_adjacent_fixes(fixes).select(
+        *fixes.columns, moved.alias("moved"), F.when(moved, sector).alias("heading")
+    )
     examples = carry_forward(materialize(steps, "steps"), track(), heading=F.col("heading"))
 
     levels = [
@@ -72,7 +76,9 @@ def predict_directions(positions: DataFrame, train_before: datetime, path: str)
     model = BackoffModel(positions.sparkSession, path, levels, smoothing=1, default=0.5)
     predicted = _fit_and_predict(model, examples, (actual == OUTBOUND).cast("int"), train_before)
     return predicted.select(
-        "record_id", actual.alias("actual"), F.when(F.col("estimate") >= 0.5, OUTBOUND).otherwise(INBOUND).alias("predicted")
+        "record_id",
+        actual.alias("actual"),
+        F.when(F.col("estimate") >= 0.5, OUTBOUND).otherwise(INBOUND).alias("predicted"),
     )
 
 

@@ -38,9 +38,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> D
     if not size:
         return profiles.withColumn("cluster_no", F.lit(0))
     laid_out = profiles.repartition(size // 100_000 + 1, "codigo", "day").sortWithinPartitions("codigo", "day")
-    model = KMeans(k=clusters, seed=seed, maxIter=30).fit(laid_out.select(array_to_vector(F.array(*BANDS)).alias("features")))
+    model = KMeans(k=clusters, seed=seed, maxIter=30).fit(
+        laid_out.select(array_to_vector(F.array(*BANDS)).alias("features"))
+    )
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=_band_mean)
-    distances = F.array(*(sum(F.pow(F.col(name) - share, 2) for name, share in zip(BANDS, centre)) for centre in centres))
+    distances = F.array(
+        *(sum(F.pow(F.col(name) - share, 2) for name, share in zip(BANDS, centre)) for centre in centres)
+    )
     return profiles.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 

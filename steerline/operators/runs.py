@@ -35,7 +35,8 @@ class RunRule:
 
     A run has its keys, the structs ``first`` and ``last`` with the order columns and ``columns`` of
     those rows, its ``measures``, and its ``legs``, which are sums over pairs of adjacent rows.
-    ``is_latest`` marks the run that holds its key's last row. ``continues`` and the legs take two such structs, the earlier row first.
+    ``is_latest`` marks the run that holds its key's last row.
+    ``continues`` and the legs take two such structs, the earlier row first.
 
     Runs are found per block and then joined across blocks, see :mod:`steerline.operators.ordered`.
     """

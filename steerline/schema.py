@@ -13,6 +13,7 @@ POSITION_TYPES = {
     "datahora": "bigint",
 }
 POSITION_FIELDS = tuple(POSITION_TYPES)
+POSITION_DDL = ", ".join(f"{name} {kind}" for name, kind in POSITION_TYPES.items())
 
 # The fields that the map needs, in the order of a result file.
 MAP_FIELDS = ("codigo", "linha", "latitude", "longitude", "sentido", "velocidade", "trajeto")

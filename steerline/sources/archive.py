@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steerline.schema import POSITION_TYPES
+from steerline.schema import POSITION_DDL
 from steerline.sources.folders import NEVER_TOO_OLD
 
-_POSITION_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in POSITION_TYPES.items())
 _FILE_COLUMNS = "file_id bigint, feed_id bigint, file_name string, modified_at timestamp"
 
 SCHEMAS = {
-    "bus_positions": f"record_id bigint, snapshot_id bigint, feed_id bigint, captured_at timestamp, {_POSITION_COLUMNS}",
+    "bus_positions": f"record_id bigint, snapshot_id bigint, feed_id bigint, captured_at timestamp, {POSITION_DDL}",
     "snapshot_log": (
         "snapshot_id bigint, feed_id bigint, file_name string, "
         "captured_at timestamp, arrived_at timestamp, message string"

@@ -81,14 +81,18 @@ def judge_lines(files: DataFrame) -> DataFrame:
 
 def drop_malformed(files: DataFrame) -> DataFrame:
     """The typed records of the lines that :func:`judge_lines` accepts, whichever columns are read later."""
-    typed = [parse_as(F.get("fields", place), kind).alias(name) for place, (name, kind) in enumerate(POSITION_TYPES.items())]
+    typed = [
+        parse_as(F.get("fields", place), kind).alias(name) for place, (name, kind) in enumerate(POSITION_TYPES.items())
+    ]
     return judge_lines(files).where(F.col("reason").isNull()).select(*_passed_on(files), *typed)
 
 
 def malformed_lines(files: DataFrame) -> DataFrame:
     """The lines that :func:`drop_malformed` leaves out, each with its reason."""
     rejected = judge_lines(files).where(F.col("reason").isNotNull())
-    return rejected.select(*_passed_on(files), "line_no", "reason", F.array_size("fields").alias("n_fields"), "line_text")
+    return rejected.select(
+        *_passed_on(files), "line_no", "reason", F.array_size("fields").alias("n_fields"), "line_text"
+    )
 
 
 def unexpected_headers(files: DataFrame) -> DataFrame:
@@ -150,7 +154,9 @@ def infer_columns(files: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count("*").alias("n_values"), F.max(rung).alias("rung"))
     )
-    columns = named.select("feed_id", "file_id", "names", F.posexplode_outer("names").alias("place", "column_name")).where(
+    columns = named.select(
+        "feed_id", "file_id", "names", F.posexplode_outer("names").alias("place", "column_name")
+    ).where(
         (F.col("column_name") != "") & (F.array_position("names", F.col("column_name")) == F.col("place") + 1)
     )
     per_feed = (

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steerline.functions.text import parse_as
-from steerline.operators.picking import first_rows
 from steerline.schema import MESSAGE_KEY, POSITION_FIELDS, POSITION_TYPES, RECORDS_KEY
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -73,7 +72,9 @@ def _parse(files: DataFrame, record_type: str, fields: Sequence[str] = ()) -> Da
     document_type = f"struct<{RECORDS_KEY} array<{record_type}>, {MESSAGE_KEY} variant, _end int>"
     size = F.octet_length("body")
     wrapped = F.concat(F.lit("["), "body", F.lit(',{"_end":'), size.cast("string"), F.lit("}]"))
-    parsed = files.withColumn("_parts", F.explode_outer(F.array(F.from_json(wrapped, f"array<{document_type}>", _STRICT))))
+    parsed = files.withColumn(
+        "_parts", F.explode_outer(F.array(F.from_json(wrapped, f"array<{document_type}>", _STRICT)))
+    )
 
     document, closing = F.get("_parts", 0), F.get("_parts", 1)
     well_formed = F.coalesce(document.isNotNull() & (closing["_end"] == size), F.lit(False))
@@ -122,12 +123,6 @@ def json_records(files: DataFrame, fields: Sequence[str] = POSITION_FIELDS) -> D
     return explode_records(parse_documents(files, fields))
 
 
-def first_deliveries(files: DataFrame) -> DataFrame:
-    """``file_id`` of the earliest delivery of each feed's snapshot names. Bodies are not read."""
-    listing = files.where(is_snapshot_name()).select("feed_id", "file_name", "modified_at", "file_id")
-    return first_rows(listing, ["feed_id", "file_name"], "modified_at", "file_id").select("file_id")
-
-
 def classify_snapshots(files: DataFrame) -> DataFrame:
     """Add each file's ``status``, ``n_records``, ``message`` and ``captured_at``.
 
@@ -176,7 +171,9 @@ def record_keys(files: DataFrame) -> DataFrame:
         .select("feed_id", "file_id", "place", F.inline(_last_of_repeated_keys(F.col("record"))))
     )
     per_file = entries.groupBy("feed_id", "file_id", F.col("key").alias("field")).agg(
-        F.count("*").alias("n_records"), F.count_if(F.col("value").isNull()).alias("n_null"), F.min("place").alias("first")
+        F.count("*").alias("n_records"),
+        F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.min("place").alias("first"),
     )
     return per_file.groupBy("feed_id", "field").agg(
         F.sum("n_records").alias("n_records"),

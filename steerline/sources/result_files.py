@@ -90,7 +90,9 @@ class CompactResults:
         records = explode_lines(with_lines(unseen, _LINE_END))
         days = self.table.partitions_of(records)
         if days or not self.table.exists():
-            expected = sources.where(F.col("day").isin(days)).select("file_id", count_lines(_LINE_END).alias("expected"))
+            expected = sources.where(F.col("day").isin(days)).select(
+                "file_id", count_lines(_LINE_END).alias("expected")
+            )
             merged = records.unionByName(self.table.read_like(records, days))
             self.table.replace(merged, days, check=lambda written: _check_counts(written, expected))
 

@@ -100,7 +100,9 @@ class VersionedTable:
         head = self._log.latest()
         scattered = [key for key in head["written"] if len(head["writes"][key]) > _MAX_WRITES_PER_PARTITION]
         if scattered:
-            self._log.commit(head | self._write_files(self.read(scattered), scattered, head) | {"written": head["written"]})
+            self._log.commit(
+                head | self._write_files(self.read(scattered), scattered, head) | {"written": head["written"]}
+            )
         return head["written"]
 
     def replace(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from steerline.functions.clock import HOUR, period_no, utc_day
 from steerline.operators.ordered import Timeline, running_totals, split_crowded_blocks
 from steerline.plans.steps import Step, with_fix_time
-from steerline.schema import POSITION_FIELDS, POSITION_TYPES
+from steerline.schema import POSITION_DDL, POSITION_FIELDS
 from steerline.sources import csv_snapshots, json_snapshots
 from steerline.sources.folders import admission_options
 from steerline.storage.csv_format import MILLISECOND_TIMES
@@ -23,7 +23,6 @@ from steerline.streaming.workflow import Options, Workflow
 
 FILE_COLUMNS = ("file_id", "feed_id", "file_name", "modified_at", "body")
 
-_FIELDS_DDL = ", ".join(f"{name} {kind}" for name, kind in POSITION_TYPES.items())
 _BATCHES = "file_id bigint, feed_id bigint, batch_no bigint, n_lines bigint, lines_so_far bigint"
 
 
@@ -116,7 +115,7 @@ class SnapshotConverter(_ConsumeOnce):
 
     def __init__(self, spark: SparkSession, root: str, file_per_snapshot: bool = False):
         super().__init__(spark, root)
-        records = f"feed_id bigint, name_day string, csv_name string, file_id bigint, record_no int, {_FIELDS_DDL}"
+        records = f"feed_id bigint, name_day string, csv_name string, file_id bigint, record_no int, {POSITION_DDL}"
         layout = ["feed_id", "name_day", *(["csv_name"] if file_per_snapshot else [])]
         self.converted = BatchFolders(spark, f"{root}/csv", StructType.fromDDL(records), "csv", layout)
         broken = StructType.fromDDL("file_id bigint, feed_id bigint, file_name string, body string")
@@ -161,7 +160,9 @@ def json_workflow(
 
 def header_report(spark: SparkSession, root: str) -> DataFrame:
     """The files that a :func:`csv_workflow` at this root left out because of their header."""
-    return FileSink(spark, f"{root}/other-headers").read("file_id bigint, feed_id bigint, file_name string, header string")
+    return FileSink(spark, f"{root}/other-headers").read(
+        "file_id bigint, feed_id bigint, file_name string, header string"
+    )
 
 
 def csv_workflow(
@@ -243,7 +244,10 @@ class SourceCounts(StreamJob):
         changes = per_file.select(
             "feed_id",
             "linha",
-            *(F.when(F.col("format") == name, F.col("count")).otherwise(0).alias(f"n_{name}") for name in ("json", "csv")),
+            *(
+                F.when(F.col("format") == name, F.col("count")).otherwise(0).alias(f"n_{name}")
+                for name in ("json", "csv")
+            ),
             F.lit(1).cast("bigint").alias("n_files"),
         )
         self.counts.merge(changes, lambda rows: _sum_by(rows, "feed_id", "linha"), batch_id)

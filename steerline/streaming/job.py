@@ -29,7 +29,11 @@ class FileSink:
         self.options = options or {}
 
     def start(
-        self, rows: DataFrame, interval: str | None = DEFAULT_INTERVAL, name: str | None = None, single_file: bool = False
+        self,
+        rows: DataFrame,
+        interval: str | None = DEFAULT_INTERVAL,
+        name: str | None = None,
+        single_file: bool = False,
     ) -> StreamingQuery:
         """Append a stream, going on from where the last run stopped.
 

@@ -69,4 +69,6 @@ class RouteLookup(StreamRunner):
 
     def result(self) -> DataFrame:
         """One row per record."""
-        return self._sink.read("record_id bigint, linha string, route_status string, route_linha string, listed boolean")
+        return self._sink.read(
+            "record_id bigint, linha string, route_status string, route_linha string, listed boolean"
+        )

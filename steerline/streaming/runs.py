@@ -130,7 +130,9 @@ class SpeedingEpisodes(_FixRunsJob):
 
     columns = ("record_id", "captured_at", "codigo", "datahora", "linha", "velocidade")
 
-    def __init__(self, spark: SparkSession, root: str, limit_kmh: float = 60, max_gap_s: int = 120, period_s: int = HOUR):
+    def __init__(
+        self, spark: SparkSession, root: str, limit_kmh: float = 60, max_gap_s: int = 120, period_s: int = HOUR
+    ):
         super().__init__(spark, root, period_s)
         if max_gap_s > period_s:
             raise ValueError("a period must be at least as long as the longest gap")

@@ -56,7 +56,9 @@ class SteeredFilter(StreamJob):
 def choices_and_positions(choices: DataFrame, positions: DataFrame) -> DataFrame:
     """Two streams as the one that :class:`ChoiceMatches` follows."""
     picks = choices.select("choice_id", "feed_id", "linha", F.col("chosen_at").alias("at"))
-    records = positions.select("record_id", "feed_id", "linha", F.col("captured_at").alias("at"), "codigo", "latitude", "longitude")
+    records = positions.select(
+        "record_id", "feed_id", "linha", F.col("captured_at").alias("at"), "codigo", "latitude", "longitude"
+    )
     return picks.unionByName(records, allowMissingColumns=True)
 
 

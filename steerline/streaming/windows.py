@@ -43,8 +43,12 @@ class LineWindows(StreamJob):
         keys = ["period", "linha", "window_start"]
         records, stopped = F.sum("n_records").alias("n_records"), F.sum("n_stopped").alias("n_stopped")
         periods = self.sightings.partitions_of(changes)
-        self.sightings.merge(changes, lambda rows: rows.groupBy(*keys, "codigo").agg(records, stopped), batch_id, periods)
-        totals = self.sightings.read(periods).groupBy(*keys).agg(records, F.count("codigo").alias("n_vehicles"), stopped)
+        self.sightings.merge(
+            changes, lambda rows: rows.groupBy(*keys, "codigo").agg(records, stopped), batch_id, periods
+        )
+        totals = (
+            self.sightings.read(periods).groupBy(*keys).agg(records, F.count("codigo").alias("n_vehicles"), stopped)
+        )
         self.windows.replace(totals, periods, batch_id)
 
     def result(self) -> DataFrame:
@@ -83,7 +87,9 @@ class SlidingSpeed(StreamJob):
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("period", "linha", "sentido", "window_start").agg(
-            F.sum("n_records").alias("n_records"), F.sum("speed_sum").alias("speed_sum"), F.max("max_speed").alias("max_speed")
+            F.sum("n_records").alias("n_records"),
+            F.sum("speed_sum").alias("speed_sum"),
+            F.max("max_speed").alias("max_speed"),
         )
 
     def result(self) -> DataFrame:

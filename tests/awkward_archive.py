@@ -76,10 +76,14 @@ def _drive(rng: random.Random, bus: dict, poll: dict) -> None:
     latitude, longitude = _station(poll["feed_id"] - 1, bus["stop"])
     place = (latitude + rng.choice([0, 0, 0.0001, 0.0003, 0.0013, -0.004]), longitude)
     poll_ms = int(poll["captured_at"].timestamp() * 1000)
-    age = rng.choice([0, 0, 1, 20_000, 20_000, 20_000, 33_333] * 4 + [600_000, 600_001, 3_600_000, 3_600_001, -3_600_000])
+    age = rng.choice(
+        [0, 0, 1, 20_000, 20_000, 20_000, 33_333] * 4 + [600_000, 600_001, 3_600_000, 3_600_001, -3_600_000]
+    )
     bus["fix"] = {
         **dict(zip(("latitude", "longitude"), rng.choice(BAD_PLACES) if rng.random() < 0.06 else place)),
-        "velocidade": rng.choice([0.0, 0.0, 0.0, 12.345, 2.675, 60.0, 61.5, 75.0, 80.0, 150.0] * 3 + [None, NAN, -1.0, 255.0]),
+        "velocidade": rng.choice(
+            [0.0, 0.0, 0.0, 12.345, 2.675, 60.0, 61.5, 75.0, 80.0, 150.0] * 3 + [None, NAN, -1.0, 255.0]
+        ),
         "datahora": rng.choice([poll_ms - age] * 60 + [None, 0, -1500, 10**18, -(2**63), 2**63 - 1, -62135596800000]),
     }
 
@@ -119,13 +123,17 @@ def _positions(rng: random.Random, log: list[dict]) -> list[dict]:
 
 
 def _json_record(rng: random.Random) -> str:
-    numbers = ["-20.5", '"-20.5"', "1e1", '"+.5"', '"5."', '"12,5"', '"12D"', '" 1"', '"NaN"', '""', "null", "true", "[1]"]
+    numbers = [
+        "-20.5", '"-20.5"', "1e1", '"+.5"', '"5."', '"12,5"', '"12D"', '" 1"', '"NaN"', '""', "null", "true", "[1]"
+    ]
     values = {
         "codigo": ['"007"', "42", "null", '""', "true"],
         "linha": ['"BRTLAGO"'] * 5 + ['"BRT\\u004cAGO"', '"brtlago"', "61", '"061"', "null"],
         "sentido": ['"ida"', '" volta "', "false"],
         "trajeto": [json.dumps(name) for name in NAMES] + ['{"a":[1,null]}'],
-        "datahora": ["1742034394999", '"1742034394000"', "1.742034394E12", "-1500", '"-0.9"', "1e18", "1e19", '"x"', "null"],
+        "datahora": [
+            "1742034394999", '"1742034394000"', "1.742034394E12", "-1500", '"-0.9"', "1e18", "1e19", '"x"', "null"
+        ],
         **{name: numbers for name in ("latitude", "longitude", "velocidade", "id_migracao_trajeto")},
         "Linha": ['"BRTLAGO"'],
         "extra": ['{"linha":"BRTLAGO"}', "null"],
@@ -140,9 +148,29 @@ def _json_body(rng: random.Random) -> str:
     items = [_json_record(rng) for _ in range(rng.randrange(1, 5))] + strangers
     rng.shuffle(items)
     array = f'"veiculos": [{", ".join(items)}]'
-    usable = [f"{{{array}}}"] * 12 + [f' \n{{"Message": "partial", {array}}}\n', f'{{{array}, "Message": 5}}', '{"veiculos": []}']
-    errors = ['{"Message": "no \\"data\\""}', "{}", '{"veiculos": null}', '{"veiculos": "x", "Message": ""}', '{"veiculos": {}}']
-    broken = ["", " ", "null", "<html>", f"{{{array}}}"[:-5], f"{{{array}}} x", f"[{{{array}}}]", "{}{}", "{},{}", "{'veiculos': []}"]
+    usable = (
+        [f"{{{array}}}"] * 12
+        + [f' \n{{"Message": "partial", {array}}}\n', f'{{{array}, "Message": 5}}', '{"veiculos": []}']
+    )
+    errors = [
+        '{"Message": "no \\"data\\""}',
+        "{}",
+        '{"veiculos": null}',
+        '{"veiculos": "x", "Message": ""}',
+        '{"veiculos": {}}',
+    ]
+    broken = [
+        "",
+        " ",
+        "null",
+        "<html>",
+        f"{{{array}}}"[:-5],
+        f"{{{array}}} x",
+        f"[{{{array}}}]",
+        "{}{}",
+        "{},{}",
+        "{'veiculos': []}",
+    ]
     return rng.choice([*usable, *usable, *errors, *broken, '{"Veiculos": [{}]}'])
 
 
@@ -183,7 +211,10 @@ def _result_body(rng: random.Random) -> str:
 def _files(rng: random.Random, start: datetime, body, endings: list[str]) -> list[dict]:
     files = []
     for file_id in rng.sample(range(1000), 150):
-        stem = rng.choice([f"brt_202503161{rng.randrange(3)}{rng.randrange(12):02d}00"] * 12 + ["brt_20250230100000", "brt_20250316235960", "t"])
+        stem = rng.choice(
+            [f"brt_202503161{rng.randrange(3)}{rng.randrange(12):02d}00"] * 12
+            + ["brt_20250230100000", "brt_20250316235960", "t"]
+        )
         files.append(
             {
                 "file_id": file_id,
@@ -200,8 +231,16 @@ def _choices(rng: random.Random, log: list[dict]) -> list[dict]:
     choices = []
     for choice_id in rng.sample(range(500), 60):
         poll = rng.choice([poll for poll in log if poll["feed_id"] != 3])
-        moment = poll[rng.choice(["arrived_at", "captured_at"])] + timedelta(seconds=rng.choice([0, 0, 60, -60, 60.000001, 7]))
-        choice = {"choice_id": choice_id, "feed_id": poll["feed_id"], "chosen_at": moment, "linha": rng.choice(LINES + ODD_LINES)}
+        moment = (
+            poll[rng.choice(["arrived_at", "captured_at"])]
+            + timedelta(seconds=rng.choice([0, 0, 60, -60, 60.000001, 7]))
+        )
+        choice = {
+            "choice_id": choice_id,
+            "feed_id": poll["feed_id"],
+            "chosen_at": moment,
+            "linha": rng.choice(LINES + ODD_LINES),
+        }
         choices += [choice] * rng.choice([1, 1, 1, 2])
     return [*choices, choices[0] | {"choice_id": 500, "linha": "417A1"}]
 
@@ -221,14 +260,20 @@ def _routes() -> list[dict]:
         (9.0, "3E1", shape(0, [1])),
         (0.0, "", []),
     ]
-    return [{"id_migracao_trajeto": route, "linha": line, "sentido": "ida", "shape": path} for route, line, path in rows]
+    return [
+        {"id_migracao_trajeto": route, "linha": line, "sentido": "ida", "shape": path} for route, line, path in rows
+    ]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every table."""
     rng = random.Random(seed)
     log = _polls(rng)
-    spots = [_station(city, number) for city in range(3) for number in (0, 1, 2, 2, 3, 4, 5, 7)] + BAD_PLACES[:3] + [(45.0, 90.0)]
+    spots = (
+        [_station(city, number) for city in range(3) for number in (0, 1, 2, 2, 3, 4, 5, 7)]
+        + BAD_PLACES[:3]
+        + [(45.0, 90.0)]
+    )
     day = datetime(2025, 3, 16, 10, tzinfo=UTC)
     results = _files(rng, day + timedelta(hours=13), _result_body, [".csv"] * 6 + [".CSV", ".csv.crc"])
     return {
@@ -238,7 +283,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "csv_files": _files(rng, day, _csv_body, [".csv"]),
         "result_files": [file | {"batch_id": rng.choice([None, *range(9)])} for file in results],
         "line_choices": _choices(rng, log),
-        "line_menu": [{"entry_id": 9 - place, "linha": line} for place, line in enumerate(["61", "BRTLAGO", "61", "gone", ""])],
+        "line_menu": [
+            {"entry_id": 9 - place, "linha": line} for place, line in enumerate(["61", "BRTLAGO", "61", "gone", ""])
+        ],
         "stations": [
             {"station_id": 100 - place, "nome": None, "latitude": latitude, "longitude": longitude}
             for place, (latitude, longitude) in enumerate(spots)
@@ -251,7 +298,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
     """Write an archive; tables that are not given are empty. Needs a running Spark session."""
     for name, columns in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet", row_group_size=400)
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet", row_group_size=400
+        )
 
 
 def write_awkward_archive(folder: Path, seed: int = 1) -> None:

@@ -42,7 +42,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return (math.isnan(actual) and math.isnan(expected)) or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-7)
+        return (math.isnan(actual) and math.isnan(expected)) or math.isclose(
+            actual, expected, rel_tol=1e-9, abs_tol=1e-7
+        )
     return actual == expected
 
 
@@ -89,7 +91,9 @@ def archive_table(spark: SparkSession, name: str, rows: Iterable[dict | tuple])
 
 def file_rows(spark: SparkSession, *bodies: str) -> DataFrame:
     """Bodies as files numbered from 0."""
-    return table(spark, "file_id bigint, feed_id bigint, body string", ((number, 1, body) for number, body in enumerate(bodies)))
+    return table(
+        spark, "file_id bigint, feed_id bigint, body string", ((number, 1, body) for number, body in enumerate(bodies))
+    )
 
 
 def in_parallel(tasks: Mapping[Hashable, Callable[[], object]]) -> dict[Hashable, Future]:
@@ -108,5 +112,7 @@ def plan_of(rows: DataFrame) -> str:
 def haversine_m(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The great-circle distance between two (latitude, longitude) pairs."""
     north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
-    half = math.sin(north / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(east / 2) ** 2
+    half = (
+        math.sin(north / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(east / 2) ** 2
+    )
     return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(half)))

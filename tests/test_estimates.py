@@ -31,7 +31,9 @@ def many_records(spark, count: int):
         F.timestamp_millis((START_MS + number * 7_200_000 / count).cast("bigint")).alias("captured_at"),
         F.when(number % 50 != 0, (number % 997).cast("string")).alias("codigo"),
         F.when(number % 1000 == 1, "").when(number % 10 == 3, "061").when(number % 10 != 4, "61").alias("linha"),
-        F.when(number % 97 == 0, 10**18).when(number % 13 != 0, START_MS + F.pmod(F.hash(number), F.lit(99_999))).alias("datahora"),
+        F.when(number % 97 == 0, 10**18)
+        .when(number % 13 != 0, START_MS + F.pmod(F.hash(number), F.lit(99_999)))
+        .alias("datahora"),
     )
 
 
@@ -50,7 +52,9 @@ def test_sketches_are_close_in_every_scope_and_deaf_to_repeats(spark, tmp_path):
     estimates = rows_of(once.estimates())
     assert len(estimates) == len(truth) == 12
     for scope, line, day, n_records, *estimated in estimates:
-        assert scope == {(1, 1): "line_day", (1, 0): "line", (0, 1): "day", (0, 0): "all"}[line is not None, day is not None]
+        assert scope == {
+            (1, 1): "line_day", (1, 0): "line", (0, 1): "day", (0, 0): "all"
+        }[line is not None, day is not None]
         assert n_records == truth[line, day][0]
         assert estimated == pytest.approx(truth[line, day][1:], rel=0.05)
 
@@ -67,7 +71,9 @@ def test_age_quantiles_are_within_half_a_percent_by_rank(spark):
         timed = sorted(age for age in ages[feed, day] if age is not None)
         assert (n_timed, n_untimed) == (len(timed), ages[feed, day].count(None))
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert timed[math.floor((share - 0.005) * n_timed)] <= estimate <= timed[math.ceil((share + 0.005) * n_timed)]
+            assert timed[
+                math.floor((share - 0.005) * n_timed)
+            ] <= estimate <= timed[math.ceil((share + 0.005) * n_timed)]
 
 
 def test_busy_cells_keep_their_bounds_with_far_more_cells_than_counters(spark, tmp_path):
@@ -130,13 +136,21 @@ def test_simplified_tracks_equal_the_recursive_rule(spark, max_span_fixes):
     for code, points in tracks.items():
         kept = sorted(douglas_peucker(points, 0, len(points) - 1))
         for place, (latitude, longitude) in enumerate(points):
-            fix = {"codigo": code, "captured_at": START, "datahora": START_MS + place, "latitude": latitude, "longitude": longitude}
+            fix = {
+                "codigo": code,
+                "captured_at": START,
+                "datahora": START_MS + place,
+                "latitude": latitude,
+                "longitude": longitude,
+            }
             if place in kept:
                 expected.append((len(records), code, START.date(), kept.index(place) + 1, latitude, longitude))
             records += [fix | {"record_id": len(records)}, fix | {"record_id": len(records) + 1, "latitude": 50.0}]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
     try:
-        assert_rows(simplify_tracks(archive_table(spark, "bus_positions", records), max_span_fixes=max_span_fixes), expected)
+        assert_rows(
+            simplify_tracks(archive_table(spark, "bus_positions", records), max_span_fixes=max_span_fixes), expected
+        )
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
@@ -146,7 +160,8 @@ def test_progress_has_one_batch_per_day_and_step(spark, awkward_archive):
     assert progress.where(F.col("duration_ms") >= 0).count() == progress.count()
     sql = """
         SELECT step_no, dense_rank() OVER (ORDER BY day) - 1 AS batch_no, day,
-               count(*) FILTER (step_no = 1 OR linha = 'BRTLAGO') AS rows_in, count(*) FILTER (linha = 'BRTLAGO') AS rows_out
+               count(*) FILTER (step_no = 1 OR linha = 'BRTLAGO') AS rows_in,
+               count(*) FILTER (linha = 'BRTLAGO') AS rows_out
         FROM (SELECT linha, captured_at::DATE AS day, unnest([1, 2]) AS step_no FROM bus_positions)
         GROUP BY step_no, day"""
     assert_matches_sql(progress.drop("duration_ms"), awkward_archive, sql)

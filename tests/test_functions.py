@@ -50,7 +50,9 @@ def test_days_and_periods_before_1970_begin_earlier_not_later(spark):
 
 def test_timeliness_is_exact_to_the_microsecond(spark):
     poll = utc("1970-01-01 02:00:00.000001")
-    records = table(spark, "captured_at timestamp, datahora bigint", [(poll, ms) for ms in (3600000, 3600001, 10800000, 10800001)])
+    records = table(
+        spark, "captured_at timestamp, datahora bigint", [(poll, ms) for ms in (3600000, 3600001, 10800000, 10800001)]
+    )
     assert [row[0] for row in rows_of(records.select(checks.is_timely()))] == [False, True, True, False]
 
 
@@ -79,7 +81,9 @@ def test_a_csv_line_reads_back(spark):
     values = ["plain", "a,b", 'say "hi"', "one\ntwo", "cr\rlf\r\n", " outer ", "back\\slash", "#1", "é" * 5000]
     lines = evaluate(spark, "string", values, lambda _: text.csv_line("value", "value"))
     assert list(csv.reader(lines)) == [[value, value] for value in values]
-    assert evaluate(spark, "string", [None, "", "#1"], lambda _: text.csv_line("value", "value")) == [",", '"",""', "#1,#1"]
+    assert evaluate(
+        spark, "string", [None, "", "#1"], lambda _: text.csv_line("value", "value")
+    ) == [",", '"",""', "#1,#1"]
 
 
 def test_quoted_fields_are_split_and_an_open_quote_gives_null(spark):
@@ -90,13 +94,21 @@ def test_quoted_fields_are_split_and_an_open_quote_gives_null(spark):
 
 def test_a_label_skips_nulls_and_takes_halves_up(spark):
     schema = "linha string, codigo string, sentido string, velocidade double, trajeto string"
-    records = table(spark, schema, [("61", "7", "ida", 2.675, "A X B"), ("61", None, None, None, None), ("61", "7", None, -0.001, "")])
+    records = table(
+        spark,
+        schema,
+        [("61", "7", "ida", 2.675, "A X B"), ("61", None, None, None, None), ("61", "7", None, -0.001, "")],
+    )
     assert_rows(records.select(text.marker_label()), [("61; 7; ida; 2.68; A X B",), ("61",), ("61; 7; 0.00; ",)])
 
 
-@pytest.mark.parametrize("a, b", [((-20.3, -41.5), (-20.31, -41.49)), ((10, 179.999), (10, -179.999)), ((45, 90), (-45, -90))])
+@pytest.mark.parametrize(
+    "a, b", [((-20.3, -41.5), (-20.31, -41.49)), ((10, 179.999), (10, -179.999)), ((45, 90), (-45, -90))]
+)
 def test_distance_is_the_great_circle(spark, a, b):
-    start, end = (F.struct(F.lit(float(lat)).alias("latitude"), F.lit(float(lon)).alias("longitude")) for lat, lon in (a, b))
+    start, end = (
+        F.struct(F.lit(float(lat)).alias("latitude"), F.lit(float(lon)).alias("longitude")) for lat, lon in (a, b)
+    )
     assert spark.range(1).select(geo.distance_m(start, end)).first()[0] == pytest.approx(haversine_m(a, b))
 
 

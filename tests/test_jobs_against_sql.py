@@ -18,7 +18,9 @@ def comparisons(request, spark, archives, awkward_archive):
     def compare(name: str) -> None:
         assert_matches_sql(jobs[name](spark, folder), folder, cross_checks.sql_for(name))
 
-    selected = (item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_its_sql")
+    selected = (
+        item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_its_sql"
+    )
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
     return in_parallel({name: partial(compare, name) for name in names})
 

@@ -82,7 +82,9 @@ def test_runs_are_stitched_across_blocks(rows, tracks, timeline):
         for _, members in itertools.groupby(track, lambda row: row[1]):
             times = [at for at, _ in members]
             if len(times) >= 2:
-                expected.append((key, times[0], len(times), times[-1], float(times[-1] - times[0]), times[-1] == track[-1][0]))
+                expected.append(
+                    (key, times[0], len(times), times[-1], float(times[-1] - times[0]), times[-1] == track[-1][0])
+                )
     assert_rows(rule.runs(rows).select("key", "first.at", "n", "top", "span", "is_latest"), expected)
 
 
@@ -102,7 +104,9 @@ def test_quantiles_equal_numpys(spark):
     shares = {"low": 0.15, "median": 0.5, "top": 1.0}
     for interpolate, method in ((True, "linear"), (False, "lower")):
         result = exact_quantiles(histogram, ["key"], "value", F.floor(F.col("value") / 7), shares, interpolate)
-        expected = [(key, len(v), *np.quantile(v, list(shares.values()), method=method).tolist()) for key, v in groups.items()]
+        expected = [
+            (key, len(v), *np.quantile(v, list(shares.values()), method=method).tolist()) for key, v in groups.items()
+        ]
         assert_rows(result, expected)
 
 
@@ -152,7 +156,9 @@ def test_join_within_finds_every_close_pair_once(spark):
     for number, point in enumerate(points):
         near = [(number, n, metres) for n, place in enumerate(places) if (metres := haversine_m(point, place)) <= 150]
         expected += near or [(number, None, None)]
-    assert_rows(spatial.join_within(left, right, 150, "place", how="left").select("id", "place.id", "distance_m"), expected)
+    assert_rows(
+        spatial.join_within(left, right, 150, "place", how="left").select("id", "place.id", "distance_m"), expected
+    )
 
 
 def test_nearest_points_has_no_limit_on_distance(spark):

@@ -74,13 +74,18 @@ def test_one_line_is_read_without_the_others(spark, tmp_path, records):
 
 def test_a_preview_counts_repeats_and_needs_equal_columns(records):
     old = ["SELECT linha FROM input1"]
-    assert_rows(preview_edit(records, old, ["SELECT DISTINCT linha FROM input1 WHERE linha <> ''"]), [("61", 3, 1), ("", 1, 0), (None, 1, 0)])
+    assert_rows(
+        preview_edit(records, old, ["SELECT DISTINCT linha FROM input1 WHERE linha <> ''"]),
+        [("61", 3, 1), ("", 1, 0), (None, 1, 0)],
+    )
     with pytest.raises(StepRefused, match="different columns"):
         preview_edit(records, old, ["SELECT * FROM input1"])
 
 
 def test_step_files_are_taken_in_numeric_order_and_the_newest_wins(spark, tmp_path):
-    files = {"10-last.sql": "ten", "2/query/b.sql": "old", "2/query/a.sql": "new", "2/query/.a.sql": "hidden", "1.sql": "one"}
+    files = {
+        "10-last.sql": "ten", "2/query/b.sql": "old", "2/query/a.sql": "new", "2/query/.a.sql": "hidden", "1.sql": "one"
+    }
     for age, (path, sql) in enumerate(files.items()):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text(sql)

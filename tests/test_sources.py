@@ -24,13 +24,18 @@ def test_bare_numbers_in_text_fields_keep_their_spelling(spark):
 
 
 def test_only_objects_are_records_and_they_keep_their_place(spark):
-    bodies = ['{"veiculos": [1, {"codigo": "a"}, "{\\"codigo\\": \\"b\\"}", null, [{}], {}]}', '{"veiculos": [2, {"codigo": "x", "codigo": "y"}]}']
+    bodies = [
+        '{"veiculos": [1, {"codigo": "a"}, "{\\"codigo\\": \\"b\\"}", null, [{}], {}]}',
+        '{"veiculos": [2, {"codigo": "x", "codigo": "y"}]}',
+    ]
     records = json_snapshots.json_records(file_rows(spark, *bodies))
     assert_rows(records.select("file_id", "record_no", "codigo"), [(0, 2, "a"), (0, 6, None), (1, 2, "y")])
 
 
 def test_a_body_must_be_exactly_one_object(spark):
-    bodies = ['{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\n"}', '{"a": 1}]', '{},{"_end":1}]', "5", '"{}"', "\t{}\r\n"]
+    bodies = [
+        '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\n"}', '{"a": 1}]', '{},{"_end":1}]', "5", '"{}"', "\t{}\r\n"
+    ]
     parsed = json_snapshots.parse_documents(file_rows(spark, *bodies))
     assert_rows(parsed.where("well_formed").select("body"), [("\t{}\r\n",)])
 
@@ -66,7 +71,9 @@ def test_an_inferred_schema_can_start_a_stream(spark, tmp_path):
 
 
 def test_folders_give_one_row_per_file(spark, tmp_path):
-    for path, text in {"1/a.json": "é\n{}", "1/b.txt": "no", "1/deeper/c.json": "no", "22/a.json": "x", "other/a.json": "no"}.items():
+    for path, text in {
+        "1/a.json": "é\n{}", "1/b.txt": "no", "1/deeper/c.json": "no", "22/a.json": "x", "other/a.json": "no"
+    }.items():
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(text, encoding="utf-8")
         os.utime(tmp_path / path, (NOON.timestamp(), NOON.timestamp()))
@@ -110,7 +117,9 @@ def test_errors_leave_the_last_usable_snapshot_current_however_many_they_are(spa
 
 
 def test_compaction_adds_only_new_files_and_a_second_run_writes_nothing(spark, tmp_path):
-    rows = [(1, 1, "a.csv", NOON, 0, "h\nx\nx\n"), (2, 1, "b.csv", NOON, 1, "h\n"), (3, 1, "c.csv", NOON, None, "h\nstray")]
+    rows = [
+        (1, 1, "a.csv", NOON, 0, "h\nx\nx\n"), (2, 1, "b.csv", NOON, 1, "h\n"), (3, 1, "c.csv", NOON, None, "h\nstray")
+    ]
     compact = result_files.CompactResults(spark, str(tmp_path))
     compact.add(archive_table(spark, "result_files", rows))
     files = archive_table(spark, "result_files", [*rows, (4, 1, "d.csv", NOON, 2, "h\n\ny")])

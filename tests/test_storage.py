@@ -73,7 +73,9 @@ def test_the_commit_log_finds_its_last_entry_and_refuses_a_stale_writer(spark, t
 
 
 def test_any_value_survives_csv(spark, tmp_path):
-    texts = ["a,b", 'q"x', "b\\", '\\"', "l\nm", "c\rd", "e\r\nf", " s ", "", None, "#x", "é\t", '""', "null", "x" * 50_000]
+    texts = [
+        "a,b", 'q"x', "b\\", '\\"', "l\nm", "c\rd", "e\r\nf", " s ", "", None, "#x", "é\t", '""', "null", "x" * 50_000
+    ]
     numbers = [float("nan"), float("-inf"), 0.1 + 0.2, 1e-300, None]
     times = [utc("0001-01-01 00:00:00"), utc("9999-12-31 23:59:59.999999"), None]
     rows = [(text, numbers[place % 5], times[place % 3], text) for place, text in enumerate(texts)]

@@ -79,7 +79,9 @@ def outcomes(spark, awkward_archive, tmp_path_factory):
     read = partial(read_table, spark, awkward_archive)
     records = shuffled(read("bus_positions"), "record_id", "captured_at")
     choices = shuffled(read("line_choices"), "choice_id", "chosen_at")
-    both = [choices_and_positions(*sides) for sides in zip([*choices[::-1], read("line_choices")], [*records, records[2]])]
+    both = [
+        choices_and_positions(*sides) for sides in zip([*choices[::-1], read("line_choices")], [*records, records[2]])
+    ]
     cases = {
         "last_position_upsert": (LastPositions, records),
         "live_positions": (
@@ -118,7 +120,9 @@ def test_late_rows_crashes_and_repeated_batches_do_not_change_the_result(outcome
 def test_a_session_that_spans_many_periods_is_extended_and_joined_by_late_rows(spark, tmp_path):
     def seen(minutes):
         rows = [("bus", utc("2025-03-10 00:00:00").timestamp() + 60 * minute, "61") for minute in minutes]
-        return table(spark, "codigo string, at double, linha string", rows).withColumn("captured_at", F.timestamp_seconds("at"))
+        return table(
+            spark, "codigo string, at double, linha string", rows
+        ).withColumn("captured_at", F.timestamp_seconds("at"))
 
     job = VehicleSessions(spark, str(tmp_path))
     minutes = list(range(0, 300, 5))
@@ -158,7 +162,9 @@ def test_a_load_that_is_cut_short_takes_no_snapshot_twice(spark, tmp_path):
     for batch_id, files in enumerate([FIRST_RUN, SECOND_RUN]):
         absorb_with_crashes(loader, archive_table(spark, "json_files", files), batch_id)
     assert_rows(loader.archive.read().select("codigo"), [("a",), ("a",), ("other feed",), ("b",)])
-    assert_rows(loader.result().select("file_id", "n_deliveries", "n_records"), [(3, 2, 2), (4, 1, 1), (5, 2, 0), (7, 1, 1)])
+    assert_rows(
+        loader.result().select("file_id", "n_deliveries", "n_records"), [(3, 2, 2), (4, 1, 1), (5, 2, 0), (7, 1, 1)]
+    )
 
 
 @pytest.mark.parametrize("file_per_snapshot", [False, True])
@@ -177,7 +183,11 @@ def test_a_choice_steers_one_feed_of_a_running_step_from_then_on(spark, tmp_path
     inbox, ids = Inbox(spark, str(tmp_path / "inbox"), schema), iter(range(100))
 
     def arrive(minute: int) -> None:
-        rows = [(next(ids), feed, NOON.replace(minute=minute), str(minute), line) for feed in (1, 2) for line in ("61", "it's")]
+        rows = [
+            (next(ids), feed, NOON.replace(minute=minute), str(minute), line)
+            for feed in (1, 2)
+            for line in ("61", "it's")
+        ]
         inbox.deliver(table(spark, schema, rows))
         query.processAllAvailable()
 
@@ -195,7 +205,10 @@ def test_an_empty_snapshot_clears_its_feed_and_keeps_older_ones_out(spark, tmp_p
     live = LivePositions(spark, str(tmp_path), lambda: archive_table(spark, "bus_positions", records))
 
     def deliver(batch_id: int, *snapshots: tuple[int, int, int]) -> list:
-        log = [{"snapshot_id": n, "feed_id": feed, "captured_at": NOON.replace(minute=minute)} for n, feed, minute in snapshots]
+        log = [
+            {"snapshot_id": n, "feed_id": feed, "captured_at": NOON.replace(minute=minute)}
+            for n, feed, minute in snapshots
+        ]
         live.absorb(archive_table(spark, "snapshot_log", log).select(*live.columns), batch_id)
         return sorted(rows_of(live.result().select("codigo")))
 

@@ -228,7 +228,9 @@ def test_one_csv_file_in_gives_one_file_out_oldest_first(spark, tmp_path):
 
     header = "codigo,linha,trajeto,datahora\n"
     written = sorted(Path(workflow.sink(2).path).glob("*.csv"), key=lambda path: path.stat().st_mtime_ns)
-    assert [path.read_text("utf-8") for path in written] == [f"{header}007,40,PRAÇA,2017-07-30T04:48:20.000-03:00\n", header, header]
+    assert [path.read_text("utf-8") for path in written] == [
+        f"{header}007,40,PRAÇA,2017-07-30T04:48:20.000-03:00\n", header, header
+    ]
     assert_rows(header_report(spark, root).select("file_name", "header"), [("c.csv", "linha,codigo")])
 
     drop_file(folder, "ancient.csv", f"{EXPECTED_HEADER}\n{record.format('6', '40')}", days_old=400)
