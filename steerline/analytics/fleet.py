@@ -7,6 +7,7 @@ from steerline.analytics.fixes import fixes
 from steerline.functions import checks
 from steerline.functions.clock import MINUTE, period_start, utc_day, utc_hour
 from steerline.operators.quantiles import exact_quantiles
+from steerline.storage.folders import materialize
 from steerline.storage.tables import VersionedTable
 
 # A sketch keeps 2**14 hashes: it is exact up to that many values and off by about 0.8% beyond.
@@ -68,11 +69,12 @@ def line_speeds(positions: DataFrame) -> DataFrame:
     """Per line, direction and hour of the day: the share of standing fixes and exact quantiles of the rest."""
     keys = ["linha", "sentido", "hour_of_day"]
     usable = checks.has_line() & checks.has_direction() & checks.has_speed()
-    histogram = (
+    histogram = materialize(
         fixes(positions, usable, "linha", "sentido", "velocidade")
         .withColumn("hour_of_day", utc_hour(F.timestamp_millis("datahora")))
         .groupBy(*keys, "velocidade")
-        .count()
+        .count(),
+        "speeds",
     )
     speed, count = F.col("velocidade"), F.col("count")
     n_moving = F.sum(F.when(speed > 0, count).otherwise(0))

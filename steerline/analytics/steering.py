@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from steerline.functions.clock import HOUR, period_no, seconds_between
 from steerline.operators.ordered import Timeline, as_of_join, with_neighbours
 from steerline.schema import DEFAULT_LINE
+from steerline.storage.folders import materialize
 
 
 def with_arrival_time(records: DataFrame, log: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def steered_records(records: DataFrame, choices: DataFrame, default_line: str =
 
     The line is looked up once per feed and moment; the records themselves meet only an equality join.
     """
-    moments = with_choice(records.select("feed_id", "arrived_at").distinct(), choices)
+    moments = with_choice(materialize(records.select("feed_id", "arrived_at").distinct(), "moments"), choices)
     in_force = moments.select("feed_id", "arrived_at", _line_in_force(default_line).alias("linha"), "choice.choice_id")
     return records.join(in_force, ["feed_id", "arrived_at", "linha"])
 
@@ -47,7 +48,7 @@ def missed_rows(
     wanted = counts.join(chosen, ["feed_id", "linha"], "left").where(
         F.col("_chosen") | (F.col("linha") == default_line)
     )
-    timed = with_arrival_time(wanted, log).select("feed_id", "linha", "arrived_at", "count")
+    timed = materialize(with_arrival_time(wanted, log).select("feed_id", "linha", "arrived_at", "count"), "arrivals")
     kept = F.col("linha") == _line_in_force(default_line)
     return (
         with_choice(timed, choices)

@@ -136,22 +136,27 @@ def without_jumps(fixes: DataFrame) -> DataFrame:
 def number_trips(fixes: DataFrame, *way: str) -> DataFrame:
     """Add each fix's ``trip_no`` within its vehicle, and ``odometer_m``, which counts only the legs within trips.
 
-    A trip ends where a column of ``way`` changes or the vehicle falls silent. ``turns`` counts how
-    many of a fix's two sides are such a change, so it adds up to 2 over a trip seen from end to end.
+    A trip ends where a column of ``way`` changes, which is a turn, or where the vehicle falls silent.
+    ``after_turn`` marks a fix that follows a turn; ``turn`` is the next fix if a turn follows this one.
     """
     previous, fix, following = F.col("previous"), this_fix(*_PLACE, *way), F.col("next")
 
     def same_way(other: Column) -> Column:
         return F.struct(*(other[name].alias(name) for name in way)) == F.struct(*way)
 
-    after, before = (F.coalesce(follows_within(*pair), F.lit(False)) for pair in ((previous, fix), (fix, following)))
-    goes_on = after & same_way(previous)
+    attached = F.coalesce(follows_within(previous, fix), F.lit(False))
+    goes_on = attached & same_way(previous)
     marked = with_adjacent_fixes(fixes, *way).select(
         *fixes.columns,
-        ((after & ~same_way(previous)).cast("int") + (before & ~same_way(following)).cast("int")).alias("turns"),
+        (attached & ~goes_on).alias("after_turn"),
+        F.when(follows_within(fix, following) & ~same_way(following), following).alias("turn"),
         (~goes_on).cast("int").alias("trip_no"),
         F.when(goes_on, geo.distance_m(previous, fix)).otherwise(0.0).alias("odometer_m"),
     )
-    return running_totals(
-        materialize(marked, "legs"), track(), trip_no=F.col("trip_no"), odometer_m=F.col("odometer_m")
-    )
+    totals = {name: F.col(name) for name in ("trip_no", "odometer_m")}
+    return running_totals(materialize(marked, "legs"), track(), **totals)
+
+
+def is_complete() -> Column:
+    """An aggregate over a numbered trip's fixes: whether it was followed from turn to turn."""
+    return (F.bool_or("after_turn") & (F.count("turn") > 0)).alias("is_complete")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from steerline.analytics.tracks import number_trips, trip_fixes, without_jumps
+from steerline.analytics.tracks import is_complete, number_trips, trip_fixes, without_jumps
 from steerline.functions import geo
 from steerline.functions.clock import MILLIS
 from steerline.operators.ordered import Timeline, running_totals, split_crowded_blocks
@@ -13,7 +13,7 @@ _WAY = ["linha", "sentido"]
 _TRIP = ["codigo", "trip_no"]
 _CELLS_PER_DEGREE = 1024
 
-# A place is off the usual path if the way's other trips have, on average, fewer fixes than this around it.
+# A cell is off the usual path if neither it nor any cell next to it saw this share of the way's trips.
 _RARE_SUPPORT = 0.03
 
 # A trip with a tenth of its fixes off the path is as unusual as one three deviations slow.
@@ -23,18 +23,20 @@ _PATH_WEIGHT = 30
 _IQR_IN_DEVIATIONS = 1.349
 
 
-def _off_path_fixes(points: DataFrame) -> DataFrame:
+def _off_path_fixes(points: DataFrame, usual: DataFrame) -> DataFrame:
     """Per trip, its fixes in places that the way's other trips avoid. A trip never vouches for itself."""
     visits = points.groupBy(*_WAY, *_TRIP, geo.cell_id(_CELLS_PER_DEGREE).alias("cell")).agg(F.count("*").alias("n"))
     cell_y, cell_x = geo.unpack_cell(F.col("cell"))
     around = F.array(*(geo.pack_cell(cell_y + north, cell_x + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
-    support = (
-        visits.withColumn("cell", F.explode(around))
+    rare = (
+        visits.groupBy(*_WAY, "cell")
+        .count()
+        .withColumn("cell", F.explode(around))
         .groupBy(*_WAY, "cell")
-        .agg((F.count_distinct(*_TRIP) - 1).alias("other_trips"))
+        .agg((F.max("count") - 1).alias("other_trips"))
+        .join(usual.select(*_WAY, "n_trips"), _WAY)
+        .where(F.col("other_trips") < _RARE_SUPPORT * F.col("n_trips"))
     )
-    sizes = visits.groupBy(*_WAY).agg(F.count_distinct(*_TRIP).alias("way_trips"))
-    rare = support.join(sizes, _WAY).where(F.col("other_trips") < _RARE_SUPPORT * F.col("way_trips"))
     return visits.join(rare, [*_WAY, "cell"], "left_semi").groupBy(*_TRIP).agg(F.sum("n").alias("off_path"))
 
 
@@ -60,11 +62,12 @@ def unusual_trips(positions: DataFrame, min_fixes: int = 5, min_trips: int = 5)
             F.max("datahora").alias("last"),
             F.count("*").alias("n_fixes"),
             (F.max("odometer_m") - F.min("odometer_m")).alias("distance_m"),
-            (F.sum("turns") == 2).alias("is_complete"),
+            is_complete(),
         )
         .where(F.col("n_fixes") >= min_fixes)
         .withColumn("duration_s", (F.col("last") - F.col("first")) / MILLIS)
     )
+    trips = materialize(trips, "trips")
     usual = trips.groupBy(*_WAY).agg(
         F.count("*").alias("n_trips"),
         *(
@@ -76,7 +79,7 @@ def unusual_trips(positions: DataFrame, min_fixes: int = 5, min_trips: int = 5)
     )
     measured = (
         trips.join(usual.where(F.col("n_trips") >= min_trips), _WAY)
-        .join(_off_path_fixes(points), _TRIP, "left")
+        .join(_off_path_fixes(points, usual), _TRIP, "left")
         .withColumns(
             {
                 "off_path_share": F.coalesce("off_path", F.lit(0)) / F.col("n_fixes"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from steerline.analytics.catalogue import ROUTE_ID
 from steerline.analytics.fixes import located_fixes
-from steerline.analytics.tracks import number_trips, without_jumps
+from steerline.analytics.tracks import is_complete, number_trips, without_jumps
 from steerline.functions import geo
 from steerline.operators.picking import first_rows
 from steerline.storage.folders import materialize
@@ -32,7 +32,7 @@ def _placed_fixes(points: DataFrame, spacing_m: float) -> DataFrame:
     trips = points.groupBy(ROUTE_ID, *_TRIP).agg(
         F.min("odometer_m").alias("start_m"),
         (F.max("odometer_m") - F.min("odometer_m")).alias("length_m"),
-        (F.sum("turns") == 2).alias("is_complete"),
+        is_complete(),
         F.count("*").alias("n_fixes"),
     )
     trips = trips.where((F.col("length_m") > 2 * spacing_m) & (F.col("n_fixes") >= 3))
@@ -56,9 +56,9 @@ def _placed_fixes(points: DataFrame, spacing_m: float) -> DataFrame:
     )
 
 
-def _median_path(placed: DataFrame) -> DataFrame:
+def _medians(placed: DataFrame) -> DataFrame:
     medians = (F.percentile_approx(axis, 0.5, 1000).alias(axis) for axis in ("latitude", "longitude"))
-    return materialize(placed.groupBy(ROUTE_ID, "point").agg(*medians, F.count("*").alias("n_fixes")), "path")
+    return placed.groupBy(ROUTE_ID, "point").agg(*medians, F.count("*").alias("n_fixes"))
 
 
 def _place_again(placed: DataFrame, path: DataFrame, max_offset_m: float) -> DataFrame:
@@ -79,6 +79,12 @@ def _place_again(placed: DataFrame, path: DataFrame, max_offset_m: float) -> Dat
     return first_rows(options.select(*placed.columns, "offset"), ["record_id"], "offset", "point").drop("offset")
 
 
+def _terminals(points: DataFrame) -> DataFrame:
+    """Each route's last point. A bus reports its way back as it arrives, so no fix of its own lies there."""
+    turns = points.where(F.col("turn").isNotNull()).select(ROUTE_ID, "turn.latitude", "turn.longitude")
+    return _medians(turns.withColumn("point", F.lit(2**31 - 1)))
+
+
 def _commonest(points: DataFrame, column: str) -> DataFrame:
     counts = points.where(F.col(column).isNotNull()).groupBy(ROUTE_ID, column).count()
     return counts.groupBy(ROUTE_ID).agg(F.min_by(column, F.struct(-F.col("count"), column)).alias(column))
@@ -93,9 +99,10 @@ def infer_route_shapes(positions: DataFrame, spacing_m: float = 150, passes: int
     fixes = without_jumps(located_fixes(positions, ROUTE_ID, "linha", "sentido", usable=known))
     points = materialize(number_trips(fixes, ROUTE_ID), "trip-points")
     placed = materialize(_placed_fixes(points, spacing_m), "placed")
-    path = _median_path(placed)
+    path = materialize(_medians(placed), "path")
     for _ in range(passes):
-        path = _median_path(_place_again(placed, path, 2 * spacing_m))
+        path = materialize(_medians(_place_again(placed, path, 2 * spacing_m)), "path")
+    path = path.unionByName(_terminals(points).join(path, ROUTE_ID, "left_semi"))
 
     along = Window.partitionBy(ROUTE_ID).orderBy("point")
     step = F.coalesce(geo.distance_m(F.lag(geo.point()).over(along), geo.point()), F.lit(0.0))

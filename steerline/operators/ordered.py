@@ -4,12 +4,14 @@
 when a placeholder code or a big feed holds a third of the rows. Here each key's rows are cut into
 consecutive blocks, such as hours. The work is done per block, and only one or two rows per block
 meet in a per-key window to carry results across the cuts.
+
+Running totals, carried values and as-of joins read their input twice; store it first if it is costly.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steerline.storage.folders import materialize
@@ -33,10 +35,6 @@ class Timeline:
     order: Sequence[str]
     block: Column
 
-    def within_block(self) -> WindowSpec:
-        """The window over one block of one key."""
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
-
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -64,7 +62,7 @@ def with_neighbours(rows: DataFrame, timeline: Timeline, *columns: str) -> DataF
 
     They are null for a key's first and last row.
     """
-    inside = timeline.within_block()
+    inside = Window.partitionBy(*timeline.keys, BLOCK).orderBy(*timeline.order)
     across = Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
     local = rows.withColumns({BLOCK: timeline.block, _ROW: F.struct(*columns)}).withColumns(
         {"previous": F.lag(_ROW).over(inside), "next": F.lead(_ROW).over(inside)}

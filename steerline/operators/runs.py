@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steerline.operators.ordered import BLOCK, Timeline
+from steerline.storage.folders import materialize
 
 PairRule = Callable[[Column, Column], Column]
 
@@ -50,46 +51,45 @@ class RunRule:
 
     def runs(self, rows: DataFrame) -> DataFrame:
         """The runs among some rows that satisfy ``keep``."""
-        return self.stitch(self.cut(rows))
+        return self.stitch(materialize(self.cut(rows), "pieces"))
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """The runs within each block. Those marked ``at_edge`` may go on in another block."""
-        row = F.struct(*self.timeline.order, *self.columns)
+        keys, order = self.timeline.keys, self.timeline.order
         singles = rows.select(
-            *self.timeline.keys,
+            *keys,
+            *order,
             self.timeline.block.alias(BLOCK),
-            row.alias("first"),
+            F.struct(*order, *self.columns).alias("first"),
             *(measure.of_row.alias(name) for name, measure in self.measures.items()),
-        ).withColumns({"last": F.col("first"), **{name: F.lit(0.0) for name in self.legs}})
-        pieces = self._join_adjacent(singles, [*self.timeline.keys, BLOCK], may_join=None)
-        pieces = pieces.drop("is_latest")
+        ).withColumns({"last": F.col("first"), **dict.fromkeys(self.legs, F.lit(0.0))})
+        pieces = self._join_adjacent(singles, [*keys, BLOCK], order, may_join=F.lit(True)).drop("is_latest")
         return pieces if self.keep is None else pieces.where(F.col("at_edge") | self.keep)
 
     def stitch(self, pieces: DataFrame) -> DataFrame:
-        """Whole runs from the pieces that :meth:`cut` made."""
+        """Whole runs from the pieces that :meth:`cut` made. Only those at an edge are shuffled."""
         keys = list(self.timeline.keys)
         other_block = F.lag(BLOCK).over(Window.partitionBy(*keys).orderBy("first")) != F.col(BLOCK)
-        joined = self._join_adjacent(pieces.where("at_edge"), keys, may_join=other_block)
+        joined = self._join_adjacent(pieces.where("at_edge"), keys, ["first"], may_join=other_block)
         columns = [*keys, "first", "last", *self.measures, *self.legs]
         inner = pieces.where(~F.col("at_edge")).select(*columns, F.lit(False).alias("is_latest"))
         runs = inner.unionByName(joined.select(*columns, "is_latest"))
         return runs if self.keep is None else runs.where(self.keep)
 
-    def _join_adjacent(self, pieces: DataFrame, group: list[str], may_join: Column | None) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy("first")
-        before, first = F.col("_before"), F.col("first")
+    def _join_adjacent(self, pieces: DataFrame, group: list[str], order: Sequence[str], may_join: Column) -> DataFrame:
+        """Merge each piece into the one before where the rule allows; a single row is a piece too."""
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        before, first, joins = F.col("_before"), F.col("first"), F.col("_joins")
         linked = pieces.withColumns(
             {
                 "_before": F.lag("last").over(in_order),
                 "_is_last": F.lead(F.lit(False), default=True).over(in_order),
-                "_may_join": F.lit(True) if may_join is None else may_join,
+                "_joins": may_join,
             }
-        ).withColumn(
-            "_joins", F.coalesce(before.isNotNull() & F.col("_may_join") & self.continues(before, first), F.lit(False))
-        )
+        ).withColumn("_joins", F.coalesce(joins & before.isNotNull() & self.continues(before, first), F.lit(False)))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            linked.withColumn("_run", F.count_if(~F.col("_joins")).over(so_far))
+            linked.withColumn("_run", F.sum((~joins).cast("int")).over(so_far))
             .groupBy(*group, "_run")
             .agg(
                 F.min("first").alias("first"),
@@ -98,7 +98,7 @@ class RunRule:
                 F.bool_or("_is_last").alias("is_latest"),
                 *(measure.merge(name).alias(name) for name, measure in self.measures.items()),
                 *(
-                    F.sum(F.col(name) + F.when(F.col("_joins"), leg(before, first)).otherwise(0.0)).alias(name)
+                    F.sum(F.col(name) + F.when(joins, leg(before, first)).otherwise(0.0)).alias(name)
                     for name, leg in self.legs.items()
                 ),
             )

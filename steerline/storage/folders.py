@@ -4,9 +4,14 @@ import json
 import tempfile
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A file or folder reached through Hadoop, so with the same schemes and rights as Spark."""
@@ -65,6 +70,23 @@ class Location:
             raise FileExistsError(f"cannot publish {target.path}: another writer got there first")
 
 
+class NewFolder(Location):
+    """A folder with a name of its own that this process makes. No other kind is ever removed."""
+
+    def __init__(self, parent: Location, prefix: str = ""):
+        self.id = f"f{uuid.uuid4().hex[:20]}"
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{self.id}")
+        self.make_folder()
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
+
 class CommitLog:
     """Numbered JSON documents, of which the last one is in force. There is one writer at a time."""
 
@@ -107,12 +129,26 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}").make_folder()
-    folder._fs.deleteOnExit(folder._path)
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or until the end of the :func:`scratch_scope` it is made in.
+    """
+    folder = NewFolder(Location(spark, _shared_root(spark)), f"{label}-")
+    if (scope := _SCOPE.get()) is None:
+        folder.discard_at_exit()
+    else:
+        scope.callback(folder.discard)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Keep the scratch folders made inside only for this long, so that an endless stream fills no disk."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Cut lineage by writing rows to shared storage, where they survive the loss of executors.
 

@@ -4,7 +4,7 @@ Spark's file sink can only append, and ``mode("overwrite")`` deletes the old row
 ones are safe. Both tables here write to a fresh folder and then publish it with one rename.
 """
 
-import uuid
+import time
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from steerline.storage import csv_format
-from steerline.storage.folders import CommitLog, Location
+from steerline.storage.folders import CommitLog, Location, NewFolder
 
 _WHOLE_TABLE = ""
 _MAX_WRITES_PER_PARTITION = 32
@@ -20,26 +20,32 @@ _MAX_WRITES_PER_PARTITION = 32
 # Up to this many partitions, each task may as well write a file to all of them.
 _FEW_PARTITIONS = 6
 
+# How long replaced files stay for the queries that are still reading them.
+_GRACE_S = 3600
+
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str, rebalance: bool = True) -> None:
-    """Write few, full files; the rebalance splits a hot partition over many tasks."""
+def _write(rows: DataFrame, folder: NewFolder, partition_by: Sequence[str], file_format: str, rebalance: bool) -> None:
+    """The rebalance makes few, full files per partition, and splits a hot one over many tasks."""
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.format(file_format).options(**csv_format.write_options(file_format))
-    writer.partitionBy(*partition_by).save(path)
+    writer = rows.write.mode("append").format(file_format).options(**csv_format.write_options(file_format))
+    writer.partitionBy(*partition_by).save(folder.path)
 
 
 class VersionedTable:
     """A Parquet table whose partitions are replaced or extended in atomic commits.
 
     The first column of ``partition_by`` is the unit of replacement. Its values must be non-null
-    numbers, dates or plain words. A commit may name the micro-batch that made it; committing that
-    batch again does nothing. Files are never changed or removed, so readers are never disturbed.
-    Turn ``rebalance`` off where every task has rows for only a few partitions, which saves a shuffle.
+    numbers, dates or plain words. Turn ``rebalance`` off where every task has rows for only a few
+    partitions, which saves a shuffle. A commit may name the micro-batch that made it; committing
+    that batch again does nothing.
+
+    Files are never changed. Those that this object wrote are removed an hour after it replaced them;
+    what earlier runs left behind is for the owner to retire, see :meth:`folders`.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), rebalance: bool = True):
@@ -48,6 +54,7 @@ class VersionedTable:
         self.rebalance = rebalance
         self._data = Location(spark, f"{path}/data")
         self._log = CommitLog(Location(spark, f"{path}/commits"))
+        self._own_writes: dict[NewFolder, float] = {}
 
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever committed."""
@@ -55,13 +62,11 @@ class VersionedTable:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this micro-batch is in the table already."""
-        head = self._log.latest()
-        return batch_id is not None and head is not None and batch_id <= head["last_batch"]
+        return batch_id is not None and batch_id <= self._head()["last_batch"]
 
     def partitions(self) -> list[str]:
         """The values of the first partition column that hold rows."""
-        head = self._log.latest()
-        return sorted(head["writes"]) if head else []
+        return sorted(self._head()["writes"])
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that some rows belong to."""
@@ -69,18 +74,16 @@ class VersionedTable:
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that make up the table now. All others under ``data`` may be retired."""
-        head = self._log.latest()
-        writes = head["writes"] if head else {}
-        wanted = writes if partitions is None else [key for key in map(str, partitions) if key in writes]
+        writes = self._head()["writes"]
+        wanted = writes.keys() if partitions is None else writes.keys() & set(map(str, partitions))
         inner = f"/{self.partition_by[0]}=" if self.partition_by else ""
-        return [f"{self._data.path}/write_id={write}{inner}{key}" for key in wanted for write in writes[key]]
+        return [f"{self._data.path}/write_id={write}{inner}{key}" for key in sorted(wanted) for write in writes[key]]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones. Others are not even listed."""
-        head = self._log.latest()
-        if head is None:
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self._data.path}")
-        schema = StructType.fromJson(head["schema"])
+        schema = StructType.fromJson(self._head()["schema"])
         folders = self.folders(partitions)
         if not folders:
             return _no_rows(self.spark, schema)
@@ -89,7 +92,7 @@ class VersionedTable:
 
     def read_like(self, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """As :meth:`read`, but a table that does not exist yet is empty, with the columns of ``rows``."""
-        return self.read(partitions) if self.exists() else _no_rows(rows.sparkSession, rows.schema)
+        return self.read(partitions) if self.exists() else _no_rows(self.spark, rows.schema)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> list[str]:
         """Add rows and return the partitions that got some, also when the latest batch is repeated.
@@ -97,12 +100,10 @@ class VersionedTable:
         A partition that has been added to many times is rewritten into full files.
         """
         self.replace(rows, partitions=(), batch_id=batch_id)
-        head = self._log.latest()
+        head = self._head()
         scattered = [key for key in head["written"] if len(head["writes"][key]) > _MAX_WRITES_PER_PARTITION]
         if scattered:
-            self._log.commit(
-                head | self._write_files(self.read(scattered), scattered, head) | {"written": head["written"]}
-            )
+            self._commit(self.read(scattered), scattered, written=head["written"])
         return head["written"]
 
     def replace(
@@ -117,42 +118,37 @@ class VersionedTable:
         A named partition without new rows ends up empty. ``check`` sees the written files before
         they are published and can stop the commit by raising.
         """
-        if self.has_batch(batch_id):
-            return
-        head = self._log.latest() or {"writes": {}, "last_batch": -1}
-        dropped = None if partitions is None else [str(key) for key in partitions]
-        last_batch = head["last_batch"] if batch_id is None else batch_id
-        self._log.commit(self._write_files(rows, dropped, head, check) | {"last_batch": last_batch})
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-        partitions: Iterable | None = None,
+        if not self.has_batch(batch_id):
+            dropped = None if partitions is None else [str(key) for key in partitions]
+            self._commit(rows, dropped, check, **({} if batch_id is None else {"last_batch": batch_id}))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Upsert: rewrite the partitions that the changes touch as ``combine(changes + stored)``."""
+        if not self.has_batch(batch_id):
+            touched = self.partitions_of(changes) if self.partition_by else None
+            self.replace(combine(changes.unionByName(self.read_like(changes, touched))), touched, batch_id)
+
+    def _head(self) -> dict:
+        return self._log.latest() or {"writes": {}, "last_batch": -1}
+
+    def _commit(
+        self, rows: DataFrame, dropped: list[str] | None, check: Callable[[DataFrame], None] | None = None, **notes
     ) -> None:
-        """Upsert: rewrite the partitions that the changes touch as ``combine(stored + changes)``."""
-        if self.has_batch(batch_id):
-            return
-        if partitions is None and self.partition_by:
-            partitions = self.partitions_of(changes)
-        self.replace(combine(changes.unionByName(self.read_like(changes, partitions))), partitions, batch_id)
-
-    def _write_files(
-        self, rows: DataFrame, dropped: list[str] | None, head: dict, check: Callable[[DataFrame], None] | None = None
-    ) -> dict:
-        """Write rows to a new folder and describe the table that has them instead of the dropped partitions."""
-        write_id = f"w{uuid.uuid4().hex[:16]}"
-        folder = self._data / f"write_id={write_id}"
+        """Write rows to a new folder and publish the table that has them instead of the dropped partitions."""
+        head = self._head()
+        folder = NewFolder(self._data, "write_id=")
         few = bool(dropped) and len(dropped) <= _FEW_PARTITIONS
-        _write(rows, folder.path, self.partition_by, "parquet", self.rebalance and not few)
+        _write(rows, folder, self.partition_by, "parquet", self.rebalance and not few)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder.path))
+
         writes = {} if dropped is None else {key: head["writes"][key] for key in head["writes"].keys() - set(dropped)}
         written = self._partitions_in(folder)
         for key in written:
-            writes[key] = [*writes.get(key, ()), write_id]
-        return {"schema": rows.schema.jsonValue(), "writes": writes, "written": written}
+            writes[key] = [*writes.get(key, ()), folder.id]
+        self._log.commit(head | {"schema": rows.schema.jsonValue(), "writes": writes, "written": written} | notes)
+        self._own_writes[folder] = float("inf")
+        self._retire_own_writes({write for ids in writes.values() for write in ids})
 
     def _partitions_in(self, folder: Location) -> list[str]:
         if not self.partition_by:
@@ -160,6 +156,15 @@ class VersionedTable:
         prefix = f"{self.partition_by[0]}="
         return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
 
+    def _retire_own_writes(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for folder, keep_until in list(self._own_writes.items()):
+            if folder.id not in in_use:
+                self._own_writes[folder] = min(keep_until, now + _GRACE_S)
+            if self._own_writes[folder] <= now:
+                folder.discard()
+                del self._own_writes[folder]
+
 
 class BatchFolders:
     """An append-only output with one folder per micro-batch, which another stream can follow."""
@@ -183,8 +188,8 @@ class BatchFolders:
         """Add a micro-batch's rows, unless an earlier attempt did."""
         target = self._data / f"batch_id={batch_id}"
         if not target.exists():
-            draft = self._drafts / uuid.uuid4().hex
-            _write(rows.select(*self.schema.names), draft.path, self.partition_by, self.file_format)
+            draft = NewFolder(self._drafts)
+            _write(rows.select(*self.schema.names), draft, self.partition_by, self.file_format, rebalance=True)
             draft.publish_as(target)
 
     def read(self) -> DataFrame:

@@ -59,21 +59,15 @@ class _ConsumeOnce(StreamJob):
             return
         files = batch.where(json_snapshots.is_snapshot_name())
         name = ["feed_id", "file_name"]
-        entries = (
-            files.groupBy(*name)
-            .agg(
-                F.min_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"),
-                F.count("*").alias("n_deliveries"),
-            )
-            .withColumns({"name_day": _name_day(), "run_no": F.lit(self._run_no), "taken": F.lit(True)})
+        firsts = files.groupBy(*name).agg(
+            F.min_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"),
+            F.count("*").alias("n_deliveries"),
         )
-        if self.ledger.exists():
-            known = self.ledger.read(self.ledger.partitions_of(entries)).where("taken")
-            entries = entries.join(known.select(*name, F.lit(True).alias("known")), name, "left")
-            entries = entries.withColumn("taken", F.col("known").isNull()).drop("known")
-        entries = materialize(entries, "deliveries")
-        self.consume(files.join(entries.where("taken").select("file_id"), "file_id", "left_semi"), batch_id)
-        self.ledger.append(entries, batch_id)
+        entries = materialize(firsts.withColumns({"name_day": _name_day(), "run_no": F.lit(self._run_no)}), "names")
+        days = self.ledger.partitions_of(entries) if self.ledger.exists() else []
+        taken = entries.join(self.ledger.read_like(entries, days), name, "left_anti")
+        self.consume(files.join(taken.select("file_id"), "file_id", "left_semi"), batch_id)
+        self.ledger.append(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def consumed(self) -> DataFrame:
         """Per feed and name, the file that was taken, the run that took it and the number of deliveries."""
@@ -81,8 +75,8 @@ class _ConsumeOnce(StreamJob):
             self.ledger.read()
             .groupBy("feed_id", "file_name")
             .agg(
-                F.max(F.when(F.col("taken"), F.col("file_id"))).alias("file_id"),
-                F.max(F.when(F.col("taken"), F.col("run_no"))).alias("run_no"),
+                F.min_by("file_id", "batch_id").alias("file_id"),
+                F.min_by("run_no", "batch_id").alias("run_no"),
                 F.sum("n_deliveries").alias("n_deliveries"),
             )
         )

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from steerline.sources.inbox import Inbox
 from steerline.storage import csv_format
+from steerline.storage.folders import scratch_scope
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -108,10 +109,14 @@ class StreamJob(StreamRunner):
         """Fold one batch, which has the job's ``columns``, into the tables."""
 
     def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        def absorb(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.absorb(batch, batch_id)
+
         writer = (
             stream.select(*self.columns)
             .writeStream.queryName(f"{type(self).__name__} at {self.root}")
-            .foreachBatch(self.absorb)
+            .foreachBatch(absorb)
             .option("checkpointLocation", f"{self.root}/checkpoint")
         )
         return triggered(writer, interval).start()

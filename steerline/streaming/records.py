@@ -29,7 +29,7 @@ class DistinctFixes(StreamJob):
     def __init__(self, spark: SparkSession, root: str, period_s: int = HOUR):
         super().__init__(spark, root)
         self.period_s = period_s
-        self.table = VersionedTable(spark, f"{root}/fixes", ["period"])
+        self.table = VersionedTable(spark, f"{root}/fixes", ["period"], rebalance=False)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):

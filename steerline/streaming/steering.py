@@ -11,6 +11,7 @@ from steerline.functions.clock import HOUR, MINUTE, period_no
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS
 from steerline.sources.archive import SCHEMAS
 from steerline.sources.inbox import Inbox
+from steerline.storage.folders import materialize
 from steerline.storage.tables import BatchFolders, VersionedTable
 from steerline.streaming.job import StreamJob
 
@@ -55,19 +56,20 @@ class SteeredFilter(StreamJob):
 
 def choices_and_positions(choices: DataFrame, positions: DataFrame) -> DataFrame:
     """Two streams as the one that :class:`ChoiceMatches` follows."""
-    picks = choices.select("choice_id", "feed_id", "linha", F.col("chosen_at").alias("at"))
-    records = positions.select(
-        "record_id", "feed_id", "linha", F.col("captured_at").alias("at"), "codigo", "latitude", "longitude"
+    picks = choices.withColumns({"side": F.lit("choice"), "at": F.col("chosen_at")})
+    records = positions.withColumns({"side": F.lit("record"), "at": F.col("captured_at")})
+    shared = ("side", "feed_id", "linha", "at")
+    return picks.select(*shared, "choice_id").unionByName(
+        records.select(*shared, "record_id", "codigo", "latitude", "longitude"), allowMissingColumns=True
     )
-    return picks.unionByName(records, allowMissingColumns=True)
 
 
 class ChoiceMatches(StreamJob):
     """Joins each choice with its feed's records of that line from just before to just after it.
 
-    Both sides are stored by time, and a batch meets only the periods near its own rows, so either
-    side may be any amount behind. Matches are committed first: a batch that fails half way then
-    finds the stored sides as they were.
+    Both sides are stored by time, each row with the batch that brought it. A batch joins only the
+    periods near its own rows and keeps the pairs that it completed, so either side may be any
+    amount behind.
     """
 
     def __init__(self, spark: SparkSession, root: str, within_s: int = MINUTE, period_s: int = HOUR):
@@ -77,37 +79,34 @@ class ChoiceMatches(StreamJob):
         self.within_s = within_s
         self.period_s = period_s
         self.matches = BatchFolders(spark, f"{root}/matches", StructType.fromDDL(_MATCHES))
-        self.choices = VersionedTable(spark, f"{root}/choices", ["period"])
-        self.records = VersionedTable(spark, f"{root}/records", ["period"], rebalance=False)
+        self.seen = VersionedTable(spark, f"{root}/seen", ["period", "side"], rebalance=False)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("period", period_no("at", self.period_s))
-        near = {period + shift for period in self.records.partitions_of(rows) for shift in (-1, 0, 1)}
-        records = rows.where(F.col("record_id").isNotNull() & F.col("linha").isNotNull()).drop("choice_id")
-        offered = rows.where(F.col("choice_id").isNotNull()).select("choice_id", "feed_id", "linha", "at", "period")
-        old_choices, old_records = self.choices.read_like(offered, near), self.records.read_like(records, near)
-        choices = offered.distinct().join(old_choices, "choice_id", "left_anti")
-
-        found = self._match(choices.unionByName(old_choices), records).unionByName(self._match(choices, old_records))
-        self.matches.append(found, batch_id)
-        self.records.append(records, batch_id)
-        self.choices.append(choices, batch_id)
+        rows = batch.withColumns({"period": period_no("at", self.period_s), "batch": F.lit(batch_id).cast("bigint")})
+        touched = self.seen.append(rows, batch_id)
+        near = self.seen.read({int(period) + shift for period in touched for shift in (-1, 0, 1)})
+        choices = (
+            near.where(F.col("side") == "choice")
+            .groupBy("choice_id", "feed_id", "linha", "at")
+            .agg(F.min("batch").alias("choice_batch"))
+        )
+        pairs = self._match(materialize(choices, "choices"), near.where(F.col("side") == "record").drop("choice_id"))
+        self.matches.append(pairs.where(F.greatest("choice_batch", "batch") == batch_id), batch_id)
 
     def _match(self, choices: DataFrame, records: DataFrame) -> DataFrame:
         """A band join on slots as wide as the band, of which a choice touches two."""
         reach, slot_s = F.make_dt_interval(secs=F.lit(self.within_s)), 2 * self.within_s
         start, end = F.col("at") - reach, F.col("at") + reach
-        bands = choices.select(
-            *("choice_id", "feed_id", "linha", start.alias("start"), end.alias("end")),
-            F.explode(F.sequence(period_no(start, slot_s), period_no(end, slot_s))).alias("slot"),
-        )
+        slots = F.sequence(period_no(start, slot_s), period_no(end, slot_s))
+        bands = choices.withColumns({"start": start, "end": end}).withColumn("slot", F.explode(slots)).drop("at")
         return (
             records.withColumn("slot", period_no("at", slot_s))
             .join(bands, ["feed_id", "linha", "slot"])
             .where(F.col("at").between(F.col("start"), F.col("end")))
-            .select("choice_id", "record_id", F.col("at").alias("captured_at"), "codigo", "latitude", "longitude")
+            .withColumnRenamed("at", "captured_at")
         )
 
     def result(self) -> DataFrame:
         """The matches, and one otherwise empty row for each choice that has none so far."""
-        return self.choices.read().select("choice_id").join(self.matches.read(), "choice_id", "left")
+        choices = self.seen.read().where(F.col("side") == "choice").select("choice_id").distinct()
+        return choices.join(self.matches.read(), "choice_id", "left")

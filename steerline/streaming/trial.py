@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from steerline.plans.steps import StepRefused
-from steerline.storage.folders import Location, scratch_folder
+from steerline.storage.folders import Location, scratch_folder, scratch_scope
 from steerline.streaming.job import FileSink
 
 
@@ -22,6 +22,7 @@ class Footprint:
     keeps_state: bool
 
 
+@scratch_scope()
 def try_steps(
     spark: SparkSession,
     input_schemas: Sequence[StructType],

@@ -23,7 +23,7 @@ class LineWindows(StreamJob):
     def __init__(self, spark: SparkSession, root: str, period_s: int = HOUR):
         super().__init__(spark, root)
         self.period_s = period_s
-        self.sightings = VersionedTable(spark, f"{root}/sightings", ["period"])
+        self.sightings = VersionedTable(spark, f"{root}/sightings", ["period"], rebalance=False)
         self.windows = VersionedTable(spark, f"{root}/windows", ["period"])
         self.set_aside = BatchFolders(spark, f"{root}/set-aside", StructType.fromDDL(SCHEMAS["bus_positions"]))
 
@@ -31,23 +31,22 @@ class LineWindows(StreamJob):
         on_time = F.coalesce(checks.is_timely(ON_TIME_S), F.lit(False))
         self.set_aside.append(batch.where(~on_time), batch_id)
 
-        window_start = period_start(F.timestamp_millis("datahora"), 5 * MINUTE)
-        changes = batch.where(on_time).select(
-            period_no(window_start, self.period_s).alias("period"),
-            "linha",
-            window_start.alias("window_start"),
-            "codigo",
-            F.lit(1).cast("bigint").alias("n_records"),
-            F.col("velocidade").eqNullSafe(0).cast("bigint").alias("n_stopped"),
-        )
-        keys = ["period", "linha", "window_start"]
-        records, stopped = F.sum("n_records").alias("n_records"), F.sum("n_stopped").alias("n_stopped")
-        periods = self.sightings.partitions_of(changes)
-        self.sightings.merge(
-            changes, lambda rows: rows.groupBy(*keys, "codigo").agg(records, stopped), batch_id, periods
+        window_start = period_start(F.timestamp_millis("datahora"), 5 * MINUTE).alias("window_start")
+        sightings = (
+            batch.where(on_time)
+            .groupBy("linha", window_start, "codigo")
+            .agg(F.count("*").alias("n_records"), F.count_if(F.col("velocidade") == 0).alias("n_stopped"))
+            .withColumn("period", period_no("window_start", self.period_s))
         )
+        periods = self.sightings.append(sightings, batch_id)
         totals = (
-            self.sightings.read(periods).groupBy(*keys).agg(records, F.count("codigo").alias("n_vehicles"), stopped)
+            self.sightings.read(periods)
+            .groupBy("period", "linha", "window_start")
+            .agg(
+                F.sum("n_records").alias("n_records"),
+                F.count_distinct("codigo").alias("n_vehicles"),
+                F.sum("n_stopped").alias("n_stopped"),
+            )
         )
         self.windows.replace(totals, periods, batch_id)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from steerline.storage import tables
-from steerline.storage.folders import CommitLog, Location, scratch_folder
+from steerline.storage.folders import CommitLog, Location, scratch_folder, scratch_scope
 from steerline.storage.tables import BatchFolders, VersionedTable
 from tests.support import assert_rows, table, utc
 
@@ -62,6 +62,24 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert_rows(stored.read([1]), [(1, "0"), (1, "1"), (1, "2")])
 
 
+def test_a_table_removes_only_replaced_files_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_GRACE_S", 0)
+    earlier_run, stored = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    folders = []
+    for writer, value in ((earlier_run, "theirs"), (stored, "replaced"), (stored, "current")):
+        writer.replace(parts(spark, (1, value)))
+        folders += writer.folders()
+    assert [Path(folder).exists() for folder in folders] == [True, False, True]
+
+
+def test_scratch_folders_made_in_a_scope_end_with_it(spark):
+    outside = Location(spark, scratch_folder(spark, "test"))
+    with scratch_scope():
+        inside = Location(spark, scratch_folder(spark, "test"))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_the_commit_log_finds_its_last_entry_and_refuses_a_stale_writer(spark, tmp_path):
     writer, rival = (CommitLog(Location(spark, str(tmp_path))) for _ in range(2))
     assert rival.latest() is None
