@@ -1,4 +1,4 @@
-"""The command line: run a workflow, ask where a line is, or run one job on an archive."""
+"""The command line: run and steer a workflow, ask where a line is, or run one job on an archive."""
 
 import argparse
 import importlib
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steerline import jobs
 from steerline.analytics import current
-from steerline.plans.step_files import read_step_files
+from steerline.plans.step_files import choose, read_step_files
 from steerline.plans.steps import VIEW_PREFIX, StepRefused
 from steerline.schema import DEFAULT_LINE
 from steerline.session import build_session
@@ -43,10 +43,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     params = {"line": args.line} | dict(pair.split("=", 1) for pair in args.param)
     files = stream_files(spark, args.input, f"*.{args.format}", args.feed, args.files_per_batch or None)
     options = Options(view_prefix=args.view_prefix, single_file=args.single_file, track_progress=args.track_progress)
-    steps = None if args.replay_from else read_step_files(spark, args.steps, params)
-    with _WORKFLOWS[args.format](files, steps, args.out, options) as workflow:
+    steps = read_step_files(spark, args.steps, params)
+    with _WORKFLOWS[args.format](files, None if args.replay_from else steps, args.out, options) as workflow:
         if args.replay_from:
-            workflow.replay_steps(args.replay_from, read_step_files(spark, args.steps, params)[args.replay_from - 1 :])
+            workflow.replay_steps(args.replay_from, steps[args.replay_from - 1 :])
         print(f"output: {workflow.sink(len(workflow.steps)).path}", flush=True)
         if args.once:
             workflow.run()
@@ -54,7 +54,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         stop = threading.Event()
         for interruption in (signal.SIGINT, signal.SIGTERM):
             signal.signal(interruption, lambda *_: stop.set())
-        StepFolderEditor(workflow.start(args.interval), args.steps).follow(stop)
+        StepFolderEditor(workflow.start(args.interval), args.steps, params).follow(stop)
+
+
+def _steer(spark: SparkSession, args: argparse.Namespace) -> None:
+    choose(spark, args.steps, line=args.line)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -106,6 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--once", action="store_true", help="handle the waiting files, then stop")
     run.set_defaults(action=_run)
 
+    steer = commands.add_parser("steer", help="change the line of the workflow that runs a folder of steps")
+    steer.add_argument("steps", help="the folder of steps; the choice is stored in it and overrides --line")
+    steer.add_argument("line", help="the line to keep from now on")
+    steer.set_defaults(action=_steer)
+
     locate = commands.add_parser("locate", parents=[snapshots, line, result], help="where a line's buses are now")
     locate.set_defaults(action=_locate)
 

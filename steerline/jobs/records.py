@@ -1,9 +1,11 @@
 """Record-by-record views of the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from steerline.analytics import current
 from steerline.analytics.feeds import ValidatedPositions
+from steerline.analytics.repairs import repair_records
 from steerline.functions.clock import epoch_ms_to_timestamp, local_text
 from steerline.functions.text import csv_line, marker_label
 from steerline.jobs.common import output_root, positions
@@ -42,3 +44,9 @@ def position_validation(spark: SparkSession, data_dir: str, out: str | None = No
     validated = ValidatedPositions(spark, output_root(spark, out, "position-validation"))
     validated.write(positions(spark, data_dir))
     return validated.quarantine().select("record_id", "feed_id", "faults")
+
+
+def position_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records with a fault that can be mended, as they should have been."""
+    mended = repair_records(positions(spark, data_dir)).where(F.col("repairs") != "")
+    return mended.select("record_id", "latitude", "longitude", "datahora", "linha", "sentido", "repairs")

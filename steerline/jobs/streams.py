@@ -9,6 +9,7 @@ from steerline.functions.clock import DAY
 from steerline.jobs.common import arriving_positions, output_root
 from steerline.sources.archive import read_table
 from steerline.sources.inbox import Inbox, deliveries
+from steerline.streaming.alarms import FeedAlarms
 from steerline.streaming.busy_cells import BusyCells
 from steerline.streaming.records import DistinctFixes, RouteLookup
 from steerline.streaming.runs import LineHistory, SpeedingEpisodes, StationVisits, VehicleSessions
@@ -66,6 +67,12 @@ def stream_route_lookup(spark: SparkSession, data_dir: str, out: str | None = No
     return job.play_back(arriving_positions(spark, data_dir))
 
 
+def stream_feed_alarms(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One alarm for each time that a feed went five whole minutes without a good snapshot."""
+    job = FeedAlarms(spark, output_root(spark, out, "feed-alarms"))
+    return job.play_back(deliveries(read_table(spark, data_dir, "snapshot_log"), "arrived_at"))
+
+
 def approx_busy_cells(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The map cells that hold at least 0.2% of all records, from a summary of fixed size."""
     return BusyCells(spark, output_root(spark, out, "busy-cells")).play_back(arriving_positions(spark, data_dir))

@@ -13,7 +13,7 @@ from steerline.functions.clock import utc_day
 from steerline.jobs.common import arriving_files, output_root, positions
 from steerline.plans.by_line import LineArchive
 from steerline.plans.history import DailyOutput, preview_edit, sample_lines
-from steerline.plans.step_files import read_step_files
+from steerline.plans.step_files import choose, read_step_files
 from steerline.plans.steps import Step, StepRefused, keep_columns, keep_line, run_chain
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS, POSITION_FIELDS
 from steerline.sources.archive import read_table, stream_table
@@ -214,33 +214,34 @@ def edit_running_workflow(
 ) -> DataFrame:
     """Run a folder of SQL files over CSV snapshots on a timer, while the files are edited.
 
-    Between the first and second third of the files the line changes, after an edit with a typing
-    error. While the last third is in flight the projection is reworded, which loses and doubles nothing.
+    After the first third of the files another line is picked. While the rest are in flight the filter
+    is reworded, at first with a typing error, and so is the projection; nothing is lost or doubled.
     """
     root = output_root(spark, out, "edit-running")
-    folder = Location(spark, f"{root}/steps")
+    folder, defaults = Location(spark, f"{root}/steps"), {"line": DEFAULT_LINE}
     projection = keep_columns("file_id", "datahora").sql
-    (folder / "1/filter.sql").publish_text("SELECT * FROM input1 WHERE linha = :usual")
+    (folder / "1/filter.sql").publish_text(keep_line().sql)
     (folder / "2/columns.sql").publish_text(projection)
-    params = {"usual": DEFAULT_LINE, "other": line}
-    first, second, third = arriving_files(spark, data_dir, "csv_files", 3)
+    edits = {
+        "1/filter-v2.sql": "SELECT * FROM input1 WHERE lnha IN (:line)",
+        "1/filter-v3.sql": "SELECT * FROM input1 WHERE linha IN (:line)",
+        "2/columns-v2.sql": f"-- what the map needs\n{projection}",
+    }
+    first, *later = arriving_files(spark, data_dir, "csv_files", 3)
     inbox = Inbox(spark, f"{root}/inbox", first.schema)
 
     inbox.deliver(first)
-    with csv_workflow(
-        inbox.stream(), read_step_files(spark, folder.path, params), root, Options(name="edited")
-    ) as workflow:
-        editor = StepFolderEditor(workflow, folder.path)
+    steps = read_step_files(spark, folder.path, defaults)
+    with csv_workflow(inbox.stream(), steps, root, Options(name="edited")) as workflow:
+        editor = StepFolderEditor(workflow, folder.path, defaults)
         workflow.start(PLAYBACK_INTERVAL).drain()
-        for name, sql in (
-            ("v2", "SELECT * FROM input1 WHERE lnha = :other"), ("v3", "SELECT * FROM input1 WHERE linha = :other")
-        ):
-            (folder / f"1/{name}.sql").publish_text(sql)
-            editor.apply_edits()
-        inbox.deliver(second)
-        inbox.deliver(third)
-        (folder / "2/v2.sql").publish_text(f"-- what the map needs\n{projection}")
+        choose(spark, folder.path, line=line)
         editor.apply_edits()
+        for files in later:
+            inbox.deliver(files)
+        for path, sql in edits.items():
+            (folder / path).publish_text(sql)
+            editor.apply_edits()
         workflow.drain()
     return workflow.output()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from steerline.analytics.fixes import located_fixes
 from steerline.functions import checks, geo
 from steerline.functions.clock import HOUR, period_start
+from steerline.operators.picking import commonest
 from steerline.storage.folders import materialize
 from steerline.storage.tables import VersionedTable
 
@@ -38,35 +39,28 @@ class LineModel:
         """Per path, its ``n_fixes`` and the ``predicted`` line; the commonest line if all its cells are new."""
         counts = self.table.read()
         lines = counts.groupBy("linha").agg(F.sum("count").alias("line_fixes"))
-        total, commonest = lines.agg(
-            F.sum("line_fixes"), F.min_by("linha", F.struct(-F.col("line_fixes"), "linha"))
-        ).first()
+        size = F.col("line_fixes")
+        total, busiest = lines.agg(F.sum(size), F.min_by("linha", F.struct(-size, "linha"))).first()
         cells = counts.groupBy("cell").agg(F.sum("count").alias("cell_fixes"))
         lift = F.log1p(F.col("count") * (total or 0) / (_PRIOR_FIXES * F.col("cell_fixes")))
         evidence = counts.join(cells, "cell").select("cell", "linha", lift.alias("lift"))
 
         visits = fixes.groupBy(*path_keys, geo.cell_id(_CELLS_PER_DEGREE).alias("cell")).agg(F.count("*").alias("n"))
-        known = visits.join(cells, "cell", "left").groupBy(*path_keys).agg(
-            F.sum("n").alias("n_fixes"), F.sum(F.when(F.col("cell_fixes").isNotNull(), F.col("n"))).alias("n_known")
+        n_known = F.sum(F.when(F.col("cell_fixes").isNotNull(), F.col("n")))
+        paths = (
+            visits.join(cells, "cell", "left")
+            .groupBy(*path_keys)
+            .agg(F.sum("n").alias("n_fixes"), n_known.alias("n_known"))
         )
-        size = F.col("line_fixes")
-        score = F.col("lift") - F.col("n_known") * F.log(size + _PRIOR_FIXES) + F.log(size)
-        return (
-            known.join(
-                visits.join(evidence, "cell")
-                .groupBy(*path_keys, "linha")
-                .agg(F.sum(F.col("n") * F.col("lift")).alias("lift"))
-                .join(lines, "linha"),
-                path_keys,
-                "left",
-            )
-            .groupBy(*path_keys, "n_fixes")
-            .agg(
-                F.coalesce(
-                    F.min_by("linha", F.struct(-score, "linha")), F.lit(commonest).cast("string")
-                ).alias("predicted")
-            )
+        candidates = (
+            visits.join(evidence, "cell")
+            .groupBy(*path_keys, "linha")
+            .agg(F.sum(F.col("n") * F.col("lift")).alias("lift"))
+            .join(lines, "linha")
         )
+        score = F.col("lift") - F.col("n_known") * F.log(size + _PRIOR_FIXES) + F.log(size)
+        best = F.coalesce(F.min_by("linha", F.struct(-score, "linha")), F.lit(busiest).cast("string"))
+        return paths.join(candidates, path_keys, "left").groupBy(*path_keys, "n_fixes").agg(best.alias("predicted"))
 
 
 def predict_lines(positions: DataFrame, train_before: datetime, path: str, min_fixes: int = 10) -> DataFrame:
@@ -77,13 +71,7 @@ def predict_lines(positions: DataFrame, train_before: datetime, path: str, min_f
     later = fixes.where(F.col("captured_at") >= train_before).withColumn(
         "hour_start", period_start("captured_at", HOUR)
     )
-    reported = (
-        later.where(checks.has_line())
-        .groupBy(*keys, "linha")
-        .count()
-        .groupBy(*keys)
-        .agg(F.min_by("linha", F.struct(-F.col("count"), "linha")).alias("actual"))
-    )
+    reported = commonest(later, keys, "linha").withColumnRenamed("linha", "actual")
     return (
         model.predict(later.select(*keys, "latitude", "longitude"), keys)
         .where(F.col("n_fixes") >= min_fixes)

@@ -8,11 +8,11 @@ the fixes on the path just found. Medians keep detours and wrong route ids from
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steerline.analytics.catalogue import ROUTE_ID
+from steerline.analytics.catalogue import ROUTE_ID, has_route
 from steerline.analytics.fixes import located_fixes
 from steerline.analytics.tracks import is_complete, number_trips, without_jumps
 from steerline.functions import geo
-from steerline.operators.picking import first_rows
+from steerline.operators.picking import commonest, first_rows
 from steerline.storage.folders import materialize
 
 _TRIP = ["codigo", "trip_no"]
@@ -85,18 +85,12 @@ def _terminals(points: DataFrame) -> DataFrame:
     return _medians(turns.withColumn("point", F.lit(2**31 - 1)))
 
 
-def _commonest(points: DataFrame, column: str) -> DataFrame:
-    counts = points.where(F.col(column).isNotNull()).groupBy(ROUTE_ID, column).count()
-    return counts.groupBy(ROUTE_ID).agg(F.min_by(column, F.struct(-F.col("count"), column)).alias(column))
-
-
 def infer_route_shapes(positions: DataFrame, spacing_m: float = 150, passes: int = 2) -> DataFrame:
     """Each route id's path as points in driving order, with its commonest line and direction.
 
     ``along_m`` is the distance from the path's start and ``n_fixes`` the number of fixes behind a point.
     """
-    known = (F.col(ROUTE_ID) != 0) & (F.abs(F.col(ROUTE_ID)) < float("inf"))
-    fixes = without_jumps(located_fixes(positions, ROUTE_ID, "linha", "sentido", usable=known))
+    fixes = without_jumps(located_fixes(positions, ROUTE_ID, "linha", "sentido", usable=has_route()))
     points = materialize(number_trips(fixes, ROUTE_ID), "trip-points")
     placed = materialize(_placed_fixes(points, spacing_m), "placed")
     path = materialize(_medians(placed), "path")
@@ -109,8 +103,8 @@ def infer_route_shapes(positions: DataFrame, spacing_m: float = 150, passes: int
     return (
         path.withColumns({"point_no": F.row_number().over(along), "step_m": step})
         .withColumn("along_m", F.sum("step_m").over(along))
-        .join(_commonest(points, "linha"), ROUTE_ID, "left")
-        .join(_commonest(points, "sentido"), ROUTE_ID, "left")
+        .join(commonest(points, [ROUTE_ID], "linha"), ROUTE_ID, "left")
+        .join(commonest(points, [ROUTE_ID], "sentido"), ROUTE_ID, "left")
         .select(ROUTE_ID, "linha", "sentido", "point_no", "latitude", "longitude", "along_m", "n_fixes")
     )
 

@@ -1,4 +1,4 @@
-"""Picking the first rows of each group."""
+"""Picking the first rows or the commonest value of each group."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies a rank limit in every map task before the shuffle, so a hot group sends only
@@ -21,3 +19,12 @@ def top_rows(
 def first_rows(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each group in the given order."""
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
+
+
+def commonest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's most frequent non-null value, the least of them in a tie.
+
+    Values are counted by a shuffle; ``mode`` would hold all of a group's values in one buffer.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
+    return counts.groupBy(*keys).agg(F.min_by(column, F.struct(-F.col("count"), column)).alias(column))

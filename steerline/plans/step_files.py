@@ -1,4 +1,4 @@
-"""Chains kept as SQL files that people edit."""
+"""Chains kept as SQL files that people edit, with the parameter values that they have picked."""
 
 import re
 from collections.abc import Mapping
@@ -6,20 +6,32 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from steerline.plans.steps import Step, Value
-from steerline.storage.folders import Location
+from steerline.storage.folders import CommitLog, Location
 
 _PATTERNS = ("[0-9]*.sql", "[0-9]*/*.sql", "[0-9]*/*/*.sql")
 
 
-def read_step_files(spark: SparkSession, folder: str, params: Mapping[str, Value] | None = None) -> list[Step]:
+def _steps_folder(spark: SparkSession, folder: str) -> Location:
+    root = Location(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"the steps folder {folder} does not exist")
+    return root
+
+
+def choose(spark: SparkSession, folder: str, **values: Value) -> None:
+    """Store parameter values next to the steps, where a workflow that follows the folder picks them up."""
+    choices = CommitLog(_steps_folder(spark, folder) / "choices")
+    choices.commit((choices.latest() or {}) | values)
+
+
+def read_step_files(spark: SparkSession, folder: str, defaults: Mapping[str, Value] | None = None) -> list[Step]:
     """The steps in a folder, in the order of their numbers.
 
     A step is a file such as ``1-filter.sql``, or the newest ``.sql`` file in or just below a folder
-    such as ``1``. Hidden files, which editors leave behind, are passed over.
+    such as ``1``. Hidden files, which editors leave behind, are passed over. Each step gets the
+    parameters that it names: the values stored by :func:`choose`, or else the defaults.
     """
-    root = Location(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"the steps folder {folder} does not exist")
+    root = _steps_folder(spark, folder)
     files = {}
     for pattern in _PATTERNS:
         for path in root.glob(pattern):
@@ -28,4 +40,7 @@ def read_step_files(spark: SparkSession, folder: str, params: Mapping[str, Value
     missing = sorted(int(name) for name in root.names() if name.isdecimal() and int(name) not in files)
     if missing or not files:
         raise FileNotFoundError(f"no SQL file in {folder} for step {missing[0] if missing else 1}")
-    return [Step((root / files[number]).read_text(), dict(params or {})) for number in sorted(files)]
+
+    values = {**(defaults or {}), **(CommitLog(root / "choices").latest() or {})}
+    texts = ((root / files[number]).read_text() for number in sorted(files))
+    return [Step(sql, {name: value for name, value in values.items() if f":{name}" in sql}) for sql in texts]

@@ -2,10 +2,11 @@
 
 import logging
 import threading
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from steerline.plans.step_files import read_step_files
-from steerline.plans.steps import StepRefused
+from steerline.plans.steps import Step, StepRefused, Value
 from steerline.streaming.workflow import Workflow
 
 _logger = logging.getLogger(__name__)
@@ -13,33 +14,39 @@ _logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Edit:
-    """A change to a step's file, and the reason it was refused, if it was."""
+    """A change to a step's SQL or values, and the reason it was refused, if it was."""
 
     number: int
-    sql: str
+    step: Step
     refusal: str | None
 
 
 class StepFolderEditor:
-    """Swaps in a step whenever its file changes. A refused edit is reported once and does no harm."""
+    """Swaps in a step whenever its file or its chosen values change.
 
-    def __init__(self, workflow: Workflow, folder: str):
+    A refused edit is reported once and does no harm. Values can be chosen while a step's file is
+    broken; they then go to the SQL that is running.
+    """
+
+    def __init__(self, workflow: Workflow, folder: str, defaults: Mapping[str, Value] | None = None):
         self.workflow = workflow
         self.folder = str(folder)
-        self._seen = {number: step.sql for number, step in enumerate(workflow.steps, 1)}
+        self.defaults = defaults
+        self._seen = dict(enumerate(workflow.steps, 1))
 
     def apply_edits(self) -> list[Edit]:
-        """Look at the files once."""
-        steps = read_step_files(self.workflow.spark, self.folder)
+        """Look at the folder once."""
+        steps = read_step_files(self.workflow.spark, self.folder, self.defaults)
         if len(steps) != len(self._seen):
             raise FileNotFoundError(f"{self.folder} has {len(steps)} steps, the workflow {len(self._seen)}")
         edits = []
         for number, step in enumerate(steps, 1):
-            if step.sql == self._seen[number]:
-                continue
-            self._seen[number] = step.sql
-            if step.sql != self.workflow.steps[number - 1].sql:
-                edits.append(Edit(number, step.sql, self._swap(number, step.sql)))
+            seen, running = self._seen[number], self.workflow.steps[number - 1]
+            self._seen[number] = step
+            sql = running.sql if step.sql == seen.sql else step.sql
+            edited = Step(sql, {**running.params, **step.params})
+            if step != seen and edited != running:
+                edits.append(Edit(number, edited, self._swap(number, edited)))
         return edits
 
     def follow(self, stop: threading.Event, every_seconds: float = 1.0) -> None:
@@ -55,9 +62,9 @@ class StepFolderEditor:
                 _logger.error(problem)
             reported = problems
 
-    def _swap(self, number: int, sql: str) -> str | None:
+    def _swap(self, number: int, step: Step) -> str | None:
         try:
-            self.workflow.swap(number, sql)
+            self.workflow.swap(number, step.sql, **step.params)
         except StepRefused as refusal:
             _logger.warning("%s; the old SQL keeps running", refusal)
             return str(refusal)

@@ -162,7 +162,7 @@ class Workflow:
         with self._lock:
             return [error for query in self._all_queries() if (error := query.exception())]
 
-    def swap(self, number: int, sql: str | None = None, **params: Value) -> None:
+    def swap(self, number: int, sql: str | None = None, /, **params: Value) -> None:
         """Give a step new SQL or parameter values, from now on; what it wrote before stays.
 
         The edit is checked before anything stops. Then this step and the later ones restart from
@@ -187,7 +187,7 @@ class Workflow:
                 if step != self._stage(number).step:
                     self._swap(number, step)
 
-    def replay(self, number: int, sql: str | None = None, **params: Value) -> None:
+    def replay(self, number: int, sql: str | None = None, /, **params: Value) -> None:
         """Edit a step and recompute it and the later ones from their very first input.
 
         They get new output and progress folders, which :meth:`output` reads from then on. The old

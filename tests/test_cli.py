@@ -2,6 +2,7 @@
 
 import json
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,14 @@ def test_a_run_can_be_replayed_with_another_line_and_shown_as_markers(spark, sna
     assert_rows(spark.read.csv(replayed, header=True).select("codigo", "linha"), [("b", "8")])
 
 
+def test_a_steered_line_overrides_the_one_given_at_the_start(spark, snapshots, tmp_path, capsys):
+    steps = str(shutil.copytree(EXAMPLE_STEPS, tmp_path / "steps"))
+    assert main(["steer", steps, "8"]) == 0
+    assert main(["run", snapshots, steps, str(tmp_path / "out"), "--once", "--files-per-batch=0", "--line=7"]) == 0
+    output = capsys.readouterr().out.removeprefix("output: ").strip()
+    assert_rows(spark.read.csv(output, header=True).select("codigo", "linha"), [("b", "8")])
+
+
 def test_locate_answers_from_each_feeds_last_usable_snapshot(spark, snapshots, tmp_path):
     assert main(["locate", snapshots, "--line", "7", "--save", str(tmp_path / "now")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "now")).select("feed_id", "label"), [(1, "7; a"), (2, "7; c")])

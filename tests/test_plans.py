@@ -7,7 +7,7 @@ import pytest
 
 from steerline.plans.by_line import LineArchive
 from steerline.plans.history import DailyOutput, preview_edit
-from steerline.plans.step_files import read_step_files
+from steerline.plans.step_files import choose, read_step_files
 from steerline.plans.steps import Step, StepRefused, keep_line, run_chain
 from tests.support import assert_rows, table, utc
 
@@ -84,7 +84,11 @@ def test_a_preview_counts_repeats_and_needs_equal_columns(records):
 
 def test_step_files_are_taken_in_numeric_order_and_the_newest_wins(spark, tmp_path):
     files = {
-        "10-last.sql": "ten", "2/query/b.sql": "old", "2/query/a.sql": "new", "2/query/.a.sql": "hidden", "1.sql": "one"
+        "10-last.sql": "ten",
+        "2/query/b.sql": "old",
+        "2/query/a.sql": "new",
+        "2/query/.a.sql": "hidden",
+        "1.sql": "one",
     }
     for age, (path, sql) in enumerate(files.items()):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
@@ -94,3 +98,12 @@ def test_step_files_are_taken_in_numeric_order_and_the_newest_wins(spark, tmp_pa
     (tmp_path / "3").mkdir()
     with pytest.raises(FileNotFoundError, match="step 3"):
         read_step_files(spark, str(tmp_path))
+
+
+def test_chosen_values_override_defaults_and_reach_only_the_steps_that_name_them(spark, tmp_path):
+    (tmp_path / "1.sql").write_text(":line :limit")
+    (tmp_path / "2.sql").write_text(":limit :day")
+    choose(spark, str(tmp_path), line="A", day=3)
+    choose(spark, str(tmp_path), line="x' OR 'a'='a")
+    steps = read_step_files(spark, str(tmp_path), {"line": "default", "limit": 60})
+    assert [step.params for step in steps] == [{"line": "x' OR 'a'='a", "limit": 60}, {"limit": 60, "day": 3}]

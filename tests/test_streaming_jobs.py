@@ -1,6 +1,7 @@
 """The streaming jobs give the batch result however their input arrives, and whenever they fail."""
 
 import json
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -11,6 +12,7 @@ from steerline.jobs import cross_checks
 from steerline.sources.archive import read_table
 from steerline.sources.inbox import Inbox, deliveries
 from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.streaming.alarms import FeedAlarms
 from steerline.streaming.current import LastPositions, LivePositions
 from steerline.streaming.ingest import FileBatches, SnapshotConverter, SnapshotLoader
 from steerline.streaming.records import DistinctFixes
@@ -216,3 +218,16 @@ def test_an_empty_snapshot_clears_its_feed_and_keeps_older_ones_out(spark, tmp_p
     other_feed = live.table.folders([2])
     assert deliver(1, (3, 1, 9)) == deliver(2, (4, 1, 5)) == [("bus 2",)]
     assert live.table.folders([2]) == other_feed
+
+
+def test_an_alarm_comes_once_and_while_the_feed_is_still_silent(spark, tmp_path):
+    def polls(*polled: tuple[int, float, str | None]):
+        rows = [(feed, NOON + timedelta(minutes=minutes), message) for feed, minutes, message in polled]
+        return table(spark, "feed_id bigint, arrived_at timestamp, message string", rows)
+
+    alarms = FeedAlarms(spark, str(tmp_path))
+    assert alarms.play_back([polls((1, 0, None), (1, 5.9, None), (2, 6, None), (2, 11.9, "down"))]).isEmpty()
+    first_alarm = (1, NOON, NOON + timedelta(minutes=5.9), 2)
+    assert_rows(alarms.play_back([polls((1, 12, "down"))]), [first_alarm])
+    second_alarm = (2, NOON + timedelta(minutes=6), NOON + timedelta(minutes=6), 1)
+    assert_rows(alarms.play_back([polls((1, 13, None), (1, 14, None))]), [first_alarm, second_alarm])

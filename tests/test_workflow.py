@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from steerline.analytics.current import newest_markers
-from steerline.plans.step_files import read_step_files
+from steerline.plans.step_files import choose, read_step_files
 from steerline.plans.steps import Step, StepRefused, keep_columns, keep_line
 from steerline.sources.csv_snapshots import EXPECTED_HEADER
 from steerline.sources.folders import read_files, stream_files
@@ -209,6 +209,23 @@ def test_edits_of_the_step_files_are_picked_up_while_running(spark, feed, tmp_pa
     assert_rows(workflow.output(), [(0, "A"), (1, "B")])
 
 
+def test_a_line_that_is_chosen_in_the_steps_folder_steers_the_sql_that_is_running(spark, feed, tmp_path):
+    folder, defaults = tmp_path / "steps", {"line": "A"}
+    folder.mkdir()
+    (folder / "1.sql").write_text("SELECT * FROM input1 WHERE linha = :line")
+    feed.deliver(0)
+    with feed.workflow(read_step_files(spark, str(folder), defaults)).start(OFTEN) as workflow:
+        editor = StepFolderEditor(workflow, str(folder), defaults)
+        workflow.drain()
+        (folder / "1.sql").write_text("SELECT * FROM input1 WHERE lnha = :line")
+        assert [bool(edit.refusal) for edit in editor.apply_edits()] == [True]
+        choose(spark, str(folder), line="B")
+        assert [edit.refusal for edit in editor.apply_edits()] == [None]
+        feed.deliver(1)
+        workflow.drain()
+    assert_rows(workflow.output(), [(0, "A"), (1, "B")])
+
+
 def drop_file(folder: Path, name: str, text: str, days_old: int) -> None:
     folder.mkdir(exist_ok=True)
     (folder / name).write_bytes(text.encode())
