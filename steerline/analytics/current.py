@@ -96,13 +96,12 @@ def map_markers(results: DataFrame, choices: DataFrame, default_line: str = DEFA
 
     Just after a change the newest file still holds the line before, and so gives no markers.
     """
-    picked = first_rows(
-        choices.where(F.col("linha").isNotNull()), ["feed_id"], F.desc("chosen_at"), F.desc("choice_id")
-    )
-    shown = _newest_records(results).join(
-        picked.select("feed_id", F.col("linha").alias("picked")), "feed_id", "left"
-    ).where(
-        F.col("linha") == F.coalesce("picked", F.lit(default_line))
+    named = choices.where(F.col("linha").isNotNull())
+    latest = first_rows(named, ["feed_id"], F.desc("chosen_at"), F.desc("choice_id"))
+    shown = (
+        _newest_records(results)
+        .join(latest.select("feed_id", F.col("linha").alias("picked")), "feed_id", "left")
+        .where(F.col("linha") == F.coalesce("picked", F.lit(default_line)))
     )
     return marker_rows(shown, "feed_id", "file_id")
 

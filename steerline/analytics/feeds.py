@@ -1,6 +1,6 @@
 """How well the feeds work: outages, lateness, faulty records and frozen vehicles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerline.analytics.current import good_snapshots
@@ -48,7 +48,7 @@ def record_faults() -> Column:
 class ValidatedPositions:
     """The archive split into a clean table and a quarantine, both written by one scan without a shuffle."""
 
-    def __init__(self, spark, path: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, ["verdict"], rebalance=False)
 
     def write(self, positions: DataFrame) -> None:
@@ -107,9 +107,8 @@ def feed_health(log: DataFrame, positions: DataFrame, late_after_s: int = 60) ->
     """Per feed and hour: its errors, its empty, late and repeated snapshots, and the records delivered."""
     sizes = positions.groupBy("snapshot_id").count()
     good = F.col("message").isNull()
-    minute_bit = F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), F.pmod(period_no("captured_at", MINUTE), F.lit(60)).cast("int")
-    )
+    minute = F.pmod(period_no("captured_at", MINUTE), F.lit(60)).cast("int")
+    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
     return (
         log.join(sizes, "snapshot_id", "left")
         .groupBy("feed_id", period_start("captured_at", HOUR).alias("hour_start"))
@@ -132,9 +131,8 @@ def snapshot_changes(log: DataFrame, positions: DataFrame) -> DataFrame:
     Each sighting is counted under its own snapshot and under the next, then paired up by vehicle.
     """
     snapshots = good_snapshots(log).select("snapshot_id", "feed_id", "captured_at")
-    linked = with_neighbours(
-        *split_crowded_blocks(snapshots, _by_capture_time("feed_id", "snapshot_id")), "snapshot_id"
-    )
+    snapshots, timeline = split_crowded_blocks(snapshots, _by_capture_time("feed_id", "snapshot_id"))
+    linked = with_neighbours(snapshots, timeline, "snapshot_id")
     records = positions.where(checks.has_vehicle()).select(
         "snapshot_id", "codigo", "record_id", "latitude", "longitude"
     )

@@ -1,6 +1,6 @@
 """How many vehicles run where, and how fast."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steerline.analytics.fixes import fixes
@@ -94,7 +94,7 @@ class ActivitySketches:
     Theta sketches keep the smallest hashes, so neither repeats nor the order of merging change them.
     """
 
-    def __init__(self, spark, path: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, ["day"])
 
     def write(self, positions: DataFrame, days: list | None = None) -> None:
@@ -112,17 +112,12 @@ class ActivitySketches:
 
     def estimates(self, days: list | None = None) -> DataFrame:
         """Records and estimated vehicles and fixes per line and day, per line, per day and overall."""
-        scope = F.lit(["line_day", "line", "day", "all"])[F.grouping_id().cast("int")]
-        return (
-            self.table.read(days)
-            .cube("linha", "day")
-            .agg(
-                scope.alias("scope"),
-                F.sum("n_records").alias("n_records"),
-                *(
-                    F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(f"est_{name}")
-                    for name in ("vehicles", "fixes")
-                ),
-            )
-            .select("scope", "linha", "day", "n_records", "est_vehicles", "est_fixes")
-        )
+        summaries = self.table.read(days)
+        figures = [F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records")]
+        for name in ("vehicles", "fixes"):
+            figures.append(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(f"est_{name}"))
+        scope = F.lit(["line_day", "line", "day"])[F.grouping_id().cast("int")].alias("scope")
+        parts = summaries.groupingSets([["linha", "day"], ["linha"], ["day"]], "linha", "day").agg(scope, *figures)
+        overall = summaries.agg(F.lit("all").alias("scope"), *figures)
+        scopes = parts.unionByName(overall, allowMissingColumns=True)
+        return scopes.select("scope", "linha", "day", "n_records", "est_vehicles", "est_fixes")

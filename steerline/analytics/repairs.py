@@ -83,13 +83,10 @@ def repair_records(positions: DataFrame) -> DataFrame:
     """All records, mended, with their ``repairs`` joined by commas; empty for an unchanged record.
 
     The repairs are ``swapped`` and ``decimal_point`` for a position, ``seconds`` for a fix time, and
-    ``line`` and ``direction``. Records without a route are kept out of the join that looks routes up,
-    in which they would all share one key.
+    ``line`` and ``direction``. What is usual is stored first, so the records are not shuffled while it is small.
     """
     homes, ways = materialize(_homes(positions), "homes"), materialize(_ways(positions), "ways")
-    routed = F.coalesce(has_route(), F.lit(False))
-    with_ways = positions.where(routed).join(ways, ROUTE_ID, "left")
-    records = with_ways.unionByName(positions.where(~routed), allowMissingColumns=True).join(homes, "feed_id", "left")
+    records = positions.join(homes, "feed_id", "left").join(ways, ROUTE_ID, "left")
     better = records.withColumns(
         {"place": _better_place(), "seconds": _better_time(), "line": _better_line(), "direction": _better_direction()}
     )

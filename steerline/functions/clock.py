@@ -89,6 +89,4 @@ def local_text(instant: Column | str, offset: timedelta = LOCAL_OFFSET) -> Colum
     seconds = F.unix_seconds(instant) + int(offset.total_seconds())
     wall_clock = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     text = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
-    return F.when(
-        seconds.between(FIRST_SECOND, LAST_SECOND), F.concat(text, F.lit(f".000{offset_text(offset)}"))
-    )
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.concat(text, F.lit(f".000{offset_text(offset)}")))

@@ -57,6 +57,13 @@ def project_on_segment(place: Column, start: Column, end: Column) -> tuple[Colum
     return share, F.hypot(x - share * dx, y - share * dy) * METRES_PER_DEGREE
 
 
+def point_between(start: Column, end: Column, share: Column) -> Column:
+    """The point at that share of the way from one point to another nearby."""
+    return F.struct(
+        *((start[axis] + (end[axis] - start[axis]) * share).alias(axis) for axis in ("latitude", "longitude"))
+    )
+
+
 def grid_cell(per_degree: int) -> dict[str, Column]:
     """``cell_y`` and ``cell_x`` of the row's coordinates on a grid with that many cells per degree."""
     return {
@@ -118,11 +125,10 @@ def cubes_around(spot: Column, radius_m: Column | float, side_m: Column | float)
     """Every cube that may hold a point within the radius of a spot; at most 8 if side >= 2 radii."""
     reach = radius_m + 0.01
     xs, ys, zs = (
-        F.sequence(F.floor((spot[axis] - reach) / side_m), F.floor((spot[axis] + reach) / side_m))
-        for axis in "xyz"
-    )
-    return F.flatten(
-        F.transform(
-            xs, lambda x: F.flatten(F.transform(ys, lambda y: F.transform(zs, lambda z: _pack_cube(x, y, z))))
-        )
+        F.sequence(F.floor((spot[axis] - reach) / side_m), F.floor((spot[axis] + reach) / side_m)) for axis in "xyz"
     )
+
+    def slab(x: Column) -> Column:
+        return F.flatten(F.transform(ys, lambda y: F.transform(zs, lambda z: _pack_cube(x, y, z))))
+
+    return F.flatten(F.transform(xs, slab))

@@ -32,10 +32,8 @@ def to_double(text: Column) -> Column:
 def to_bigint(text: Column) -> Column:
     """A decimal or exponent number cut toward zero, exactly; null beyond 64 bits or for junk."""
     size = F.abs(text.try_cast("double"))
-    whole = (
-        F.when(size < 0.5, F.lit(0).cast("bigint"))
-        .when(size < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
-    )
+    exact = text.try_cast("decimal(38,19)").try_cast("bigint")
+    whole = F.when(size < 0.5, F.lit(0).cast("bigint")).when(size < 1e19, exact)
     return F.when(is_number(text), whole)
 
 

@@ -28,9 +28,8 @@ def arriving_positions(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def arriving_files(spark: SparkSession, folder: str, table: str, parts: int = 2) -> list[DataFrame]:
     """A table of files as deliveries, oldest first."""
-    return split_at(
-        files(spark, folder, table), "modified_at", cut_points(read_table(spark, folder, table), "modified_at", parts)
-    )
+    cuts = cut_points(read_table(spark, folder, table), "modified_at", parts)
+    return split_at(files(spark, folder, table), "modified_at", cuts)
 
 
 def output_root(spark: SparkSession, out: str | None, job: str) -> str:

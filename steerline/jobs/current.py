@@ -44,9 +44,8 @@ def live_positions(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def last_position_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep a table of each vehicle's last known position."""
-    return (
-        LastPositions(spark, output_root(spark, out, "last-positions")).play_back(arriving_positions(spark, data_dir))
-    )
+    last = LastPositions(spark, output_root(spark, out, "last-positions"))
+    return last.play_back(arriving_positions(spark, data_dir))
 
 
 def result_history(spark: SparkSession, data_dir: str) -> DataFrame:

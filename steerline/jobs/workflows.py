@@ -1,7 +1,7 @@
 """Chains of SQL steps: running, editing, steering, replaying and backfilling them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +59,9 @@ def _map_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_on_files(
-    workflow_over, arrivals: list[DataFrame], steps: Sequence[Step | str], root: str, name: str
+    workflow_over: Callable[..., Workflow], arrivals: list[DataFrame], steps: Sequence[Step | str], root: str, name: str
 ) -> DataFrame:
+    """The output of a workflow that is run once after each delivery of files."""
     inbox = Inbox(arrivals[0].sparkSession, f"{root}/inbox", arrivals[0].schema)
     workflow = workflow_over(inbox.stream(), steps, root, Options(name=name))
     for files in arrivals:
@@ -71,10 +72,8 @@ def _run_on_files(
 
 def line_filter_step(spark: SparkSession, data_dir: str, out: str | None = None, line: str = DEFAULT_LINE) -> DataFrame:
     """The first step alone: CSV files in, the well-formed records of one line out as CSV."""
-    root = output_root(spark, out, "line-filter")
-    kept = _run_on_files(
-        csv_workflow, arriving_files(spark, data_dir, "csv_files"), [keep_line(line)], root, "line_filter"
-    )
+    root, arrivals = output_root(spark, out, "line-filter"), arriving_files(spark, data_dir, "csv_files")
+    kept = _run_on_files(csv_workflow, arrivals, [keep_line(line)], root, "line_filter")
     return kept.select("file_id", *POSITION_FIELDS)
 
 
@@ -178,9 +177,8 @@ def step_progress(spark: SparkSession, data_dir: str, out: str | None = None) ->
     records = _map_records(spark, data_dir)
     days = sorted(row.day for row in records.select(utc_day("captured_at").alias("day")).distinct().collect())
     inbox = Inbox(spark, f"{root}/inbox", records.schema)
-    workflow = Workflow(
-        inbox.stream(), [keep_line(), keep_columns()], root, Options(name="counted", track_progress=True)
-    )
+    options = Options(name="counted", track_progress=True)
+    workflow = Workflow(inbox.stream(), [keep_line(), keep_columns()], root, options)
     for day in days:
         inbox.deliver(records.where(captured_on(day, day)))
         workflow.run()

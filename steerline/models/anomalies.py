@@ -40,6 +40,12 @@ def _off_path_fixes(points: DataFrame, usual: DataFrame) -> DataFrame:
     return visits.join(rare, [*_WAY, "cell"], "left_semi").groupBy(*_TRIP).agg(F.sum("n").alias("off_path"))
 
 
+def _quartiles(measure: str) -> Column:
+    """An aggregate over a way's trips: the quartiles of a measure among the complete ones."""
+    of_complete = F.when(F.col("is_complete"), F.col(measure))
+    return F.percentile_approx(of_complete, [0.25, 0.5, 0.75]).alias(f"usual_{measure}")
+
+
 def _deviations(measure: str) -> Column:
     """How far a trip is from its way's median, by a spread that the outliers themselves cannot inflate."""
     low, median, high = (F.col(f"usual_{measure}")[place] for place in range(3))
@@ -68,15 +74,7 @@ def unusual_trips(positions: DataFrame, min_fixes: int = 5, min_trips: int = 5)
         .withColumn("duration_s", (F.col("last") - F.col("first")) / MILLIS)
     )
     trips = materialize(trips, "trips")
-    usual = trips.groupBy(*_WAY).agg(
-        F.count("*").alias("n_trips"),
-        *(
-            F.percentile_approx(
-                F.when(F.col("is_complete"), F.col(measure)), [0.25, 0.5, 0.75]
-            ).alias(f"usual_{measure}")
-            for measure in ("duration_s", "distance_m")
-        ),
-    )
+    usual = trips.groupBy(*_WAY).agg(F.count("*").alias("n_trips"), _quartiles("duration_s"), _quartiles("distance_m"))
     measured = (
         trips.join(usual.where(F.col("n_trips") >= min_trips), _WAY)
         .join(_off_path_fixes(points, usual), _TRIP, "left")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerline.storage.tables import VersionedTable
@@ -16,11 +16,11 @@ class BackoffModel:
     is. Fitting is one aggregation, and the stored model grows with the map, not with the records.
     """
 
-    def __init__(self, spark, path: str, levels: Sequence[Sequence[Column | str]], smoothing: float, default: float):
+    def __init__(
+        self, spark: SparkSession, path: str, levels: Sequence[Sequence[Column | str]], smoothing: float, default: float
+    ):
         self.table = VersionedTable(spark, path, ["level"], rebalance=False)
-        self.keys = [
-            F.lit(0).cast("bigint"), *(F.xxhash64(F.lit(place), *features) for place, features in enumerate(levels))
-        ]
+        self.keys = [F.xxhash64(F.lit(level), *features) for level, features in enumerate([[], *levels])]
         self.smoothing = smoothing
         self.default = default
 

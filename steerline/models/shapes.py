@@ -48,12 +48,9 @@ def _placed_fixes(points: DataFrame, spacing_m: float) -> DataFrame:
         F.ceil(F.least(F.max("usual_m") / spacing_m, F.sum("n_fixes") / _FIXES_PER_POINT + 3)).alias("steps")
     )
     share = (F.col("odometer_m") - F.col("start_m")) / F.col("length_m")
-    return (
-        points.join(typical.join(steps, ROUTE_ID), [ROUTE_ID, *_TRIP])
-        .select(
-            ROUTE_ID, "record_id", "latitude", "longitude", F.round(share * F.col("steps")).cast("int").alias("point")
-        )
-    )
+    point = F.round(share * F.col("steps")).cast("int").alias("point")
+    on_typical_trips = points.join(typical.join(steps, ROUTE_ID), [ROUTE_ID, *_TRIP])
+    return on_typical_trips.select(ROUTE_ID, "record_id", "latitude", "longitude", point)
 
 
 def _medians(placed: DataFrame) -> DataFrame:
@@ -65,9 +62,7 @@ def _place_again(placed: DataFrame, path: DataFrame, max_offset_m: float) -> Dat
     """Move each fix to the nearest part of the path around its present point; strays drop out."""
     along = Window.partitionBy(ROUTE_ID).orderBy("point")
     corner = F.struct("point", "latitude", "longitude")
-    segments = path.select(
-        ROUTE_ID, corner.alias("start"), F.lead(corner).over(along).alias("end")
-    ).where(F.col("end").isNotNull())
+    segments = path.select(ROUTE_ID, corner.alias("start"), F.lead(corner).over(along).alias("end")).dropna()
     served = F.sequence(F.col("start.point") - _REACH_POINTS, F.col("end.point") + _REACH_POINTS)
     share, offset = geo.project_on_segment(geo.point(), F.col("start"), F.col("end"))
     moved = F.round(F.col("start.point") + share * (F.col("end.point") - F.col("start.point"))).cast("int")

@@ -39,10 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     fingerprint = (F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
-    downward = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    )
-    stars, before = _store(downward, *fingerprint)
+    downward = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars, before = _store(downward.where(F.col("a") != F.col("b")), *fingerprint)
     while before[0]:
         stars, after = _store(_small_star(_large_star(stars)), *fingerprint)
         if after == before:
@@ -59,10 +57,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     links starts with a best path of exactly ``reach``, so only those are extended.
     """
     reach = 1
-    direct = links.where(F.col("source") != F.col("target")).select(
-        "source", "target", "cost", F.lit(1).alias("n_links")
-    )
-    best, (longest,) = _store(direct, F.max("n_links"))
+    direct = links.select("source", "target", "cost", F.lit(1).alias("n_links"))
+    best, (longest,) = _store(direct.where(F.col("source") != F.col("target")), F.max("n_links"))
     while longest is not None and longest >= reach:
         head, tail = best.where(F.col("n_links") >= reach).alias("head"), best.alias("tail")
         joined = head.join(tail, F.col("head.target") == F.col("tail.source")).select(

@@ -154,13 +154,11 @@ def infer_columns(files: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count("*").alias("n_values"), F.max(rung).alias("rung"))
     )
-    columns = named.select(
-        "feed_id", "file_id", "names", F.posexplode_outer("names").alias("place", "column_name")
-    ).where(
-        (F.col("column_name") != "") & (F.array_position("names", F.col("column_name")) == F.col("place") + 1)
-    )
+    name = F.col("column_name")
+    columns = named.select("feed_id", "file_id", "names", F.posexplode_outer("names").alias("place", "column_name"))
     per_feed = (
-        columns.select(*keys, "column_name")
+        columns.where((name != "") & (F.array_position("names", name) == F.col("place") + 1))
+        .select(*keys, "column_name")
         .join(values, keys, "left")
         .groupBy("feed_id", "column_name")
         .agg(

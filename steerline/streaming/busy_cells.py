@@ -35,14 +35,11 @@ class BusyCells(StreamJob):
             stored = self.summary.read()
             counts = counts.unionByName(stored.select(F.inline("cells")))
             counts = counts.unionByName(stored.select(F.col("n_total").alias("n")), allowMissingColumns=True)
-        leaders = (
-            counts.groupBy("cell").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "cell").limit(self.counters + 2)
-        )
+        totals = counts.groupBy("cell").agg(F.sum("n").alias("n"))
+        leaders = totals.orderBy(F.desc("n"), "cell").limit(self.counters + 2)
+        cells = F.collect_list(F.when(F.col("cell").isNotNull(), F.struct("n", "cell")))
         ranked = leaders.agg(
-            F.coalesce(F.max("n"), F.lit(0)).alias("n_total"),
-            F.sort_array(
-                F.collect_list(F.when(F.col("cell").isNotNull(), F.struct("n", "cell"))), asc=False
-            ).alias("cells"),
+            F.coalesce(F.max("n"), F.lit(0)).alias("n_total"), F.sort_array(cells, asc=False).alias("cells")
         )
         cut = F.coalesce(F.get("cells", self.counters)["n"], F.lit(0))
         kept = F.filter("cells", lambda counter: counter["n"] > cut)

@@ -34,9 +34,8 @@ class LivePositions(StreamJob):
             return
         offered = good_snapshots(batch).drop("message")
         held = self.table.read_like(offered.withColumn("record_id", F.lit(0))).where(F.col("record_id").isNull())
-        newer = (
-            newest_snapshots(offered.unionByName(held.select(*offered.columns))).join(held, "snapshot_id", "left_anti")
-        )
+        newest = newest_snapshots(offered.unionByName(held.select(*offered.columns)))
+        newer = newest.join(held, "snapshot_id", "left_anti")
         heads = materialize(newer.withColumn("bucket", F.pmod("feed_id", F.lit(self.buckets))), "heads")
         buckets, low, high = heads.agg(F.collect_set("bucket"), F.min("snapshot_id"), F.max("snapshot_id")).first()
 

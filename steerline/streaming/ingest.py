@@ -154,9 +154,8 @@ def json_workflow(
 
 def header_report(spark: SparkSession, root: str) -> DataFrame:
     """The files that a :func:`csv_workflow` at this root left out because of their header."""
-    return FileSink(spark, f"{root}/other-headers").read(
-        "file_id bigint, feed_id bigint, file_name string, header string"
-    )
+    report = FileSink(spark, f"{root}/other-headers")
+    return report.read("file_id bigint, feed_id bigint, file_name string, header string")
 
 
 def csv_workflow(
@@ -234,16 +233,10 @@ class SourceCounts(StreamJob):
         self.counts = VersionedTable(spark, f"{root}/counts")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        per_file = batch.groupBy(*self.columns).count()
-        changes = per_file.select(
-            "feed_id",
-            "linha",
-            *(
-                F.when(F.col("format") == name, F.col("count")).otherwise(0).alias(f"n_{name}")
-                for name in ("json", "csv")
-            ),
-            F.lit(1).cast("bigint").alias("n_files"),
+        per_file = batch.groupBy(*self.columns).agg(
+            *(F.count_if(F.col("format") == name).alias(f"n_{name}") for name in ("json", "csv"))
         )
+        changes = per_file.select("feed_id", "linha", "n_json", "n_csv", F.lit(1).cast("bigint").alias("n_files"))
         self.counts.merge(changes, lambda rows: _sum_by(rows, "feed_id", "linha"), batch_id)
 
     def result(self) -> DataFrame:

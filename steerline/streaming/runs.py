@@ -251,7 +251,8 @@ class LineHistory(_PiecesJob):
         self.update_pieces(batch, batch_id)
         bucket = F.pmod(F.hash("codigo"), F.lit(self.buckets))
         touched = self.history.partitions_of(self.observe(batch).withColumn("bucket", bucket))
-        periods = self.rule().stitch(self.pieces.read().where(bucket.isin(touched))).select(
+        stitched = self.rule().stitch(self.pieces.read().where(bucket.isin(touched)))
+        periods = stitched.select(
             "codigo",
             "first.linha",
             F.col("first.captured_at").alias("valid_from"),
@@ -262,8 +263,14 @@ class LineHistory(_PiecesJob):
         numbered = running_totals(materialize(periods, "periods"), in_order, period_no=F.lit(1))
         numbered = with_neighbours(numbered, in_order, "valid_from")
         history = numbered.select(
-            *("codigo", F.col("period_no").cast("int"), "linha", "valid_from"),
-            *(F.col("next.valid_from").alias("valid_to"), "last_seen", "n_sightings", bucket.alias("bucket")),
+            "codigo",
+            F.col("period_no").cast("int"),
+            "linha",
+            "valid_from",
+            F.col("next.valid_from").alias("valid_to"),
+            "last_seen",
+            "n_sightings",
+            bucket.alias("bucket"),
         )
         self.history.replace(history, touched, batch_id)
 
