@@ -52,9 +52,9 @@ class ValidatedPositions:
         self.table = VersionedTable(spark, path, ["verdict"], rebalance=False)
 
     def write(self, positions: DataFrame) -> None:
-        """Judge every record and replace both parts at once."""
-        judged = positions.withColumn("faults", record_faults())
-        self.table.replace(judged.withColumn("verdict", F.when(F.col("faults") == "", "clean").otherwise("quarantine")))
+        """Check every record and replace both parts at once."""
+        checked = positions.withColumn("faults", record_faults())
+        self.table.replace(checked.withColumn("verdict", F.when(F.col("faults") == "", "clean").otherwise("quarantine")))
 
     def clean(self) -> DataFrame:
         """The sound records."""

@@ -9,13 +9,14 @@ import signal
 import sys
 import threading
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from steerline import jobs
 from steerline.analytics import current
 from steerline.plans.step_files import choose, read_step_files
-from steerline.plans.steps import VIEW_PREFIX, StepRefused
+from steerline.plans.steps import VIEW_PREFIX
 from steerline.schema import DEFAULT_LINE
 from steerline.session import build_session
 from steerline.sources.folders import read_files, stream_files
@@ -40,7 +41,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    params = {"line": args.line} | dict(pair.split("=", 1) for pair in args.param)
+    params = {"line": args.line} | dict(args.param)
     files = stream_files(spark, args.input, f"*.{args.format}", args.feed, args.files_per_batch or None)
     options = Options(view_prefix=args.view_prefix, single_file=args.single_file, track_progress=args.track_progress)
     steps = read_step_files(spark, args.steps, params)
@@ -76,16 +77,44 @@ def _markers(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(current.newest_markers(read_files(spark, args.results, feed_id=0), args.line), args)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _day_range(text: str) -> tuple[date, date]:
+    first, _, last = text.partition("..")
+    return date.fromisoformat(first), date.fromisoformat(last or first)
+
+
+_SETTING_PARSERS = {str: str, str | None: str, int: int, datetime: _instant, tuple[date, date]: _day_range}
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = available_jobs()[args.name]
-    stores = "out" in inspect.signature(job).parameters
-    _deliver(job(spark, args.data_dir, out=args.out) if stores else job(spark, args.data_dir), args)
+    options = list(inspect.signature(job).parameters.values())[2:]
+    parsers = {option.name: _SETTING_PARSERS.get(option.annotation) for option in options}
+    settings = {}
+    for name, text in args.set:
+        if not parsers.get(name):
+            known = ", ".join(filter(parsers.get, parsers)) or "none"
+            raise ValueError(f"{args.name} has no setting {name}; its settings are: {known}")
+        settings[name] = parsers[name](text)
+    _deliver(job(spark, args.data_dir, **settings), args)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not NAME=VALUE")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="steerline", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit has not set one")
     commands = parser.add_subparsers(required=True, dest="command")
+    assignments = {"action": "append", "type": _assignment, "default": [], "metavar": "NAME=VALUE"}
 
     line = argparse.ArgumentParser(add_help=False)
     line.add_argument("--line", default=DEFAULT_LINE, help="the line to keep; steps see it as :line")
@@ -100,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("steps", help="a folder of numbered .sql files")
     run.add_argument("out", help="the folder for outputs and progress; use it again to resume")
     run.add_argument("--format", choices=_WORKFLOWS, default="json", help="the format of the snapshots")
-    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="a text value for :NAME")
+    run.add_argument("--param", **assignments, help="a text value for :NAME")
     run.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often each step looks for input")
     run.add_argument("--files-per-batch", type=int, default=1, help="0 takes all that are waiting")
     run.add_argument("--single-file", action="store_true", help="write one file per batch, as the map needs")
@@ -125,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[result], help="run one job on a folder of archive tables")
     job.add_argument("name", choices=sorted(available_jobs()), metavar="name", help="one of: %(choices)s")
     job.add_argument("data_dir", help="the folder of Parquet tables")
-    job.add_argument("--out", help="the folder for what the job stores")
+    job.add_argument("--set", **assignments, help="an argument of the job, such as out, line or train_before")
     job.set_defaults(action=_job)
     return parser
 
@@ -137,7 +166,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("steerline").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (StepRefused, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError) as error:
         print(f"steerline: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,7 +1,7 @@
 """Chains of SQL steps: running, editing, steering, replaying and backfilling them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,22 @@ LENIENT_LINE_STEP = Step(
 )
 DISTINCT_COLUMNS_STEP = f"SELECT DISTINCT {', '.join(MAP_FIELDS)} FROM input2"
 
+# Edits as people make them, to rehearse with: a typing error, a lost column, and then a sound one.
+TRACED_PROJECTION = keep_columns("record_id", ":generation AS generation")
+PROJECTION_EDITS = (
+    TRACED_PROJECTION.sql.replace("SELECT", "SELEC"),
+    TRACED_PROJECTION.sql.replace(", trajeto", ""),
+    f"{TRACED_PROJECTION.sql} WHERE velocidade > 0 AND NOT isnan(velocidade)",
+)
+
+# The files of a steps folder, and later versions of them that mean the same; the first has a typing error.
+STEP_FILES = {"1/filter.sql": keep_line().sql, "2/columns.sql": keep_columns("file_id", "datahora").sql}
+STEP_FILE_EDITS = {
+    "1/filter-v2.sql": "SELECT * FROM input1 WHERE lnha IN (:line)",
+    "1/filter-v3.sql": "SELECT * FROM input1 WHERE linha IN (:line)",
+    "2/columns-v2.sql": f"-- what the map needs\n{STEP_FILES['2/columns.sql']}",
+}
+
 
 def _map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the archive that the usual chain reads."""
@@ -114,10 +130,9 @@ def steer_workflow(spark: SparkSession, data_dir: str, out: str | None = None, l
     root = output_root(spark, out, "steer-workflow")
     first, second, third = deliveries(_map_records(spark, data_dir), "captured_at", 3)
     inbox = Inbox(spark, f"{root}/inbox", first.schema)
-    steps = [keep_line(), keep_columns("record_id", ":generation AS generation")]
 
     inbox.deliver(first)
-    with Workflow(inbox.stream(), steps, root, Options(name="steered")) as workflow:
+    with Workflow(inbox.stream(), [keep_line(), TRACED_PROJECTION], root, Options(name="steered")) as workflow:
         workflow.start(PLAYBACK_INTERVAL).drain()
         for picked, records in ((line, second), (DEFAULT_LINE, third)):
             workflow.steer(picked)
@@ -127,21 +142,19 @@ def steer_workflow(spark: SparkSession, data_dir: str, out: str | None = None, l
 
 
 def swap_step_query(
-    spark: SparkSession, data_dir: str, out: str | None = None, edit_at: datetime = EDIT_AT
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    edits: Sequence[str] = PROJECTION_EDITS,
+    edit_at: datetime = EDIT_AT,
 ) -> DataFrame:
-    """Edit the second step of a running chain three times; only the edit that keeps moving vehicles is sound."""
+    """Rehearse edits of the second step on a chain that plays the archive back; those that cannot run are logged."""
     root = output_root(spark, out, "swap-step")
     before, after = split_at(_map_records(spark, data_dir), "captured_at", [F.lit(edit_at)])
     inbox = Inbox(spark, f"{root}/inbox", before.schema)
-    projection = keep_columns("record_id", ":generation AS generation")
-    edits = [
-        projection.sql.replace("SELECT", "SELEC"),
-        projection.sql.replace(", trajeto", ""),
-        f"{projection.sql} WHERE velocidade > 0 AND NOT isnan(velocidade)",
-    ]
 
     inbox.deliver(before)
-    with Workflow(inbox.stream(), [keep_line(), projection], root, Options(name="swapped")) as workflow:
+    with Workflow(inbox.stream(), [keep_line(), TRACED_PROJECTION], root, Options(name="swapped")) as workflow:
         workflow.start(PLAYBACK_INTERVAL).drain()
         for sql in edits:
             try:
@@ -208,23 +221,22 @@ def steer_line(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 
 
 def edit_running_workflow(
-    spark: SparkSession, data_dir: str, out: str | None = None, line: str = OTHER_LINE
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    line: str = OTHER_LINE,
+    step_files: Mapping[str, str] = STEP_FILES,
+    edits: Mapping[str, str] = STEP_FILE_EDITS,
 ) -> DataFrame:
-    """Run a folder of SQL files over CSV snapshots on a timer, while the files are edited.
+    """Run a folder of SQL files over CSV snapshots on a timer, while the folder is edited.
 
-    After the first third of the files another line is picked. While the rest are in flight the filter
-    is reworded, at first with a typing error, and so is the projection; nothing is lost or doubled.
+    After the first third of the snapshots another line is picked. The edits are saved while the rest
+    are in flight, so they take over at whichever batch is next; nothing is lost or doubled.
     """
     root = output_root(spark, out, "edit-running")
     folder, defaults = Location(spark, f"{root}/steps"), {"line": DEFAULT_LINE}
-    projection = keep_columns("file_id", "datahora").sql
-    (folder / "1/filter.sql").publish_text(keep_line().sql)
-    (folder / "2/columns.sql").publish_text(projection)
-    edits = {
-        "1/filter-v2.sql": "SELECT * FROM input1 WHERE lnha IN (:line)",
-        "1/filter-v3.sql": "SELECT * FROM input1 WHERE linha IN (:line)",
-        "2/columns-v2.sql": f"-- what the map needs\n{projection}",
-    }
+    for path, sql in step_files.items():
+        (folder / path).publish_text(sql)
     first, *later = arriving_files(spark, data_dir, "csv_files", 3)
     inbox = Inbox(spark, f"{root}/inbox", first.schema)
 

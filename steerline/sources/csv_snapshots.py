@@ -61,7 +61,7 @@ def _passed_on(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "body"]
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
+def screen_lines(files: DataFrame) -> DataFrame:
     """Every data line with its ``fields`` and the ``reason`` to reject it, or null.
 
     The reasons are ``header`` if the file's header is not the expected one, ``short`` and ``long`` for
@@ -80,16 +80,16 @@ def judge_lines(files: DataFrame) -> DataFrame:
 
 
 def drop_malformed(files: DataFrame) -> DataFrame:
-    """The typed records of the lines that :func:`judge_lines` accepts, whichever columns are read later."""
+    """The typed records of the lines that :func:`screen_lines` accepts, whichever columns are read later."""
     typed = [
         parse_as(F.get("fields", place), kind).alias(name) for place, (name, kind) in enumerate(POSITION_TYPES.items())
     ]
-    return judge_lines(files).where(F.col("reason").isNull()).select(*_passed_on(files), *typed)
+    return screen_lines(files).where(F.col("reason").isNull()).select(*_passed_on(files), *typed)
 
 
 def malformed_lines(files: DataFrame) -> DataFrame:
     """The lines that :func:`drop_malformed` leaves out, each with its reason."""
-    rejected = judge_lines(files).where(F.col("reason").isNotNull())
+    rejected = screen_lines(files).where(F.col("reason").isNotNull())
     return rejected.select(
         *_passed_on(files), "line_no", "reason", F.array_size("fields").alias("n_fields"), "line_text"
     )

@@ -3,7 +3,7 @@
 All functions take file rows with a ``body``, in batch or as a stream, and pass their other columns on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -42,12 +42,13 @@ def capture_time() -> Column:
 
 def _may_be_respelt(records: Column, fields: Sequence[str]) -> Column:
     """Whether a text field may have held a bare number such as ``3E1`` or ``-0``, which Spark reads as 30.0 or 0."""
+    texts = [name for name in fields if name in _TEXT_FIELDS]
 
-    def suspicious(text: Column) -> Column:
-        return (text.contains(".") & ~text.contains(" ")) | ((text == "0") & F.col("body").contains("-0"))
+    def any_text(matches: Callable[[Column], Column]) -> Column:
+        return F.exists(records, lambda record: reduce(or_, (matches(record[name]) for name in texts), F.lit(False)))
 
-    texts = [name for name in fields if name in _TEXT_FIELDS]
-    return F.exists(records, lambda record: reduce(or_, (suspicious(record[name]) for name in texts), F.lit(False)))
+    fraction = any_text(lambda text: text.contains(".") & ~text.contains(" "))
+    return fraction | (F.col("body").contains("-0") & any_text(lambda text: text == "0"))
 
 
 def _records_one_by_one(record_type: str) -> Column:

@@ -3,9 +3,11 @@
 import json
 import re
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from steerline.cli import available_jobs, main
 from tests.support import assert_rows
@@ -61,10 +63,15 @@ def test_markers_come_from_a_folder_of_result_files(spark, tmp_path, capsys):
     assert "7; a" in shown and "8; b" not in shown
 
 
-def test_a_job_stores_under_its_out_folder(spark, awkward_archive, tmp_path):
-    out, saved = tmp_path / "stored", str(tmp_path / "faults")
-    assert main(["job", "position_validation", awkward_archive, "--out", str(out), "--save", saved]) == 0
-    assert spark.read.parquet(saved).columns == ["record_id", "feed_id", "faults"] and any(out.iterdir())
+def test_a_job_takes_typed_settings_and_names_them_when_one_is_unknown(spark, awkward_archive, tmp_path, capsys):
+    out, saved, job = tmp_path / "stored", str(tmp_path / "rows"), ["job", "backfill_days", awkward_archive]
+    settings = [f"--set=out={out}", "--set=line=061", "--set=days=2025-03-12..2025-03-20"]
+    assert main([*job, *settings, "--save", saved]) == 0
+    lines = spark.read.parquet(saved).select("linha", F.col("day") >= date(2025, 3, 12)).distinct()
+    assert_rows(lines, [("BRTLAGO", False), ("061", True)])
+    assert any(out.iterdir())
+    assert main([*job, "--set=size=3"]) == 1
+    assert "its settings are: out, line, days" in capsys.readouterr().err
 
 
 def test_missing_folders_and_bad_sql_end_with_a_message(spark, snapshots, tmp_path, capsys):
