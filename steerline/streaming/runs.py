@@ -1,11 +1,13 @@
 """Visits, episodes, sessions and line periods that stay right however late a record comes.
 
-A late record can extend, join or split runs that were already written. Each job therefore keeps its
-observations by period of time, together with the pieces of runs found in each period. A batch
-recomputes the pieces of the periods it touches and stitches them to their neighbours again.
+A late record can extend, join or split runs that were already written. Each job therefore keeps, by
+period of time, its observations, the pieces of runs found in them, and the run with which each
+vehicle entered the period. A batch recomputes the pieces of the periods that it touches and stitches
+the runs anew from there on, so its cost depends on how late it is and not on the length of history.
 """
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,19 @@ from steerline.storage.folders import materialize
 from steerline.storage.tables import VersionedTable
 from steerline.streaming.job import StreamJob
 
+# Later than any period.
+_NEVER = 2**62
 
-class _PiecesJob(StreamJob):
-    """Keeps observations and their pieces. Blocks are hours, and a period is a whole number of them."""
+
+def _periods(table: VersionedTable, since: int = -_NEVER, before: int = _NEVER + 1) -> list[int]:
+    return [period for period in map(int, table.partitions()) if since <= period < before]
+
+
+class _RunsJob(StreamJob):
+    """Keeps the runs of a rule whose blocks are hours. A period is a whole number of hours."""
+
+    # How many periods before an observation's own may hold stored runs that it changes.
+    looks_back = 0
 
     def __init__(self, spark: SparkSession, root: str, period_s: int = HOUR):
         super().__init__(spark, root)
@@ -32,6 +44,8 @@ class _PiecesJob(StreamJob):
         self.period_s = period_s
         self.observations = VersionedTable(spark, f"{root}/observations", ["period"], rebalance=False)
         self.pieces = VersionedTable(spark, f"{root}/pieces", ["period"])
+        self.openings = VersionedTable(spark, f"{root}/openings", ["period"], rebalance=False)
+        self.runs = VersionedTable(spark, f"{root}/runs", ["period"])
 
     @abstractmethod
     def rule(self) -> RunRule:
@@ -45,8 +59,26 @@ class _PiecesJob(StreamJob):
     def combine(self, observations: DataFrame) -> DataFrame:
         """Observations reduced to one row per place in the rule's order."""
 
-    def update_pieces(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Store a batch and return the periods it touched."""
+    @abstractmethod
+    def still_open(self, earlier_runs: DataFrame, period: int) -> DataFrame:
+        """Of the runs before a period, those that may go on in it."""
+
+    @abstractmethod
+    def finish(self, runs: DataFrame) -> DataFrame:
+        """Runs as they are stored, with the ``period`` in which they end."""
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self._update_pieces(batch, batch_id)
+        if not touched and self.runs.exists():
+            return
+        since = min(touched, default=0) - self.looks_back
+        self._update_openings(since, batch_id)
+        pieces = self.pieces.read(_periods(self.pieces, since)).unionByName(self.openings.read([since]))
+        runs = self.finish(self.rule().stitch(pieces)).where(F.col("period") >= since)
+        self.runs.replace(runs, {*_periods(self.runs, since), *touched}, batch_id)
+
+    def _update_pieces(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Store a batch and return the periods that it touched."""
         rule, hours = self.rule(), self.period_s // HOUR
         observed = self.observe(batch).withColumn("period", floor_div(rule.timeline.block, hours))
         periods = [int(period) for period in self.observations.append(observed, batch_id)]
@@ -54,33 +86,40 @@ class _PiecesJob(StreamJob):
         self.pieces.replace(pieces, periods, batch_id)
         return periods
 
+    def _update_openings(self, period: int, batch_id: int) -> None:
+        """Store a period's opening, going on from the last one before it, and forget the later ones."""
+        start = max(_periods(self.openings, before=period + 1), default=-_NEVER)
+        pieces = self.pieces.read(_periods(self.pieces, start, period))
+        opening = pieces.limit(0)
+        if start < period and _periods(self.pieces, before=period):
+            earlier = pieces.unionByName(self.openings.read_like(pieces, [start]))
+            open_runs = self.still_open(replace(self.rule(), keep=None).stitch(earlier), period)
+            block_before = F.lit(period * self.period_s // HOUR - 1).cast("bigint")
+            as_piece = {BLOCK: block_before, "at_edge": F.lit(True), "period": F.lit(period).cast("bigint")}
+            opening = open_runs.withColumns(as_piece).select(*pieces.columns)
+        self.openings.replace(opening, _periods(self.openings, period + 1), batch_id)
 
-class _RunsJob(_PiecesJob):
-    """Stores whole runs under the period in which they end, for rules that allow only short gaps."""
 
-    def __init__(self, spark: SparkSession, root: str, period_s: int = HOUR):
-        super().__init__(spark, root, period_s)
-        self.runs = VersionedTable(spark, f"{root}/runs", ["period"])
+class _ShortGapsJob(_RunsJob):
+    """For rules that allow no gap as long as a period, so that a run can only go on in the next one."""
+
+    looks_back = 1
 
     @abstractmethod
     def time_of(self, observation: Column) -> Column:
         """The instant of a run's ``first`` or ``last`` observation."""
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Runs that end before the period ahead of the batch cannot change; the others are stitched anew."""
-        touched = self.update_pieces(batch, batch_id)
-        if not touched and self.runs.exists():
-            return
-        since = min(touched, default=0) - 1
-        affected = [period for period in map(int, self.runs.partitions()) if period >= since]
-        begins, ends = (period_no(self.time_of(F.col(end)), self.period_s) for end in ("first", "last"))
-        reach = min(since, self.runs.read(affected).agg(F.min(begins)).first()[0]) if affected else since
-        pieces = self.pieces.read(period for period in map(int, self.pieces.partitions()) if period >= reach)
-        runs = self.rule().stitch(pieces).drop("is_latest").withColumn("period", ends)
-        self.runs.replace(runs.where(F.col("period") >= since), {*affected, *touched}, batch_id)
+    def _last_period(self) -> Column:
+        return period_no(self.time_of(F.col("last")), self.period_s)
+
+    def still_open(self, earlier_runs: DataFrame, period: int) -> DataFrame:
+        return earlier_runs.where(F.col("is_latest") & (self._last_period() == period - 1))
 
+    def finish(self, runs: DataFrame) -> DataFrame:
+        return runs.drop("is_latest").withColumn("period", self._last_period())
 
-class _FixRunsJob(_RunsJob):
+
+class _FixRunsJob(_ShortGapsJob):
     """Runs over a vehicle's fixes."""
 
     def time_of(self, observation: Column) -> Column:
@@ -171,7 +210,7 @@ class SpeedingEpisodes(_FixRunsJob):
         )
 
 
-class VehicleSessions(_RunsJob):
+class VehicleSessions(_ShortGapsJob):
     """The stretches in which each vehicle is present in any feed.
 
     Records without a vehicle make sessions too. They are not shown, but they move the clock on.
@@ -219,20 +258,15 @@ class VehicleSessions(_RunsJob):
         return sessions.join(last_seen, "codigo").select(*sessions.columns, state.alias("state"))
 
 
-class LineHistory(_PiecesJob):
-    """Which line each vehicle served from when to when, as a table of periods without gaps or overlaps.
+class LineHistory(_RunsJob):
+    """Which line each vehicle served from when to when, without gaps or overlaps.
 
-    A late record renumbers all of a vehicle's later periods, so the table is kept in ``buckets`` of
-    vehicles. Those in a batch are rebuilt from their pieces, never from their records.
+    A run ends when the next begins, however long the vehicle was away, so every vehicle's last run is
+    part of each opening. It carries the number of runs before it, from which the later ones count on.
     """
 
     columns = ("record_id", "captured_at", "codigo", "linha")
 
-    def __init__(self, spark: SparkSession, root: str, period_s: int = HOUR, buckets: int = 16):
-        super().__init__(spark, root, period_s)
-        self.buckets = buckets
-        self.history = VersionedTable(spark, f"{root}/history", ["bucket"])
-
     def observe(self, batch: DataFrame) -> DataFrame:
         return batch.where(checks.has_vehicle() & checks.has_line())
 
@@ -244,36 +278,29 @@ class LineHistory(_PiecesJob):
             Timeline(["codigo"], ["captured_at"], period_no("captured_at", HOUR)),
             ["linha"],
             continues=lambda earlier, later: earlier["linha"] == later["linha"],
-            measures={"n_sightings": count_rows()},
+            measures={"n_sightings": count_rows(), "n_before": Measure(F.lit(0).cast("bigint"))},
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.update_pieces(batch, batch_id)
-        bucket = F.pmod(F.hash("codigo"), F.lit(self.buckets))
-        touched = self.history.partitions_of(self.observe(batch).withColumn("bucket", bucket))
-        stitched = self.rule().stitch(self.pieces.read().where(bucket.isin(touched)))
-        periods = stitched.select(
-            "codigo",
-            "first.linha",
-            F.col("first.captured_at").alias("valid_from"),
-            F.col("last.captured_at").alias("last_seen"),
-            "n_sightings",
-        )
+    def still_open(self, earlier_runs: DataFrame, period: int) -> DataFrame:
+        latest = F.max(F.struct("first", "last", "n_sightings")).alias("latest")
+        n_before = (F.sum(F.col("n_before") + 1) - 1).alias("n_before")
+        return earlier_runs.groupBy("codigo").agg(latest, n_before).select("codigo", "latest.*", "n_before")
+
+    def finish(self, runs: DataFrame) -> DataFrame:
+        runs = materialize(runs.withColumn("valid_from", F.col("first.captured_at")), "runs")
         in_order = Timeline(["codigo"], ["valid_from"], period_no("valid_from", DAY))
-        numbered = running_totals(materialize(periods, "periods"), in_order, period_no=F.lit(1))
-        numbered = with_neighbours(numbered, in_order, "valid_from")
-        history = numbered.select(
+        numbered = running_totals(runs, in_order, period_no=F.col("n_before") + 1)
+        return with_neighbours(numbered, in_order, "valid_from").select(
             "codigo",
             F.col("period_no").cast("int"),
-            "linha",
+            "first.linha",
             "valid_from",
             F.col("next.valid_from").alias("valid_to"),
-            "last_seen",
+            F.col("last.captured_at").alias("last_seen"),
             "n_sightings",
-            bucket.alias("bucket"),
+            F.coalesce(period_no("next.valid_from", self.period_s), F.lit(_NEVER)).alias("period"),
         )
-        self.history.replace(history, touched, batch_id)
 
     def result(self) -> DataFrame:
-        """One row per period; ``valid_to`` is null for a vehicle's current one."""
-        return self.history.read().drop("bucket")
+        """One row per run, numbered in ``period_no``; ``valid_to`` is null for a vehicle's current one."""
+        return self.runs.read().drop("period")

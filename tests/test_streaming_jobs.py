@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,20 +120,42 @@ def test_late_rows_crashes_and_repeated_batches_do_not_change_the_result(outcome
     outcomes[name].result()
 
 
-def test_a_session_that_spans_many_periods_is_extended_and_joined_by_late_rows(spark, tmp_path):
-    def seen(minutes):
-        rows = [("bus", utc("2025-03-10 00:00:00").timestamp() + 60 * minute, "61") for minute in minutes]
-        return table(
-            spark, "codigo string, at double, linha string", rows
-        ).withColumn("captured_at", F.timestamp_seconds("at"))
+def sightings(spark, minutes: list[int]):
+    """A bus that is seen at these minutes after noon, and changes its line every 100 minutes."""
+    rows = [
+        {"record_id": at, "captured_at": NOON + timedelta(minutes=at), "codigo": "bus", "linha": "AB"[at // 100 % 2]}
+        for at in minutes
+    ]
+    return archive_table(spark, "bus_positions", rows)
 
+
+def test_a_session_that_spans_many_periods_is_extended_and_joined_by_late_rows(spark, tmp_path):
     job = VehicleSessions(spark, str(tmp_path))
     minutes = list(range(0, 300, 5))
     for batch_id, batch in enumerate([[m for m in minutes if m != 60], [300, 400], [60]]):
-        job.absorb(seen(batch).select(*job.columns), batch_id)
+        job.absorb(sightings(spark, batch).select(*job.columns), batch_id)
     assert_rows(job.result().select("n_records", "state"), [(61, "resumed"), (1, "open")])
 
 
+@pytest.mark.parametrize(
+    "make_job, columns, expected",
+    [
+        (VehicleSessions, ["n_records", "n_lines"], [(84, 2)]),
+        (LineHistory, ["period_no", "n_sightings"], [(1, 20), (2, 20), (3, 20), (4, 20), (5, 4)]),
+    ],
+)
+def test_a_run_goes_on_without_reading_the_periods_in_which_it_began(spark, tmp_path, make_job, columns, expected):
+    job = make_job(spark, str(tmp_path))
+    for batch_id, minutes in enumerate([range(0, 300, 5), range(300, 360, 5)]):
+        job.absorb(sightings(spark, minutes).select(*job.columns), batch_id)
+    for table_by_period in (job.observations, job.pieces):
+        for folder in table_by_period.folders(table_by_period.partitions()[:4]):
+            for file in Path(folder).glob("*.parquet"):
+                file.write_text("made unreadable for this test")
+    job.absorb(sightings(spark, range(360, 420, 5)).select(*job.columns), 2)
+    assert_rows(job.result().select(*columns), expected)
+
+
 def test_untimely_records_are_set_aside_whole(spark, tmp_path, awkward_archive):
     records = read_table(spark, awkward_archive, "bus_positions")
     job = LineWindows(spark, str(tmp_path), period_s=DAY)
