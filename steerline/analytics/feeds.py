@@ -54,7 +54,8 @@ class ValidatedPositions:
     def write(self, positions: DataFrame) -> None:
         """Check every record and replace both parts at once."""
         checked = positions.withColumn("faults", record_faults())
-        self.table.replace(checked.withColumn("verdict", F.when(F.col("faults") == "", "clean").otherwise("quarantine")))
+        verdict = F.when(F.col("faults") == "", "clean").otherwise("quarantine")
+        self.table.replace(checked.withColumn("verdict", verdict))
 
     def clean(self) -> DataFrame:
         """The sound records."""
