@@ -59,7 +59,7 @@ def bunched_pairs(positions: DataFrame, within_m: float = 200) -> DataFrame:
     )
     vehicles = first_rows(records, ["snapshot_id", "codigo"], "record_id").drop("record_id")
     return (
-        spatial.join_within(vehicles, vehicles, within_m, "other", on=group)
+        spatial.join_within(vehicles, vehicles, within_m, "other", on=group, radii_per_cube=12)
         .where(F.col("codigo") < F.col("other.codigo"))
         .select(
             "snapshot_id",

@@ -161,6 +161,22 @@ def test_join_within_finds_every_close_pair_once(spark):
     )
 
 
+@pytest.mark.parametrize("radii_per_cube", [1, 4, 12])
+def test_join_within_pairs_equal_keys_alike_for_any_cube_size(spark, radii_per_cube):
+    rng = random.Random(6)
+    spots = [(number, rng.choice(["a", "b", None]), *spot) for number, spot in enumerate(scatter(rng, 200, 0.005))]
+    points = table(spark, "id int, line string, latitude double, longitude double", spots)
+    expected = [
+        (number, other, metres)
+        for number, line, *spot in spots
+        for other, other_line, *other_spot in spots
+        if line is not None and line == other_line and (metres := haversine_m(spot, other_spot)) <= 150
+    ]
+    assert len(expected) > len(spots)
+    pairs = spatial.join_within(points, points, 150, "other", on=["line"], radii_per_cube=radii_per_cube)
+    assert_rows(pairs.select("id", "other.id", "distance_m"), expected)
+
+
 def test_nearest_points_has_no_limit_on_distance(spark):
     rng = random.Random(5)
     places = [*scatter(rng, 15, 0.1), (20.3, 138.5)]
