@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerline.llm import packing, secret_scan, token_counts, toxicity, url_filter
+from steerline.llm import (
+    embedding_dedup,
+    jaccard_join,
+    line_dedup,
+    neighbours,
+    packing,
+    piece_lattice,
+    secret_scan,
+    sentence_spans,
+    token_counts,
+    toxicity,
+    url_filter,
+)
+from steerline.llm.piece_model import PieceModel
 
 # Which parts of which sites are wanted: (action, host, path).
 SITE_RULES = (
@@ -71,3 +84,40 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         secret_scan.spans_as_text(F.col("secrets")).alias("spans"),
         F.size(of_kind("novel")).cast("long").alias("n_novel"),
     )
+
+
+def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that came before, and where and how much was removed."""
+    cleaned = sentence_spans.remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
+    chars = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select("doc_id", "text", "removed", chars.alias("n_removed_chars"), (chars > 0).alias("changed"))
+
+
+def texts_without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that are near copies of earlier ones, and which those were."""
+    cleaned = line_dedup.remove_similar_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines", F.size("removed_lines").alias("n_removed_lines"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 between sets of four-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether decoding them gives its text again."""
+    model = PieceModel.load()
+    encoded = piece_lattice.encode(read_corpus_table(spark, data_dir, "documents"), model)
+    same = F.xxhash64(piece_lattice.decode("ids", model)) == F.col("text_hash")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)

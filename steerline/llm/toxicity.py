@@ -212,3 +212,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return add_columns(
         docs, model.score("text"), lambda score: {"score": score, "predicted": (score >= 0.5).cast("int")}
     )
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that score below 0.5, with their own columns only."""
+    return docs.where(model.score("text") < 0.5)
