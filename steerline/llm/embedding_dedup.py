@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from steerline.llm.batches import list_array, shipped
 from steerline.llm.frames import store, store_outcome
-from steerline.llm.vectors import as_matrix, directions, row_products, usable_vectors
+from steerline.llm.vectors import as_matrix, directions, rescaled, row_products, usable_vectors
 from steerline.operators.graph import connected_components
 from steerline.operators.python_tasks import map_sorted_groups
 
@@ -62,7 +62,7 @@ def _similar_pairs(matrix: np.ndarray, left: slice, right: slice, threshold: flo
     a, b = a + left.start, b + right.start
     # On the threshold itself, the plain formula decides, whatever the order in which the matrix product summed.
     doubtful = np.flatnonzero(~sure & (a < b))
-    x, y = matrix[a[doubtful]], matrix[b[doubtful]]
+    x, y = rescaled(matrix[a[doubtful]]), rescaled(matrix[b[doubtful]])
     sure[doubtful] = row_products(x, y) / np.sqrt(row_products(x, x) * row_products(y, y)) >= threshold
     return a[sure & (a < b)], b[sure & (a < b)]
 

@@ -1,7 +1,7 @@
 """Stored intermediate results, and joins that leave a caller's own columns alone."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,11 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have a query's shuffle files freed when it ends, not whenever the JVM next collects garbage."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as undo:
+        if spark.conf.get(_FREE_SHUFFLE_FILES) == "false":
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+            undo.callback(spark.conf.set, _FREE_SHUFFLE_FILES, "false")
         yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:

@@ -35,8 +35,8 @@ class SpanRule:
     """
 
     sentences: int = 3
-    min_words: int = 30
-    enough_words: int = 40
+    min_words: int = 20
+    enough_words: int = 25
 
     def spans(self, text: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The 128-bit hashes of a text's spans, ignoring case and spacing, and their start and end offsets."""

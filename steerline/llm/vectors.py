@@ -24,9 +24,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def rescaled(matrix: np.ndarray) -> np.ndarray:
+    """Rows times a power of two, which is exact, so that their squares neither overflow nor vanish."""
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
 def directions(matrix: np.ndarray) -> np.ndarray:
-    """Rows at unit length. They are scaled first, so that very large and very small ones keep their direction."""
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    """Rows at unit length."""
+    scaled = rescaled(matrix)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
