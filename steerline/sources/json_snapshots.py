@@ -17,10 +17,16 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NAME_WITH_TIME = r"\Abrt_(\d{14})\.json\z"
 
 _TEXT_FIELDS = [name for name, kind in POSITION_TYPES.items() if kind == "string"]
-_BARE_NUMBER_IN_TEXT_FIELD = (
-    rf'("(?:{"|".join(_TEXT_FIELDS)})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+
+# Spark reads a bare number with a fraction or an exponent as a double, and -0 as 0. To keep such a number's
+# spelling it is made a string between two marks, of a character that Unicode sets aside for internal use.
+_MARK = "\ufdd0"
+_NEXT_INEXACT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
+_MARKED_NUMBER = rf'"?{_MARK}([-+.\deE]++){_MARK}"?'
+_LONG_FIX_TIME = r'"datahora"\s*+:\s*+-?[\d.]{17}'
 
 
 def is_snapshot_name() -> Column:
@@ -41,29 +47,51 @@ def capture_time() -> Column:
 
 
 def _may_be_respelt(records: Column, fields: Sequence[str]) -> Column:
-    """Whether a text field may have held a bare number such as ``3E1`` or ``-0``, which Spark reads as 30.0 or 0."""
-    texts = [name for name in fields if name in _TEXT_FIELDS]
+    """Whether reading bare numbers as doubles may have changed a value: ``3E1`` to 30.0, or a time's last digit."""
+
+    def any_of(names: Sequence[str], matches: Callable[[Column], Column]) -> Column:
+        read = [name for name in names if name in fields]
+        return F.exists(records, lambda record: reduce(or_, (matches(record[name]) for name in read), F.lit(False)))
 
-    def any_text(matches: Callable[[Column], Column]) -> Column:
-        return F.exists(records, lambda record: reduce(or_, (matches(record[name]) for name in texts), F.lit(False)))
+    def has_fraction(text: Column) -> Column:
+        return text.contains(".") & (~text.contains(" ") | text.startswith("[") | text.startswith("{"))
 
-    fraction = any_text(lambda text: text.contains(".") & ~text.contains(" "))
-    return fraction | (F.col("body").contains("-0") & any_text(lambda text: text == "0"))
+    body = F.col("body")
+    return (
+        any_of(_TEXT_FIELDS, has_fraction)
+        | (body.contains("-0") & any_of(_TEXT_FIELDS, lambda text: text.rlike(r"\A(?:0\z|[\[{])")))
+        | (body.rlike(r"[eE]\+?\d{3}") & any_of(fields, lambda text: text.contains('Infinity"')))
+        | any_of(["datahora"], lambda text: text.contains(".") & ~text.endswith("E12"))
+        | body.rlike(_LONG_FIX_TIME)
+    )
 
 
-def _records_one_by_one(record_type: str) -> Column:
-    """The slow, careful way: bare numbers keep their spelling, and an element that is no object becomes null.
+def _unmarked(text: Column) -> Column:
+    return F.when(text.contains(_MARK), F.regexp_replace(text, _MARKED_NUMBER, "$1")).otherwise(text)
 
-    Variants tell an object from a string that spells one, but refuse repeated keys.
+
+def _exact_records(record_type: str, fields: Sequence[str]) -> Column:
+    """The slow, careful way: numbers keep their spelling at any depth, and an element that is no object is null.
+
+    Read as text, an object looks like a string that spells one, so a copy in which no string begins with a
+    brace tells them apart.
     """
-    body = F.regexp_replace("body", _BARE_NUMBER_IN_TEXT_FIELD, '$1"$2"')
-    variants = F.from_json(body, f"{RECORDS_KEY} array<variant>", _STRICT)[RECORDS_KEY]
-    texts = F.from_json(body, f"{RECORDS_KEY} array<string>", _STRICT)[RECORDS_KEY]
-    elements = F.coalesce(F.transform(variants, lambda element: F.to_json(element)), texts)
-    return F.transform(elements, lambda text: F.when(text.startswith("{"), F.from_json(text, record_type)))
 
+    def elements(body: Column) -> Column:
+        return F.from_json(body, f"{RECORDS_KEY} array<string>", _STRICT)[RECORDS_KEY]
+
+    def unmarked(record: Column) -> Column:
+        if not fields:
+            return F.transform_values(record, lambda _, text: _unmarked(text))
+        return F.when(record.isNotNull(), F.struct(*(_unmarked(record[name]).alias(name) for name in fields)))
 
-def _parse(files: DataFrame, record_type: str, fields: Sequence[str] = ()) -> DataFrame:
+    texts = elements(F.regexp_replace("body", _NEXT_INEXACT_NUMBER, f'$1"{_MARK}$2{_MARK}"'))
+    shapes = elements(F.regexp_replace("body", r'"(?=\{|\\u007[bB])', '" '))
+    objects = F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, record_type)))
+    return F.transform(objects, unmarked)
+
+
+def _parse(files: DataFrame, record_type: str, fields: Sequence[str] = (), exact: bool = False) -> DataFrame:
     """Add ``well_formed``, ``message`` and ``records``, which is null unless the key holds an array.
 
     ``from_json`` stops reading after the first value, so the body is parsed as the first element
@@ -80,7 +108,8 @@ def _parse(files: DataFrame, record_type: str, fields: Sequence[str] = ()) -> Da
     document, closing = F.get("_parts", 0), F.get("_parts", 1)
     well_formed = F.coalesce(document.isNotNull() & (closing["_end"] == size), F.lit(False))
     message, quick = document[MESSAGE_KEY], document[RECORDS_KEY]
-    records = F.when(quick.isNull() | _may_be_respelt(quick, fields), _records_one_by_one(record_type)).otherwise(quick)
+    careful = F.lit(True) if exact else quick.isNull() | _may_be_respelt(quick, fields)
+    records = F.when(careful, _exact_records(record_type, fields)).otherwise(quick)
     return parsed.withColumns(
         {
             "well_formed": well_formed,
@@ -160,6 +189,24 @@ def _last_of_repeated_keys(record: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 
 
+def open_records(files: DataFrame) -> DataFrame:
+    """Like :func:`json_records`, plus ``extra``: every other key that has a value, with that value as text."""
+    passed = [name for name in files.columns if name != "body"]
+    filled = F.filter(_last_of_repeated_keys(F.col("_record")), lambda entry: entry["value"] != "")
+    records = (
+        _parse(files, "map<string, string>", exact=True)
+        .select(*passed, F.posexplode_outer("records").alias("_place", "_record"))
+        .where(F.col("_record").isNotNull())
+        .select(*passed, (F.col("_place") + 1).alias("record_no"), F.map_from_entries(filled).alias("_values"))
+    )
+    return records.select(
+        *passed,
+        "record_no",
+        *(parse_as(F.col("_values")[name], kind).alias(name) for name, kind in POSITION_TYPES.items()),
+        F.map_filter("_values", lambda key, _: ~key.isin(*POSITION_FIELDS)).alias("extra"),
+    )
+
+
 def record_keys(files: DataFrame) -> DataFrame:
     """Per feed and key found in its records, how often it occurs and how often it is null.
 

@@ -23,6 +23,18 @@ def test_bare_numbers_in_text_fields_keep_their_spelling(spark):
     assert_rows(records.select("linha", "codigo", "trajeto"), expected)
 
 
+def test_numbers_never_pass_through_a_double(spark):
+    cases = [
+        ('{"datahora":1742034394999.99999}', None, None, 1742034394999),
+        ('{"datahora":9007199254740993.0}', None, None, 9007199254740993),
+        ('{"codigo":1E400}', "1E400", None, None),
+        ('{"codigo":[1.50,3E1,{"a b":-0,"c":"2.50"}]}', '[1.50,3E1,{"a b":-0,"c":"2.50"}]', None, None),
+        ('{"linha":"x","linha":"y"},"{\\"linha\\":\\"z\\"}","\\u007b}"', None, "y", None),
+    ]
+    records = json_snapshots.json_records(file_rows(spark, *(f'{{"veiculos":[{case[0]}]}}' for case in cases)))
+    assert_rows(records.select("file_id", "codigo", "linha", "datahora"), [(n, *case[1:]) for n, case in enumerate(cases)])
+
+
 def test_only_objects_are_records_and_they_keep_their_place(spark):
     bodies = [
         '{"veiculos": [1, {"codigo": "a"}, "{\\"codigo\\": \\"b\\"}", null, [{}], {}]}',
