@@ -58,7 +58,8 @@ def unusual_trips(positions: DataFrame, min_fixes: int = 5, min_trips: int = 5)
 
     ``off_path_share`` is the share of its fixes in places that other trips avoid. ``duration_z`` and
     ``distance_z`` are robust deviations, given for trips that were followed from turn to turn.
-    ``reason`` names the largest of the three. Ways with too few trips have no "usual" and are left out.
+    ``reason`` names the largest of the three. A trip with ``too few fixes``, or on a way with ``too few
+    trips`` to have a "usual", has that as its reason and no score, and ranks after all others.
     """
     points = materialize(number_trips(without_jumps(trip_fixes(positions)), *_WAY), "trip-points")
     trips = (
@@ -70,19 +71,22 @@ def unusual_trips(positions: DataFrame, min_fixes: int = 5, min_trips: int = 5)
             (F.max("odometer_m") - F.min("odometer_m")).alias("distance_m"),
             is_complete(),
         )
-        .where(F.col("n_fixes") >= min_fixes)
         .withColumn("duration_s", (F.col("last") - F.col("first")) / MILLIS)
     )
     trips = materialize(trips, "trips")
-    usual = trips.groupBy(*_WAY).agg(F.count("*").alias("n_trips"), _quartiles("duration_s"), _quartiles("distance_m"))
+    long_enough = F.col("n_fixes") >= min_fixes
+    usual = trips.where(long_enough).groupBy(*_WAY)
+    usual = usual.agg(F.count("*").alias("n_trips"), _quartiles("duration_s"), _quartiles("distance_m"))
+    unscored = F.when(~long_enough, "too few fixes").when(F.col("n_trips") < min_trips, "too few trips")
+    scorable = unscored.isNull()
     measured = (
-        trips.join(usual.where(F.col("n_trips") >= min_trips), _WAY)
+        trips.join(usual, _WAY, "left")
         .join(_off_path_fixes(points, usual), _TRIP, "left")
         .withColumns(
             {
-                "off_path_share": F.coalesce("off_path", F.lit(0)) / F.col("n_fixes"),
-                "duration_z": _deviations("duration_s"),
-                "distance_z": _deviations("distance_m"),
+                "off_path_share": F.when(scorable, F.coalesce("off_path", F.lit(0)) / F.col("n_fixes")),
+                "duration_z": F.when(scorable, _deviations("duration_s")),
+                "distance_z": F.when(scorable, _deviations("distance_m")),
             }
         )
     )
@@ -98,8 +102,8 @@ def unusual_trips(positions: DataFrame, min_fixes: int = 5, min_trips: int = 5)
         F.timestamp_millis("last").alias("ended_at"),
         *(*_WAY, "n_fixes", "is_complete", "duration_s", "distance_m", "off_path_share", "duration_z", "distance_z"),
         F.sqrt(sum(part * part for part in parts.values())).alias("score"),
-        F.when(largest["size"] > 0, largest["name"]).alias("reason"),
+        unscored.when(largest["size"] > 0, largest["name"]).alias("reason"),
     )
-    scored = materialize(scored.withColumn("_order", -F.col("score")), "scored-trips")
+    scored = materialize(scored.withColumn("_order", F.coalesce(-F.col("score"), F.lit(1.0))), "scored-trips")
     strangest_first = Timeline(["linha"], ["_order", "codigo", "started_at"], F.floor(F.col("_order") * 100))
     return running_totals(*split_crowded_blocks(scored, strangest_first), line_rank=F.lit(1)).drop("_order")

@@ -16,6 +16,7 @@ from steerline.operators.picking import commonest, first_rows
 from steerline.storage.folders import materialize
 
 _TRIP = ["codigo", "trip_no"]
+_POINT = ["point_no", "latitude", "longitude"]
 
 # A trip whose length is off its route's usual one by more than this share was cut short or went astray.
 _LENGTH_TOLERANCE = 0.25
@@ -26,6 +27,9 @@ _REACH_POINTS = 3
 # Each point of a path rests on about this many fixes or more; thin routes get their points farther apart.
 _FIXES_PER_POINT = 12
 
+# A path whose points lie this many times farther apart than wanted is reported as coarse.
+_COARSE_SPACING = 1.5
+
 
 def _placed_fixes(points: DataFrame, spacing_m: float) -> DataFrame:
     """The fixes of typical whole trips, each with the number of the path's point that it starts out at."""
@@ -84,6 +88,9 @@ def infer_route_shapes(positions: DataFrame, spacing_m: float = 150, passes: int
     """Each route id's path as points in driving order, with its commonest line and direction.
 
     ``along_m`` is the distance from the path's start and ``n_fixes`` the number of fixes behind a point.
+    Every route id in the records is accounted for by its ``status``: ``learned``, or ``coarse`` if it has too
+    few fixes for the wanted spacing; ``spacing_m`` is what it got. A route with ``no usable trip``, that
+    is none of some length and like its others, has one row without a point.
     """
     fixes = without_jumps(located_fixes(positions, ROUTE_ID, "linha", "sentido", usable=has_route()))
     points = materialize(number_trips(fixes, ROUTE_ID), "trip-points")
@@ -95,18 +102,32 @@ def infer_route_shapes(positions: DataFrame, spacing_m: float = 150, passes: int
 
     along = Window.partitionBy(ROUTE_ID).orderBy("point")
     step = F.coalesce(geo.distance_m(F.lag(geo.point()).over(along), geo.point()), F.lit(0.0))
+    drawn = path.withColumns({"point_no": F.row_number().over(along), "step_m": step}).withColumns(
+        {
+            "along_m": F.sum("step_m").over(along),
+            "spacing_m": F.avg(F.when(F.col("point_no") > 1, F.col("step_m"))).over(Window.partitionBy(ROUTE_ID)),
+        }
+    )
+    status = (
+        F.when(F.col("point_no").isNull(), "no usable trip")
+        .when(F.col("spacing_m") <= _COARSE_SPACING * spacing_m, "learned")
+        .otherwise("coarse")
+    )
+    records = positions.where(has_route())
     return (
-        path.withColumns({"point_no": F.row_number().over(along), "step_m": step})
-        .withColumn("along_m", F.sum("step_m").over(along))
-        .join(commonest(points, [ROUTE_ID], "linha"), ROUTE_ID, "left")
-        .join(commonest(points, [ROUTE_ID], "sentido"), ROUTE_ID, "left")
-        .select(ROUTE_ID, "linha", "sentido", "point_no", "latitude", "longitude", "along_m", "n_fixes")
+        records.select(ROUTE_ID)
+        .distinct()
+        .join(drawn, ROUTE_ID, "left")
+        .join(commonest(records, [ROUTE_ID], "linha"), ROUTE_ID, "left")
+        .join(commonest(records, [ROUTE_ID], "sentido"), ROUTE_ID, "left")
+        .withColumn("status", status)
+        .select(ROUTE_ID, "linha", "sentido", *_POINT, "along_m", "n_fixes", "status", "spacing_m")
     )
 
 
 def as_catalogue(shapes: DataFrame) -> DataFrame:
     """Learned paths in the layout of the route catalogue, one row per route."""
-    in_order = F.sort_array(F.collect_list(F.struct("point_no", "latitude", "longitude")))
-    return shapes.groupBy(ROUTE_ID, "linha", "sentido").agg(
+    in_order = F.sort_array(F.collect_list(F.struct(*_POINT)))
+    return shapes.dropna(subset="point_no").groupBy(ROUTE_ID, "linha", "sentido").agg(
         F.transform(in_order, lambda corner: corner.dropFields("point_no")).alias("shape")
     )

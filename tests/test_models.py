@@ -7,6 +7,7 @@ from functools import partial
 from itertools import groupby
 from statistics import fmean, median
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,10 +57,15 @@ def results(spark, positions, tmp_path_factory):
     def trained(predict, records, train_before=HELD_OUT_FROM):
         return partial(predict, records, train_before, str(tmp_path_factory.mktemp("model")))
 
+    catalogue = archive_table(spark, "routes", small_city.catalogue())
+    shifted = positions.withColumns(
+        {"datahora": F.try_add("datahora", F.lit(3_000_000)), "captured_at": F.col("captured_at") + timedelta(minutes=50)}
+    )
     models = {
         "shapes": partial(infer_route_shapes, positions),
         "unusual": partial(unusual_trips, positions),
-        "matched": partial(match_to_routes, positions, archive_table(spark, "routes", small_city.catalogue())),
+        "matched": partial(match_to_routes, positions, catalogue),
+        "matched in short chains": partial(match_to_routes, shifted, catalogue, chain_fixes=2),
         "speeds": trained(predict_speeds, positions),
         "blind speeds": trained(predict_speeds, replaced(velocidade=99.0)),
         "directions": trained(predict_directions, positions),
@@ -170,6 +176,58 @@ def test_fixes_are_matched_to_their_true_progress(results, mishap, status, withi
     assert fmean(is_right(fix) for fix in FIXES if fix.mishap == mishap) > 0.9
 
 
+def test_matching_depends_neither_on_the_clock_nor_on_where_tracks_are_cut(results):
+    one, other = (
+        [[value for name, value in row.items() if name != "fix_at"] for row in results(name)]
+        for name in ("matched", "matched in short chains")
+    )
+    assert_rows(one, other)
+
+
+def test_trips_and_routes_that_cannot_be_judged_are_reported_with_the_reason(spark):
+    start = int(HELD_OUT_FROM.timestamp() * 1000)
+    records = [
+        {"record_id": 10 * fixes + step, "codigo": f"bus {fixes}", "linha": "A", "sentido": "ida", "latitude": 1.0}
+        | {"longitude": 1 + step / 500, "id_migracao_trajeto": float(fixes)}
+        | {"captured_at": HELD_OUT_FROM, "datahora": start + 60_000 * step}
+        for fixes in (1, 9)
+        for step in range(fixes)
+    ]
+    positions = archive_table(spark, "bus_positions", records)
+    expected = [(1, None, "too few fixes", 1), (9, None, "too few trips", 2)]
+    assert_rows(unusual_trips(positions).select("n_fixes", "score", "reason", "line_rank"), expected)
+    routes = infer_route_shapes(positions).select("id_migracao_trajeto", "status", F.col("spacing_m") > 225).distinct()
+    assert_rows(routes, [(1.0, "no usable trip", None), (9.0, "coarse", True)])
+
+
+def test_the_models_keep_their_bounds_on_the_sample_archive(spark, archives):
+    def rows(job) -> list[dict]:
+        return as_dicts(job(spark, str(archives / "sf0.01")))
+
+    def error(job, unit: str = "") -> float:
+        found = rows(job)
+        return error_against_the_median(by_record(found, f"actual{unit}"), by_record(found, f"predicted{unit}"))
+
+    def share_wrong(job) -> float:
+        return fmean(row["actual"] != row["predicted"] for row in rows(job) if row["actual"] is not None)
+
+    def spread_left() -> float:
+        profiles = pd.DataFrame(rows(jobs.driving_profile_clusters))
+        shares = profiles.filter(like="share_")
+        within = shares - shares.groupby(profiles["cluster_no"]).transform("mean")
+        return (within**2).sum().sum() / ((shares - shares.mean()) ** 2).sum().sum()
+
+    bounds = {
+        partial(error, jobs.speed_model): 0.8,
+        partial(error, jobs.arrival_time_model, "_s"): 0.6,
+        partial(share_wrong, jobs.direction_model): 0.25,
+        partial(share_wrong, jobs.line_model): 0.25,
+        spread_left: 0.4,
+    }
+    for measure, figure in in_parallel({measure: measure for measure in bounds}).items():
+        assert figure.result() <= bounds[measure]
+
+
 def test_profiles_of_one_kind_form_one_cluster_however_the_rows_are_split(spark):
     usual_speeds = [0.0, 15.0, 40.0, 55.0, 150.0]
     records = [
