@@ -70,7 +70,7 @@ def feed_outages(log: DataFrame, longer_than_s: int = 90) -> DataFrame:
     """The stretches between a feed's good polls that are too long, and errors before the first or after the last."""
     timeline = _by_capture_time("feed_id")
     good = good_snapshots(log).select("feed_id", "captured_at").distinct()
-    after_good = with_neighbours(good, timeline, "captured_at").select(
+    after_good = with_neighbours(*split_crowded_blocks(good, timeline), "captured_at").select(
         "feed_id", F.col("captured_at").alias("last_good"), F.col("next.captured_at").alias("next_good")
     )
     first_good = F.min(F.when(F.col("message").isNull(), F.col("captured_at")))

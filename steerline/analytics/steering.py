@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steerline.functions.clock import HOUR, period_no, seconds_between
-from steerline.operators.ordered import Timeline, as_of_join, with_neighbours
+from steerline.operators.ordered import Timeline, as_of_join, split_crowded_blocks, with_neighbours
 from steerline.schema import DEFAULT_LINE
 from steerline.storage.folders import materialize
 
@@ -25,6 +25,18 @@ def with_choice(arrivals: DataFrame, choices: DataFrame) -> DataFrame:
     return as_of_join(arrivals, events, Timeline(["feed_id"], ["arrived_at"], period_no("arrived_at", HOUR)), "choice")
 
 
+def _in_force_during(moments: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each feed's choices from its first moment to its last, and the one choice that was in force before."""
+    spans = moments.groupBy("feed_id").agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    return (
+        choices.join(spans, "feed_id")
+        .where(F.col("linha").isNotNull() & (F.col("chosen_at") <= F.col("last")))
+        .groupBy("feed_id", F.greatest("chosen_at", "first"))
+        .agg(F.max(F.struct("chosen_at", "choice_id", "linha")).alias("choice"))
+        .select("feed_id", "choice.*")
+    )
+
+
 def _line_in_force(default_line: str) -> Column:
     return F.coalesce("choice.linha", F.lit(default_line))
 
@@ -34,7 +46,8 @@ def steered_records(records: DataFrame, choices: DataFrame, default_line: str =
 
     The line is looked up once per feed and moment; the records themselves meet only an equality join.
     """
-    moments = with_choice(materialize(records.select("feed_id", "arrived_at").distinct(), "moments"), choices)
+    moments = materialize(records.select("feed_id", "arrived_at").distinct(), "moments")
+    moments = with_choice(moments, _in_force_during(moments, choices))
     in_force = moments.select("feed_id", "arrived_at", _line_in_force(default_line).alias("linha"), "choice.choice_id")
     return records.join(in_force, ["feed_id", "arrived_at", "linha"])
 
@@ -67,7 +80,7 @@ def steering_wait(positions: DataFrame, log: DataFrame, choices: DataFrame) -> D
     """Per choice, the first snapshot to show a vehicle of its line before the next choice replaced it."""
     made = choices.where(F.col("linha").isNotNull()).select("choice_id", "feed_id", "chosen_at").distinct()
     in_order = Timeline(["feed_id"], ["chosen_at", "choice_id"], period_no("chosen_at", HOUR))
-    spans = with_neighbours(made, in_order, "chosen_at")
+    spans = with_neighbours(*split_crowded_blocks(made, in_order), "chosen_at")
 
     snapshots = with_choice(log.select("snapshot_id", "feed_id", "arrived_at"), choices)
     markers = positions.groupBy("snapshot_id", "linha").agg(F.count("*").alias("n_markers"))

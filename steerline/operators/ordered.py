@@ -130,9 +130,12 @@ def as_of_join(rows: DataFrame, events: DataFrame, timeline: Timeline, value: st
     """Give each row the ``value`` of its key's latest event at or before it, or null.
 
     Both sides have the timeline's keys and order columns; events have one value per moment. The
-    sides are merged and scanned once, so the cost is that of a sort and never of a range join.
+    sides are merged and scanned once, so the cost is that of a sort and never of a range join. A
+    crowded block is split over several tasks, even if all its rows ask at one moment.
     """
     events = events.select(*timeline.keys, *timeline.order, value, F.lit(False).alias("_asks"))
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(events, allowMissingColumns=True)
-    filled = carry_forward(merged, replace(timeline, order=[*timeline.order, "_asks"]), **{value: F.col(value)})
-    return filled.where("_asks").drop("_asks")
+    merged = merged.withColumn("_tie", F.xxhash64(*rows.columns))
+    in_order = replace(timeline, order=[*timeline.order, "_asks", "_tie"])
+    filled = carry_forward(*split_crowded_blocks(merged, in_order), **{value: F.col(value)})
+    return filled.where("_asks").drop("_asks", "_tie")

@@ -61,6 +61,15 @@ def test_running_totals_and_carried_values_reach_across_blocks(rows, tracks, tim
     assert_rows(result.select("key", "at", "number", "value"), expected)
 
 
+def test_an_as_of_join_spreads_one_crowded_moment_over_tasks(spark):
+    asks = spark.range(60_000).select("id", F.lit("hot").alias("key"), F.lit(5).alias("at"))
+    events = table(spark, "key string, at int, value int", [("hot", 5, 1), ("hot", 6, 2)])
+    answered = as_of_join(asks, events, Timeline(["key"], ["at"], F.lit(0)), "value")
+    assert_rows(answered.groupBy("value").count(), [(1, 60_000)])
+    blocks = spark.read.parquet(*answered.inputFiles()).groupBy("_block").count()
+    assert blocks.agg(F.max("count")).first()[0] < 15_000
+
+
 def test_as_of_join_takes_the_event_at_or_before(spark, timeline):
     asks = table(spark, "key string, at bigint", [("a", 4), ("a", 5), ("a", 5), ("a", 99), ("b", 99)])
     events = table(spark, SCHEMA, [("a", 5, 1), ("a", 6, 2), ("a", 100, 3), ("c", 0, 4)])
