@@ -86,9 +86,14 @@ def _newest_records(results: DataFrame) -> DataFrame:
     return result_files.result_records(result_files.newest_results(results).select("feed_id", "file_id", "body"))
 
 
+def markers_in(results: DataFrame, line: str = DEFAULT_LINE) -> DataFrame:
+    """One line's markers from all these result files."""
+    return marker_rows(filter_line(result_files.result_records(results.select("feed_id", "body")), line), "feed_id")
+
+
 def newest_markers(results: DataFrame, line: str = DEFAULT_LINE) -> DataFrame:
     """One line's markers from each feed's newest result file; older files never fill in."""
-    return marker_rows(filter_line(_newest_records(results), line), "feed_id")
+    return markers_in(result_files.newest_results(results), line)
 
 
 def map_markers(results: DataFrame, choices: DataFrame, default_line: str = DEFAULT_LINE) -> DataFrame:

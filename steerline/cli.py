@@ -10,6 +10,7 @@ import sys
 import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +20,21 @@ from steerline.plans.step_files import choose, read_step_files
 from steerline.plans.steps import VIEW_PREFIX
 from steerline.schema import DEFAULT_LINE
 from steerline.session import build_session
-from steerline.sources.folders import read_files, stream_files
+from steerline.sources.folders import read_files, read_listed_files, stream_files
 from steerline.streaming.editing import StepFolderEditor
 from steerline.streaming.ingest import csv_workflow, json_workflow
-from steerline.streaming.job import DEFAULT_INTERVAL
+from steerline.streaming.job import DEFAULT_INTERVAL, newest_batch_files
+from steerline.streaming.open_feeds import inferred_csv_workflow, mixed_workflow, open_json_workflow
 from steerline.streaming.workflow import Options
 
-_WORKFLOWS = {"json": json_workflow, "csv": csv_workflow}
+# The files that each input format takes, and the workflow over a stream of them.
+_FORMATS = {
+    "json": ("*.json", json_workflow),
+    "csv": ("*.csv", csv_workflow),
+    "any-json": ("*.json", open_json_workflow),
+    "any-csv": ("*.csv", inferred_csv_workflow),
+    "mixed": ("*.{json,csv}", mixed_workflow),
+}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -42,10 +51,13 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     params = {"line": args.line} | dict(args.param)
-    files = stream_files(spark, args.input, f"*.{args.format}", args.feed, args.files_per_batch or None)
+    pattern, workflow_over = _FORMATS[args.format]
+    if workflow_over is inferred_csv_workflow:
+        workflow_over = partial(workflow_over, read_files(spark, args.input, pattern, args.feed))
+    files = stream_files(spark, args.input, pattern, args.feed, args.files_per_batch or None)
     options = Options(view_prefix=args.view_prefix, single_file=args.single_file, track_progress=args.track_progress)
     steps = read_step_files(spark, args.steps, params)
-    with _WORKFLOWS[args.format](files, None if args.replay_from else steps, args.out, options) as workflow:
+    with workflow_over(files, None if args.replay_from else steps, args.out, options) as workflow:
         if args.replay_from:
             workflow.replay_steps(args.replay_from, steps[args.replay_from - 1 :])
         print(f"output: {workflow.sink(len(workflow.steps)).path}", flush=True)
@@ -74,7 +86,11 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _markers(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(current.newest_markers(read_files(spark, args.results, feed_id=0), args.line), args)
+    batch = newest_batch_files(spark, args.results)
+    if batch is None:
+        _deliver(current.newest_markers(read_files(spark, args.results, feed_id=0), args.line), args)
+    else:
+        _deliver(current.markers_in(read_listed_files(spark, batch), args.line), args)
 
 
 def _instant(text: str) -> datetime:
@@ -87,7 +103,15 @@ def _day_range(text: str) -> tuple[date, date]:
     return date.fromisoformat(first), date.fromisoformat(last or first)
 
 
-_SETTING_PARSERS = {str: str, str | None: str, int: int, datetime: _instant, tuple[date, date]: _day_range}
+_SETTING_PARSERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    bool: lambda text: text.lower() in ("1", "true", "yes"),
+    date: date.fromisoformat,
+    datetime: _instant,
+    tuple[date, date]: _day_range,
+}
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,11 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[snapshots, line], help="run a folder of SQL steps, applying edits live")
     run.add_argument("steps", help="a folder of numbered .sql files")
     run.add_argument("out", help="the folder for outputs and progress; use it again to resume")
-    run.add_argument("--format", choices=_WORKFLOWS, default="json", help="the format of the snapshots")
+    run.add_argument("--format", choices=_FORMATS, default="json", help="the format of the snapshots")
     run.add_argument("--param", **assignments, help="a text value for :NAME")
     run.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often each step looks for input")
     run.add_argument("--files-per-batch", type=int, default=1, help="0 takes all that are waiting")
-    run.add_argument("--single-file", action="store_true", help="write one file per batch, as the map needs")
+    run.add_argument("--single-file", action="store_true", help="write one file per batch")
     run.add_argument("--view-prefix", default=VIEW_PREFIX, help="step k reads the view <prefix><k>")
     run.add_argument("--track-progress", action="store_true", help="store rows in and out per step and batch")
     run.add_argument("--replay-from", type=int, metavar="STEP", help="recompute from this step over all history")
@@ -147,8 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     locate = commands.add_parser("locate", parents=[snapshots, line, result], help="where a line's buses are now")
     locate.set_defaults(action=_locate)
 
-    markers = commands.add_parser("markers", parents=[line, result], help="markers from the newest result file")
-    markers.add_argument("results", help="the output folder of a workflow run with --single-file")
+    markers = commands.add_parser("markers", parents=[line, result], help="markers from the newest committed batch")
+    markers.add_argument("results", help="the output folder of a workflow, or a folder of result files")
     markers.set_defaults(action=_markers)
 
     job = commands.add_parser("job", parents=[result], help="run one job on a folder of archive tables")

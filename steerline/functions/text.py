@@ -4,14 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own cast also takes "12D", "NaN" and padded text, which in a feed are codes or junk.
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _QUOTED_FIELD = r'((?:"[^"]*+"|[^",]++)*+),'
 
 
 def is_number(text: Column) -> Column:
     """Whether text is a decimal or exponent number and nothing else."""
-    return text.rlike(_NUMBER)
+    return text.rlike(NUMBER)
 
 
 def is_bigint(text: Column) -> Column:

@@ -7,8 +7,8 @@ from steerline.jobs.common import arriving_positions, output_root, positions
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS
 from steerline.sources import result_files
 from steerline.sources.archive import read_table
-from steerline.sources.inbox import deliveries
-from steerline.streaming.current import LastPositions, LivePositions
+from steerline.sources.inbox import Inbox, deliveries
+from steerline.streaming.current import LastPositions, LivePositions, log_and_records
 
 
 def locate_line_now(spark: SparkSession, data_dir: str, line: str = DEFAULT_LINE) -> DataFrame:
@@ -38,8 +38,16 @@ def map_playback(spark: SparkSession, data_dir: str, line: str = DEFAULT_LINE) -
 
 def live_positions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep a table in which each feed's newest snapshot replaces its whole previous set."""
-    live = LivePositions(spark, output_root(spark, out, "live-positions"), lambda: positions(spark, data_dir))
-    return live.play_back(deliveries(read_table(spark, data_dir, "snapshot_log"), "arrived_at"))
+    root = output_root(spark, out, "live-positions")
+    logged = deliveries(read_table(spark, data_dir, "snapshot_log"), "arrived_at")
+    loaded = [rows.select("record_id", "snapshot_id", *MAP_FIELDS) for rows in arriving_positions(spark, data_dir)]
+    log, archive = Inbox(spark, f"{root}/log", logged[0].schema), Inbox(spark, f"{root}/records", loaded[0].schema)
+    live = LivePositions(spark, root, archive.read)
+    for snapshots, records in zip(logged, loaded):
+        log.deliver(snapshots)
+        archive.deliver(records)
+        live.run(log_and_records(log.stream(), archive.stream()))
+    return live.result()
 
 
 def last_position_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

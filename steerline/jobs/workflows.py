@@ -1,16 +1,17 @@
 """Chains of SQL steps: running, editing, steering, replaying and backfilling them."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steerline.analytics.steering import with_arrival_time
-from steerline.functions.checks import captured_on
-from steerline.functions.clock import utc_day
-from steerline.jobs.common import arriving_files, output_root, positions
+from steerline.functions.clock import DAY, HOUR, floor_div, period_no, utc_day
+from steerline.functions.text import NUMBER
+from steerline.jobs.common import arriving_files, files, output_root, positions
+from steerline.operators.ordered import Timeline, running_totals, split_crowded_blocks
 from steerline.plans.by_line import LineArchive
 from steerline.plans.history import DailyOutput, preview_edit, sample_lines
 from steerline.plans.step_files import choose, read_step_files
@@ -19,11 +20,13 @@ from steerline.schema import DEFAULT_LINE, MAP_FIELDS, POSITION_FIELDS
 from steerline.sources.archive import read_table, stream_table
 from steerline.sources.inbox import Inbox, cut_points, deliveries, split_at
 from steerline.storage.folders import Location
+from steerline.streaming import open_feeds
 from steerline.streaming.editing import StepFolderEditor
+from steerline.streaming.expiry import ExpiringChain
 from steerline.streaming.ingest import csv_workflow, json_workflow
-from steerline.streaming.job import FileSink
+from steerline.streaming.job import DEFAULT_INTERVAL, FileSink
 from steerline.streaming.steering import SteeredFilter
-from steerline.streaming.workflow import Options, Workflow
+from steerline.streaming.workflow import Options, Workflow, unless_saved
 
 _logger = logging.getLogger(__name__)
 
@@ -47,6 +50,32 @@ FROM input1
 WHERE velocidade = 0
 """
 
+EXTRA_KEY_STEPS = (
+    Step("SELECT * FROM input1 WHERE linha = :line OR size(extra) > 0", {"line": DEFAULT_LINE}),
+    """
+    SELECT file_id, record_no, codigo, linha, extra['ignicao'] AS ignicao, extra['sensores'] AS sensores,
+           CASE WHEN size(extra) > 0 THEN array_join(array_sort(map_keys(extra)), ',') END AS extra_keys
+    FROM input2
+    """,
+)
+
+# One junk value makes an inferred column text, so these steps take a number from a column of any type.
+_AS_NUMBER = "CASE WHEN typeof({0}) <> 'string' OR string({0}) RLIKE :number THEN double({0}) END"
+CROWDING_STEPS = (
+    Step(
+        f"SELECT * FROM input1 WHERE linha = :line OR {_AS_NUMBER.format('lotacao')} >= :full",
+        {"line": DEFAULT_LINE, "full": 100, "number": NUMBER},
+    ),
+    Step(
+        f"""
+        SELECT file_id, line_no, codigo, linha, {_AS_NUMBER.format("velocidade")} AS velocidade, datahora,
+               {_AS_NUMBER.format("lotacao")} AS lotacao, typeof(lotacao) AS lotacao_type
+        FROM input2
+        """,
+        {"number": NUMBER},
+    ),
+)
+
 LENIENT_LINE_STEP = Step(
     "SELECT * FROM input1 WHERE upper(trim(linha)) = :line AND velocidade BETWEEN 0 AND 150", {"line": DEFAULT_LINE}
 )
@@ -75,22 +104,55 @@ def _map_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_on_files(
-    workflow_over: Callable[..., Workflow], arrivals: list[DataFrame], steps: Sequence[Step | str], root: str, name: str
+    workflow_over: Callable[..., Workflow],
+    arrivals: list[DataFrame],
+    steps: Sequence[Step | str],
+    root: str,
+    options: Options,
 ) -> DataFrame:
     """The output of a workflow that is run once after each delivery of files."""
-    inbox = Inbox(arrivals[0].sparkSession, f"{root}/inbox", arrivals[0].schema)
-    workflow = workflow_over(inbox.stream(), steps, root, Options(name=name))
-    for files in arrivals:
-        inbox.deliver(files)
+    inbox = Inbox(arrivals[0].sparkSession, f"{root}/inbox", arrivals[0].schema, ["file_id", "file_name"])
+    workflow = workflow_over(inbox.stream(), steps, root, options)
+    for arrived in arrivals:
+        inbox.deliver(arrived)
         workflow.run()
     return workflow.output()
 
 
-def line_filter_step(spark: SparkSession, data_dir: str, out: str | None = None, line: str = DEFAULT_LINE) -> DataFrame:
-    """The first step alone: CSV files in, the well-formed records of one line out as CSV."""
-    root, arrivals = output_root(spark, out, "line-filter"), arriving_files(spark, data_dir, "csv_files")
-    kept = _run_on_files(csv_workflow, arrivals, [keep_line(line)], root, "line_filter")
-    return kept.select("file_id", *POSITION_FIELDS)
+def _run_in_turns(workflow: Workflow, turns: Iterator[int], interval: str) -> Workflow:
+    """Keep a workflow running while deliveries are made, each once the one before has passed every step."""
+    with workflow:
+        workflow.start(interval).drain()
+        for _ in turns:
+            workflow.drain()
+    return workflow
+
+
+def line_filter_step(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    line: str = DEFAULT_LINE,
+    files_per_batch: int = 0,
+    interval: str = DEFAULT_INTERVAL,
+    single_file: bool = False,
+) -> DataFrame:
+    """The first step alone: CSV files in, the well-formed records of one line out as CSV.
+
+    By default this catches up, taking all waiting files at once. With ``files_per_batch`` it takes that
+    many, oldest first, every ``interval``. ``single_file`` writes each batch as one file.
+    """
+    root, options = output_root(spark, out, "line-filter"), Options(name="line_filter", single_file=single_file)
+    if not files_per_batch:
+        kept = _run_on_files(csv_workflow, arriving_files(spark, data_dir, "csv_files"), [keep_line(line)], root, options)
+        return kept.select("file_id", *POSITION_FIELDS)
+    snapshots = read_table(spark, data_dir, "csv_files")
+    oldest_first = Timeline([], ["modified_at", "file_name", "file_id"], period_no("modified_at", HOUR))
+    numbered = running_totals(*split_crowded_blocks(snapshots, oldest_first), place=F.lit(1))
+    inbox = Inbox(spark, f"{root}/inbox", snapshots.schema)
+    turns = inbox.deliver_in_turn(numbered, floor_div(F.col("place") - 1, files_per_batch))
+    workflow = _run_in_turns(csv_workflow(inbox.stream(), [keep_line(line)], root, options), turns, interval)
+    return workflow.output().select("file_id", *POSITION_FIELDS)
 
 
 def run_workflow(
@@ -99,7 +161,64 @@ def run_workflow(
     """Convert JSON snapshots and pass them through a chain, by default the line filter and the projection."""
     steps = [keep_line(), keep_columns("file_id")] if steps is None else steps
     root = output_root(spark, out, "workflow")
-    return _run_on_files(json_workflow, arriving_files(spark, data_dir, "json_files"), steps, root, "snapshots")
+    arrivals = arriving_files(spark, data_dir, "json_files")
+    return _run_on_files(json_workflow, arrivals, steps, root, Options(name="snapshots"))
+
+
+def open_json_workflow(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: Sequence[Step | str] = EXTRA_KEY_STEPS
+) -> DataFrame:
+    """Pass JSON snapshots through a chain with all their keys; by default, keep one line and whatever has more."""
+    root, arrivals = output_root(spark, out, "open-json"), arriving_files(spark, data_dir, "json_files")
+    return _run_on_files(open_feeds.open_json_workflow, arrivals, steps, root, Options(name="open_json"))
+
+
+def mixed_format_workflow(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: Sequence[Step | str] | None = None
+) -> DataFrame:
+    """Pass JSON and CSV snapshots through one chain, each snapshot once in whichever format came first."""
+    steps = [keep_line(), keep_columns("source", "file_id")] if steps is None else steps
+    as_json, as_csv = (
+        files(spark, data_dir, f"{kind}_files").where(F.col("file_name").endswith(f".{kind}")) for kind in ("json", "csv")
+    )
+    root, arrivals = output_root(spark, out, "mixed-format"), deliveries(as_json.unionByName(as_csv), "modified_at")
+    return _run_on_files(open_feeds.mixed_workflow, arrivals, steps, root, Options(name="mixed"))
+
+
+def inferred_csv_workflow(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: Sequence[Step | str] = CROWDING_STEPS
+) -> DataFrame:
+    """Pass CSV snapshots through a chain with the columns found in them; by default, keep one line and full buses."""
+    present, arriving = files(spark, data_dir, "csv_files"), stream_table(spark, data_dir, "csv_files")
+    root, options = output_root(spark, out, "inferred-csv"), Options(name="inferred")
+    return open_feeds.inferred_csv_workflow(present, arriving, steps, root, options, ["lotacao"]).run().output()
+
+
+def expire_step_output(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    first_cut_off: date = date(2025, 3, 13),
+    second_cut_off: date = date(2025, 3, 11),
+) -> DataFrame:
+    """Retire both steps' old output while the second is a day behind, go on, and return what they still store."""
+    root, columns = output_root(spark, out, "expire"), ("record_id", "captured_at", "codigo", "latitude", "longitude")
+    chain = ExpiringChain(spark, root, [keep_line(), f"SELECT {', '.join(columns)} FROM input2"])
+    cuts = [F.lit(EDIT_AT), F.lit(EDIT_AT + timedelta(days=1))]
+    before, behind, after = split_at(_map_records(spark, data_dir), "captured_at", cuts)
+    inbox = Inbox(spark, f"{root}/inbox", before.schema)
+
+    if not chain.retirements():
+        for records, steps in ((before, 1 if chain.batches(1) > 1 else 2), (behind, 1)):
+            chain.through = steps
+            inbox.deliver(records)
+            chain.run(inbox.stream())
+        chain.retire({1: first_cut_off, 2: second_cut_off}, grace_s=0)
+    chain.through = 2
+    inbox.deliver(after)
+    chain.run(inbox.stream())
+    first, second = (chain.output(number).select(F.lit(number).alias("step_no"), *columns) for number in (1, 2))
+    return first.unionByName(second)
 
 
 def sql_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -130,12 +249,14 @@ def steer_workflow(spark: SparkSession, data_dir: str, out: str | None = None, l
     root = output_root(spark, out, "steer-workflow")
     first, second, third = deliveries(_map_records(spark, data_dir), "captured_at", 3)
     inbox = Inbox(spark, f"{root}/inbox", first.schema)
+    steps = unless_saved(spark, root, [keep_line(), TRACED_PROJECTION])
 
     inbox.deliver(first)
-    with Workflow(inbox.stream(), [keep_line(), TRACED_PROJECTION], root, Options(name="steered")) as workflow:
+    with Workflow(inbox.stream(), steps, root, Options(name="steered")) as workflow:
         workflow.start(PLAYBACK_INTERVAL).drain()
-        for picked, records in ((line, second), (DEFAULT_LINE, third)):
-            workflow.steer(picked)
+        for generation, (picked, records) in enumerate(((line, second), (DEFAULT_LINE, third)), 1):
+            if workflow.generation < generation:
+                workflow.steer(picked)
             inbox.deliver(records)
             workflow.drain()
     return workflow.output()
@@ -152,11 +273,13 @@ def swap_step_query(
     root = output_root(spark, out, "swap-step")
     before, after = split_at(_map_records(spark, data_dir), "captured_at", [F.lit(edit_at)])
     inbox = Inbox(spark, f"{root}/inbox", before.schema)
+    steps = unless_saved(spark, root, [keep_line(), TRACED_PROJECTION])
 
     inbox.deliver(before)
-    with Workflow(inbox.stream(), [keep_line(), TRACED_PROJECTION], root, Options(name="swapped")) as workflow:
+    with Workflow(inbox.stream(), steps, root, Options(name="swapped")) as workflow:
         workflow.start(PLAYBACK_INTERVAL).drain()
-        for sql in edits:
+        running = workflow.steps[1].sql
+        for sql in edits[edits.index(running) + 1 :] if running in edits else edits:
             try:
                 workflow.swap(2, sql)
             except StepRefused as refusal:
@@ -176,9 +299,10 @@ def replay_history(
     steps = [keep_line(), keep_columns("record_id", ":generation AS generation", "captured_at")]
 
     inbox.deliver(before)
-    with Workflow(inbox.stream(), steps, root, Options(name="replayed")) as workflow:
+    with Workflow(inbox.stream(), unless_saved(spark, root, steps), root, Options(name="replayed")) as workflow:
         workflow.start(PLAYBACK_INTERVAL).drain()
-        workflow.replay(1, line=line)
+        if not workflow.generation:
+            workflow.replay(1, line=line)
         inbox.deliver(after)
         workflow.drain()
     return workflow.output()
@@ -188,14 +312,12 @@ def step_progress(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Rows in and out of both steps, with the archive played back as one batch per day."""
     root = output_root(spark, out, "step-progress")
     records = _map_records(spark, data_dir)
-    days = sorted(row.day for row in records.select(utc_day("captured_at").alias("day")).distinct().collect())
     inbox = Inbox(spark, f"{root}/inbox", records.schema)
     options = Options(name="counted", track_progress=True)
     workflow = Workflow(inbox.stream(), [keep_line(), keep_columns()], root, options)
-    for day in days:
-        inbox.deliver(records.where(captured_on(day, day)))
-        workflow.run()
-    day = F.get(F.lit(days).cast("array<date>"), F.col("batch_no").cast("int"))
+    _run_in_turns(workflow, inbox.deliver_in_turn(records, period_no("captured_at", DAY)), PLAYBACK_INTERVAL)
+    # A step that is offered no rows sees no day, and takes the one that the first step saw in that batch.
+    day = utc_day(F.max("captured_at").over(Window.partitionBy("batch_no")))
     return workflow.progress().select("step_no", "batch_no", day.alias("day"), "rows_in", "rows_out", "duration_ms")
 
 
@@ -235,22 +357,27 @@ def edit_running_workflow(
     """
     root = output_root(spark, out, "edit-running")
     folder, defaults = Location(spark, f"{root}/steps"), {"line": DEFAULT_LINE}
+
+    def save(path: str, sql: str) -> None:
+        if not (folder / path).exists():
+            (folder / path).publish_text(sql)
+
     for path, sql in step_files.items():
-        (folder / path).publish_text(sql)
+        save(path, sql)
     first, *later = arriving_files(spark, data_dir, "csv_files", 3)
     inbox = Inbox(spark, f"{root}/inbox", first.schema)
 
     inbox.deliver(first)
-    steps = read_step_files(spark, folder.path, defaults)
+    steps = unless_saved(spark, root, read_step_files(spark, folder.path, defaults))
     with csv_workflow(inbox.stream(), steps, root, Options(name="edited")) as workflow:
         editor = StepFolderEditor(workflow, folder.path, defaults)
         workflow.start(PLAYBACK_INTERVAL).drain()
         choose(spark, folder.path, line=line)
         editor.apply_edits()
-        for files in later:
-            inbox.deliver(files)
+        for snapshots in later:
+            inbox.deliver(snapshots)
         for path, sql in edits.items():
-            (folder / path).publish_text(sql)
+            save(path, sql)
             editor.apply_edits()
         workflow.drain()
     return workflow.output()

@@ -5,7 +5,7 @@ matches columns by place rather than by name, and ``DROPMALFORMED`` only notices
 columns that a query happens to select.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -181,6 +181,32 @@ def infer_columns(files: DataFrame) -> DataFrame:
     )
 
 
+def column_types(files: DataFrame) -> dict[str, str]:
+    """Every column name, in order of name, with the narrowest type that holds its values in all feeds."""
+    ladder = list(_TYPE_LADDER)
+    rung = F.when(F.col("n_values") > 0, F.array_position(F.lit(ladder), F.col("inferred_type")))
+    widest = infer_columns(files).groupBy("column_name").agg(F.coalesce(F.max(rung), F.lit(len(ladder))))
+    return {name: ladder[place - 1] for name, place in sorted(widest.collect())}
+
+
+def typed_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The lines that fit their file's header, as ``line_no`` and these columns; a value of another type is null.
+
+    The type ``epoch`` takes any number, cut toward zero. Spark does not tell names apart by case, so a
+    name that is taken already gets underscores at its end.
+    """
+    places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in types))
+    lines = _lines_under_header(_with_names(files).withColumn("places", places)).where("fits")
+    columns = {name: F.col(name) for name in (*_passed_on(files), "line_no")}
+    for number, (name, kind) in enumerate(types.items()):
+        text = F.get("fields", F.col("places")[number])
+        while name.lower() in map(str.lower, columns):
+            name += "_"
+        value = parse_as(text, "bigint" if kind == "epoch" else kind)
+        columns[name] = F.when(is_bigint(text), value) if kind == "bigint" else value
+    return lines.select(*(value.alias(name) for name, value in columns.items()))
+
+
 def feed_schema(columns: DataFrame, feed_id: int) -> StructType:
     """One feed's result of :func:`infer_columns` as a schema that ``readStream`` can start from."""
     found = columns.where(F.col("feed_id") == feed_id).orderBy("place", "column_name").collect()

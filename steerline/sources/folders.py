@@ -26,6 +26,10 @@ def _load(spark: SparkSession, reader, folder: str, pattern: str, feed_id: int |
         raise FileNotFoundError(f"the input folder {folder} does not exist")
     path = str(folder) if feed_id is not None else f"{folder}/[0-9]*"
     listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("pathGlobFilter", pattern).load(path)
+    return _as_file_rows(listing, feed_id)
+
+
+def _as_file_rows(listing: DataFrame, feed_id: int | None) -> DataFrame:
     parent = F.element_at(F.split("path", "/"), -2).try_cast("bigint")
     return listing.select(
         F.xxhash64("path").alias("file_id"),
@@ -44,6 +48,11 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*", feed_id: in
     return _load(spark, spark.read, folder, pattern, feed_id)
 
 
+def read_listed_files(spark: SparkSession, paths: list[str], feed_id: int = 0) -> DataFrame:
+    """Just these files, as one feed's."""
+    return _as_file_rows(spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(paths), feed_id)
+
+
 def stream_files(
     spark: SparkSession,
     folder: str,

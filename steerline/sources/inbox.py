@@ -1,33 +1,64 @@
 """Playing an archived table back as a stream, to rebuild or backtest what a live job would hold."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from steerline.sources.folders import admission_options
-from steerline.storage.folders import Location
+from steerline.storage.folders import Location, NewFolder
 
 
 class Inbox:
-    """A folder that rows are delivered to, unchanged, and that a stream follows."""
+    """A folder that rows are delivered to, unchanged, and that a stream follows.
+
+    A delivery appears whole, by one rename. Rows that were in the folder when it was opened are not
+    delivered again, so a playback that is run twice, or resumed after a crash, or run on a table that
+    has grown since, hands on each row once. ``key`` identifies a row; by default its first column does.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self.spark = spark
         self.schema = schema
-        self.path = Location(spark, path).make_folder().path
+        self._folder = Location(spark, f"{path}/delivered").make_folder()
+        self._drafts = Location(spark, f"{path}/drafts")
+        self._key = list(key)
+        self._earlier = self.read() if self._folder.names() else None
+
+    def _new(self, rows: DataFrame) -> DataFrame | None:
+        """The rows still to deliver, or None if an earlier run has delivered them all."""
+        if self._earlier is None:
+            return rows
+        new = rows.join(self._earlier, self._key or rows.columns[:1], "left_anti").select(*rows.columns)
+        return None if new.isEmpty() else new
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        rows.write.mode("append").parquet(self.path)
+        if (new := self._new(rows)) is not None:
+            draft = NewFolder(self._drafts)
+            new.write.mode("append").parquet(draft.path)
+            draft.publish_as(self._folder / draft.id)
+
+    def deliver_in_turn(self, rows: DataFrame, turn: Column) -> Iterator[int]:
+        """Write rows once, and deliver those of the next number in ``turn`` each time that this is advanced."""
+        if (new := self._new(rows)) is not None:
+            draft = NewFolder(self._drafts)
+            new.withColumn("turn", turn).write.mode("append").partitionBy("turn").parquet(draft.path)
+            for number in sorted(int(name.removeprefix("turn=")) for name in draft.names() if name.startswith("turn=")):
+                (draft / f"turn={number}").publish_as(self._folder / f"{draft.id}-{number}")
+                yield number
 
     def read(self) -> DataFrame:
         """Everything delivered so far."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._load(self.spark.read)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Past and future deliveries as a stream."""
-        reader = self.spark.readStream.schema(self.schema).options(**admission_options(files_per_batch))
-        return reader.parquet(self.path)
+        return self._load(self.spark.readStream.options(**admission_options(files_per_batch)))
+
+    def _load(self, reader) -> DataFrame:
+        return reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(self._folder.path)
 
 
 def cut_points(rows: DataFrame, arrival: str, parts: int) -> list[Column]:

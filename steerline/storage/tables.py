@@ -45,7 +45,7 @@ class VersionedTable:
     that batch again does nothing.
 
     Files are never changed. Those that this object wrote are removed an hour after it replaced them;
-    what earlier runs left behind is for the owner to retire, see :meth:`folders`.
+    what earlier runs left behind is for the owner to retire, see :meth:`unreferenced`.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), rebalance: bool = True):
@@ -62,7 +62,7 @@ class VersionedTable:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this micro-batch is in the table already."""
-        return batch_id is not None and batch_id <= self._head()["last_batch"]
+        return batch_id is not None and batch_id <= self.last_batch()
 
     def partitions(self) -> list[str]:
         """The values of the first partition column that hold rows."""
@@ -73,12 +73,32 @@ class VersionedTable:
         return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
-        """The folders that make up the table now. All others under ``data`` may be retired."""
+        """The folders that make up the table now."""
         writes = self._head()["writes"]
         wanted = writes.keys() if partitions is None else writes.keys() & set(map(str, partitions))
         inner = f"/{self.partition_by[0]}=" if self.partition_by else ""
         return [f"{self._data.path}/write_id={write}{inner}{key}" for key in sorted(wanted) for write in writes[key]]
 
+    def unreferenced(self) -> list[str]:
+        """The writes of which the table uses nothing any more. Its owner may delete them once nobody reads them."""
+        in_use = {f"write_id={write}" for writes in self._head()["writes"].values() for write in writes}
+        names = self._data.names() if self._data.exists() else []
+        return [f"{self._data.path}/{name}" for name in sorted(set(names) - in_use)]
+
+    def free_replaced(self, grace_s: float = _GRACE_S) -> None:
+        """Remove the writes that this object made and that have been out of use for so long."""
+        in_use, now = {write for writes in self._head()["writes"].values() for write in writes}, time.monotonic()
+        for folder, replaced_at in list(self._own_writes.items()):
+            if folder.id not in in_use:
+                self._own_writes[folder] = min(replaced_at, now)
+            if self._own_writes[folder] + grace_s <= now:
+                folder.discard()
+                del self._own_writes[folder]
+
+    def last_batch(self) -> int:
+        """The latest micro-batch in the table, or -1."""
+        return self._head()["last_batch"]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones. Others are not even listed."""
         if not self.exists():
@@ -148,7 +168,7 @@ class VersionedTable:
             writes[key] = [*writes.get(key, ()), folder.id]
         self._log.commit(head | {"schema": rows.schema.jsonValue(), "writes": writes, "written": written} | notes)
         self._own_writes[folder] = float("inf")
-        self._retire_own_writes({write for ids in writes.values() for write in ids})
+        self.free_replaced()
 
     def _partitions_in(self, folder: Location) -> list[str]:
         if not self.partition_by:
@@ -156,14 +176,45 @@ class VersionedTable:
         prefix = f"{self.partition_by[0]}="
         return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
 
-    def _retire_own_writes(self, in_use: set[str]) -> None:
-        now = time.monotonic()
-        for folder, keep_until in list(self._own_writes.items()):
-            if folder.id not in in_use:
-                self._own_writes[folder] = min(keep_until, now + _GRACE_S)
-            if self._own_writes[folder] <= now:
-                folder.discard()
-                del self._own_writes[folder]
+
+class PatchableTable(VersionedTable):
+    """A table in which the rows of a few values of ``key`` can be replaced without rewriting the others.
+
+    A patch adds its rows and, per key and partition, a mark that ends all earlier ones. Readers apply the
+    marks, and a partition with many patches is rewritten whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str, key: str):
+        super().__init__(spark, path, [partition])
+        self.key = key
+
+    def _patched(self, partitions: Iterable | None, more_than: int = 1) -> list[str]:
+        writes = self._head()["writes"]
+        wanted = writes.keys() if partitions is None else writes.keys() & set(map(str, partitions))
+        return [partition for partition in wanted if len(writes[partition]) > more_than]
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        rows, (partition,) = super().read(partitions).where("NOT _is_mark"), self.partition_by
+        if patched := self._patched(partitions):
+            marks = super().read(patched).where("_is_mark").groupBy(partition, self.key).agg(F.max("_patch"))
+            ended = (F.col(partition) == F.col("_in")) & F.col(self.key).eqNullSafe(F.col("_of"))
+            rows = rows.join(marks.toDF("_in", "_of", "_by"), ended & (F.col("_patch") < F.col("_by")), "left_anti")
+        return rows.drop("_is_mark", "_patch")
+
+    def replace(self, rows: DataFrame, partitions: Iterable | None = None, batch_id: int | None = None) -> None:
+        super().replace(self._stamped(rows, -1), partitions, batch_id)
+
+    def patch(self, rows: DataFrame, keys: DataFrame, partitions: Iterable[int], batch_id: int) -> None:
+        """Put rows in place of those that the ``keys`` have in these partitions."""
+        stored = F.lit(sorted(set(partitions) & set(map(int, self.partitions())))).cast("array<bigint>")
+        marks = self._stamped(keys.select(self.key, F.explode(stored).alias(self.partition_by[0])), batch_id, True)
+        super().replace(self._stamped(rows, batch_id).unionByName(marks, allowMissingColumns=True), (), batch_id)
+        if crowded := self._patched(None, _MAX_WRITES_PER_PARTITION):
+            self.replace(self.read(crowded), crowded)
+
+    @staticmethod
+    def _stamped(rows: DataFrame, patch: int, is_mark: bool = False) -> DataFrame:
+        return rows.withColumns({"_is_mark": F.lit(is_mark), "_patch": F.lit(patch).cast("bigint")})
 
 
 class BatchFolders:

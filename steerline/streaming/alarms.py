@@ -1,21 +1,25 @@
 """An alarm for feeds that stop delivering, whose maps would otherwise go on showing old positions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from steerline.functions.clock import MINUTE, period_start
-from steerline.streaming.job import DEFAULT_INTERVAL, FileSink, StreamRunner
+from steerline.functions.clock import MINUTE, period_no
+from steerline.storage.folders import materialize
+from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.streaming.job import DEFAULT_INTERVAL, StreamJob
 
-_STRETCHES = "feed_id bigint, is_good boolean, serving_since timestamp, last_good timestamp, n_snapshots bigint"
+_ALARMS = "feed_id bigint, silent_since timestamp, serving_since timestamp, last_good timestamp, n_snapshots bigint"
 
 
-class FeedAlarms(StreamRunner):
+class FeedAlarms(StreamJob):
     """Follows the snapshot log and raises one alarm when a feed has had no good snapshot for whole minutes.
 
-    An alarm must come although the feed sends nothing, so this job is a session window behind a
-    watermark. Its clock is the time of arrival, by which even a late snapshot is on time, and any
-    feed's delivery or error moves it on. ``grace_minutes`` must cover the delay in writing the log.
+    A feed is watched from its first row of any kind, so one that only ever sends errors raises an alarm too.
+    The clock is the latest time of arrival, by which even a late snapshot is on time. A row without a feed
+    is a heartbeat, which moves the clock although all feeds are silent. ``grace_minutes`` must cover the
+    delay in writing the log; a row that is later still counts as having come just in time.
     """
 
     columns = ("feed_id", "arrived_at", "message")
@@ -24,27 +28,64 @@ class FeedAlarms(StreamRunner):
         super().__init__(spark, root)
         self.silent_minutes = silent_minutes
         self.grace_minutes = grace_minutes
-        self._sink = FileSink(spark, root)
-
-    def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Arrivals are timed to the minute, so a busy feed is reduced to one row a minute before the shuffle.
-
-        The half minute keeps a session from ending on the very tick on which the next may begin. Errors
-        make sessions of their own, because a filter would be pushed below the watermark.
-        """
-        session = F.session_window("minute", f"{self.silent_minutes * MINUTE + MINUTE // 2} seconds")
-        stretches = (
-            stream.withColumn("minute", period_start("arrived_at", MINUTE))
-            .withWatermark("minute", f"{self.grace_minutes} minutes")
-            .groupBy("feed_id", F.col("message").isNull().alias("is_good"), session)
+        self.alarms = BatchFolders(spark, f"{root}/alarms", StructType.fromDDL(_ALARMS))
+        self.stretches = VersionedTable(spark, f"{root}/stretches")
+        self.feeds = VersionedTable(spark, f"{root}/feeds")
+
+    def watch(self, log: DataFrame, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Follow a live log, with a heartbeat from the wall clock."""
+        beats = self.spark.readStream.format("rate").load().select(F.col("timestamp").alias("arrived_at"))
+        return self.start(log.select(*self.columns).unionByName(beats, allowMissingColumns=True), interval)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self.feeds.has_batch(batch_id):
+            return
+        good = F.when(F.col("message").isNull(), F.col("arrived_at"))
+        minutes = batch.groupBy("feed_id", period_no("arrived_at", MINUTE).alias("minute")).agg(
+            F.min("arrived_at").alias("first_row"),
+            F.min(good).alias("serving_since"),
+            F.max(good).alias("last_good"),
+            F.count(good).alias("n_snapshots"),
+        )
+        minutes = materialize(minutes, "minutes")
+        seen = minutes.select("feed_id", "minute")
+        known = self.feeds.read_like(seen)
+        if not self.stretches.has_batch(batch_id):
+            before, latest = (rows.agg(F.max("minute")).first()[0] for rows in (known, known.unionByName(seen)))
+            stretches = materialize(self._stretches(minutes, known, before), "stretches")
+            over = F.col("last_minute") + self.silent_minutes + self.grace_minutes < F.lit(latest)
+            alarms = stretches.where(over).withColumn("silent_since", F.coalesce("last_good", "first_row"))
+            self.alarms.append(alarms, batch_id)
+            self.stretches.replace(stretches.where(~over), batch_id=batch_id)
+        self.feeds.merge(seen, lambda rows: rows.groupBy("feed_id").agg(F.max("minute").alias("minute")), batch_id)
+
+    def _stretches(self, minutes: DataFrame, known: DataFrame, clock: int | None) -> DataFrame:
+        """The stretches of service that have raised no alarm yet. The windows hold one row per feed and minute."""
+        is_first = F.col("minute") == F.min("minute").over(Window.partitionBy("feed_id"))
+        in_time = F.greatest("minute", F.lit(clock).cast("bigint") - self.grace_minutes)
+        signs = (
+            minutes.where(F.col("feed_id").isNotNull())
+            .join(known.select("feed_id", F.lit(True).alias("is_known")), "feed_id", "left")
+            .withColumn("starts_watch", is_first & F.col("is_known").isNull())
+            .where(F.col("starts_watch") | (F.col("n_snapshots") > 0))
+            .withColumns({"first_minute": in_time, "last_minute": in_time})
+            .drop("minute", "is_known", "starts_watch")
+        )
+        in_order = Window.partitionBy("feed_id").orderBy("first_minute", "last_minute")
+        reached = F.max("last_minute").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            signs.unionByName(self.stretches.read_like(signs))
+            .withColumn("begins", F.coalesce(F.col("first_minute") - reached > self.silent_minutes, F.lit(True)))
+            .withColumn("stretch", F.count_if("begins").over(in_order))
+            .groupBy("feed_id", "stretch")
             .agg(
-                F.min("arrived_at").alias("serving_since"),
-                F.max("arrived_at").alias("last_good"),
-                F.count("*").alias("n_snapshots"),
+                *(F.min(name).alias(name) for name in ("first_minute", "first_row", "serving_since")),
+                *(F.max(name).alias(name) for name in ("last_minute", "last_good")),
+                F.sum("n_snapshots").alias("n_snapshots"),
             )
+            .drop("stretch")
         )
-        return self._sink.start(stretches.drop("session_window"), interval)
 
     def result(self) -> DataFrame:
-        """One row per alarm, with the stretch of service that it ended."""
-        return self._sink.read(_STRETCHES).where("is_good").drop("is_good")
+        """One row per alarm, with the stretch of service that it ended; that is null if the feed never served."""
+        return self.alarms.read()

@@ -13,12 +13,18 @@ from steerline.storage.tables import VersionedTable
 from steerline.streaming.job import StreamJob
 
 
+def log_and_records(log: DataFrame, records: DataFrame) -> DataFrame:
+    """Two streams as the one that :class:`LivePositions` follows. A record is only the id of its snapshot."""
+    return log.select(*LivePositions.columns).unionByName(records.select("snapshot_id"), allowMissingColumns=True)
+
+
 class LivePositions(StreamJob):
-    """Follows the snapshot log; each feed's newest good snapshot replaces that feed's whole set of rows.
+    """Follows the log and the records; each feed's newest good snapshot replaces that feed's whole set of rows.
 
-    ``read_archive`` gives the records as they are stored when it is called. Next to its records a
-    feed has one row without a ``record_id``, which remembers the snapshot even if it was empty.
-    Feeds are spread over ``buckets``, and only those with a new snapshot are rewritten.
+    ``read_archive`` gives the records as they are stored when it is called. A current snapshot is read from
+    it when it is logged and again whenever more of its records arrive, so either may come first. Next to
+    its records a feed has one row without a ``record_id``, which remembers the snapshot even if it was
+    empty. Feeds are spread over ``buckets``, and only those with a change are rewritten.
     """
 
     columns = ("feed_id", "snapshot_id", "captured_at", "message")
@@ -32,11 +38,12 @@ class LivePositions(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        offered = good_snapshots(batch).drop("message")
+        offered = good_snapshots(batch.where(F.col("feed_id").isNotNull())).drop("message")
         held = self.table.read_like(offered.withColumn("record_id", F.lit(0))).where(F.col("record_id").isNull())
         newest = newest_snapshots(offered.unionByName(held.select(*offered.columns)))
-        newer = newest.join(held, "snapshot_id", "left_anti")
-        heads = materialize(newer.withColumn("bucket", F.pmod("feed_id", F.lit(self.buckets))), "heads")
+        grown = batch.where(F.col("feed_id").isNull()).select("snapshot_id").distinct()
+        changed = newest.join(held.join(grown, "snapshot_id", "left_anti"), "snapshot_id", "left_anti")
+        heads = materialize(changed.withColumn("bucket", F.pmod("feed_id", F.lit(self.buckets))), "heads")
         buckets, low, high = heads.agg(F.collect_set("bucket"), F.min("snapshot_id"), F.max("snapshot_id")).first()
 
         in_range = self.read_archive().where(F.col("snapshot_id").between(F.lit(low), F.lit(high)))

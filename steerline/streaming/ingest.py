@@ -31,7 +31,7 @@ def _name_day() -> Column:
     return F.coalesce(utc_day(json_snapshots.capture_time()).cast("string"), F.lit("undated"))
 
 
-class _ConsumeOnce(StreamJob):
+class ConsumeOnce(StreamJob):
     """Hands on only the first delivery of each feed's snapshot names, and keeps a ledger of all.
 
     The ledger is committed last, so a batch that fails half way sees the same ledger when repeated.
@@ -39,34 +39,46 @@ class _ConsumeOnce(StreamJob):
 
     columns = FILE_COLUMNS
 
+    # What tells apart files that were delivered at the same moment; the least is taken.
+    identity: Sequence[str] = ("file_id",)
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.ledger = VersionedTable(spark, f"{root}/ledger", ["name_day"], rebalance=False)
         self._runs = CommitLog(Location(spark, f"{root}/runs"))
-        self._run_no = 0
+        self._run_no = None
 
     @abstractmethod
     def consume(self, files: DataFrame, batch_id: int) -> None:
         """Store what comes of the files that are taken."""
 
+    def snapshots(self, batch: DataFrame) -> DataFrame:
+        """The files that are snapshots, each under the ``file_name`` that all its deliveries share."""
+        return batch.where(json_snapshots.is_snapshot_name())
+
     def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        self._run_no = (self._runs.latest() or {"run_no": 0})["run_no"] + 1
-        self._runs.commit({"run_no": self._run_no})
+        self._run_no = None
         return super().start(stream, interval)
 
+    def _this_run(self, batch_id: int) -> int:
+        """Only runs that find input are counted, and one that repeats the first batch of another stands for it."""
+        if self._run_no is None:
+            last = self._runs.latest() or {"run_no": 0}
+            self._run_no = last["run_no"] + (last.get("first_batch") != batch_id)
+            self._runs.commit({"run_no": self._run_no, "first_batch": batch_id})
+        return self._run_no
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.has_batch(batch_id):
             return
-        files = batch.where(json_snapshots.is_snapshot_name())
-        name = ["feed_id", "file_name"]
-        firsts = files.groupBy(*name).agg(
-            F.min_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"),
-            F.count("*").alias("n_deliveries"),
-        )
-        entries = materialize(firsts.withColumns({"name_day": _name_day(), "run_no": F.lit(self._run_no)}), "names")
+        files, name, identity = self.snapshots(batch), ["feed_id", "file_name"], list(self.identity)
+        first = F.min(F.struct("modified_at", *identity))
+        firsts = files.groupBy(*name).agg(*(first[part].alias(part) for part in identity), F.count("*").alias("n_deliveries"))
+        dated = firsts.withColumns({"name_day": _name_day(), "run_no": F.lit(self._this_run(batch_id))})
+        entries = materialize(dated, "names")
         days = self.ledger.partitions_of(entries) if self.ledger.exists() else []
         taken = entries.join(self.ledger.read_like(entries, days), name, "left_anti")
-        self.consume(files.join(taken.select("file_id"), "file_id", "left_semi"), batch_id)
+        self.consume(files.join(taken.select(*identity), identity, "left_semi"), batch_id)
         self.ledger.append(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def consumed(self) -> DataFrame:
@@ -82,7 +94,7 @@ class _ConsumeOnce(StreamJob):
         )
 
 
-class SnapshotLoader(_ConsumeOnce):
+class SnapshotLoader(ConsumeOnce):
     """Loads the records of JSON snapshots into an archive, never the same snapshot twice."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -100,17 +112,18 @@ class SnapshotLoader(_ConsumeOnce):
         return ledger.join(counts, "file_id", "left").select(*ledger.columns, "n_records").fillna({"n_records": 0})
 
 
-class SnapshotConverter(_ConsumeOnce):
+class SnapshotConverter(ConsumeOnce):
     """Converts JSON snapshots to CSV, skipping error responses and setting broken bodies aside.
 
-    A batch's snapshots share files per feed and day, with their name in a column. With
-    ``file_per_snapshot`` each gets a folder of its own, which only suits small feeds.
+    A batch's snapshots share files per day, with their feed and name in columns, so that a stream which
+    follows them lists few folders. With ``file_per_snapshot`` each gets a folder of its own, which
+    only suits small feeds.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_per_snapshot: bool = False):
         super().__init__(spark, root)
         records = f"feed_id bigint, name_day string, csv_name string, file_id bigint, record_no int, {POSITION_DDL}"
-        layout = ["feed_id", "name_day", *(["csv_name"] if file_per_snapshot else [])]
+        layout = ["name_day", *(["feed_id", "csv_name"] if file_per_snapshot else [])]
         self.converted = BatchFolders(spark, f"{root}/csv", StructType.fromDDL(records), "csv", layout)
         broken = StructType.fromDDL("file_id bigint, feed_id bigint, file_name string, body string")
         self.broken = BatchFolders(spark, f"{root}/broken", broken)
@@ -131,7 +144,7 @@ class SnapshotConverter(_ConsumeOnce):
         return self.converted.read().drop("name_day")
 
     def snapshot(self, feed_id: int, base_name: str) -> DataFrame:
-        """One snapshot's records; only the folders of its feed and day are read."""
+        """One snapshot's records; only the folders of its day are read."""
         day = self.spark.range(1).withColumn("file_name", F.lit(f"{base_name}.json")).select(_name_day()).first()[0]
         wanted = (F.col("feed_id") == feed_id) & (F.col("name_day") == day) & (F.col("csv_name") == f"{base_name}.csv")
         return self.converted.read().where(wanted).drop("name_day")

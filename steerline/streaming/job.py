@@ -1,7 +1,9 @@
 """What every streaming job has in common: a checkpoint, a trigger and a stored result."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from steerline.sources.inbox import Inbox
 from steerline.storage import csv_format
-from steerline.storage.folders import scratch_scope
+from steerline.storage.folders import Location, scratch_scope
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -64,6 +66,28 @@ class FileSink:
         return reader.format(self.file_format).options(**options).schema(schema).load(self.path)
 
 
+def newest_batch_files(spark: SparkSession, path: str) -> list[str] | None:
+    """The files that the last committed batch of a file sink wrote, or None if the folder is no such sink.
+
+    Every tenth entry of the sink's log repeats all before it, so those are taken away again.
+    """
+    log = Location(spark, f"{path}/_spark_metadata")
+    if not log.exists():
+        return None
+
+    def files_of(entry: str) -> set[str]:
+        return {unquote(json.loads(line)["path"]) for line in (log / entry).read_text().splitlines()[1:]}
+
+    numbered = sorted((int(name.partition(".")[0]), name) for name in log.names() if name[0].isdigit())
+    newest, *earlier = [name for _, name in reversed(numbered)] or [None]
+    files = files_of(newest) if newest else set()
+    for entry in earlier if newest and newest.endswith(".compact") else ():
+        files -= files_of(entry)
+        if entry.endswith(".compact"):
+            break
+    return sorted(files)
+
+
 class StreamRunner(ABC):
     """Something that follows a stream, reads its ``columns`` and stores a result under ``root``."""
 
@@ -86,8 +110,13 @@ class StreamRunner(ABC):
         self.start(stream, interval=None).awaitTermination()
 
     def play_back(self, deliveries: Sequence[DataFrame]) -> DataFrame:
-        """Stream archived rows in, delivery by delivery with a restart after each, and return the result."""
-        wanted = [rows.select(*self.columns) for rows in deliveries]
+        """Stream archived rows in, delivery by delivery with a restart after each, and return the result.
+
+        A row is known by its first column, and those that an earlier playback took are left out.
+        """
+        key, *_ = deliveries[0].columns
+        others = [name for name in deliveries[0].select(*self.columns).columns if name != key]
+        wanted = [rows.select(key, *others) for rows in deliveries]
         inbox = Inbox(self.spark, f"{self.root}/inbox", wanted[0].schema)
         for rows in wanted:
             inbox.deliver(rows)

@@ -11,12 +11,16 @@ from steerline.storage.folders import Location
 
 ROWS_IN, ROWS_OUT = "rows_in", "rows_out"
 
-_SCHEMA = "step_no int, generation int, batch_no bigint, rows_in bigint, rows_out bigint, duration_ms bigint"
+_SCHEMA = """
+    step_no int, generation int, batch_no bigint, rows_in bigint, rows_out bigint, duration_ms bigint, last_us bigint
+"""
 
 
 def counted(rows: DataFrame, name: str) -> DataFrame:
     """Count rows as they pass. Spark's own input count misses those that a pushed filter removed."""
-    return rows.observe(name, F.count("*").alias("n"))
+    timed = ("captured_at", "timestamp") in rows.dtypes
+    last = F.unix_micros("captured_at") if timed else F.lit(None).cast("bigint")
+    return rows.observe(name, F.count("*").alias("n"), F.max(last).alias("last_us"))
 
 
 class ProgressLog(StreamingQueryListener):
@@ -50,7 +54,8 @@ class ProgressLog(StreamingQueryListener):
 
     def read(self) -> DataFrame:
         """All records, of this run and earlier ones."""
-        return self.spark.read.schema(_SCHEMA).json(self._folder.path)
+        records = self.spark.read.schema(_SCHEMA).json(self._folder.path)
+        return records.withColumn("captured_at", F.timestamp_micros("last_us")).drop("last_us")
 
     def _record(self, progress) -> None:
         step = self._steps.get(progress.name)
@@ -60,6 +65,8 @@ class ProgressLog(StreamingQueryListener):
         seen = progress.observedMetrics
         counts = {name: int(seen[name]["n"]) if name in seen else 0 for name in (ROWS_IN, ROWS_OUT)}
         record = {**step, **counts, "batch_no": progress.batchId, "duration_ms": progress.batchDuration}
+        if ROWS_IN in seen and seen[ROWS_IN]["last_us"] is not None:
+            record["last_us"] = int(seen[ROWS_IN]["last_us"])
         if not entry.exists():
             with suppress(FileExistsError):
                 entry.publish_text(json.dumps(record))

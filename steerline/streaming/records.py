@@ -9,19 +9,21 @@ from steerline.analytics.fixes import once_each
 from steerline.functions import checks
 from steerline.functions.clock import HOUR, MILLIS, floor_div, period_no
 from steerline.schema import POSITION_FIELDS
+from steerline.storage.folders import materialize
 from steerline.storage.tables import VersionedTable
 from steerline.streaming.job import DEFAULT_INTERVAL, FileSink, StreamJob, StreamRunner
 
-# Fix times outside the years 2000 to 2099 are junk, and share one partition.
+# Fix times outside the years 2000 to 2099 are junk, and are spread by vehicle over partitions below zero.
 _BELIEVABLE_MS = (946_684_800_000, 4_102_444_800_000)
-_JUNK_PERIOD = -1
+_JUNK_PERIODS = 8
 
 
 class DistinctFixes(StreamJob):
     """Appends each fix once, however long the feed goes on repeating it.
 
     The output is its own memory. It is stored by fix time, so a batch is compared only with the two
-    key columns of the periods that its fixes claim. Records without vehicle or time always pass.
+    key columns of the periods that its fixes claim, and those are cut down to its own fixes as they are
+    read. Records without vehicle or time always pass.
     """
 
     columns = ("record_id", "captured_at", *POSITION_FIELDS)
@@ -38,13 +40,15 @@ class DistinctFixes(StreamJob):
         period = (
             F.when(~matchable, period_no("captured_at", self.period_s))
             .when(F.col("datahora").between(*_BELIEVABLE_MS), floor_div("datahora", self.period_s * MILLIS))
-            .otherwise(_JUNK_PERIOD)
+            .otherwise(-1 - F.pmod(F.xxhash64("codigo"), F.lit(_JUNK_PERIODS)))
         )
         records = batch.withColumn("period", period)
         fresh = once_each(records.where(matchable))
         if self.table.exists():
-            seen = self.table.read(self.table.partitions_of(records)).where(matchable)
-            fresh = fresh.join(seen, ["codigo", "datahora"], "left_anti")
+            fix = ["codigo", "datahora"]
+            claimed = materialize(records.where(matchable).select(*fix, "period").distinct(), "fixes")
+            seen = self.table.read(self.table.partitions_of(claimed)).select(*fix).join(claimed, fix, "left_semi")
+            fresh = fresh.join(seen, fix, "left_anti")
         self.table.append(records.where(~matchable).unionByName(fresh), batch_id)
 
     def result(self) -> DataFrame:

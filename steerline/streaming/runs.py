@@ -2,11 +2,12 @@
 
 A late record can extend, join or split runs that were already written. Each job therefore keeps, by
 period of time, its observations, the pieces of runs found in them, and the run with which each
-vehicle entered the period. A batch recomputes the pieces of the periods that it touches and stitches
-the runs anew from there on, so its cost depends on how late it is and not on the length of history.
+vehicle entered the period. A batch recomputes its own vehicles' pieces in the periods that it touches
+and stitches their runs anew from there on, so a late record rewrites the rows of one vehicle only.
 """
 
 from abc import abstractmethod
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +21,15 @@ from steerline.operators.ordered import BLOCK, Timeline, running_totals, with_ne
 from steerline.operators.picking import first_rows
 from steerline.operators.runs import Measure, RunRule, count_rows, distinct_values
 from steerline.storage.folders import materialize
-from steerline.storage.tables import VersionedTable
+from steerline.storage.tables import PatchableTable, VersionedTable
 from steerline.streaming.job import StreamJob
 
 # Later than any period.
 _NEVER = 2**62
 
+# A batch with up to this share of its periods' vehicles is stored as a patch; the result is the same either way.
+_PATCHED_SHARE = 0.5
+
 
 def _periods(table: VersionedTable, since: int = -_NEVER, before: int = _NEVER + 1) -> list[int]:
     return [period for period in map(int, table.partitions()) if since <= period < before]
@@ -43,9 +47,9 @@ class _RunsJob(StreamJob):
             raise ValueError("a period must be a whole number of hours")
         self.period_s = period_s
         self.observations = VersionedTable(spark, f"{root}/observations", ["period"], rebalance=False)
-        self.pieces = VersionedTable(spark, f"{root}/pieces", ["period"])
+        self.pieces = PatchableTable(spark, f"{root}/pieces", "period", "codigo")
         self.openings = VersionedTable(spark, f"{root}/openings", ["period"], rebalance=False)
-        self.runs = VersionedTable(spark, f"{root}/runs", ["period"])
+        self.runs = PatchableTable(spark, f"{root}/runs", "period", "codigo")
 
     @abstractmethod
     def rule(self) -> RunRule:
@@ -68,23 +72,41 @@ class _RunsJob(StreamJob):
         """Runs as they are stored, with the ``period`` in which they end."""
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._update_pieces(batch, batch_id)
+        rule, hours = self.rule(), self.period_s // HOUR
+        observed = self.observe(batch).withColumn("period", floor_div(rule.timeline.block, hours))
+        touched = [int(period) for period in self.observations.append(observed, batch_id)]
         if not touched and self.runs.exists():
             return
+        vehicles = self._few_vehicles(batch, touched)
+
+        def concerned(rows: DataFrame) -> DataFrame:
+            if vehicles is None:
+                return rows
+            return rows.join(vehicles.toDF("_vehicle"), F.col("codigo").eqNullSafe(F.col("_vehicle")), "left_semi")
+
+        def store(table: PatchableTable, rows: DataFrame, periods: Collection[int]) -> None:
+            if vehicles is None:
+                table.replace(rows, periods, batch_id)
+            else:
+                table.patch(rows, vehicles, periods, batch_id)
+
+        pieces = rule.cut(self.combine(concerned(self.observations.read(touched))))
+        store(self.pieces, pieces.withColumn("period", floor_div(BLOCK, hours)), touched)
         since = min(touched, default=0) - self.looks_back
         self._update_openings(since, batch_id)
         pieces = self.pieces.read(_periods(self.pieces, since)).unionByName(self.openings.read([since]))
-        runs = self.finish(self.rule().stitch(pieces)).where(F.col("period") >= since)
-        self.runs.replace(runs, {*_periods(self.runs, since), *touched}, batch_id)
-
-    def _update_pieces(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Store a batch and return the periods that it touched."""
-        rule, hours = self.rule(), self.period_s // HOUR
-        observed = self.observe(batch).withColumn("period", floor_div(rule.timeline.block, hours))
-        periods = [int(period) for period in self.observations.append(observed, batch_id)]
-        pieces = rule.cut(self.combine(self.observations.read(periods))).withColumn("period", floor_div(BLOCK, hours))
-        self.pieces.replace(pieces, periods, batch_id)
-        return periods
+        runs = self.finish(rule.stitch(concerned(pieces))).where(F.col("period") >= since)
+        store(self.runs, runs, {*_periods(self.runs, since), *touched})
+
+    def _few_vehicles(self, batch: DataFrame, touched: list[int]) -> DataFrame | None:
+        """The batch's vehicles, unless they are so large a part of the fleet that rewriting all is cheaper."""
+        if not self.runs.exists():
+            return None
+        stored = self.pieces.read(_periods(self.pieces, min(touched))).select("codigo", F.lit(False).alias("is_new"))
+        vehicles = stored.union(batch.select("codigo", F.lit(True)))
+        counts = (F.approx_count_distinct(F.when(wanted, F.col("codigo"))) for wanted in (F.col("is_new"), F.lit(True)))
+        changed, fleet = vehicles.agg(*counts).first()
+        return materialize(batch.select("codigo").distinct(), "vehicles") if changed <= fleet * _PATCHED_SHARE else None
 
     def _update_openings(self, period: int, batch_id: int) -> None:
         """Store a period's opening, going on from the last one before it, and forget the later ones."""

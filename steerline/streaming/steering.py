@@ -67,9 +67,8 @@ def choices_and_positions(choices: DataFrame, positions: DataFrame) -> DataFrame
 class ChoiceMatches(StreamJob):
     """Joins each choice with its feed's records of that line from just before to just after it.
 
-    Both sides are stored by time, each row with the batch that brought it. A batch joins only the
-    periods near its own rows and keeps the pairs that it completed, so either side may be any
-    amount behind.
+    Both sides are stored by time, each row with the batch that brought it. A batch joins its
+    own rows with the other side's in the periods near them, so either side may be any amount behind.
     """
 
     def __init__(self, spark: SparkSession, root: str, within_s: int = MINUTE, period_s: int = HOUR):
@@ -90,8 +89,12 @@ class ChoiceMatches(StreamJob):
             .groupBy("choice_id", "feed_id", "linha", "at")
             .agg(F.min("batch").alias("choice_batch"))
         )
-        pairs = self._match(materialize(choices, "choices"), near.where(F.col("side") == "record").drop("choice_id"))
-        self.matches.append(pairs.where(F.greatest("choice_batch", "batch") == batch_id), batch_id)
+        choices, records = materialize(choices, "choices"), near.where(F.col("side") == "record").drop("choice_id")
+        for_new_records = self._match(choices, records.where(F.col("batch") == batch_id))
+        for_new_choices = self._match(
+            choices.where(F.col("choice_batch") == batch_id), records.where(F.col("batch") < batch_id)
+        )
+        self.matches.append(for_new_records.unionByName(for_new_choices), batch_id)
 
     def _match(self, choices: DataFrame, records: DataFrame) -> DataFrame:
         """A band join on slots as wide as the band, of which a choice touches two."""

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from steerline.functions import checks
 from steerline.functions.clock import HOUR, MINUTE, period_no, period_start
 from steerline.sources.archive import SCHEMAS
+from steerline.storage.folders import materialize
 from steerline.storage.tables import BatchFolders, VersionedTable
 from steerline.streaming.job import StreamJob
 
@@ -17,7 +18,8 @@ ON_TIME_S = 10 * MINUTE
 class LineWindows(StreamJob):
     """Records, vehicles and standing records per line and five minutes; untimely records go to ``set_aside``.
 
-    Counts are kept per vehicle, which lets the distinct count be corrected without the records.
+    Counts are kept per vehicle, which lets the distinct count be corrected without the records. A batch
+    counts only the windows that it has rows for again.
     """
 
     def __init__(self, spark: SparkSession, root: str, period_s: int = HOUR):
@@ -39,8 +41,10 @@ class LineWindows(StreamJob):
             .withColumn("period", period_no("window_start", self.period_s))
         )
         periods = self.sightings.append(sightings, batch_id)
+        touched = materialize(sightings.select("window_start").distinct(), "windows")
         totals = (
             self.sightings.read(periods)
+            .join(touched, "window_start", "left_semi")
             .groupBy("period", "linha", "window_start")
             .agg(
                 F.sum("n_records").alias("n_records"),
@@ -48,7 +52,8 @@ class LineWindows(StreamJob):
                 F.sum("n_stopped").alias("n_stopped"),
             )
         )
-        self.windows.replace(totals, periods, batch_id)
+        others = self.windows.read_like(totals, periods).join(touched, "window_start", "left_anti")
+        self.windows.replace(totals.unionByName(others), periods, batch_id)
 
     def result(self) -> DataFrame:
         """Every window so far."""

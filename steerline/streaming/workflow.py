@@ -4,7 +4,7 @@ import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,11 @@ class _Stage:
         return cls(**saved | {"step": Step(**saved["step"]), "footprint": Footprint(**footprint)})
 
 
+def unless_saved(spark: SparkSession, root: str, steps: Sequence[Step | str]) -> Sequence[Step | str] | None:
+    """The steps to open a workflow with: these the first time, and after that the saved ones with their edits."""
+    return None if CommitLog(Location(spark, f"{root}/definition")).latest() else steps
+
+
 class Workflow:
     """Runs each step as its own named query, reading the committed output of the step before.
 
@@ -63,6 +68,7 @@ class Workflow:
     ``:generation``, which every edit raises, and ``:run_no``, which counts the openings from 1.
 
     ``upstream`` starts queries that feed or accompany the source; they run before the first step.
+    If the source has other columns than at the last opening, all steps are replayed with them.
     """
 
     def __init__(
@@ -93,6 +99,8 @@ class Workflow:
         if not self._stages:
             chain = as_steps(steps)
             self._save([_Stage(*pair) for pair in zip(chain, self._try(1, chain))])
+        elif saved.get("source", source.schema.simpleString()) != source.schema.simpleString():
+            self.replay_steps(1, steps or self.steps)
         else:
             self._save(self._stages)
             if steps is not None:
@@ -220,7 +228,7 @@ class Workflow:
         return FileSink(self.spark, folder, self.options.output_format, dict(self.options.output_options))
 
     def progress(self) -> DataFrame:
-        """Rows in, rows out and duration for every step and micro-batch."""
+        """Rows in and out, duration and, if the input has it, the last ``captured_at`` of every step and batch."""
         if not self._progress:
             raise ValueError("progress is only recorded with Options(track_progress=True)")
         with self._lock:
@@ -287,7 +295,8 @@ class Workflow:
             raise
 
     def _save(self, stages: list[_Stage]) -> None:
-        self._log.commit({"run_no": self.run_no, "stages": [stage.to_json() for stage in stages]})
+        saved = {"run_no": self.run_no, "source": self._source.schema.simpleString()}
+        self._log.commit(saved | {"stages": [stage.to_json() for stage in stages]})
         self._stages = stages
 
     def _start_from(self, first: int) -> None:

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from steerline.cli import available_jobs, main
-from tests.support import assert_rows
+from steerline.sources.inbox import Inbox
+from steerline.streaming.job import FileSink
+from tests.support import assert_rows, table
 
 REPOSITORY = Path(__file__).parent.parent
 EXAMPLE_STEPS = str(REPOSITORY / "examples" / "steps")
@@ -63,6 +65,21 @@ def test_markers_come_from_a_folder_of_result_files(spark, tmp_path, capsys):
     assert "7; a" in shown and "8; b" not in shown
 
 
+def test_markers_come_from_all_files_of_the_newest_batch_even_if_it_is_empty(spark, tmp_path, capsys):
+    inbox, sink = Inbox(spark, str(tmp_path / "in"), "codigo string, linha string"), FileSink(spark, str(tmp_path), "csv")
+    query = sink.start(inbox.stream().where("codigo <> 'none'").repartition(3), "20 milliseconds")
+    shown = []
+    for batch in range(11):
+        codes = ["none"] if batch == 10 else [f"{batch}{letter}" for letter in "abc"]
+        inbox.deliver(table(spark, inbox.schema, [(code, "7") for code in codes]).coalesce(1))
+        query.processAllAvailable()
+        if batch >= 8:
+            assert main(["markers", sink.path, "--line", "7"]) == 0
+            shown.append(sorted(re.findall(r"7; (\w+)", capsys.readouterr().out)))
+    query.stop()
+    assert shown == [["8a", "8b", "8c"], ["9a", "9b", "9c"], []]
+
+
 def test_a_job_takes_typed_settings_and_names_them_when_one_is_unknown(spark, awkward_archive, tmp_path, capsys):
     out, saved, job = tmp_path / "stored", str(tmp_path / "rows"), ["job", "backfill_days", awkward_archive]
     settings = [f"--set=out={out}", "--set=line=061", "--set=days=2025-03-12..2025-03-20"]

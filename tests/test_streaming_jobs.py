@@ -1,11 +1,13 @@
 """The streaming jobs give the batch result however their input arrives, and whenever they fail."""
 
 import json
+import time
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steerline.functions.clock import DAY
@@ -14,7 +16,7 @@ from steerline.sources.archive import read_table
 from steerline.sources.inbox import Inbox, deliveries
 from steerline.storage.tables import BatchFolders, VersionedTable
 from steerline.streaming.alarms import FeedAlarms
-from steerline.streaming.current import LastPositions, LivePositions
+from steerline.streaming.current import LastPositions, LivePositions, log_and_records
 from steerline.streaming.ingest import FileBatches, SnapshotConverter, SnapshotLoader
 from steerline.streaming.records import DistinctFixes
 from steerline.streaming.runs import LineHistory, SpeedingEpisodes, StationVisits, VehicleSessions
@@ -45,8 +47,9 @@ def absorb_with_crashes(job, rows, batch_id: int) -> None:
 
     stores = {name: store for name, store in vars(job).items() if isinstance(store, (VersionedTable, BatchFolders))}
     for name, store in stores.items():
-        method = "replace" if isinstance(store, VersionedTable) else "append"
-        setattr(store, method, failing_once(partial(getattr(type(store), method), store), name))
+        for method in ("replace", "patch") if isinstance(store, VersionedTable) else ("append",):
+            if hasattr(store, method):
+                setattr(store, method, failing_once(partial(getattr(type(store), method), store), name))
     for _ in range(len(stores) + 2):
         try:
             job.absorb(rows.select(*job.columns), batch_id)
@@ -243,14 +246,70 @@ def test_an_empty_snapshot_clears_its_feed_and_keeps_older_ones_out(spark, tmp_p
     assert live.table.folders([2]) == other_feed
 
 
-def test_an_alarm_comes_once_and_while_the_feed_is_still_silent(spark, tmp_path):
-    def polls(*polled: tuple[int, float, str | None]):
-        rows = [(feed, NOON + timedelta(minutes=minutes), message) for feed, minutes, message in polled]
-        return table(spark, "feed_id bigint, arrived_at timestamp, message string", rows)
+def test_records_that_come_after_their_log_row_still_reach_the_map(spark, tmp_path):
+    records = []
+    live = LivePositions(spark, str(tmp_path), lambda: archive_table(spark, "bus_positions", records))
+    log = archive_table(spark, "snapshot_log", [{"snapshot_id": 1, "feed_id": 1, "captured_at": NOON}])
+    for batch_id, arrived in enumerate([[], [(1, 1)], [(2, 1), (3, 9)]]):
+        new = [{"record_id": record_id, "snapshot_id": snapshot_id} for record_id, snapshot_id in arrived]
+        records += new
+        live.absorb(log_and_records(log.limit(1 - bool(batch_id)), archive_table(spark, "bus_positions", new)), batch_id)
+    assert_rows(live.result().select("record_id", "feed_id"), [(1, 1), (2, 1)])
+
+
+def polls(spark, *polled: tuple[int | None, float, str | None]):
+    rows = [(feed, NOON + timedelta(minutes=minutes), message) for feed, minutes, message in polled]
+    return table(spark, "feed_id bigint, arrived_at timestamp, message string", rows)
 
+
+def test_an_alarm_comes_once_and_while_the_feed_is_still_silent(spark, tmp_path):
     alarms = FeedAlarms(spark, str(tmp_path))
-    assert alarms.play_back([polls((1, 0, None), (1, 5.9, None), (2, 6, None), (2, 11.9, "down"))]).isEmpty()
+    alarms.absorb(polls(spark, (1, 0, None), (1, 5.9, None), (2, 6, None), (2, 11.9, "down")), 0)
+    assert alarms.result().isEmpty()
+    alarms.absorb(polls(spark, (1, 12, "down")), 1)
     first_alarm = (1, NOON, NOON + timedelta(minutes=5.9), 2)
-    assert_rows(alarms.play_back([polls((1, 12, "down"))]), [first_alarm])
+    assert_rows(alarms.result().drop("silent_since"), [first_alarm])
+    absorb_with_crashes(alarms, polls(spark, (1, 13, None), (1, 14, None)), 2)
     second_alarm = (2, NOON + timedelta(minutes=6), NOON + timedelta(minutes=6), 1)
-    assert_rows(alarms.play_back([polls((1, 13, None), (1, 14, None))]), [first_alarm, second_alarm])
+    assert_rows(alarms.result().drop("silent_since"), [first_alarm, second_alarm])
+
+
+def test_a_feed_that_only_ever_sends_errors_raises_one_alarm(spark, tmp_path):
+    alarms = FeedAlarms(spark, str(tmp_path))
+    for batch_id, minutes in enumerate([range(4), range(4, 30), range(30, 60)]):
+        alarms.absorb(polls(spark, *((feed, at, text) for at in minutes for feed, text in ((1, None), (2, "down")))), batch_id)
+    assert_rows(alarms.result(), [(2, NOON, None, None, 0)])
+
+
+def test_the_wall_clock_raises_the_alarm_of_a_lone_feed_that_stops(spark, tmp_path):
+    alarms, log = FeedAlarms(spark, str(tmp_path)), polls(spark, (1, 0, None))
+    inbox = Inbox(spark, str(tmp_path / "log"), log.schema)
+    inbox.deliver(log)
+    query, deadline = alarms.watch(inbox.stream(), "200 milliseconds"), time.monotonic() + 120
+    while alarms.result().isEmpty() and time.monotonic() < deadline:
+        query.awaitTermination(0.5)
+    query.stop()
+    assert_rows(alarms.result(), [(1, NOON, NOON, NOON, 1)])
+
+
+@pytest.mark.parametrize("make_job", [VehicleSessions, LineHistory])
+def test_one_late_row_rewrites_only_its_own_vehicle(spark, tmp_path, make_job):
+    def seen(vehicles, minutes):
+        rows = [
+            {"record_id": at, "captured_at": NOON + timedelta(minutes=at), "codigo": f"bus {vehicle}", "linha": "AB"[at % 2]}
+            for vehicle in vehicles
+            for at in minutes
+        ]
+        return archive_table(spark, "bus_positions", rows).select(*make_job.columns)
+
+    batches = [seen(range(9), [at for at in range(0, 240, 4) if at != 60]), seen([3], [61]), seen([3, 4], [60, 300])]
+    job, at_once = make_job(spark, str(tmp_path / "patched")), make_job(spark, str(tmp_path / "at-once"))
+    job.absorb(batches[0], 0)
+    before = {*job.pieces.folders(), *job.runs.folders()}
+    absorb_with_crashes(job, batches[1], 1)
+    after = {*job.pieces.folders(), *job.runs.folders()}
+    assert before < after
+    assert_rows(spark.read.schema("codigo string").option("recursiveFileLookup", "true").parquet(*after - before).distinct(), [("bus 3",)])
+    job.absorb(batches[2], 2)
+    at_once.absorb(reduce(DataFrame.union, batches), 0)
+    assert_rows(job.result(), at_once.result())

@@ -179,7 +179,7 @@ def test_progress_counts_rows_before_and_after_each_step(feed):
         feed.deliver(1)
         workflow.drain()
     expected = [(1, 0, 0, 2, 1), (2, 0, 0, 1, 1), (1, 1, 1, 2, 0), (2, 1, 1, 0, 0)]
-    assert_rows(workflow.progress().drop("duration_ms"), expected)
+    assert_rows(workflow.progress().drop("duration_ms", "captured_at"), expected)
     assert_rows(workflow.output(), [(0, "A", 0)])
 
 
