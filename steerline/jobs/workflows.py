@@ -144,7 +144,8 @@ def line_filter_step(
     """
     root, options = output_root(spark, out, "line-filter"), Options(name="line_filter", single_file=single_file)
     if not files_per_batch:
-        kept = _run_on_files(csv_workflow, arriving_files(spark, data_dir, "csv_files"), [keep_line(line)], root, options)
+        arrivals = arriving_files(spark, data_dir, "csv_files")
+        kept = _run_on_files(csv_workflow, arrivals, [keep_line(line)], root, options)
         return kept.select("file_id", *POSITION_FIELDS)
     snapshots = read_table(spark, data_dir, "csv_files")
     oldest_first = Timeline([], ["modified_at", "file_name", "file_id"], period_no("modified_at", HOUR))
@@ -179,7 +180,8 @@ def mixed_format_workflow(
     """Pass JSON and CSV snapshots through one chain, each snapshot once in whichever format came first."""
     steps = [keep_line(), keep_columns("source", "file_id")] if steps is None else steps
     as_json, as_csv = (
-        files(spark, data_dir, f"{kind}_files").where(F.col("file_name").endswith(f".{kind}")) for kind in ("json", "csv")
+        files(spark, data_dir, f"{kind}_files").where(F.col("file_name").endswith(f".{kind}"))
+        for kind in ("json", "csv")
     )
     root, arrivals = output_root(spark, out, "mixed-format"), deliveries(as_json.unionByName(as_csv), "modified_at")
     return _run_on_files(open_feeds.mixed_workflow, arrivals, steps, root, Options(name="mixed"))

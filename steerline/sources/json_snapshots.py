@@ -87,8 +87,8 @@ def _exact_records(record_type: str, fields: Sequence[str]) -> Column:
 
     texts = elements(F.regexp_replace("body", _NEXT_INEXACT_NUMBER, f'$1"{_MARK}$2{_MARK}"'))
     shapes = elements(F.regexp_replace("body", r'"(?=\{|\\u007[bB])', '" '))
-    objects = F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, record_type)))
-    return F.transform(objects, unmarked)
+    objects = F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
+    return F.transform(F.transform(objects, lambda text: F.from_json(text, record_type)), unmarked)
 
 
 def _parse(files: DataFrame, record_type: str, fields: Sequence[str] = (), exact: bool = False) -> DataFrame:

@@ -72,7 +72,7 @@ class ExpiringChain(StreamJob):
                 table.replace(table.read(counts).where(~F.coalesce(is_old, F.lit(False))), counts)
             table.free_replaced(grace_s)
             retired[number] = sum(counts.values())
-        report = [{"step_no": number, "before": str(cut_offs[number]), "rows": rows} for number, rows in retired.items()]
+        report = [{"step_no": step, "before": str(day), "rows": retired[step]} for step, day in cut_offs.items()]
         self._retirements.latest()
         self._retirements.commit({"steps": report})
         return retired

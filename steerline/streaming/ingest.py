@@ -72,8 +72,8 @@ class ConsumeOnce(StreamJob):
         if self.ledger.has_batch(batch_id):
             return
         files, name, identity = self.snapshots(batch), ["feed_id", "file_name"], list(self.identity)
-        first = F.min(F.struct("modified_at", *identity))
-        firsts = files.groupBy(*name).agg(*(first[part].alias(part) for part in identity), F.count("*").alias("n_deliveries"))
+        first = (F.min(F.struct("modified_at", *identity))[part].alias(part) for part in identity)
+        firsts = files.groupBy(*name).agg(*first, F.count("*").alias("n_deliveries"))
         dated = firsts.withColumns({"name_day": _name_day(), "run_no": F.lit(self._this_run(batch_id))})
         entries = materialize(dated, "names")
         days = self.ledger.partitions_of(entries) if self.ledger.exists() else []

@@ -57,8 +57,8 @@ class _BothFormats(_RecordFeed):
     identity = ("is_csv", "file_id")
 
     def snapshots(self, batch: DataFrame) -> DataFrame:
-        as_json = F.regexp_replace("file_name", r"\.csv\z", ".json")
-        return super().snapshots(batch.withColumns({"is_csv": F.col("file_name").endswith(".csv"), "file_name": as_json}))
+        is_csv, as_json = F.col("file_name").endswith(".csv"), F.regexp_replace("file_name", r"\.csv\z", ".json")
+        return super().snapshots(batch.withColumns({"is_csv": is_csv, "file_name": as_json}))
 
     def parse(self, files: DataFrame) -> DataFrame:
         def records(source: str, parser) -> DataFrame:

@@ -66,7 +66,8 @@ def test_markers_come_from_a_folder_of_result_files(spark, tmp_path, capsys):
 
 
 def test_markers_come_from_all_files_of_the_newest_batch_even_if_it_is_empty(spark, tmp_path, capsys):
-    inbox, sink = Inbox(spark, str(tmp_path / "in"), "codigo string, linha string"), FileSink(spark, str(tmp_path), "csv")
+    inbox = Inbox(spark, str(tmp_path / "in"), "codigo string, linha string")
+    sink = FileSink(spark, str(tmp_path), "csv")
     query = sink.start(inbox.stream().where("codigo <> 'none'").repartition(3), "20 milliseconds")
     shown = []
     for batch in range(11):

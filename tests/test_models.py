@@ -58,9 +58,8 @@ def results(spark, positions, tmp_path_factory):
         return partial(predict, records, train_before, str(tmp_path_factory.mktemp("model")))
 
     catalogue = archive_table(spark, "routes", small_city.catalogue())
-    shifted = positions.withColumns(
-        {"datahora": F.try_add("datahora", F.lit(3_000_000)), "captured_at": F.col("captured_at") + timedelta(minutes=50)}
-    )
+    shifted = positions.withColumn("datahora", F.try_add("datahora", F.lit(50 * 60_000)))
+    shifted = shifted.withColumn("captured_at", F.col("captured_at") + timedelta(minutes=50))
     models = {
         "shapes": partial(infer_route_shapes, positions),
         "unusual": partial(unusual_trips, positions),

@@ -79,6 +79,7 @@ def test_retiring_frees_files_and_spares_what_the_next_step_has_not_handled(spar
     arrive(1, 12)
     assert chain.retire({1: date(2025, 3, 13), 2: date(2025, 3, 11)}, grace_s=0) == {1: 2, 2: 1}
     assert not chain.unreferenced()
-    assert_rows(spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/step-1/data").select("id"), zip([12, 14]))
+    on_disk = spark.read.parquet(f"{tmp_path}/step-1/data", recursiveFileLookup=True)
+    assert_rows(on_disk.select("id"), zip([12, 14]))
     arrive(2, 15)
     assert_rows(chain.result().select("id"), zip([11, 12, 14, 15]))

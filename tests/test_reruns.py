@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, in_parallel, table
 JOBS = {
     name: job
     for name, job in available_jobs().items()
-    if "out" in inspect.signature(job).parameters and job.__module__.endswith(("ingest", "workflows", "streams", "current"))
+    if "out" in inspect.signature(job).parameters and not job.__module__.endswith(".models")
 }
 
 _DELIVERIES_LEFT: ContextVar[int] = ContextVar("deliveries_left", default=-1)

@@ -32,7 +32,8 @@ def test_numbers_never_pass_through_a_double(spark):
         ('{"linha":"x","linha":"y"},"{\\"linha\\":\\"z\\"}","\\u007b}"', None, "y", None),
     ]
     records = json_snapshots.json_records(file_rows(spark, *(f'{{"veiculos":[{case[0]}]}}' for case in cases)))
-    assert_rows(records.select("file_id", "codigo", "linha", "datahora"), [(n, *case[1:]) for n, case in enumerate(cases)])
+    expected = [(number, *case[1:]) for number, case in enumerate(cases)]
+    assert_rows(records.select("file_id", "codigo", "linha", "datahora"), expected)
 
 
 def test_only_objects_are_records_and_they_keep_their_place(spark):

@@ -253,7 +253,8 @@ def test_records_that_come_after_their_log_row_still_reach_the_map(spark, tmp_pa
     for batch_id, arrived in enumerate([[], [(1, 1)], [(2, 1), (3, 9)]]):
         new = [{"record_id": record_id, "snapshot_id": snapshot_id} for record_id, snapshot_id in arrived]
         records += new
-        live.absorb(log_and_records(log.limit(1 - bool(batch_id)), archive_table(spark, "bus_positions", new)), batch_id)
+        logged = log.limit(0) if batch_id else log
+        live.absorb(log_and_records(logged, archive_table(spark, "bus_positions", new)), batch_id)
     assert_rows(live.result().select("record_id", "feed_id"), [(1, 1), (2, 1)])
 
 
@@ -277,7 +278,8 @@ def test_an_alarm_comes_once_and_while_the_feed_is_still_silent(spark, tmp_path)
 def test_a_feed_that_only_ever_sends_errors_raises_one_alarm(spark, tmp_path):
     alarms = FeedAlarms(spark, str(tmp_path))
     for batch_id, minutes in enumerate([range(4), range(4, 30), range(30, 60)]):
-        alarms.absorb(polls(spark, *((feed, at, text) for at in minutes for feed, text in ((1, None), (2, "down")))), batch_id)
+        log = [(feed, at, message) for at in minutes for feed, message in ((1, None), (2, "down"))]
+        alarms.absorb(polls(spark, *log), batch_id)
     assert_rows(alarms.result(), [(2, NOON, None, None, 0)])
 
 
@@ -296,7 +298,8 @@ def test_the_wall_clock_raises_the_alarm_of_a_lone_feed_that_stops(spark, tmp_pa
 def test_one_late_row_rewrites_only_its_own_vehicle(spark, tmp_path, make_job):
     def seen(vehicles, minutes):
         rows = [
-            {"record_id": at, "captured_at": NOON + timedelta(minutes=at), "codigo": f"bus {vehicle}", "linha": "AB"[at % 2]}
+            {"record_id": at, "captured_at": NOON + timedelta(minutes=at), "codigo": f"bus {vehicle}"}
+            | {"linha": "AB"[at % 2]}
             for vehicle in vehicles
             for at in minutes
         ]
@@ -309,7 +312,8 @@ def test_one_late_row_rewrites_only_its_own_vehicle(spark, tmp_path, make_job):
     absorb_with_crashes(job, batches[1], 1)
     after = {*job.pieces.folders(), *job.runs.folders()}
     assert before < after
-    assert_rows(spark.read.schema("codigo string").option("recursiveFileLookup", "true").parquet(*after - before).distinct(), [("bus 3",)])
+    written = spark.read.schema("codigo string").parquet(*after - before, recursiveFileLookup=True)
+    assert_rows(written.distinct(), [("bus 3",)])
     job.absorb(batches[2], 2)
     at_once.absorb(reduce(DataFrame.union, batches), 0)
     assert_rows(job.result(), at_once.result())
