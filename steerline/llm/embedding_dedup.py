@@ -98,7 +98,7 @@ def _compare_tiles(rows: pd.DataFrame, begins: np.ndarray, threshold: float) ->
 
 
 def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector in its bucket of every table. A crowded bucket is dealt into blocks, and each pair of them is a tile."""
+    """Each vector in its bucket of every table. A crowded bucket is dealt into blocks; each pair is a tile."""
     entries = hashed.select("*", F.posexplode("keys").alias("table", "key"))
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     entries = entries.join(store(sizes.where(F.col("blocks") > 1), "crowded"), _BUCKET, "left").fillna({"blocks": 1})

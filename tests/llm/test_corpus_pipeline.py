@@ -14,7 +14,8 @@ def test_each_stage_acts_on_its_own_kind_of_document(spark, tmp_path):
     # The insults and the token are made up for the test.
     toxic = {number: prose(draw, 8) + " You blockhead, you utter nincompoop!" for number in range(100, 130)}
     rewrapped = edited(draw, clean[1].replace("\n", " "), 1)
-    planted = {200: clean[0], 201: rewrapped, 202: f"Fresh start\n{clean[2]}", 203: "token=0123456789abcdef", 204: None, 205: ""}
+    planted = {200: clean[0], 201: rewrapped, 202: f"Fresh start\n{clean[2]}"}
+    planted |= {203: "token=0123456789abcdef", 204: None, 205: ""}
     labels = [(number, int(number in toxic)) for number in clean | toxic]
     table(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, [*(clean | toxic | planted).items(), (3, clean[3]), (None, None)])

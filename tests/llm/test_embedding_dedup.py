@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from steerline.llm import jobs, reference_sql
+from steerline.llm import jobs, plain_sql
 from steerline.llm.embedding_dedup import Hashing, near_duplicate_vectors
 from tests.llm.corpus import components, embeddings, sql_rows
 from tests.support import assert_rows
@@ -30,9 +30,10 @@ def test_links_and_components_equal_brute_force_with_a_crowd_split_into_tiles(sp
 
 
 def test_awkward_vectors_have_their_stated_results(spark):
-    alone = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 0.0])]
-    alone += [(8, [1.0, 0.0, 0.0]), (9, [-1.0, 0.0]), (10, [0.599, -0.801])]
-    linked = [(11, [1e200, 0.0]), (12, [1e-200, 0.0]), (12, [1e-200, 0.0]), (12, None), (13, [5.0, 0.0]), (14, [3.0, 4.0])]
+    alone = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [math.nan, 1.0])]
+    alone += [(7, [math.inf, 0.0]), (8, [1.0, 0.0, 0.0]), (9, [-1.0, 0.0]), (10, [0.599, -0.801])]
+    linked = [(11, [1e200, 0.0]), (12, [1e-200, 0.0]), (12, [1e-200, 0.0]), (12, None)]
+    linked += [(13, [5.0, 0.0]), (14, [3.0, 4.0])]
     found = near_duplicate_vectors(embeddings(spark, [*alone, *linked, (None, [1.0, 0.0])]), 0.6, miss_rate=1e-9)
     counts = found.where("vec_id < 11 OR vec_id > 12").select("vec_id", "n_links", "component_id")
     assert_rows(counts, [*((node, 0, node) for node, _ in alone), (13, 3, 11), (14, 3, 11)])
@@ -46,6 +47,6 @@ def test_the_job_matches_its_sql(spark, archives, tmp_path):
     vectors = jobs.read_corpus_table(spark, str(archives / "sf0.001"), "embeddings")
     shifted = vectors.selectExpr("vec_id + 1000", "transform(embedding, x -> float(x + vec_id % 9 / 100))", "label")
     vectors.union(shifted).toPandas().to_parquet(tmp_path / "embeddings.parquet")
-    expected = sql_rows(tmp_path, reference_sql.NEAR_DUPLICATE_EMBEDDINGS)
+    expected = sql_rows(tmp_path, plain_sql.NEAR_DUPLICATE_EMBEDDINGS)
     assert 0.2 < sum(not row[-1] for row in expected) / len(expected) < 0.5
     assert_rows(jobs.near_duplicate_embeddings(spark, str(tmp_path)), expected)

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from steerline.llm import jobs, reference_sql
+from steerline.llm import jobs, plain_sql
 from steerline.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import assert_keeps_clashing_columns, components, documents, edited, prose, sql_rows, words
 from tests.support import assert_rows
@@ -42,9 +42,9 @@ def test_pairs_and_components_equal_brute_force(spark, width, percent):
 def test_awkward_rows_have_their_stated_results(spark):
     draw = random.Random(0)
     huge, twenty = prose(draw, 20_000), [f"w{number}" for number in range(24)]
-    rows = [(1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "One TWO"), (5, "One TWO"), (6, "one\x0btwo"), (7, "É"), (8, "é")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "One TWO"), (5, "One TWO"), (6, "one\x0btwo")]
     rows += [(9, " ".join(twenty)), (10, " ".join(twenty[:20])), (11, " ".join(twenty[5:])), (None, "é")]
-    rows += [(12, huge), (13, edited(draw, huge, 50))]
+    rows += [(7, "É"), (8, "é"), (12, huge), (13, edited(draw, huge, 50))]
     docs = documents(spark, rows)
     groups = near_duplicate_groups(docs, cell_bits=10)
     small = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 8)]
@@ -61,5 +61,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_job_matches_its_sql(spark, archives):
     folder = archives / "sf0.01"
-    expected = sql_rows(folder, reference_sql.NEAR_DUPLICATE_DOCUMENTS)
+    expected = sql_rows(folder, plain_sql.NEAR_DUPLICATE_DOCUMENTS)
     assert_rows(jobs.near_duplicate_documents(spark, str(folder)), expected)

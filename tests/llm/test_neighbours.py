@@ -45,7 +45,7 @@ def test_recall_follows_the_confidence_over_many_shards_and_lengths(spark):
 
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     copies = [(number, [0.1, 0.7, 0.3]) for number in range(100, 700)]
-    unusable = [(1, None), (2, []), (3, [0.0] * 3), (4, [9.0, None, 9.0]), (5, [float("nan")] * 3), (6, [float("inf")] * 3)]
+    unusable = [(1, None), (2, []), (3, [0.0] * 3), (4, [9.0, None, 9.0]), (5, [np.nan] * 3), (6, [np.inf] * 3)]
     others = [(None, [9.0] * 3), (7, [1.0, 2.0]), (8, [-1.0, 0.0]), (8, [-1.0, 0.0]), (8, [5.0, 5.0]), (9, [3.0])]
     vectors = embeddings(spark, copies + unusable + others)
     found = search(build_index(vectors, shard_rows=200), vectors.where("vec_id <= 101 OR vec_id = 650"), k=3)

@@ -36,7 +36,8 @@ def test_no_other_bounds_leave_less_padding():
 
 def test_counts_equal_those_of_the_whole_text(spark, encode):
     draw = random.Random(1)
-    scraps = [" ", "  ", "\n", " \n ", "\t", "\u00a0", "\u3000", "\x1c", "it's", "'ll", "12", "é", "€", "梦", "😀", "a", "."]
+    scraps = [" ", "  ", "\n", " \n ", "\t", "\u00a0", "\u3000", "\x1c"]
+    scraps += ["it's", "'ll", "12", "é", "€", "梦", "😀", "a", "."]
     texts = [None, "", " ", "<|endoftext|>", "x" * 50_000, prose(draw, 30_000)]
     texts += ["".join(draw.choices(scraps, k=draw.randint(1, 30))) for _ in range(500)]
     counted = count_tokens(documents(spark, enumerate(texts)))

@@ -26,7 +26,8 @@ def brute_force(docs: list[list[str]], rule: SpanRule) -> list[str]:
 def test_removal_equals_brute_force(spark):
     draw, rule = random.Random(0), SpanRule(sentences=3, min_words=8, enough_words=14)
     stock = [prose(draw, 1, draw.choice([1, 2, 4, 7, 15])) for _ in range(9)]
-    docs = [[draw.choice(stock) + draw.choice([" ", "\n", "  \n"]) for _ in range(draw.randrange(14))] for _ in range(150)]
+    gaps = [" ", "\n", "  \n"]
+    docs = [[draw.choice(stock) + draw.choice(gaps) for _ in range(draw.randrange(14))] for _ in range(150)]
     cleaned = remove_repeated_spans(documents(spark, enumerate(map("".join, docs))), rule)
     assert_rows(cleaned.select("doc_id", "text"), enumerate(brute_force(docs, rule)))
     assert_keeps_clashing_columns(cleaned)

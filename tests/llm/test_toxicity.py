@@ -7,7 +7,7 @@ import pytest
 
 from steerline.llm import jobs, toxicity
 from tests.llm.corpus import assert_keeps_clashing_columns, documents, sample_rows, with_clashing_columns, words
-from tests.support import plan_of, table
+from tests.support import assert_rows, plan_of, table
 
 # Mild insults and their misspellings, made up for the test.
 INSULTS = ("blockhead", "nincompoop", "scoundrel")
@@ -25,15 +25,16 @@ def model(spark):
     draw = random.Random(0)
     docs = [(number, text_with(draw, INSULTS if number % 5 == 0 else ())) for number in range(300)]
     labels = [(number, int(number % 5 == 0)) for number in range(300)]
-    odd_docs, odd_labels = [(300, None), (301, ""), (None, "x"), docs[1]], [(300, 0), (301, 0), (None, 1), (2, None), (3, 7)]
-    return toxicity.train(documents(spark, docs + odd_docs), with_clashing_columns(table(spark, LABELS, labels + odd_labels)))
+    docs += [(300, None), (301, ""), (None, "x"), docs[1]]
+    labels += [(300, 0), (301, 0), (None, 1), (2, None), (3, 7)]
+    return toxicity.train(documents(spark, docs), with_clashing_columns(table(spark, LABELS, labels)))
 
 
 def test_unseen_misspellings_score_as_toxic_and_other_texts_do_not(spark, model):
     draw = random.Random(1)
     kinds = [INSULTS, MISSPELT, tuple(f"{insult.upper()}!" for insult in INSULTS), ()] * 20
     scored = toxicity.score_toxicity(documents(spark, enumerate(text_with(draw, kind) for kind in kinds)), model)
-    assert {row.doc_id: row.predicted for row in scored.collect()} == {n: int(bool(kind)) for n, kind in enumerate(kinds)}
+    assert_rows(scored.select("doc_id", "predicted"), enumerate(int(bool(kind)) for kind in kinds))
     assert_keeps_clashing_columns(scored)
 
 
@@ -60,7 +61,8 @@ def test_the_job_is_right_on_held_out_labels_and_shuffles_no_text_to_score(spark
     scored = jobs.toxicity_scores(spark, str(archives / "sf0.01"))
     assert "Exchange" not in plan_of(scored)
     labels = dict(sample_rows(archives / "sf0.01", "labels", "doc_id", "toxic"))
-    pairs = np.array([(labels[row.doc_id], row.predicted) for row in scored.collect() if row.held_out and row.doc_id in labels])
+    held_out = [row for row in scored.collect() if row.held_out and row.doc_id in labels]
+    pairs = np.array([(labels[row.doc_id], row.predicted) for row in held_out])
     assert all((pairs[pairs[:, 0] == label, 1] == label).mean() >= least for label, least in ((0, 0.98), (1, 0.8)))
 
 

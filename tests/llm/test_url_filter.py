@@ -3,7 +3,7 @@
 import random
 import re
 
-from steerline.llm import jobs, reference_sql
+from steerline.llm import jobs, plain_sql
 from steerline.llm.url_filter import filter_urls, pattern_rules, site_rules
 from tests.llm.corpus import assert_keeps_clashing_columns, sql_rows, with_clashing_columns
 from tests.support import assert_rows, plan_of, table
@@ -82,4 +82,4 @@ def test_empty_tables_of_pages_or_rules(spark):
 
 def test_the_job_matches_its_sql(spark, archives):
     folder = archives / "sf0.01"
-    assert_rows(jobs.url_verdicts(spark, str(folder)), sql_rows(folder, reference_sql.URL_VERDICTS))
+    assert_rows(jobs.url_verdicts(spark, str(folder)), sql_rows(folder, plain_sql.URL_VERDICTS))
