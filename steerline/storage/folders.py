@@ -25,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
@@ -40,7 +44,7 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, relative to this folder, oldest first."""
-        prefix = self._fs.makeQualified(self._path).toString() + "/"
+        prefix = self.uri() + "/"
         matches = self._fs.globStatus((self / pattern)._path) or []
         dated = sorted((status.getModificationTime(), status.getPath().toString()) for status in matches)
         return [path.removeprefix(prefix) for _, path in dated]
