@@ -85,7 +85,7 @@ class VersionedTable:
         names = self._data.names() if self._data.exists() else []
         return [f"{self._data.path}/{name}" for name in sorted(set(names) - in_use)]
 
-    def free_replaced(self, grace_s: float = _GRACE_S) -> None:
+    def free_replaced(self, grace_s: float) -> None:
         """Remove the writes that this object made and that have been out of use for so long."""
         in_use, now = {write for writes in self._head()["writes"].values() for write in writes}, time.monotonic()
         for folder, replaced_at in list(self._own_writes.items()):
@@ -168,7 +168,7 @@ class VersionedTable:
             writes[key] = [*writes.get(key, ()), folder.id]
         self._log.commit(head | {"schema": rows.schema.jsonValue(), "writes": writes, "written": written} | notes)
         self._own_writes[folder] = float("inf")
-        self.free_replaced()
+        self.free_replaced(_GRACE_S)
 
     def _partitions_in(self, folder: Location) -> list[str]:
         if not self.partition_by:
