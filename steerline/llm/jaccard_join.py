@@ -5,9 +5,13 @@ Shingles that no other prefix holds are blanked, so that near copies, which diff
 same prefix. Documents with the same size and prefix form one group. The filters run on pairs of groups, and only
 the pairs that pass are expanded into their members and verified on the whole sets.
 
+In a large corpus most documents share some rare shingle by chance. So prefixes are at first a little longer, by
+which similar documents must share many of their shingles, and documents with fewer shared ones are ruled out.
+
 After Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins" (2012).
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -23,16 +27,19 @@ from steerline.llm.overlap import Jaccard
 from steerline.llm.shingles import shingle_commonness, shingle_sets
 from steerline.operators.graph import connected_components
 
-# Leaders go first for as long as the prefix entries would meet more than this many members each.
+# Leaders go again for as long as the prefix entries would meet more than this many members each.
 _CROWDED = 8
 
+# A prefix is lengthened by one shingle for every so many of its document.
+_SHINGLES_PER_EXTRA = 20
+
 
 def _as_lists(sets: list[np.ndarray]) -> pa.Array:
     return list_array(np.concatenate(sets), [len(own) for own in sets])
 
 
 def _prefixes(texts: DataFrame, width: int, jaccard: Jaccard, cell_bits: int) -> DataFrame:
-    """Per document, the ``size`` of its set, a 128-bit ``digest`` of it and its ``prefix``."""
+    """Per document, the ``size`` of its set, a 128-bit ``digest`` of it and its lengthened ``prefix``."""
     commonness = texts.sparkSession.sparkContext.broadcast(shingle_commonness(texts, width, cell_bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +47,8 @@ def _prefixes(texts: DataFrame, width: int, jaccard: Jaccard, cell_bits: int) ->
         for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             sets = shingle_sets(docs["text"], width)
             orders = (np.argsort(levels[own & (len(levels) - 1)], kind="stable") for own in sets)
-            prefixes = [own[order[: jaccard.prefix_length(len(own))]] for own, order in zip(sets, orders)]
+            lengths = (jaccard.prefix_length(len(own)) + len(own) // _SHINGLES_PER_EXTRA for own in sets)
+            prefixes = [own[order[:length]] for own, order, length in zip(sets, orders, lengths)]
             digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
             columns = [docs["doc_id"], [len(own) for own in sets], digests, _as_lists(prefixes)]
             yield pa.record_batch(columns, ["doc_id", "size", "digest", "prefix"])
@@ -48,13 +56,18 @@ def _prefixes(texts: DataFrame, width: int, jaccard: Jaccard, cell_bits: int) ->
     return texts.mapInArrow(shipped(describe), "doc_id long, size long, digest binary, prefix array<long>")
 
 
-def _grouped(distinct: DataFrame) -> DataFrame:
-    """The documents that share a prefix shingle with another, with those shingles as ``prefix`` and their ``group``."""
+def _grouped(distinct: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The documents that may have a partner, with the shingles of their ``prefix`` that are shared, and a ``group``."""
     entries = distinct.select("doc_id", "size", F.posexplode("prefix").alias("offset", "shingle"))
     shared = store(entries.groupBy("shingle").count().where(F.col("count") > 1).select("shingle"), "shared")
-    prefix = F.sort_array(F.collect_set(F.struct("offset", "shingle")))
-    members = entries.join(shared, "shingle", "left_semi").groupBy("doc_id", "size").agg(prefix.alias("prefix"))
-    return members.withColumn("group", F.xxhash64("size", "prefix"))
+    length = jaccard.prefix_lengths(F.col("size"))
+    prefix = F.sort_array(F.collect_set(F.when(F.col("offset") < length, F.struct("offset", "shingle"))))
+    members = entries.join(shared, "shingle", "left_semi").groupBy("doc_id", "size")
+    members = members.agg(prefix.alias("prefix"), F.count("*").alias("n_shared"))
+    # A partner has at least this size, so both prefixes are longer by as much as that size gives.
+    least_extra = F.floor((F.col("size") - length + 1) / _SHINGLES_PER_EXTRA)
+    possible = members.where((F.col("n_shared") > least_extra) & (F.size("prefix") > 0))
+    return possible.select("doc_id", "size", "prefix", F.xxhash64("size", "prefix").alias("group"))
 
 
 def _group_entries(members: DataFrame) -> DataFrame:
@@ -65,6 +78,15 @@ def _group_entries(members: DataFrame) -> DataFrame:
     return units.select("unit", "component", "size", "head", "members", F.inline("prefix"))
 
 
+def _crowds(entries: DataFrame) -> DataFrame:
+    """Per shingle whose ``members`` are not all connected, its ``main`` component and that one's size there."""
+    parts = entries.groupBy("shingle", "component").agg(F.sum("members").alias("members"))
+    size = F.when(F.col("component").isNotNull(), F.col("members")).otherwise(0).alias("size")
+    main = F.max(F.struct(size, "component")).alias("main")
+    crowds = parts.groupBy("shingle").agg(main, F.sum("members").alias("members"))
+    return store(crowds.where(F.col("members") > F.col("main.size")), "crowds")
+
+
 class JaccardJoin:
     """The documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``threshold``.
 
@@ -84,17 +106,18 @@ class JaccardJoin:
 
         filled = self._prefixes.where(F.col("size") > 0)
         firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
-        copies = filled.join(firsts.where(F.col("copies") > 1), "digest")
+        copies = filled.join(store(firsts.where(F.col("copies") > 1), "firsts"), "digest")
         copies = copies.where(F.col("doc_id") != F.col("representative")).select("doc_id", "digest", "representative")
         self._copies = store(copies, "copies")
-        self._members = store(_grouped(filled.join(self._copies, ["doc_id", "digest"], "left_anti")), "members")
+        distinct = filled.join(self._copies, ["doc_id", "digest"], "left_anti")
+        self._members = store(_grouped(distinct, self._jaccard), "members")
 
         shingles = per_text(lambda: lambda batch: _as_lists(shingle_sets(batch, width)), "array<long>")
         wanted = texts.join(self._members, "doc_id", "left_semi")
         self._sets = store(wanted.select("doc_id", shingles("text").alias("shingles")), "sets")
 
     def _may_match(self) -> Column:
-        """The length and positional filters on the group entries ``a`` and ``b``, unless they are known to be linked."""
+        """The length and positional filters on the group entries ``a`` and ``b``, if not yet connected."""
         a_size, a_offset, b_size, b_offset = map(F.col, ("a.size", "a.offset", "b.size", "b.offset"))
         return (
             (F.col("a.shingle") == F.col("b.shingle"))
@@ -117,15 +140,19 @@ class JaccardJoin:
 
     def _all_links(self, members: DataFrame, probes: DataFrame, entries: DataFrame) -> DataFrame:
         groups = probes.alias("a").join(entries.alias("b"), self._may_match()).select("a.unit", "b.unit")
-        left, right = (members.select(F.col("unit").alias(f"{side}_unit"), F.col("doc_id").alias(side)) for side in "ab")
+        left, right = (members.select("unit", "doc_id").toDF(f"{side}_unit", side) for side in "ab")
         return self._verified(groups.toDF("a_unit", "b_unit").distinct().join(left, "a_unit").join(right, "b_unit"))
 
     def _leader_links(self, members: DataFrame, probes: DataFrame, entries: DataFrame, draw: int) -> DataFrame:
-        """Try every member against one document per shingle: at first the one with the least of its own before it."""
+        """Try every member against the document that leads under most of its group's shingles.
+
+        At first a shingle's leader is the one with the least of its own before it, and later one drawn at random.
+        """
         merit = F.struct("offset", -F.col("members"), "head") if draw == 0 else F.xxhash64(F.lit(draw), "head")
         leaders = probes.groupBy("shingle").agg(F.min_by(F.struct(*probes.columns), merit).alias("leader"))
         led = entries.alias("a").join(leaders.select("leader.*").alias("b"), self._may_match())
-        led = led.select("a.unit", F.col("b.head").alias("b")).distinct()
+        votes = led.where((F.col("a.head") != F.col("b.head")) | (F.col("a.members") > 1)).groupBy("a.unit", "b.head")
+        led = votes.count().groupBy("unit").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
         return self._verified(led.join(members.select("unit", F.col("doc_id").alias("a")), "unit"))
 
     def membership(self) -> DataFrame:
@@ -141,29 +168,27 @@ class JaccardJoin:
     def _spanning_links(self) -> DataFrame:
         """Links that connect just what :meth:`pairs` connects, without walking the pairs of a crowd.
 
-        Under each shingle, the members of its largest known component need not meet each other. While the others
-        are many, rounds against leaders make components grow. The last round takes all pairs that are left.
+        A round against leaders makes the first components. Under each shingle, the members of its largest one
+        need not meet each other. While the others are many and rounds help, more follow. The last round takes
+        all pairs that are left.
         """
-        links, components, before = self._members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")), None, None
+        members = self._with_units(None)
+        entries = probes = store(_group_entries(members), "entries")
+        links, before = members.select("doc_id", "doc_id").toDF("a", "b").limit(0), math.inf
         for draw in count():
-            members = self._with_units(components)
+            found = self._leader_links(members, probes, entries, draw)
+            links = connected_components(links.unionByName(found)).toDF("a", "b")
+            components = links.union(links.select("b", "b").distinct()).toDF("doc_id", "component")
+            members = store(self._with_units(components), "units")
             entries = store(_group_entries(members), "entries")
-            crowds = entries.groupBy("shingle", "component").agg(F.sum("members").alias("members"))
-            inside = F.when(F.col("component").isNotNull(), F.col("members")).otherwise(0)
-            crowds = crowds.groupBy("shingle").agg(
-                F.max(F.struct(inside.alias("size"), "component")).alias("main"), F.sum("members").alias("members")
-            )
-            crowds = store(crowds.where(F.col("members") > F.col("main.size")), "crowds")
-            meetings = (F.col("members") - F.col("main.size")).cast("double") * F.col("members")
-            left, load = crowds.agg(F.sum(meetings), F.sum("members")).first()
+            crowds = _crowds(entries)
             outside = F.coalesce(F.col("component") != F.col("main.component"), F.lit(True))
             probes = entries.join(crowds.select("shingle", "main"), "shingle").where(outside).drop("main")
-            if not left or left <= _CROWDED * load or (before and left > before / 2):
+            meetings = (F.col("members") - F.col("main.size")).cast("double") * F.col("members")
+            left, load = crowds.agg(F.sum(meetings), F.sum("members")).first()
+            if not left or left <= _CROWDED * load or left > before / 2:
                 return links.unionByName(self._all_links(members, probes, entries))
-            stars = connected_components(links.unionByName(self._leader_links(members, probes, entries, draw)))
-            links, before = stars.toDF("a", "b"), left
-            components = links.unionByName(links.select(F.col("b").alias("a"), "b").distinct())
-            components = components.toDF("doc_id", "component")
+            before = left
 
     def components(self) -> DataFrame:
         """Per id, ``n_shingles`` and ``component_id``: the smallest id that links lead to, itself included."""
