@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from steerline.llm.batches import offsets_of, readable, shipped, text_slices
 from steerline.llm.frames import document_key, keyed_texts, look_up, store, store_outcome
+from steerline.llm.sieve import sieve
 
 # A sentence ends at a stop or a line break. Pasted passages often follow their neighbour without either, so a word
 # that begins with a Latin, Greek or Cyrillic capital starts a sentence as well.
@@ -93,9 +94,9 @@ def _repeated_ranges(docs: DataFrame, rule: SpanRule) -> DataFrame:
     origins = spans.groupBy("high", "low").agg(F.min("doc_id").alias("origin"), F.count("*").alias("uses"))
     origins = store(origins.where(F.col("uses") > 1).drop("uses"), "origins")
     repeats = spans.join(origins, ["high", "low"]).where((F.col("doc_id") > F.col("origin")) | F.col("repeats_own"))
-    covered = repeats.groupBy("doc_id", "version").agg(
-        *(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end"))
-    )
+    # A document's repeats come from all over the join, so lists made before the shuffle would only add weight.
+    by_document = repeats.repartition("doc_id", "version").groupBy("doc_id", "version")
+    covered = by_document.agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
     # With starts and ends sorted apart, coverage breaks exactly where a start lies beyond the end before it.
     opens = F.filter("start", lambda start, place: start > F.coalesce(F.get("end", place - 1), F.lit(-1)))
     closes = F.filter("end", lambda end, place: F.coalesce(F.get("start", place + 1) > end, F.lit(True)))
@@ -118,13 +119,15 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     share an id take nothing from each other, and repeated rows get the same result.
     """
     repeated = store_outcome(docs.sparkSession, "repeats", lambda: _repeated_ranges(docs, rule))
-    text = F.col("text")
-    return look_up(
-        docs,
+    key, text = document_key(), F.col("text")
+    may_change = sieve(repeated, "doc_id")(key["doc_id"])
+    rewritten = look_up(
+        docs.where(may_change),
         repeated,
-        document_key(),
+        key,
         lambda found: {
             "text": F.when(found.isNull(), text).otherwise(_without(text, found["ranges"])),
             "removed": F.coalesce(found["ranges"], F.array()),
         },
     )
+    return rewritten.union(docs.where(~may_change).withColumn("removed", F.array()))
