@@ -25,6 +25,7 @@ from steerline.llm.batches import list_array, per_text, readable, shipped, text_
 from steerline.llm.frames import free_name, look_up, store, store_outcome
 from steerline.llm.overlap import Jaccard
 from steerline.llm.shingles import shingle_commonness, shingle_sets
+from steerline.llm.sieve import sieve
 from steerline.operators.graph import connected_components
 
 # Leaders go again for as long as the prefix entries would meet more than this many members each.
@@ -113,7 +114,7 @@ class JaccardJoin:
         self._members = store(_grouped(distinct, self._jaccard), "members")
 
         shingles = per_text(lambda: lambda batch: _as_lists(shingle_sets(batch, width)), "array<long>")
-        wanted = texts.join(self._members, "doc_id", "left_semi")
+        wanted = texts.where(sieve(self._members, "doc_id")(F.col("doc_id"))).join(self._members, "doc_id", "left_semi")
         self._sets = store(wanted.select("doc_id", shingles("text").alias("shingles")), "sets")
 
     def _may_match(self) -> Column:
