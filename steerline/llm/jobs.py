@@ -106,10 +106,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether decoding them gives its text again."""
-    model = PieceModel.load()
-    encoded = piece_lattice.encode(read_corpus_table(spark, data_dir, "documents"), model)
-    same = F.xxhash64(piece_lattice.decode("ids", model)) == F.col("text_hash")
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    encoded = piece_lattice.encode(read_corpus_table(spark, data_dir, "documents"), PieceModel.load())
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "round_trip")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,13 @@ from pyspark.sql.types import StructType
 
 from steerline.llm.batches import Words, list_array, offsets_of, readable, shipped, text_slices
 from steerline.llm.frames import store, store_outcome
-from steerline.llm.piece_model import LONGEST_WORD, PieceModel
+from steerline.llm.piece_model import PieceModel
 
 _BLOCK_WORDS = 8_000_000
 _WORDS_PER_TASK = 40_000
 _DECODED_AT_ONCE = 256
 _BLOCK_SCHEMA = """
-    block string, doc_ids array<long>, text_hashes array<long>, sizes binary, codes binary, words array<string>
+    block string, doc_ids array<long>, digests array<long>, sizes binary, codes binary, words array<string>
 """
 
 
@@ -39,8 +40,12 @@ def _inflate(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
+def _digests(texts: pa.Array) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each ``word`` with the ``edges`` of its lattice, ordered by their ``stop``."""
+    """Each ``word`` with the ``edges`` of its lattice."""
     table = model.table()
     longest = max(map(len, table["piece"].to_pylist()))
     size = F.length("word")
@@ -52,33 +57,36 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     # The table is the model's vocabulary, whose size does not depend on the data.
     lattice = substrings.join(F.broadcast(words.sparkSession.createDataFrame(table)), "piece")
     edge = F.struct((F.col("start") + F.col("length")).alias("stop"), "start", "id", "cost")
-    return lattice.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    return lattice.groupBy("word").agg(F.collect_list(edge).alias("edges"))
+
 
+def _best_path(edges: Column, length: Column, unigram: bool) -> Column:
+    """Viterbi: fold the offsets of a word into the cheapest path to each, and give the ids of the last."""
 
-def _best_path(edges: Column, unigram: bool) -> Column:
-    """Viterbi: fold the edges into the cheapest path to each offset, and give the ids of the last."""
+    def step(best: Column, stop: Column) -> Column:
+        def offer(edge: Column) -> Column:
+            before, own = F.get(best, edge["start"])["cost"], edge["cost"]
+            if unigram:
+                return F.struct((before + own).alias("cost"), edge.alias("edge"))
+            merges = F.sort_array(F.concat(before, F.transform(own, lambda key: key + edge["start"])))
+            return F.struct(F.when(F.size(own) == 0, before).otherwise(merges).alias("cost"), edge.alias("edge"))
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+        def path(winner: Column) -> Column:
+            ids = F.concat(F.get(best, winner["edge"]["start"])["ids"], F.array(winner["edge"]["id"]))
+            return F.struct(winner["cost"].alias("cost"), ids.alias("ids"))
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        if unigram:
-            cost = before["cost"] + edge["cost"]
-        else:
-            cost = F.sort_array(F.concat(before["cost"], F.transform(edge["cost"], lambda key: key + edge["start"])))
-        longer = path(cost, F.concat(before["ids"], F.array(edge["id"])))
-        return F.concat(F.slice(best, 1, edge["stop"]), F.array(F.least(F.get(best, edge["stop"]), longer)))
+        offers = F.transform(F.filter(edges, lambda edge: edge["stop"] == stop), offer)
+        return F.concat(best, F.transform(F.array(F.array_min(offers)), path))
 
     # The last key sorts after every merge, so that a path with one more merge comes first.
-    free, kind = (F.lit(0.0), "double") if unigram else (F.array(F.lit(2**31 - LONGEST_WORD)), "array<int>")
-    empty = F.array(path(free, F.array())).cast(f"array<struct<cost {kind}, ids array<int>>>")
-    return F.aggregate(edges, empty, relax, lambda best: F.element_at(best, -1)["ids"])
+    free, kind = (F.lit(0.0), "double") if unigram else (F.array(F.lit(2**31 - 1)), "array<int>")
+    empty = F.array(F.struct(free, F.array())).cast(f"array<struct<cost {kind}, ids array<int>>>")
+    return F.aggregate(F.sequence(F.lit(1), length), empty, step, lambda best: F.element_at(best, -1)["ids"])
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``word`` and ``ids`` for distinct normalised words, all of whose characters are pieces."""
-    return _edges(words, model).select("word", _best_path(F.col("edges"), model.unigram).alias("ids"))
+    return _edges(words, model).select("word", _best_path(F.col("edges"), F.length("word"), model.unigram).alias("ids"))
 
 
 def _spelt_out(word: Column, model: PieceModel) -> Column:
@@ -88,7 +96,7 @@ def _spelt_out(word: Column, model: PieceModel) -> Column:
     return F.transform(digits, lambda byte: F.get(F.lit(list(model.byte_ids)), F.conv(byte, 16, 10).cast("int")))
 
 
-def _block_rows(slices: list[tuple[pa.RecordBatch, Words]]) -> Iterator[dict]:
+def _block_rows(slices: list[tuple[dict, Words]]) -> Iterator[dict]:
     """The rows of one block: its words from common to rare, and each slice of documents as places among them."""
     block = uuid.uuid4().hex
     merged = pa.concat_arrays([words.distinct for _, words in slices]).dictionary_encode()
@@ -102,8 +110,8 @@ def _block_rows(slices: list[tuple[pa.RecordBatch, Words]]) -> Iterator[dict]:
     for own, (docs, words) in zip(places, slices):
         yield {
             "block": block,
-            "doc_ids": docs["doc_id"].to_pylist(),
-            "text_hashes": docs["text_hash"].to_pylist(),
+            "doc_ids": docs["doc_id"],
+            "digests": docs["digest"],
             "sizes": _deflate(words.counts),
             "codes": _deflate(slots[own][words.codes]),
         }
@@ -116,7 +124,7 @@ def _blocks(docs: DataFrame, model: PieceModel) -> DataFrame:
         cut, held = None, []
         for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             cut = cut or model.word_cutter()
-            keys = docs.drop_columns("text").take(np.arange(len(docs)))
+            keys = {"doc_id": docs["doc_id"].to_pylist(), "digest": _digests(docs["text"])}
             held.append((keys, cut(docs["text"])))
             if sum(len(words.codes) for _, words in held) >= _BLOCK_WORDS:
                 yield from _block_rows(held)
@@ -128,7 +136,7 @@ def _blocks(docs: DataFrame, model: PieceModel) -> DataFrame:
         return (pa.RecordBatch.from_pylist([row], schema) for row in gather(batches))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))
-    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(shipped(write), _BLOCK_SCHEMA)
+    return texts.mapInArrow(shipped(write), _BLOCK_SCHEMA)
 
 
 def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +146,9 @@ def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for start, stop in zip([0, *ends], ends):
             part = batch[start:stop]
             steps, ids = np.diff(part["slot"].to_numpy(), prepend=0), part["ids"]
-            packed = [_deflate(numbers) for numbers in (steps, ids.value_lengths().to_numpy(), ids.flatten().to_numpy())]
-            yield pa.record_batch([part["block"][:1], *([value] for value in packed)], ["block", "slots", "sizes", "codes"])
+            numbers = {"slots": steps, "sizes": ids.value_lengths().to_numpy(), "codes": ids.flatten().to_numpy()}
+            packed = {name: [_deflate(values)] for name, values in numbers.items()}
+            yield pa.record_batch({"block": part["block"][:1], **packed})
 
 
 def _answers(blocks: DataFrame, model: PieceModel) -> DataFrame:
@@ -154,7 +163,7 @@ def _answers(blocks: DataFrame, model: PieceModel) -> DataFrame:
     return answers.sortWithinPartitions("block", "slot").mapInArrow(shipped(_pack_answers), packed)
 
 
-def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expand(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     """The documents of one block, which has a bounded number of words, with the ids of their words put in."""
     rows = pa.Table.from_batches(list(batches))
     answers, slices = rows.filter(pc.is_valid(rows["slots"])), rows.filter(pc.is_null(rows["slots"]))
@@ -162,17 +171,17 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slots, sizes, codes = (
         np.concatenate([np.empty(0, np.int32), *parts]) for parts in (map(np.cumsum, steps), sizes, codes)
     )
-    lexicon = list_array(codes, sizes).take(slots.argsort())
+    lexicon, spell = list_array(codes, sizes).take(slots.argsort()), model.decoder()
     for row in range(len(slices)):
         own = slices.slice(row, 1).to_pylist()[0]
         words = lexicon.take(_inflate(own["codes"]))
         ids = pa.ListArray.from_arrays(words.offsets.take(offsets_of(_inflate(own["sizes"]))), words.values)
-        keys = [pa.array(own[name], pa.int64()) for name in ("doc_ids", "text_hashes")]
-        yield pa.record_batch([*keys, ids], ["doc_id", "text_hash", "ids"])
+        same = np.array(_digests(spell(ids))) == np.array(own["digests"])
+        yield pa.record_batch([pa.array(own["doc_ids"], pa.int64()), ids, same], ["doc_id", "ids", "round_trip"])
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Per row: ``doc_id``, the ``ids`` of its whole text, and ``text_hash``, the ``xxhash64`` of that text.
+    """Per row: ``doc_id``, the ``ids`` of its whole text, and ``round_trip``, whether they decode to that text.
 
     A null text counts as empty and has no ids. A character without a piece is spelt in bytes, or is the unknown
     piece if the model has none. Repeated rows and rows without an id are encoded like any other. The ids are those
@@ -181,7 +190,11 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     blocks = store(_blocks(docs, model), "blocks")
     answers = store_outcome(docs.sparkSession, "answers", lambda: _answers(blocks, model))
     rows = blocks.where(F.col("codes").isNotNull()).drop("words").unionByName(answers, allowMissingColumns=True)
-    return rows.groupBy("block").applyInArrow(shipped(_expand), "doc_id long, text_hash long, ids array<int>")
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _expand(batches, model)
+
+    return rows.groupBy("block").applyInArrow(shipped(expand), "doc_id long, ids array<int>, round_trip boolean")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:

@@ -34,9 +34,10 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, model, libra
     assert_rows(encoded.select("doc_id", "ids", decode("ids", model)), expected)
 
 
-def test_a_very_long_unbroken_run_comes_back_whole(spark, model):
+def test_very_long_unbroken_runs_come_back_whole_and_a_lost_mark_is_reported(spark, model):
     texts = ["a" * 300_000, " " * 5000, "".join(random.Random(1).choices("ent", k=20_000))]
-    assert_rows(encode(documents(spark, enumerate(texts)), model).select(decode("ids", model)), zip(texts))
+    encoded = encode(documents(spark, enumerate([*texts, "a▁b"])), model)
+    assert_rows(encoded.select(decode("ids", model), "round_trip"), [*((text, True) for text in texts), ("a b", False)])
 
 
 def test_a_unigram_model_takes_the_likeliest_segmentation(spark):
