@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB or with plain Python values."""
 
 import math
+import threading
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from steerline.sources.archive import SCHEMAS
 
+# Standard output belongs to the whole process, so only one thread may capture it at a time.
+_PRINTING = threading.Lock()
+
 
 def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     """A connection in which the archive's tables are views."""
@@ -104,7 +108,7 @@ def in_parallel(tasks: Mapping[Hashable, Callable[[], object]]) -> dict[Hashable
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 
