@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerline.functions.clock import midnight
-from steerline.plans.steps import Step, apply_step, as_steps
+from steerline.plans.steps import VIEW_PREFIX, Step, apply_step, as_steps
 from steerline.storage.folders import CommitLog, Location
 from steerline.storage.tables import VersionedTable
 from steerline.streaming.job import StreamJob
@@ -48,6 +48,8 @@ class ExpiringChain(StreamJob):
                 self._apply(number, self._tables[number - 1].read([batch_id]).drop(_BATCH), batch_id)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream works in a copy of the session, with whatever view another chain was binding when it began.
+        batch.sparkSession.catalog.dropTempView(f"{VIEW_PREFIX}1")
         self._apply(1, batch, batch_id)
         self._catch_up()
 
