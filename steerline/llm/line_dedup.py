@@ -5,10 +5,11 @@ that order, so lines meet only under those words. Their sizes, the positions of
 nearly all pairs that meet, and the rest are verified on the words themselves.
 
 A line goes as soon as one earlier match is known, so a crowd of variants never turns into all of its pairs:
-lines with equal sets are collapsed, a semi-join keeps the few that may have a partner at all, those are tried
-against a handful of leaders, and only the ones still open meet every earlier line.
+equal lines are collapsed, a semi-join keeps the few that may have a partner at all, each of those is tried
+against the likeliest of a handful of leaders, and only the ones still open meet every earlier line.
 """
 
+from decimal import Decimal
 from functools import reduce
 from operator import add
 
@@ -17,176 +18,179 @@ from pyspark.sql import functions as F
 
 from steerline.llm.frames import document_key, free_name, keyed_texts, look_up, store, store_outcome
 from steerline.llm.overlap import Jaccard
+from steerline.llm.sieve import as_array, sieve
 
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 # Up to this size one 64-bit word of bitmap is enough to tell unrelated lines apart.
-_NARROW_SIZE = 80
+_NARROW_SIZE = 96
 _LEADERS_PER_WORD = 4
+_HAS_WORD = r"[^ \t\r\n]"
+_HALF = 2**31
+_PLACES_PER_DOCUMENT = Decimal(2**63 - 1)
 
 
-def _spaced(text: Column, others: str) -> Column:
-    return reduce(lambda value, other: F.replace(value, F.lit(other), F.lit(" ")), others, text)
+def _split(line: Column | str) -> Column:
+    return F.split(F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(_spaced(line, "\t\r"), " "), "")
+def _words(line: Column | str) -> Column:
+    return F.array_remove(F.array_distinct(_split(line)), "")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that has words once, with an ``id``, its number of ``copies`` and its first ``place``.
+
+    The place is one number, made of document, line number and version, so that a hash table can take its least.
+    """
+    lines = keyed_texts(docs).select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    within = F.shiftleft(F.col("number").cast("long"), 32) + F.col("version") + _HALF
+    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(_PLACES_PER_DOCUMENT) + within
+    firsts = lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
+    return firsts.where(F.col("line").rlike(_HAS_WORD)).withColumn("id", F.xxhash64("line"))
 
 
 def _cell(word: Column, cell_bits: int) -> Column:
     return F.shiftrightunsigned(F.hash(word), 32 - cell_bits)
 
 
-def _commonness(texts: DataFrame, cell_bits: int) -> DataFrame:
-    """One row with an array: per cell of the words' hashes, how common its words are, in the top byte of a long.
+def _ranks(lines: DataFrame, cell_bits: int) -> Column:
+    """Per cell of the words' hashes, a number that orders it from rare to common. The words of all lines are counted.
 
-    All words of the corpus are counted. The array has a fixed size, so it can go to every task, and words that
-    share a cell only make the order less sharp: the join is exact under any order.
+    The filters see a word as its cell. Words that share one can only make a pair look closer than it is.
     """
-    word = F.explode(F.split(_spaced(F.col("text"), "\n"), " "))
-    counts = texts.select(word.alias("word")).groupBy(_cell(F.col("word"), cell_bits).alias("cell")).count()
-    unused = texts.sparkSession.range(1 << cell_bits).select(F.col("id").alias("cell"), F.lit(0).alias("count"))
-    cells = counts.unionByName(unused).groupBy("cell").agg(F.max("count").alias("count"))
-    level = F.least(F.floor(F.log2(F.col("count") + 1) * 3), F.lit(127))
-    levels = F.sort_array(F.collect_list(F.shiftleft("cell", 8) + level))
-    return store(cells.agg(F.transform(levels, lambda packed: F.shiftleft(packed, 56)).alias("levels")), "commonness")
+    words = lines.select(F.explode(_split("line")).alias("word"))
+    counts = words.groupBy(_cell(F.col("word"), cell_bits).alias("cell")).count()
+    level = F.least(F.floor(F.log2("count") * 3), F.lit(2 ** (31 - cell_bits) - 1))
+    ranks = counts.select("cell", (F.shiftleft(level, cell_bits) + F.col("cell")).alias("value"))
+    return as_array(ranks, cell_bits, "ranks")
 
 
-def _parities(hashes: Column, quarter: int | None = None) -> Column:
-    """One bit per value of a hash's low six bits, flipped by each hash, or by each of one quarter of them."""
+def _parities(ranks: Column, quarter: int | None = None) -> Column:
+    """One bit per value of a rank's low six bits, flipped by each word, or by each of one quarter of them."""
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     if quarter is not None:
-        hashes = F.filter(hashes, lambda value: value.bitwiseAND(192) == quarter * 64)
-    return F.aggregate(hashes, zero, lambda bits, value: bits.bitwiseXOR(F.call_function("shiftleft", one, value)))
-
+        ranks = F.filter(ranks, lambda rank: rank.bitwiseAND(192) == quarter * 64)
+    return F.aggregate(ranks, zero, lambda bits, rank: bits.bitwiseXOR(F.call_function("shiftleft", one, rank)))
 
-def _sketches(texts: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
-    """Per line that has words: where it is, a hash of its ``set``, its ``size``, ``prefix`` and bitmap."""
 
-    def token(word: Column) -> Column:
-        return F.get("levels", _cell(word, cell_bits)) + F.shiftrightunsigned(F.xxhash64(word), 8)
-
-    lines = _lines(texts).withColumn("levels", _commonness(texts, cell_bits).scalar())
-    ordered = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token)))
-    # Once the words are in order, 32 bits of each are enough for the filters, which may only err by letting pass.
-    hashes, size = F.col("hashes"), F.size("hashes")
-    shortened = F.transform("tokens", lambda token: F.hash(token))
-    bitmap = [F.when(size > _NARROW_SIZE, _parities(hashes, quarter)) for quarter in range(4)]
+def _sketches(lines: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
+    """Each line as its ``size``, the ``prefix`` of its ordered words and a bitmap of them all."""
+    ordered = F.sort_array(F.transform(_words("line"), lambda word: F.get("table", _cell(word, cell_bits))))
+    ranks, size = F.col("ranks"), F.size("ranks")
+    bitmap = [F.when(size > _NARROW_SIZE, _parities(ranks, quarter)) for quarter in range(4)]
     return (
-        lines.where(F.col("line").rlike(r"[^ \t\r]"))
-        .select("doc_id", "number", "version", ordered.alias("tokens"))
-        .select("doc_id", "number", "version", F.xxhash64("tokens").alias("set"), shortened.alias("hashes"))
+        lines.withColumn("table", _ranks(lines, cell_bits))
+        .select("id", ordered.alias("ranks"))
         .select(
-            "doc_id",
-            "number",
-            "version",
-            "set",
+            "id",
             size.alias("size"),
-            F.slice(hashes, 1, jaccard.prefix_lengths(size)).alias("prefix"),
-            bitmap[0].otherwise(_parities(hashes)).alias(_BITMAP[0]),
+            F.array_distinct(F.slice(ranks, 1, jaccard.prefix_lengths(size))).alias("prefix"),
+            bitmap[0].otherwise(_parities(ranks)).alias(_BITMAP[0]),
             *(bits.otherwise(0).alias(name) for bits, name in zip(bitmap[1:], _BITMAP[1:])),
         )
     )
 
 
+def _least_distance() -> Column:
+    """Each bit in which the bitmaps of the sides ``a`` and ``b`` of a join differ is a word that only one has."""
+    differences = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _BITMAP]
+    folded = F.bit_count(reduce(lambda left, right: left.bitwiseXOR(right), differences))
+    both_wide = F.least("a.size", "b.size") > _NARROW_SIZE
+    return F.when(both_wide, reduce(add, map(F.bit_count, differences))).otherwise(folded)
+
+
 def _may_match(jaccard: Jaccard) -> Column:
-    """The length and bitmap filters on the sides ``a`` and ``b`` of a join. Each differing bit is a differing word."""
+    """The prefix, length and bitmap filters."""
     sizes = F.col("a.size"), F.col("b.size")
-    differences = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _BITMAP]
-    distance = F.when(F.least(*sizes) > _NARROW_SIZE, reduce(add, map(F.bit_count, differences))).otherwise(
-        F.bit_count(reduce(lambda left, right: left.bitwiseXOR(right), differences))
-    )
     same_word = F.col("a.word") == F.col("b.word")
-    return same_word & jaccard.sizes_allow(*sizes) & jaccard.distance_allows(distance, *sizes)
+    return same_word & jaccard.sizes_allow(*sizes) & jaccard.distance_allows(_least_distance(), *sizes)
 
 
-def _prefix_entries(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.select("set", "size", *_BITMAP, *columns, F.posexplode("prefix").alias("offset", "word"))
+def _prefix_entries(sketches: DataFrame, *columns: str) -> DataFrame:
+    return sketches.select("id", "size", *_BITMAP, *columns, F.posexplode("prefix").alias("offset", "word"))
 
 
-def _with_possible_partner(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _with_possible_partner(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
     """A semi-join stops at a line's first partner, however many it has."""
-    entries = _prefix_entries(sets).drop("offset")
-    partner = _may_match(jaccard) & (F.col("a.set") != F.col("b.set"))
-    partnered = entries.alias("a").join(entries.alias("b"), partner, "left_semi")
-    return sets.join(partnered.select("set").distinct(), "set", "left_semi")
+    entries = _prefix_entries(sketches).drop("offset")
+    partner = _may_match(jaccard) & (F.col("a.id") != F.col("b.id"))
+    return entries.alias("a").join(entries.alias("b"), partner, "left_semi").select("id").distinct()
 
 
-def _verified(later: DataFrame, earlier: DataFrame, words: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The sets among the prefix entries ``later`` that match an earlier one among ``earlier``."""
+def _candidates(later: DataFrame, earlier: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Pairs of a line among the prefix entries ``later`` and an ``other`` before it that pass all filters."""
     positions = jaccard.positions_allow(*map(F.col, ("a.size", "a.offset", "b.size", "b.offset")))
     candidate = _may_match(jaccard) & positions & (F.col("b.place") < F.col("a.place"))
-    pairs = later.alias("a").join(earlier.alias("b"), candidate).select("a.set", F.col("b.set").alias("other"))
-    others = words.select(F.col("set").alias("other"), F.col("words").alias("other_words"))
-    both = pairs.distinct().join(others, "other").join(words, "set")
-    return both.where(jaccard.holds(F.col("words"), F.col("other_words"))).select("set").distinct()
+    pairs = later.alias("a").join(earlier.alias("b"), candidate)
+    return pairs.select("a.id", F.col("b.id").alias("other"), _least_distance().alias("distance"))
+
+
+def _verified(pairs: DataFrame, suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
+    others = suspects.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
+    both = pairs.join(others, "other").join(suspects.select("id", "line"), "id")
+    return both.where(jaccard.holds(_words("line"), _words("other_line"))).select("id").distinct()
 
 
 def _leaders(entries: DataFrame) -> DataFrame:
-    """Per word, its most repeated line, which variants tend to come from, and the earliest of a few random shares."""
+    """Per word and random share of its lines, the earliest and the most repeated, which variants tend to come from."""
     entry = F.struct(*entries.columns)
-    shares = entries.groupBy("word", F.pmod("set", F.lit(_LEADERS_PER_WORD)))
-    picks = shares.agg(F.array(F.min_by(entry, "place"), F.max_by(entry, F.struct("copies", "set"))).alias("picks"))
+    shares = entries.groupBy("word", F.pmod("id", F.lit(_LEADERS_PER_WORD)))
+    picks = shares.agg(F.array(F.min_by(entry, "place"), F.max_by(entry, F.struct("copies", "id"))).alias("picks"))
     return picks.select(F.inline(F.array_distinct("picks")))
 
 
-def _matched_sets(texts: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The sets whose first line is similar to an earlier line."""
-    suspects = store(_with_possible_partner(sets, jaccard), "suspects")
-    wanted = suspects.groupBy("place.doc_id", "place.version").agg(
-        F.collect_list(F.struct("set", "place.number")).alias("wanted")
-    )
-    found = texts.join(wanted, ["doc_id", "version"]).select("wanted", F.split("text", "\n").alias("lines"))
-    lines = F.transform("wanted", lambda line: F.struct(line["set"], F.get("lines", line["number"])))
-    words = found.select(F.inline(lines).alias("set", "line"))
-    words = store(words.select("set", F.array_distinct(_words(F.col("line"))).alias("words")), "words")
+def _matched(lines: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
+    """The ids of the distinct lines that are similar to an earlier one."""
+    sketches = store(_sketches(lines, jaccard, cell_bits), "sketches")
+    partnered = store(_with_possible_partner(sketches, jaccard), "partnered")
+    may_be_partnered = sieve(partnered, "id")(F.col("id"))
+    suspects = lines.where(may_be_partnered).join(sketches.where(may_be_partnered), "id")
+    suspects = store(suspects.join(partnered, "id", "left_semi"), "suspects")
 
     entries = _prefix_entries(suspects, "place", "copies")
-    led = store(_verified(entries, _leaders(entries), words, jaccard), "led")
-    still_open = _prefix_entries(suspects.join(led, "set", "left_anti"), "place")
-    return led.unionByName(_verified(still_open, entries, words, jaccard))
-
-
-def _repeated_lines(docs: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
-    """For each document that loses lines, their ``numbers``."""
-    texts = keyed_texts(docs)
-    sketches = store(_sketches(texts, jaccard, cell_bits), "line-sketches")
-    place = F.struct("doc_id", "number", "version")
-    first = F.min(F.struct(place.alias("place"), "size", "prefix", *_BITMAP))
-    sets = sketches.groupBy("set").agg(first.alias("first"), F.count("*").alias("copies"))
-    sets = store(sets.select("set", "copies", "first.*"), "line-sets")
-
-    repeats = sketches.join(sets.where(F.col("copies") > 1).select("set", "place"), "set")
-    matches = sets.join(_matched_sets(texts, sets, jaccard), "set", "left_semi").select("place")
-    gone = repeats.where(place != F.col("place")).select(place.alias("place")).unionByName(matches)
-    return gone.groupBy("place.doc_id", "place.version").agg(
-        F.sort_array(F.collect_set("place.number")).alias("numbers")
-    )
+    likeliest = _candidates(entries, _leaders(entries), jaccard).groupBy("id").agg(F.min_by("other", "distance"))
+    led = store(_verified(likeliest.toDF("id", "other"), suspects, jaccard), "led")
+    still_open = _prefix_entries(suspects.join(led, "id", "left_anti"), "place")
+    others = _candidates(still_open, entries, jaccard).select("id", "other").distinct()
+    return led.unionByName(_verified(others, suspects, jaccard))
+
+
+def _kept_lines(docs: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
+    """For each document, the ``numbers`` of its lines that have words and stay."""
+    lines = store(_distinct_lines(docs), "lines")
+    kept = lines.select("id", "place").join(store(_matched(lines, jaccard, cell_bits), "matched"), "id", "left_anti")
+    within = F.pmod("place", F.lit(_PLACES_PER_DOCUMENT))
+    doc_id = F.call_function("div", F.col("place") - within, F.lit(_PLACES_PER_DOCUMENT))
+    kept = kept.select(doc_id.alias("doc_id"), within.cast("long").alias("within"))
+    version = (F.col("within") % (1 << 32) - _HALF).cast("int").alias("version")
+    return kept.groupBy("doc_id", version).agg(F.collect_list(F.shiftright("within", 32).cast("int")).alias("numbers"))
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def kept(lines: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(places, lambda place: F.get(lines, place)), "\n")
+def _cleaned(text: Column, kept: Column) -> Column:
+    """A struct of the ``text`` that is left and the numbers of the lines ``removed``."""
+
+    def cleaned(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        removed = F.filter(F.array_except(numbers, kept), lambda number: F.get(lines, number).rlike(_HAS_WORD))
+        left = F.transform(F.array_except(numbers, removed), lambda number: F.get(lines, number))
+        return F.struct(F.array_join(left, "\n").alias("text"), removed.alias("removed"))
 
     # The array of one element binds the split text to a name, so that it is not split again for every line.
-    return F.transform(F.array(F.split(text, "\n")), kept)[0]
+    return F.transform(F.array(F.split(text, "\n")), cleaned)[0]
 
 
 def _rewritten(docs: DataFrame, removed: str, threshold: float, cell_bits: int) -> DataFrame:
-    jaccard, text = Jaccard(threshold), F.col("text")
-    return look_up(
-        docs,
-        store_outcome(docs.sparkSession, "lines", lambda: _repeated_lines(docs, jaccard, cell_bits)),
-        document_key(),
-        lambda found: {
-            "text": F.when(found.isNull(), text).otherwise(_without_lines(text, found["numbers"])),
-            removed: F.coalesce(found["numbers"], F.array()),
-        },
-    )
+    jaccard, outcome = Jaccard(threshold), free_name(docs, "outcome")
+    kept = store_outcome(docs.sparkSession, "kept-lines", lambda: _kept_lines(docs, jaccard, cell_bits))
+
+    def clean(found: Column) -> dict[str, Column]:
+        cleaned = _cleaned(F.col("text"), F.coalesce(found["numbers"], F.array()))
+        return {outcome: F.when(F.col("doc_id").isNotNull(), cleaned)}
+
+    # A generator keeps later filters from rewriting the text once more.
+    marked = look_up(docs, kept, document_key(), clean).withColumn(outcome, F.explode_outer(F.array(outcome)))
+    changes = {"text": F.coalesce(f"{outcome}.text", "text"), removed: F.coalesce(f"{outcome}.removed", F.array())}
+    return marked.withColumns(changes).drop(outcome)
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, cell_bits: int = 20) -> DataFrame:
@@ -195,7 +199,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, cell_bits: int
     Lines end at line feeds, count from 0 and are ordered by ``doc_id`` and then by number. Words are separated by
     spaces, tabs and carriage returns, and case matters. Two lines are similar if the Jaccard similarity of their
     sets of words is at least ``threshold``; the earlier one counts even if it is removed itself. Word frequencies
-    are kept in ``2 ** cell_bits`` cells of 8 bytes: raise it with the vocabulary, for speed only.
+    are kept in ``2 ** cell_bits`` cells of 4 bytes, up to 24 bits: raise it with the vocabulary, for speed only.
 
     Every row stays, even if its text is left empty. Lines without words, null texts and rows without an id are
     unchanged. Repeated rows are one document and get the same result. Different texts under one id are ordered
@@ -208,4 +212,4 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, cell_bits: int =
     """Like :func:`remove_similar_lines`, with no column added and without the documents that lost all their words."""
     removed = free_name(docs, "removed_lines")
     rewritten = _rewritten(docs, removed, threshold, cell_bits)
-    return rewritten.where((F.size(removed) == 0) | F.col("text").rlike(r"[^ \t\r\n]")).drop(removed)
+    return rewritten.where((F.size(removed) == 0) | F.col("text").rlike(_HAS_WORD)).drop(removed)

@@ -13,13 +13,13 @@ from tests.support import assert_rows
 
 
 def brute_force(rows: list[tuple[int, str]], threshold: Fraction) -> list[tuple[int, str, list[int]]]:
-    seen, cleaned = [], []
+    seen, cleaned, (part, whole) = [], [], threshold.as_integer_ratio()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
             if own := set(re.findall(r"[^ \t\r]+", line)):
                 sizes = ((len(own & other), len(own) + len(other)) for other in seen)
-                if any(shared * threshold.denominator >= (both - shared) * threshold.numerator for shared, both in sizes):
+                if any(shared * whole >= (both - shared) * part for shared, both in sizes):
                     removed.append(number)
                 seen.append(own)
         cleaned.append((doc_id, "\n".join(line for number, line in enumerate(lines) if number not in removed), removed))
@@ -47,6 +47,8 @@ def test_awkward_rows_have_their_stated_results(spark):
     draw = random.Random(1)
     long_line, many_lines = prose(draw, 5000), "\n".join(f"line{number}" for number in range(30_000))
     cases = [
+        (-(2**63), "lowest id", "lowest id"),
+        (2**63 - 1, "lowest id\nhighest id", "highest id"),
         (1, "a b c d\n\n \nx", "a b c d\n\n \nx"),
         (1, "a b c d\n\n \nx", "a b c d\n\n \nx"),
         (2, "d c b a e\n\nA B C D", "\nA B C D"),
