@@ -44,49 +44,74 @@ def _digests(texts: pa.Array) -> list[int]:
     return [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each ``word`` with the ``edges`` of its lattice."""
-    table = model.table()
+def _edges(words: DataFrame, table: pa.Table) -> DataFrame:
+    """Each ``word`` with the ``edges`` of its lattice: per offset in order, the id of the longest piece ending there.
+
+    The other pieces that end there are its suffixes, so one number per offset is all that has to be grouped.
+    """
     longest = max(map(len, table["piece"].to_pylist()))
-    size = F.length("word")
+    stop, length = F.col("stop"), F.col("length")
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(size - F.col("start"), F.lit(longest)))))
-        .withColumn("piece", F.substr("word", F.col("start") + 1, F.col("length")))
+        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(stop, F.lit(longest)))))
+        .withColumn("piece", F.substr("word", stop - length + 1, length))
     )
     # The table is the model's vocabulary, whose size does not depend on the data.
-    lattice = substrings.join(F.broadcast(words.sparkSession.createDataFrame(table)), "piece")
-    edge = F.struct((F.col("start") + F.col("length")).alias("stop"), "start", "id", "cost")
-    return lattice.groupBy("word").agg(F.collect_list(edge).alias("edges"))
-
-
-def _best_path(edges: Column, length: Column, unigram: bool) -> Column:
-    """Viterbi: fold the offsets of a word into the cheapest path to each, and give the ids of the last."""
-
-    def step(best: Column, stop: Column) -> Column:
-        def offer(edge: Column) -> Column:
-            before, own = F.get(best, edge["start"])["cost"], edge["cost"]
+    lattice = substrings.join(F.broadcast(words.sparkSession.createDataFrame(table.drop_columns("cost"))), "piece")
+    widest = lattice.groupBy("word", "stop").agg(F.max_by("id", "length").alias("id"))
+    edge = F.shiftleft(stop.cast("long"), 32) + F.col("id")
+    return widest.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+
+def _suffixes(table: pa.Table) -> pa.Table:
+    """One value: for each id, the ``length``, ``id`` and ``cost`` of the pieces that its piece ends with."""
+    pieces = {row.pop("piece"): row for row in table.to_pylist()}
+    by_id = [[] for _ in range(pc.max(table["id"]).as_py() + 1)]
+    for piece, row in pieces.items():
+        ends = (piece[start:] for start in range(len(piece)))
+        by_id[row["id"]] = [{"length": len(end), **pieces[end]} for end in ends if end in pieces]
+    suffix = pa.struct([pa.field("length", pa.int32()), table.field("id"), table.field("cost")])
+    return pa.table({"suffixes": pa.array([by_id], pa.list_(pa.list_(suffix)))})
+
+
+def _best_path(edges: Column, suffixes: Column, unigram: bool) -> Column:
+    """Viterbi: fold the offsets of a word into the cheapest last piece for each, and follow those back to the start."""
+
+    def step(best: Column, edge: Column) -> Column:
+        def offer(piece: Column) -> Column:
+            start, own = F.size(best) - piece["length"], piece["cost"]
+            before = F.get(best, start)["cost"]
             if unigram:
-                return F.struct((before + own).alias("cost"), edge.alias("edge"))
-            merges = F.sort_array(F.concat(before, F.transform(own, lambda key: key + edge["start"])))
-            return F.struct(F.when(F.size(own) == 0, before).otherwise(merges).alias("cost"), edge.alias("edge"))
+                cost = before + own
+            else:
+                merges = F.sort_array(F.aggregate(own, before, lambda keys, key: F.array_append(keys, key + start)))
+                cost = F.when(piece["length"] == 1, before).otherwise(merges)
+            return F.struct(cost.alias("cost"), start.alias("start"), piece["id"].alias("id"))
 
-        def path(winner: Column) -> Column:
-            ids = F.concat(F.get(best, winner["edge"]["start"])["ids"], F.array(winner["edge"]["id"]))
-            return F.struct(winner["cost"].alias("cost"), ids.alias("ids"))
+        pieces = F.get(suffixes, edge.bitwiseAND(2**31 - 1).cast("int"))
+        return F.array_append(best, F.array_min(F.transform(pieces, offer)))
 
-        offers = F.transform(F.filter(edges, lambda edge: edge["stop"] == stop), offer)
-        return F.concat(best, F.transform(F.array(F.array_min(offers)), path))
+    def back(best: Column) -> Column:
+        def follow(stops: Column, _: Column) -> Column:
+            start = F.get(best, F.get(stops, 0))["start"]
+            return F.when(start > 0, F.array_prepend(stops, start)).otherwise(stops)
+
+        stops = F.aggregate(best, F.array(F.size(best) - 1).cast("array<int>"), follow)
+        return F.transform(stops, lambda stop: F.get(best, stop)["id"])
 
     # The last key sorts after every merge, so that a path with one more merge comes first.
     free, kind = (F.lit(0.0), "double") if unigram else (F.array(F.lit(2**31 - 1)), "array<int>")
-    empty = F.array(F.struct(free, F.array())).cast(f"array<struct<cost {kind}, ids array<int>>>")
-    return F.aggregate(F.sequence(F.lit(1), length), empty, step, lambda best: F.element_at(best, -1)["ids"])
+    empty = F.array(F.struct(free, F.lit(0), F.lit(0))).cast(f"array<struct<cost {kind}, start int, id int>>")
+    return F.aggregate(edges, empty, step, back)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``word`` and ``ids`` for distinct normalised words, all of whose characters are pieces."""
-    return _edges(words, model).select("word", _best_path(F.col("edges"), F.length("word"), model.unigram).alias("ids"))
+    table = model.table()
+    suffixes = words.sparkSession.createDataFrame(_suffixes(table)).scalar()
+    # The fold names each column once, so Spark inlines them and does not copy the suffixes into every row.
+    lattices = _edges(words, table).withColumn("suffixes", suffixes)
+    return lattices.select("word", _best_path(F.col("edges"), F.col("suffixes"), model.unigram).alias("ids"))
 
 
 def _spelt_out(word: Column, model: PieceModel) -> Column:

@@ -6,10 +6,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from steerline.llm import jobs
-from steerline.llm.piece_lattice import decode, encode
+from steerline.llm.piece_lattice import decode, encode, segment_words
 from steerline.llm.piece_model import PieceModel
 from tests.llm.corpus import documents, prose, sample_rows
-from tests.support import assert_rows, table
+from tests.support import assert_rows, plan_of, table
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,13 @@ def test_a_unigram_model_takes_the_likeliest_segmentation(spark):
     assert found[len(texts)][-1] == model.unknown_id
 
 
+def test_the_table_of_suffixes_is_not_copied_into_rows(spark, model, library):
+    words = ["▁", "▁the", "▁unbelievably"]
+    segmented = segment_words(table(spark, "word string", zip(words)), model)
+    assert "AS suffixes" not in plan_of(segmented)
+    assert_rows(segmented, [(word, library.encode(f"a{word.replace('▁', ' ')}")[1:]) for word in words])
+
+
 def test_odd_ids_and_empty_tables(spark, model, library):
     word, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE2>")
     cases = [(None, None), ([], ""), ([1, word, None, -5, 10**6, word, 2], "the the"), ([word, lone_byte], "the\ufffd")]
