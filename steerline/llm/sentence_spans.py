@@ -1,11 +1,12 @@
-"""Removing passages that a corpus repeats, in units of whole sentences.
+"""Removing passages that a corpus repeats: runs of whole sentences, and long passages wherever they start and end.
 
 A span starts at every sentence. All spans are hashed and grouped over the whole corpus, the first occurrence of
-each stays, and the sentences under any other occurrence go.
+each stays, and the sentences under any other occurrence go. The same goes for the words under a window of many words,
+which starts at every word.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from steerline.llm.batches import offsets_of, readable, shipped, text_slices
 from steerline.llm.frames import document_key, keyed_texts, look_up, store, store_outcome
 from steerline.llm.sieve import sieve
+from steerline.llm.word_windows import Hashed, stretches, windows
 
 # A sentence ends at a stop or a line break. Pasted passages often follow their neighbour without either, so a word
 # that begins with a Latin, Greek or Cyrillic capital starts a sentence as well.
@@ -26,6 +28,7 @@ _SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]]*\s+|[。！？\n]\s*| (?=[A
 _UNSPACED = re.compile(r"[぀-ヿ一-鿿]")
 
 _SPAN_SCHEMA = "doc_id long, version int, high long, low long, start int, end int, repeats_own boolean"
+_PLACE = ("doc_id", "version", "start", "end")
 
 
 @dataclass(frozen=True)
@@ -33,13 +36,15 @@ class SpanRule:
     """A span is ``sentences`` sentences; more until it has ``min_words``, and fewer once it has ``enough_words``.
 
     The first keeps runs of stock phrases from counting as copies, and the second finds copies of long sentences.
+    A repeat of ``passage_words`` words or more is a copy even if it holds no span.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    passage_words: int = 51
 
-    def spans(self, text: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def spans(self, text: str) -> Hashed:
         """The 128-bit hashes of a text's spans, ignoring case and spacing, and their start and end offsets."""
         cuts = [0, *(match.end() for match in _SENTENCE_END.finditer(text))]
         if cuts[-1] < len(text):
@@ -57,10 +62,10 @@ class SpanRule:
         return hashes, np.take(cuts, first), np.take(cuts, stop)
 
 
-def _span_rows(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
+def _span_rows(docs: pa.RecordBatch, parts: Callable[..., Hashed]) -> pa.RecordBatch:
     hashes, starts, ends, repeats, counts = [], [], [], [], []
-    for text in docs["text"].to_pylist():
-        own, start, end = rule.spans(text)
+    for row in docs.drop_columns(["doc_id", "version"]).to_pylist():
+        own, start, end = parts(**row)
         firsts = {}
         repeats += [firsts.setdefault(digest, place) != place for place, digest in enumerate(own)]
         hashes += own
@@ -82,18 +87,26 @@ def _span_rows(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     )
 
 
-def _repeated_ranges(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each document with repeated spans, the disjoint ``ranges`` that they cover."""
+def _hashed(texts: DataFrame, parts: Callable[..., Hashed]) -> DataFrame:
+    """A stored row for each of the ``parts`` of each text. The columns besides the key are the function's arguments."""
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_span_rows(batch[part], rule) for part in text_slices(batch["text"]))
+            yield from (_span_rows(batch[part], parts) for part in text_slices(batch["text"]))
 
-    texts = keyed_texts(docs).withColumn("text", readable("text"))
-    spans = store(texts.mapInArrow(shipped(hash_spans), _SPAN_SCHEMA), "spans")
+    return store(texts.mapInArrow(shipped(hash_spans), _SPAN_SCHEMA), "spans")
+
+
+def _marked(spans: DataFrame) -> DataFrame:
+    """The spans, and whether each is ``repeated``."""
     origins = spans.groupBy("high", "low").agg(F.min("doc_id").alias("origin"), F.count("*").alias("uses"))
     origins = store(origins.where(F.col("uses") > 1).drop("uses"), "origins")
-    repeats = spans.join(origins, ["high", "low"]).where((F.col("doc_id") > F.col("origin")) | F.col("repeats_own"))
+    repeated = F.col("origin").isNotNull() & ((F.col("doc_id") > F.col("origin")) | F.col("repeats_own"))
+    return spans.join(origins, ["high", "low"], "left").withColumn("repeated", repeated)
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """For each document with rows, the disjoint ``ranges`` that they cover."""
     # A document's repeats come from all over the join, so lists made before the shuffle would only add weight.
     by_document = repeats.repartition("doc_id", "version").groupBy("doc_id", "version")
     covered = by_document.agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
@@ -104,6 +117,35 @@ def _repeated_ranges(docs: DataFrame, rule: SpanRule) -> DataFrame:
     return covered.select("doc_id", "version", ranges.alias("ranges"))
 
 
+def _shared_stretches(texts: DataFrame, size: int) -> DataFrame:
+    """The stretches that are ``repeated``, and the others whose anchor is also that of a different stretch."""
+    rows = _hashed(texts, lambda text: stretches(text, size))
+    anchors = rows.groupBy("high").agg((F.min("low") != F.max("low")).alias("varied"), F.count("*").alias("uses"))
+    anchors = store(anchors.where(F.col("uses") > 1).drop("uses"), "anchors")
+    shared = store(rows.where(sieve(anchors, "high")(F.col("high"))).join(anchors, "high"), "shared")
+    return _marked(shared).where(F.col("repeated") | F.col("varied")).select(*_PLACE, "repeated")
+
+
+def _repeated_ranges(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """For each document with repeated spans or windows, the disjoint ``ranges`` that they cover."""
+
+    def repeats(texts: DataFrame, parts: Callable[..., Hashed]) -> DataFrame:
+        def find() -> DataFrame:
+            return _merged(_marked(_hashed(texts, parts)).where("repeated"))
+
+        return store_outcome(spark, "ranges", find).select("doc_id", "version", F.inline("ranges"))
+
+    spark, size = docs.sparkSession, rule.passage_words
+    texts = keyed_texts(docs).withColumn("text", readable("text"))
+    sentences = repeats(texts, rule.spans)
+    shared = store_outcome(spark, "stretches", lambda: _shared_stretches(texts, size))
+    # Every window of a repeated stretch is a repeat, and the first occurrence of a window is in no such stretch.
+    unsure = store(_merged(shared.where(~F.col("repeated"))), "unsure")
+    texts = texts.where(sieve(unsure, "doc_id")(F.col("doc_id"))).join(unsure, ["doc_id", "version"])
+    passages = repeats(texts, lambda text, ranges: windows(text, ranges, size))
+    return _merged(sentences.unionByName(passages).unionByName(shared.where("repeated").select(*_PLACE)))
+
+
 def _without(text: Column, ranges: Column) -> Column:
     resumes = F.concat(F.array(F.lit(0)), ranges["end"])
     stops = F.concat(ranges["start"], F.array(F.length(text)))
@@ -111,12 +153,13 @@ def _without(text: Column, ranges: Column) -> Column:
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """The documents without the sentences that a repeated span covers, and the ``removed`` (``start``, ``end``).
+    """The documents without what a repeated span or long passage covers, and the ``removed`` (``start``, ``end``).
 
-    A span repeats if it occurs in a document with a smaller ``doc_id`` or earlier in its own. Offsets count code
-    points of the original text, and a sentence goes with the white space after it. Every row stays, even if its
-    text is left empty. Null texts, texts too short for a span and rows without an id are unchanged. Rows that
-    share an id take nothing from each other, and repeated rows get the same result.
+    Either repeats if it occurs in a document with a smaller ``doc_id`` or earlier in its own. A passage that starts
+    or ends inside a sentence leaves the rest of that sentence. Offsets count code points of the original text, and
+    a sentence or word goes with the white space after it. Every row stays, even if its text is left empty. Null
+    texts, texts too short for a span and rows without an id are unchanged. Rows that share an id take nothing from
+    each other, and repeated rows get the same result.
     """
     repeated = store_outcome(docs.sparkSession, "repeats", lambda: _repeated_ranges(docs, rule))
     key, text = document_key(), F.col("text")

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+
 from steerline.llm import jobs
 from steerline.llm.sentence_spans import SpanRule, remove_repeated_spans
-from tests.llm.corpus import assert_keeps_clashing_columns, documents, prose, sample_rows, words
+from tests.llm.corpus import assert_keeps_clashing_columns, documents, edited, prose, sample_rows, words
 from tests.support import assert_rows
 
 
@@ -60,14 +62,34 @@ def test_awkward_rows_have_their_stated_results(spark):
     assert [tuple(span) for span in cleaned.where("doc_id = 8").first().removed] == [(10, 11 + len(one_sentence))]
 
 
+def test_long_repeats_inside_sentences_go_word_for_word(spark):
+    draw, size = random.Random(2), 51
+    source = words(draw, 600)
+    texts = [" ".join(source), "la " * 90, " ".join(words(draw, 70) * 2), "  " + " ".join(source[7:90])]
+    texts += [f"a{start} {' '.join(source[start : start + 50 + start % 3])} z{start}" for start in range(100)]
+    texts += [edited(draw, texts[0], edits) for edits in range(1, 20)]
+    texts = [f"{text} end{number}" for number, text in enumerate(texts)]
+    seen, expected = set(), []
+    for text in texts:
+        own, covered = text.split(), set()
+        for start in range(len(own) - size + 1):
+            window = tuple(own[start : start + size])
+            covered |= set(range(start, start + size)) if window in seen else set()
+            seen.add(window)
+        expected.append([word for place, word in enumerate(own) if place not in covered])
+    cleaned = remove_repeated_spans(documents(spark, enumerate(texts)))
+    assert {row.doc_id: row.text.split() for row in cleaned.collect()} == dict(enumerate(expected))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
 
 
-def test_the_job_changes_documents_with_long_repeats_and_no_others(spark, archives):
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.1"])
+def test_the_job_changes_documents_with_long_repeats_and_no_others(spark, archives, sample):
     def with_repeat(length: int) -> set[int]:
         firsts, found = {}, set()
-        for doc_id, text in sorted(sample_rows(archives / "sf0.001", "documents", "doc_id", "text")):
+        for doc_id, text in sorted(sample_rows(archives / sample, "documents", "doc_id", "text")):
             own = text.lower().split()
             for start in range(len(own) - length + 1):
                 first = firsts.setdefault(tuple(own[start : start + length]), (doc_id, start))
@@ -75,6 +97,6 @@ def test_the_job_changes_documents_with_long_repeats_and_no_others(spark, archiv
                     found.add(doc_id)
         return found
 
-    cleaned = jobs.texts_without_repeated_spans(spark, str(archives / "sf0.001"))
+    cleaned = jobs.texts_without_repeated_spans(spark, str(archives / sample))
     changed = {row.doc_id for row in cleaned.where("changed").collect()}
     assert with_repeat(51) and with_repeat(51) <= changed <= with_repeat(SpanRule.min_words)
