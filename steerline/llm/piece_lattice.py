@@ -210,7 +210,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null text counts as empty and has no ids. A character without a piece is spelt in bytes, or is the unknown
     piece if the model has none. Repeated rows and rows without an id are encoded like any other. The ids are those
-    of the SentencePiece library, except that no piece crosses every 256th character of an unbroken run.
+    of the SentencePiece library, however long an unbroken run is.
     """
     blocks = store(_blocks(docs, model), "blocks")
     answers = store_outcome(docs.sparkSession, "answers", lambda: _answers(blocks, model))

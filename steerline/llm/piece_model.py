@@ -1,5 +1,7 @@
 """A SentencePiece model as a table of pieces whose costs add up along a path."""
 
+import heapq
+import math
 import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -14,7 +16,7 @@ from steerline.llm.batches import Words, code_points, cut_words, offsets_of, utf
 from steerline.llm.token_counts import tokenizer_file
 
 SPACE_MARK = "▁"
-# A run of characters in which every two neighbours could join is cut after this many all the same.
+# The fold's work grows with the square of a word's length, so a longer unbroken run is cut where its pieces meet.
 LONGEST_WORD = 256
 
 
@@ -32,6 +34,39 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
     return merges
 
 
+def _merged_starts(run: str, scores: Mapping[str, float]) -> list[int]:
+    """Where the pieces of a run start once BPE has taken the best merge, leftmost first, until none is left."""
+    # The end of the part that starts at each offset, and the start of the one that ends there; -1 if there is none.
+    ends, starts, queue = [*range(1, len(run) + 1), -1], list(range(-1, len(run))), []
+
+    def offer(middle: int) -> None:
+        start, end = starts[middle], ends[middle]
+        if start >= 0 and end >= 0 and run[start:end] in scores:
+            heapq.heappush(queue, (-scores[run[start:end]], start, middle, end))
+
+    for middle in range(len(run)):
+        offer(middle)
+    while queue:
+        _, start, middle, end = heapq.heappop(queue)
+        if ends[start] == middle and ends[middle] == end:
+            ends[start], ends[middle], starts[end] = end, -1, start
+            offer(start)
+            offer(end)
+    return [start for start, end in enumerate(ends) if end >= 0]
+
+
+def _likeliest_starts(run: str, scores: Mapping[str, float], longest: int) -> list[int]:
+    """Where the pieces of a run start on the path with the highest sum of scores."""
+    best = [(0.0, 0)]
+    for end in range(1, len(run) + 1):
+        options = range(max(end - longest, 0), end)
+        best.append(min((best[start][0] - scores.get(run[start:end], -math.inf), start) for start in options))
+    starts = [best[-1][1]]
+    while starts[-1]:
+        starts.append(best[starts[-1]][1])
+    return starts[::-1]
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """The ordinary pieces of a model by id, with their scores, and what is needed around them.
@@ -84,8 +119,13 @@ class PieceModel:
         return lambda text: text and f" {text}".replace(" ", SPACE_MARK)
 
     def word_cutter(self) -> Callable[[pa.Array], Words]:
-        """A function that normalises texts and cuts them between any two characters that no piece has in a row."""
-        normalise, alphabet = self._normaliser(), self._alphabet()
+        """A function that normalises texts and cuts them between any two characters that no piece has in a row.
+
+        A run that is still longer than ``LONGEST_WORD`` is segmented whole and cut into its pieces. So no cut changes
+        the ids.
+        """
+        normalise, alphabet, scores = self._normaliser(), self._alphabet(), dict(self.pieces.values())
+        longest = max(map(len, scores))
         longer = [piece for piece, _ in self.pieces.values() if len(piece) > 1 and alphabet.issuperset(piece)]
         pairs = code_points("".join(a + b for piece in longer for a, b in pairwise(piece))).reshape(-1, 2)
         letters = np.zeros(sys.maxunicode + 1, np.int32)
@@ -95,12 +135,15 @@ class PieceModel:
 
         def cut(texts: pa.Array) -> Words:
             normalised = [normalise(text) for text in texts.to_pylist()]
-            own = letters[code_points("".join(normalised) + " ")]
+            joined = "".join(normalised)
+            own = letters[code_points(joined + " ")]
             begins = np.append(True, ~joinable.take(own[:-1] * len(joinable) + own[1:]))
             begins[offsets_of([len(text) for text in normalised])] = True
             starts = np.flatnonzero(begins)
             for word in np.flatnonzero(np.diff(starts) > LONGEST_WORD):
-                begins[starts[word] : starts[word + 1] : LONGEST_WORD] = True
+                run = joined[starts[word] : starts[word + 1]]
+                inner = _likeliest_starts(run, scores, longest) if self.unigram else _merged_starts(run, scores)
+                begins[starts[word] + np.array(inner)] = True
             content, offsets = utf8_bytes(pa.array(normalised, pa.large_string()))
             first_bytes = (content & 0xC0) != 0x80
             first_bytes[np.flatnonzero(first_bytes)] = begins[:-1]

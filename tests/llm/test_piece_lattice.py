@@ -40,6 +40,21 @@ def test_very_long_unbroken_runs_come_back_whole_and_a_lost_mark_is_reported(spa
     assert_rows(encoded.select(decode("ids", model), "round_trip"), [*((text, True) for text in texts), ("a b", False)])
 
 
+def test_long_unbroken_runs_have_the_ids_of_the_library(spark, model, library):
+    draw = random.Random(3)
+    texts = [sign * count for sign in "a= -" for count in (255, 256, 257, 600, 1000)]
+    texts += ["".join(draw.choices(letters, k=size)) for letters in ("ent", "aeinrst") for size in (300, 1000, 20_000)]
+    texts += [f"é😀 before {'the' * 400} between {'=' * 700} after"]
+    encoded = encode(documents(spark, enumerate(texts)), model)
+    assert_rows(encoded, [(doc_id, library.encode(text), True) for doc_id, text in enumerate(texts)])
+
+
+def test_a_unigram_model_segments_a_long_run_whole(spark):
+    scores = {"▁": -1.5, "a": -4.5, "b": -4.5, "ab": -2.5, "bab": -2.25, "bb": -9.5}
+    model = PieceModel(dict(enumerate(scores.items(), 1)), unigram=True)
+    assert_rows(encode(documents(spark, [(1, "ab" + "bab" * 333)]), model), [(1, [1, 4, *[5] * 333], True)])
+
+
 def test_a_unigram_model_takes_the_likeliest_segmentation(spark):
     draw = random.Random(2)
     pieces = sorted({"▁", "a", "b", "c", *("".join(draw.choices("▁abc", k=draw.randint(2, 4))) for _ in range(40))})
