@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerline.storage.folders import scratch_folder, scratch_scope
+from steerline.storage.folders import Location, NewFolder, scratch_folder, scratch_scope
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,6 +39,23 @@ def store_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFra
         return _write(compute(), folder)
 
 
+class Successive:
+    """The tables of an iteration, of which only the latest takes up storage."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._parent = Location(spark, scratch_folder(spark, label))
+        self._latest: NewFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store rows, which may derive from the table before, and then free that one."""
+        folder = NewFolder(self._parent)
+        stored = _write(rows, folder.path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A column name that ``rows`` does not use."""
     taken = {column.lower() for column in rows.columns}

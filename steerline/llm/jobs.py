@@ -1,5 +1,7 @@
 """Each operator over a whole table of a corpus folder, with the settings that we run it with."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from steerline.llm import (
     piece_lattice,
     secret_scan,
     sentence_spans,
+    suffix_dedup,
     token_counts,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from steerline.llm.piece_model import PieceModel
+from steerline.operators.skew import spread_join
 
 # Which parts of which sites are wanted: (action, host, path).
 SITE_RULES = (
@@ -119,3 +124,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.9."""
     return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's four-byte code and error, the error of all vectors with its label, and a digest of the entries."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    # In a struct, null labels join like any other.
+    labelled = embeddings.select("vec_id", "embedding", F.struct("label").alias("labelled"))
+    coded, codebooks = vector_codes.compress(labelled)
+    by_label = coded.groupBy("labelled").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("count"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return spread_join(coded, by_label, ["labelled"], "count", F.col("vec_id")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def bytes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what repeated strings of 400 bytes cover, and a digest of the bytes that are left."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), length=400)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
