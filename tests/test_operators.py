@@ -3,6 +3,7 @@
 import heapq
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -21,7 +22,8 @@ from steerline.operators.ordered import (
 )
 from steerline.operators.quantiles import exact_quantiles
 from steerline.operators.runs import Measure, RunRule, count_rows
-from tests.support import assert_rows, haversine_m, table
+from steerline.operators.skew import spread_join
+from tests.support import assert_rows, haversine_m, plan_of, table
 
 SCHEMA = "key string, at bigint, value bigint"
 
@@ -201,3 +203,11 @@ def test_nearest_points_has_no_limit_on_distance(spark):
         *("place_id", "frame", "number", 3),
     )
     assert_rows(result.select("place_id", "frame", "place", "number"), expected)
+
+
+def test_a_heavy_key_is_dealt_over_the_tasks_of_a_spread_join(spark):
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") % 3 > 0, -1).otherwise(F.nullif("id", F.lit(0))))
+    facts = rows.where("key % 2 <> 0").groupBy("key").count()
+    joined = spread_join(rows.hint("merge"), facts, ["key"], "count", F.col("id"), "left")
+    assert_rows(joined, rows.join(facts, "key", "left"))
+    assert re.search(r"hashpartitioning\(key#\w+, _share#", plan_of(joined))
