@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from steerline.plans.steps import Step, StepRefused, keep_columns, keep_line, ru
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS, POSITION_FIELDS
 from steerline.sources.archive import read_table, stream_table
 from steerline.sources.inbox import Inbox, cut_points, deliveries, split_at
+from steerline.sources.inference import Inference
+from steerline.sources.open_csv import OpenCsv
+from steerline.sources.result_files import committed
 from steerline.storage.folders import Location
 from steerline.streaming import open_feeds
 from steerline.streaming.editing import StepFolderEditor
@@ -76,6 +80,16 @@ CROWDING_STEPS = (
     ),
 )
 
+STANDSTILL_STEPS = (
+    Step(f"SELECT *, {_AS_NUMBER.format('velocidade')} > 0 AS moving FROM input1", {"number": NUMBER}),
+    """
+    SELECT bigint(file_id) AS file_id, int(line_no) AS line_no, codigo, linha, trajeto,
+           date_trunc('MINUTE', modified_at) AS minute_start, NOT moving AS stopped,
+           typeof(modified_at) AS time_type, typeof(moving) AS moving_type
+    FROM input2
+    """,
+)
+
 LENIENT_LINE_STEP = Step(
     "SELECT * FROM input1 WHERE upper(trim(linha)) = :line AND velocidade BETWEEN 0 AND 150", {"line": DEFAULT_LINE}
 )
@@ -171,7 +185,8 @@ def open_json_workflow(
 ) -> DataFrame:
     """Pass JSON snapshots through a chain with all their keys; by default, keep one line and whatever has more."""
     root, arrivals = output_root(spark, out, "open-json"), arriving_files(spark, data_dir, "json_files")
-    return _run_on_files(open_feeds.open_json_workflow, arrivals, steps, root, Options(name="open_json"))
+    workflow_over = partial(open_feeds.open_json_workflow, present=files(spark, data_dir, "json_files"))
+    return _run_on_files(workflow_over, arrivals, steps, root, Options(name="open_json"))
 
 
 def mixed_format_workflow(
@@ -196,6 +211,18 @@ def inferred_csv_workflow(
     return open_feeds.inferred_csv_workflow(present, arriving, steps, root, options, ["lotacao"]).run().output()
 
 
+def csv_handoff_workflow(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: Sequence[Step | str] = STANDSTILL_STEPS
+) -> DataFrame:
+    """Pass quoted result files through steps that share only CSV and infer its types, times and booleans included."""
+    present = committed(files(spark, data_dir, "result_files"))
+    arriving = committed(stream_table(spark, data_dir, "result_files"))
+    inference = Inference(further_types=True, text_columns=("codigo", "linha", "trajeto"))
+    dialect = OpenCsv(quoted=True, line_end="\n", inference=inference)
+    root, options = output_root(spark, out, "csv-handoff"), Options(name="handoff", csv_handoff=inference)
+    return open_feeds.inferred_csv_workflow(present, arriving, steps, root, options, dialect=dialect).run().output()
+
+
 def expire_step_output(
     spark: SparkSession,
     data_dir: str,

@@ -30,6 +30,7 @@ def read_step_files(spark: SparkSession, folder: str, defaults: Mapping[str, Val
     A step is a file such as ``1-filter.sql``, or the newest ``.sql`` file in or just below a folder
     such as ``1``. Hidden files, which editors leave behind, are passed over. Each step gets the
     parameters that it names: the values stored by :func:`choose`, or else the defaults.
+    Its declarations are comments, see :meth:`Step.from_text`.
     """
     root = _steps_folder(spark, folder)
     files = {}
@@ -43,4 +44,4 @@ def read_step_files(spark: SparkSession, folder: str, defaults: Mapping[str, Val
 
     values = {**(defaults or {}), **(CommitLog(root / "choices").latest() or {})}
     texts = ((root / files[number]).read_text() for number in sorted(files))
-    return [Step(sql, {name: value for name, value in values.items() if f":{name}" in sql}) for sql in texts]
+    return [Step.from_text(sql, {name: values[name] for name in values if f":{name}" in sql}) for sql in texts]

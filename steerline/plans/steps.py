@@ -4,24 +4,29 @@ Step ``k`` sees its input as the view ``input<k>``, and the inputs of earlier st
 numbers too. Values reach the SQL as named parameters, never by pasting text.
 """
 
+import re
 import threading
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from steerline.functions.clock import epoch_ms_to_timestamp
+from steerline.plans.user_functions import FunctionRefused, registered
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS
 
 VIEW_PREFIX = "input"
 
 Value = str | int | float | bool | None
 
-# Temporary views belong to the whole session, so only one step is bound at a time.
+# Temporary views and functions belong to the whole session, so only one step is bound at a time.
 _BINDING = threading.Lock()
 
+_DECLARATION = re.compile(r"^[ \t]*--[ \t]*@(\w+)(.*)$", re.MULTILINE)
+_TEXT_OR_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+
 
 class StepRefused(ValueError):
     """A step or an edit cannot be run; the message says which and why."""
@@ -35,19 +40,112 @@ def _first_line(reason: str | Exception) -> str:
     return str(reason).strip().partition("\n")[0]
 
 
+@dataclass(frozen=True)
+class Watermark:
+    """How far rows may lag behind the greatest value of a time ``column``, in a ``view`` or the step's own input."""
+
+    column: str
+    delay: str
+    view: str | None = None
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """The column that tells snapshots apart, and the one with the number of rows that a complete snapshot has.
+
+    Without a ``size`` each batch must hold whole snapshots. That is so if a snapshot is one delivered file, or
+    comes from another such step, and the steps in between work row by row.
+    """
+
+    key: str
+    size: str | None = None
+
+
 @dataclass(frozen=True)
 class Step:
-    """SQL text and the values of its ``:name`` parameters."""
+    """SQL text, the values of its ``:name`` parameters, and what it declares about itself.
+
+    A step that declares nothing appends rows and drops no late one. It may declare one of three things:
+
+    - ``watermarks``, to close time windows and to forget rows that wait in a join;
+    - ``snapshots``, to run any batch SQL over each whole snapshot separately;
+    - a ``key``, to keep its result current for each value of these columns, withdrawing the rows that new input
+      makes false. An empty key is the whole result. With ``sets`` it sees each distinct input row once.
+
+    ``functions`` maps names in the SQL to the user's own functions, each given as ``module:attribute``.
+    """
 
     sql: str
     params: Mapping[str, Value] = field(default_factory=dict)
+    watermarks: Sequence[Watermark] = ()
+    snapshots: Snapshots | None = None
+    key: Sequence[str] | None = None
+    sets: bool = False
+    functions: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        """Lists and tuples compare equal, so that a saved step is not taken for an edit."""
+        key = [self.key] if isinstance(self.key, str) else self.key
+        object.__setattr__(self, "key", None if key is None else tuple(key))
+        object.__setattr__(self, "watermarks", tuple(self.watermarks))
+
+    @classmethod
+    def from_text(cls, sql: str, params: Mapping[str, Value] | None = None) -> "Step":
+        """A step whose declarations are comments in its SQL, each on a line of its own. Other comments are ignored.
+
+        They are ``-- @watermark [view.]column delay``, ``-- @snapshots key [size]``, ``-- @key [column ...]``,
+        ``-- @sets`` and ``-- @function name module:attribute``.
+        """
+        step = cls(sql, params or {})
+        for kind, rest in _DECLARATION.findall(sql or ""):
+            match [kind, *rest.replace(",", " ").split()]:
+                case ["watermark", qualified, *delay]:
+                    view, _, column = qualified.rpartition(".")
+                    mark = Watermark(column, " ".join(delay), view or None)
+                    step = replace(step, watermarks=[*step.watermarks, mark])
+                case ["snapshots", key, *size]:
+                    step = replace(step, snapshots=Snapshots(key, *size[:1]))
+                case ["key", *columns]:
+                    step = replace(step, key=columns)
+                case ["sets"]:
+                    step = replace(step, sets=True)
+                case ["function", name, reference]:
+                    step = replace(step, functions={**step.functions, name: reference})
+        return step
+
+    def to_json(self) -> dict:
+        """The step as plain values."""
+        return asdict(replace(self, params=dict(self.params), functions=dict(self.functions)))
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "Step":
+        """The step that :meth:`to_json` was called on."""
+        snapshots = saved.get("snapshots") and Snapshots(**saved["snapshots"])
+        watermarks = [Watermark(**mark) for mark in saved.get("watermarks", ())]
+        return cls(**saved | {"snapshots": snapshots, "watermarks": watermarks})
+
+    def edited(self, edit: "Step | str | None", params: Mapping[str, Value]) -> "Step":
+        """This step after an edit. Values that it does not name stay, as do the declarations if text brings none."""
+        step = edit if isinstance(edit, Step) else self if edit is None else Step.from_text(edit)
+        if isinstance(edit, str) and step == Step(edit):
+            step = replace(self, sql=edit)
+        return replace(step, params={**self.params, **step.params, **params})
+
+    def uncommented(self) -> str:
+        """The SQL without its comments."""
+        return _TEXT_OR_COMMENT.sub(lambda found: found[1] or " ", self.sql)
+
+    def names(self) -> set[str]:
+        """Every name and keyword in the SQL, in lower case."""
+        found = re.findall(r"`((?:[^`]|``)+)`|\b([^\W\d]\w*)", _TEXT_OR_COMMENT.sub(" ", self.sql))
+        return {(quoted.replace("``", "`") or plain).lower() for quoted, plain in found}
 
 
 def as_steps(steps: Sequence[Step | str]) -> list[Step]:
-    """Check that there are steps and that each has SQL; plain text stands for a step without parameters."""
+    """Check that there are steps and that each has SQL; plain text stands for :meth:`Step.from_text`."""
     if not steps:
         raise ValueError("a chain needs at least one step")
-    chain = [step if isinstance(step, Step) else Step(step) for step in steps]
+    chain = [step if isinstance(step, Step) else Step.from_text(step) for step in steps]
     for number, step in enumerate(chain, 1):
         if not (step.sql or "").strip():
             raise StepRefused(number, "it has no SQL")
@@ -69,28 +167,56 @@ def with_fix_time(records: DataFrame) -> DataFrame:
     return records.withColumn("datahora", epoch_ms_to_timestamp("datahora"))
 
 
+@dataclass(frozen=True)
+class Binding:
+    """A step at its place in a chain, with ``values`` that override its own parameters."""
+
+    number: int
+    step: Step
+    values: Mapping[str, Value] = field(default_factory=dict)
+    view_prefix: str = VIEW_PREFIX
+
+    @property
+    def view(self) -> str:
+        """The name of the step's own input."""
+        return f"{self.view_prefix}{self.number}"
+
+    def __call__(self, views: Mapping[str, DataFrame], sql: str | None = None) -> DataFrame:
+        """The result of the step's SQL, or of other SQL with the step's values and functions, over these views.
+
+        Only queries are accepted: ``spark.sql`` would run a command such as ``DROP TABLE`` on the spot, while
+        ``DESCRIBE QUERY`` fails to parse it.
+        """
+        views, sql, values = dict(views), sql or self.step.sql, {**self.step.params, **self.values}
+        spark = next(iter(views.values())).sparkSession
+        with _BINDING, ExitStack() as bound:
+            try:
+                for mark in self.step.watermarks:
+                    if (view := mark.view or self.view) not in views:
+                        raise StepRefused(self.number, f"it has no input {view} to put a watermark on")
+                    views[view] = views[view].withWatermark(mark.column, mark.delay)
+                for view, rows in views.items():
+                    rows.createTempView(view)
+                    bound.callback(rows.sparkSession.catalog.dropTempView, view)
+                for name, reference in self.step.functions.items():
+                    bound.enter_context(registered(spark, name, reference))
+                spark.sql(f"DESCRIBE QUERY {sql}", args=values)
+                return spark.sql(sql, args=values)
+            except (PySparkException, FunctionRefused) as error:
+                raise StepRefused(self.number, error) from error
+
+
 def apply_step(
     inputs: Sequence[DataFrame],
     step: Step,
     params: Mapping[str, Value] | None = None,
     view_prefix: str = VIEW_PREFIX,
 ) -> DataFrame:
-    """The result of a step, given the inputs of all steps up to it, in batch or as streams.
-
-    ``params`` override the step's own. Only queries are accepted: ``spark.sql`` would run a command
-    such as ``DROP TABLE`` on the spot, while ``DESCRIBE QUERY`` fails to parse it.
-    """
-    spark = inputs[-1].sparkSession
-    values = {**step.params, **(params or {})}
-    with _BINDING, ExitStack() as views:
-        try:
-            for number, rows in enumerate(inputs, 1):
-                rows.createTempView(f"{view_prefix}{number}")
-                views.callback(spark.catalog.dropTempView, f"{view_prefix}{number}")
-            spark.sql(f"DESCRIBE QUERY {step.sql}", args=values)
-            return spark.sql(step.sql, args=values)
-        except PySparkException as error:
-            raise StepRefused(len(inputs), error) from error
+    """The result of a step, given the inputs of all steps up to it, in batch or as streams."""
+    if step.snapshots or step.sets:
+        raise StepRefused(len(inputs), "a step over snapshots or sets runs only in a workflow")
+    views = {f"{view_prefix}{number}": rows for number, rows in enumerate(inputs, 1)}
+    return Binding(len(inputs), step, params or {}, view_prefix)(views)
 
 
 def run_chain(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from steerline.storage.folders import Location
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # By default Spark's file source skips files a week older than the newest it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
@@ -25,7 +25,7 @@ def _load(spark: SparkSession, reader, folder: str, pattern: str, feed_id: int |
     if not Location(spark, folder).exists():
         raise FileNotFoundError(f"the input folder {folder} does not exist")
     path = str(folder) if feed_id is not None else f"{folder}/[0-9]*"
-    listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("pathGlobFilter", pattern).load(path)
+    listing = reader.format("binaryFile").schema(LISTING_SCHEMA).option("pathGlobFilter", pattern).load(path)
     return _as_file_rows(listing, feed_id)
 
 
@@ -50,7 +50,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*", feed_id: in
 
 def read_listed_files(spark: SparkSession, paths: list[str], feed_id: int = 0) -> DataFrame:
     """Just these files, as one feed's."""
-    return _as_file_rows(spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(paths), feed_id)
+    return _as_file_rows(spark.read.format("binaryFile").schema(LISTING_SCHEMA).load(paths), feed_id)
 
 
 def stream_files(

@@ -207,6 +207,13 @@ def open_records(files: DataFrame) -> DataFrame:
     )
 
 
+def key_counts(files: DataFrame) -> DataFrame:
+    """Each ``key`` of any record, with the number of files that have it, ``n_files``."""
+    keys = F.array_distinct(F.flatten(F.transform(F.array_compact("records"), F.map_keys)))
+    found = _parse(files.select("body"), "map<string, string>").select(F.explode(keys).alias("key"))
+    return found.groupBy("key").agg(F.count("*").alias("n_files"))
+
+
 def record_keys(files: DataFrame) -> DataFrame:
     """Per feed and key found in its records, how often it occurs and how often it is null.
 

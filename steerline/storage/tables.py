@@ -1,7 +1,7 @@
 """Two ways to store a result in plain files so that a repeated or broken write does no harm.
 
 Spark's file sink can only append, and ``mode("overwrite")`` deletes the old rows before the new
-ones are safe. Both tables here write to a fresh folder and then publish it with one rename.
+ones are safe. Both tables here write fresh files and then publish them with one rename.
 """
 
 import time
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from steerline.storage import csv_format
 from steerline.storage.folders import CommitLog, Location, NewFolder
+from steerline.storage.sink_log import commit_batch, prepare_output
 
 _WHOLE_TABLE = ""
 _MAX_WRITES_PER_PARTITION = 32
@@ -28,12 +29,9 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def _write(rows: DataFrame, folder: NewFolder, partition_by: Sequence[str], file_format: str, rebalance: bool) -> None:
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The rebalance makes few, full files per partition, and splits a hot one over many tasks."""
-    if partition_by and rebalance:
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("append").format(file_format).options(**csv_format.write_options(file_format))
-    writer.partitionBy(*partition_by).save(folder.path)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 class VersionedTable:
@@ -114,16 +112,19 @@ class VersionedTable:
         """As :meth:`read`, but a table that does not exist yet is empty, with the columns of ``rows``."""
         return self.read(partitions) if self.exists() else _no_rows(self.spark, rows.schema)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> list[str]:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> list[str]:
         """Add rows and return the partitions that got some, also when the latest batch is repeated.
 
-        A partition that has been added to many times is rewritten into full files.
+        A partition that has been added to many times is rewritten into full files, through ``combine`` if given.
         """
         self.replace(rows, partitions=(), batch_id=batch_id)
         head = self._head()
         scattered = [key for key in head["written"] if len(head["writes"][key]) > _MAX_WRITES_PER_PARTITION]
         if scattered:
-            self._commit(self.read(scattered), scattered, written=head["written"])
+            stored = self.read(scattered)
+            self._commit(combine(stored) if combine else stored, scattered, written=head["written"])
         return head["written"]
 
     def replace(
@@ -158,7 +159,8 @@ class VersionedTable:
         head = self._head()
         folder = NewFolder(self._data, "write_id=")
         few = bool(dropped) and len(dropped) <= _FEW_PARTITIONS
-        _write(rows, folder, self.partition_by, "parquet", self.rebalance and not few)
+        arranged = _gathered(rows, self.partition_by) if self.rebalance and not few else rows
+        arranged.write.mode("append").partitionBy(*self.partition_by).parquet(folder.path)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder.path))
 
@@ -217,8 +219,8 @@ class PatchableTable(VersionedTable):
         return rows.withColumns({"_is_mark": F.lit(is_mark), "_patch": F.lit(patch).cast("bigint")})
 
 
-class BatchFolders:
-    """An append-only output with one folder per micro-batch, which another stream can follow."""
+class AppendedTable:
+    """An output that grows by micro-batches. Another stream can follow its log, and then lists no folder."""
 
     def __init__(
         self,
@@ -232,30 +234,25 @@ class BatchFolders:
         self.schema = schema
         self.file_format = file_format
         self.partition_by = tuple(partition_by)
-        self._drafts = Location(spark, f"{path}/drafts")
-        self._data = Location(spark, f"{path}/data").make_folder()
+        self._path = f"{path}/data"
+        prepare_output(spark, self._path)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows, unless an earlier attempt did."""
-        target = self._data / f"batch_id={batch_id}"
-        if not target.exists():
-            draft = NewFolder(self._drafts)
-            _write(rows.select(*self.schema.names), draft, self.partition_by, self.file_format, rebalance=True)
-            draft.publish_as(target)
+        """Add a micro-batch's rows, unless an earlier attempt did. No batch may be left out."""
+        arranged = _gathered(rows.select(*self.schema.names), self.partition_by)
+        commit_batch(arranged, self._path, batch_id, self.file_format, partition_by=self.partition_by)
 
     def read(self) -> DataFrame:
-        """All published rows."""
-        return self._load(self.spark.read)
+        """All published rows. Spark finds the partition columns in the paths, if there are any yet."""
+        found = self._load(self.spark.read)
+        columns = ((F.col(field.name) if field.name in found.columns else F.lit(None), field) for field in self.schema)
+        return found.select(*(column.cast(field.dataType).alias(field.name) for column, field in columns))
 
     def stream(self, **options: str) -> DataFrame:
-        """The published rows as a stream."""
-        return self._load(self.spark.readStream.options(**options))
-
-    def _load(self, reader) -> DataFrame:
-        """Partition columns come last, where a streaming scan puts them whatever the schema says."""
-        in_files = [field for field in self.schema if field.name not in self.partition_by]
-        layout = StructType(in_files).add("batch_id", "long")
-        for name in self.partition_by:
-            layout.add(self.schema[name])
+        """The published rows as a stream, which must be told the partition columns and puts them last."""
+        return self._load(self.spark.readStream.options(**options), *self.partition_by).select(*self.schema.names)
+
+    def _load(self, reader, *in_paths: str) -> DataFrame:
+        in_files = [name for name in self.schema.names if name not in self.partition_by]
         reader = reader.format(self.file_format).options(**csv_format.read_options(self.file_format))
-        return reader.schema(layout).load(self._data.path).select(*self.schema.names)
+        return reader.schema(StructType([self.schema[name] for name in (*in_files, *in_paths)])).load(self._path)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from steerline.functions.clock import MINUTE, period_no
 from steerline.storage.folders import materialize
-from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.storage.tables import AppendedTable, VersionedTable
 from steerline.streaming.job import DEFAULT_INTERVAL, StreamJob
 
 _ALARMS = "feed_id bigint, silent_since timestamp, serving_since timestamp, last_good timestamp, n_snapshots bigint"
@@ -28,7 +28,7 @@ class FeedAlarms(StreamJob):
         super().__init__(spark, root)
         self.silent_minutes = silent_minutes
         self.grace_minutes = grace_minutes
-        self.alarms = BatchFolders(spark, f"{root}/alarms", StructType.fromDDL(_ALARMS))
+        self.alarms = AppendedTable(spark, f"{root}/alarms", StructType.fromDDL(_ALARMS))
         self.stretches = VersionedTable(spark, f"{root}/stretches")
         self.feeds = VersionedTable(spark, f"{root}/feeds")
 

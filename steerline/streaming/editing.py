@@ -43,8 +43,7 @@ class StepFolderEditor:
         for number, step in enumerate(steps, 1):
             seen, running = self._seen[number], self.workflow.steps[number - 1]
             self._seen[number] = step
-            sql = running.sql if step.sql == seen.sql else step.sql
-            edited = Step(sql, {**running.params, **step.params})
+            edited = running.edited(None if step.sql == seen.sql else step, step.params)
             if step != seen and edited != running:
                 edits.append(Edit(number, edited, self._swap(number, edited)))
         return edits
@@ -64,7 +63,7 @@ class StepFolderEditor:
 
     def _swap(self, number: int, step: Step) -> str | None:
         try:
-            self.workflow.swap(number, step.sql, **step.params)
+            self.workflow.swap(number, step)
         except StepRefused as refusal:
             _logger.warning("%s; the old SQL keeps running", refusal)
             return str(refusal)

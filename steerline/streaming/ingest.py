@@ -17,7 +17,7 @@ from steerline.sources import csv_snapshots, json_snapshots
 from steerline.sources.folders import admission_options
 from steerline.storage.csv_format import MILLISECOND_TIMES
 from steerline.storage.folders import CommitLog, Location, materialize
-from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.storage.tables import AppendedTable, VersionedTable
 from steerline.streaming.job import DEFAULT_INTERVAL, FileSink, StreamJob
 from steerline.streaming.workflow import Options, Workflow
 
@@ -124,9 +124,9 @@ class SnapshotConverter(ConsumeOnce):
         super().__init__(spark, root)
         records = f"feed_id bigint, name_day string, csv_name string, file_id bigint, record_no int, {POSITION_DDL}"
         layout = ["name_day", *(["feed_id", "csv_name"] if file_per_snapshot else [])]
-        self.converted = BatchFolders(spark, f"{root}/csv", StructType.fromDDL(records), "csv", layout)
+        self.converted = AppendedTable(spark, f"{root}/csv", StructType.fromDDL(records), "csv", layout)
         broken = StructType.fromDDL("file_id bigint, feed_id bigint, file_name string, body string")
-        self.broken = BatchFolders(spark, f"{root}/broken", broken)
+        self.broken = AppendedTable(spark, f"{root}/broken", broken)
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
         documents = json_snapshots.parse_documents(files.drop("modified_at"))
@@ -199,7 +199,7 @@ class FileBatches(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.batches = BatchFolders(spark, f"{root}/batches", StructType.fromDDL(_BATCHES))
+        self.batches = AppendedTable(spark, f"{root}/batches", StructType.fromDDL(_BATCHES))
         self.totals = VersionedTable(spark, f"{root}/totals")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from steerline.sources.inbox import Inbox
 from steerline.storage import csv_format
 from steerline.storage.folders import Location, scratch_scope
+from steerline.storage.sink_log import commit_batch
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -26,6 +27,7 @@ class FileSink:
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", options: dict | None = None):
         self.spark = spark
+        self.root = root
         self.path = f"{root}/data"
         self.checkpoint = f"{root}/checkpoint"
         self.file_format = file_format
@@ -53,10 +55,18 @@ class FileSink:
         )
         return triggered(writer, interval).start(self.path)
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit rows that were computed in batch as this micro-batch, unless an earlier attempt did."""
+        commit_batch(rows, self.path, batch_id, self.file_format, self.options)
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The committed rows. Stray files in the folder are not read."""
         return self._load(self.spark.read, schema)
 
+    def read_by_header(self) -> DataFrame:
+        """The committed rows of a CSV output as text, under the names in its header."""
+        return self.spark.read.options(**csv_format.READ_OPTIONS).csv(self.path)
+
     def stream(self, schema: StructType | str, **options: str) -> DataFrame:
         """The committed rows as a stream; start it after the query that writes them."""
         return self._load(self.spark.readStream.options(**options), schema)

@@ -3,17 +3,27 @@
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from steerline.plans.steps import Step, with_fix_time
+from steerline.plans.steps import Step, as_steps, with_fix_time
 from steerline.schema import POSITION_DDL, POSITION_FIELDS
 from steerline.sources import csv_snapshots, json_snapshots
 from steerline.sources.folders import admission_options
-from steerline.storage.tables import BatchFolders
+from steerline.sources.open_csv import OpenCsv
+from steerline.storage.folders import CommitLog, Location
+from steerline.storage.tables import AppendedTable
 from steerline.streaming.ingest import ConsumeOnce
-from steerline.streaming.workflow import Options, Workflow
+from steerline.streaming.workflow import Options, Workflow, saved_steps
+
+# At most so many keys of a JSON feed become columns at a time.
+_KEY_COLUMNS = 64
+
+
+def _names_in(spark: SparkSession, root: str, steps: Sequence[Step | str] | None) -> set[str]:
+    """What the steps, or else the saved ones, may mean a column by, in lower case."""
+    return set().union(*(step.names() for step in (as_steps(steps) if steps else saved_steps(spark, root))))
 
 
 class _RecordFeed(ConsumeOnce):
@@ -23,7 +33,7 @@ class _RecordFeed(ConsumeOnce):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.records = BatchFolders(spark, f"{root}/records", StructType.fromDDL(self.schema))
+        self.records = AppendedTable(spark, f"{root}/records", StructType.fromDDL(self.schema))
 
     @abstractmethod
     def parse(self, files: DataFrame) -> DataFrame:
@@ -36,12 +46,15 @@ class _RecordFeed(ConsumeOnce):
         return self.records.read()
 
     @classmethod
-    def workflow(cls, files: DataFrame, steps: Sequence[Step | str] | None, root: str, options: Options) -> Workflow:
-        """A workflow whose first step follows such a feed."""
+    def workflow(
+        cls, files: DataFrame, steps: Sequence[Step | str] | None, root: str, options: Options, *added: Column
+    ) -> Workflow:
+        """A workflow whose first step follows such a feed, with some ``added`` columns."""
         if files is None or not files.isStreaming:
             raise ValueError("a workflow needs a streaming source")
         feed = cls(files.sparkSession, f"{root}/conversion")
-        source = with_fix_time(feed.records.stream(**admission_options(1 if options.single_file else None)))
+        records = feed.records.stream(**admission_options(1 if options.single_file else None))
+        source = with_fix_time(records).select("*", *added)
         return Workflow(source, steps, root, options, upstream=[lambda interval: feed.start(files, interval)])
 
 
@@ -68,15 +81,35 @@ class _BothFormats(_RecordFeed):
         return records("json", json_snapshots.json_records).unionByName(records("csv", csv_snapshots.csv_records))
 
 
+def _key_columns(present: DataFrame, root: str, named: set[str]) -> list[str]:
+    """The keys that are columns: at first the most common, and later also any that a step has come to name."""
+    log = CommitLog(Location(present.sparkSession, f"{root}/key-columns"))
+    saved, is_named = log.latest(), F.lower("key").isin(*named)
+    found = json_snapshots.key_counts(present).where(is_named | F.lit(saved is None))
+    fixed = {"", *StructType.fromDDL(_OpenJson.schema).names}
+    by_name = {key.lower(): key for key in (saved or {"keys": ()})["keys"]}
+    for key, _ in found.orderBy(is_named.desc(), F.desc("n_files"), "key").take(len(fixed) + _KEY_COLUMNS):
+        by_name.setdefault(key.lower(), key)
+    keys = [key for name, key in by_name.items() if name not in fixed]
+    log.commit({"keys": keys})
+    return keys
+
+
 def open_json_workflow(
-    files: DataFrame, steps: Sequence[Step | str] | None, root: str, options: Options = Options()
+    files: DataFrame,
+    steps: Sequence[Step | str] | None,
+    root: str,
+    options: Options = Options(),
+    present: DataFrame | None = None,
 ) -> Workflow:
     """A workflow over JSON snapshots that loses no key, whenever a feed starts to send it.
 
     The first step sees ``feed_id``, ``file_id``, ``record_no``, the position fields and ``extra``, a map of
-    all other keys that have a value: ``extra['ignicao']``. A new key therefore changes no schema.
+    all other keys that have a value: ``extra['ignicao']``. A new key therefore changes no schema. The keys of
+    the files ``present`` at the first start are text columns too, so a step may simply say ``ignicao``.
     """
-    return _OpenJson.workflow(files, steps, root, options)
+    keys = [] if present is None else _key_columns(present, root, _names_in(present.sparkSession, root, steps))
+    return _OpenJson.workflow(files, steps, root, options, *(F.col("extra")[key].alias(key) for key in keys))
 
 
 def mixed_workflow(
@@ -97,14 +130,17 @@ def inferred_csv_workflow(
     root: str,
     options: Options = Options(),
     expected: Sequence[str] = (),
+    dialect: OpenCsv = OpenCsv(),
 ) -> Workflow:
     """A workflow over a stream of CSV snapshots, with the columns and types found in the files ``present`` now.
 
-    The first step sees ``feed_id``, ``file_id``, ``line_no`` and every column of any header. The position fields
-    and the ``expected`` columns are there even before a feed sends them. Later files are read under the
-    same schema; opening the root again infers it anew and, if it has changed, replays the steps.
+    The first step sees ``feed_id``, ``file_id``, ``modified_at``, ``line_no`` and the headers' columns: all that a
+    step names, and others as the ``dialect`` allows. The position fields and the ``expected`` columns are there
+    even before a feed sends them. Later files are read under the same schema; opening the root again infers it
+    anew and, if it has changed, replays the steps.
     """
-    types = dict.fromkeys((*POSITION_FIELDS, *expected), "string") | csv_snapshots.column_types(present)
-    types |= {"codigo": "string", "linha": "string", "datahora": "epoch"}
-    source = with_fix_time(csv_snapshots.typed_records(files.select("feed_id", "file_id", "body"), types))
+    known = dict.fromkeys((*POSITION_FIELDS, *expected), "string")
+    wanted = set(map(str.lower, known)) | _names_in(files.sparkSession, root, steps)
+    types = known | dialect.column_types(present, wanted) | {"datahora": "epoch"}
+    source = with_fix_time(dialect.records(files.select("feed_id", "file_id", "modified_at", "body"), types))
     return Workflow(source, steps, root, options)

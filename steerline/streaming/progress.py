@@ -30,6 +30,7 @@ class ProgressLog(StreamingQueryListener):
         self.spark = spark
         self._folder = Location(spark, path).make_folder()
         self._steps: dict[str, dict] = {}
+        self._given_out: dict[tuple[str, int], int] = {}
         self._listening = False
 
     def listen(self) -> None:
@@ -47,6 +48,10 @@ class ProgressLog(StreamingQueryListener):
         """Record the batches of the query with this name."""
         self._steps[query_name] = {"step_no": step_no, "generation": generation}
 
+    def note_output(self, query_name: str, batch_id: int, rows: int) -> None:
+        """Give the rows out of a batch whose result is computed outside its streaming plan."""
+        self._given_out[query_name, batch_id] = rows
+
     def catch_up(self, query: StreamingQuery) -> None:
         """Record a query's latest batches now; listeners only hear of them a moment later."""
         for progress in query.recentProgress:
@@ -64,12 +69,14 @@ class ProgressLog(StreamingQueryListener):
         entry = self._folder / f"step{step['step_no']}-g{step['generation']}-batch{progress.batchId}.json"
         seen = progress.observedMetrics
         counts = {name: int(seen[name]["n"]) if name in seen else 0 for name in (ROWS_IN, ROWS_OUT)}
+        counts[ROWS_OUT] = self._given_out.get((progress.name, progress.batchId), counts[ROWS_OUT])
         record = {**step, **counts, "batch_no": progress.batchId, "duration_ms": progress.batchDuration}
         if ROWS_IN in seen and seen[ROWS_IN]["last_us"] is not None:
             record["last_us"] = int(seen[ROWS_IN]["last_us"])
         if not entry.exists():
             with suppress(FileExistsError):
                 entry.publish_text(json.dumps(record))
+        self._given_out.pop((progress.name, progress.batchId), None)
 
     def onQueryProgress(self, event) -> None:
         self._record(event.progress)

@@ -12,7 +12,7 @@ from steerline.schema import DEFAULT_LINE, MAP_FIELDS
 from steerline.sources.archive import SCHEMAS
 from steerline.sources.inbox import Inbox
 from steerline.storage.folders import materialize
-from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.storage.tables import AppendedTable, VersionedTable
 from steerline.streaming.job import StreamJob
 
 _STEERED = (
@@ -36,7 +36,7 @@ class SteeredFilter(StreamJob):
         super().__init__(spark, root)
         self.default_line = default_line
         self.choices = Inbox(spark, f"{root}/choices", SCHEMAS["line_choices"])
-        self.output = BatchFolders(spark, f"{root}/output", StructType.fromDDL(_STEERED))
+        self.output = AppendedTable(spark, f"{root}/output", StructType.fromDDL(_STEERED))
 
     def choose(self, feed_id: int, line: str, at: datetime | None = None) -> None:
         """Keep another line in a feed from a moment on, by default now. The line is a value, never SQL."""
@@ -77,7 +77,7 @@ class ChoiceMatches(StreamJob):
             raise ValueError("a period must be at least as long as the distance of a match")
         self.within_s = within_s
         self.period_s = period_s
-        self.matches = BatchFolders(spark, f"{root}/matches", StructType.fromDDL(_MATCHES))
+        self.matches = AppendedTable(spark, f"{root}/matches", StructType.fromDDL(_MATCHES))
         self.seen = VersionedTable(spark, f"{root}/seen", ["period", "side"], rebalance=False)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

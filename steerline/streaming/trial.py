@@ -1,60 +1,79 @@
-"""Trying steps on empty streams, to learn whether they can run before anything real is touched."""
+"""Trying steps and edits on empty streams, to learn whether they can run before anything real is touched."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from steerline.plans.steps import StepRefused
+from steerline.plans.steps import Binding, StepRefused
 from steerline.storage.folders import Location, scratch_folder, scratch_scope
 from steerline.streaming.job import FileSink
+from steerline.streaming.kinds import kind_of
+from steerline.streaming.kinds.base import Deployment, Footprint
+from steerline.streaming.kinds.revising import ROW_BY_ROW
 
 
-@dataclass(frozen=True)
-class Footprint:
-    """What a step's saved progress and stored output depend on."""
+@contextmanager
+def _refusing(number: int) -> Iterator[None]:
+    try:
+        yield
+    except PySparkException as error:
+        raise StepRefused(number, error) from error
 
-    schema: StructType
-    reads: Sequence[int]
-    keeps_state: bool
+
+def _as_stored(schema: StructType) -> StructType:
+    """Without the marks by which Spark knows watermarks and windows, which hold only within one query."""
+    stored = StructType()
+    for field in schema:
+        stored.add(field.name, field.dataType)
+    return stored
 
 
 @scratch_scope()
 def try_steps(
-    spark: SparkSession,
-    input_schemas: Sequence[StructType],
-    formats: Sequence[str],
-    bind: Callable[[list[DataFrame]], DataFrame],
+    spark: SparkSession, schemas: Mapping[str, StructType], bindings: Sequence[Binding], formats: Sequence[str]
 ) -> list[Footprint]:
-    """Run one empty micro-batch through consecutive steps; raise :class:`StepRefused` if one fails.
+    """Rehearse consecutive steps, side by side; raise :class:`StepRefused` if one fails.
 
-    ``input_schemas`` are those of all steps up to the first one tried, ``formats`` has the output
-    format of each step tried, and ``bind`` gives a step's result from the inputs up to it.
+    ``schemas`` are those of the views that the first one is offered, and ``formats`` those that the steps write.
     """
     folder = Location(spark, scratch_folder(spark, "trial"))
 
-    def empty_input(number: int, schema: StructType) -> DataFrame:
-        (folder / f"input-{number}/rows.json").publish_text("\n")
-        return spark.readStream.schema(schema).json(f"{folder.path}/input-{number}")
-
-    inputs = [empty_input(number, schema) for number, schema in enumerate(input_schemas, 1)]
-    trials, footprints = [], []
-    with ExitStack() as running:
-        try:
-            for number, file_format in enumerate(formats, len(inputs)):
-                rows = bind(inputs)
-                query = FileSink(spark, f"{folder.path}/step-{number}", file_format).start(rows, interval=None)
-                running.callback(query.stop)
-                trials.append((number, rows.schema, query))
-                inputs.append(empty_input(number + 1, rows.schema))
-            for number, schema, query in trials:
-                query.awaitTermination()
-                progress = query.lastProgress
-                reads = [int(source.description.rpartition("/input-")[2].rstrip("]")) for source in progress.sources]
-                footprints.append(Footprint(schema, reads, bool(progress.stateOperators)))
-        except PySparkException as error:
-            raise StepRefused(number, error) from error
-    return footprints
+    def empty_input(view: str, schema: StructType) -> DataFrame:
+        (folder / f"views/{view}/rows.json").publish_text("\n")
+        return spark.readStream.schema(schema).json(f"{folder.path}/views/{view}")
+
+    views, trials = {view: empty_input(view, schema) for view, schema in schemas.items()}, []
+    with ThreadPoolExecutor() as pool:
+        for binding, file_format in zip(bindings, formats):
+            sink = FileSink(spark, f"{folder.path}/step-{binding.number}", file_format)
+            step = kind_of(binding, {view: rows.schema for view, rows in views.items()})(binding, Deployment(sink))
+            with _refusing(binding.number):
+                schema = _as_stored(step.output_schema(views))
+                following = f"{binding.view_prefix}{binding.number + 1}"
+                trials.append((schema, pool.submit(_refusing(binding.number)(step.rehearse), views)))
+                views = views | {following: empty_input(following, schema)}
+    return [replace(trial.result(), schema=schema) for schema, trial in trials]
+
+
+def swap_objection(old: Footprint, new: Footprint, saved_state: str | None, same_sql: bool) -> str | None:
+    """Why an edited step cannot go on from the progress, state and output of the old one, if it cannot."""
+    if new.schema.simpleString() != old.schema.simpleString():
+        return f"its output columns would change from {old.schema.simpleString()} to {new.schema.simpleString()}"
+    if list(new.reads) != list(old.reads):
+        return "it would read other inputs than its saved progress covers"
+    if new.method != old.method:
+        return f"its saved progress is that of {old.method}, not of {new.method}"
+    if new.method == ROW_BY_ROW:
+        return "without a key it could no longer withdraw the rows that it has passed on"
+    if new.state != saved_state:
+        return f"its saved state, {saved_state or 'none'}, does not fit the state it needs, {new.state or 'none'}"
+    if new.windows != old.windows:
+        return f"its saved state has the windows {old.windows}, not {new.windows}"
+    if (old.keeps_state or new.keeps_state) and not (new.state or same_sql):
+        return "only the state of aggregations carries over to other SQL"
+    return None

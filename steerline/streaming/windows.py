@@ -8,7 +8,7 @@ from steerline.functions import checks
 from steerline.functions.clock import HOUR, MINUTE, period_no, period_start
 from steerline.sources.archive import SCHEMAS
 from steerline.storage.folders import materialize
-from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.storage.tables import AppendedTable, VersionedTable
 from steerline.streaming.job import StreamJob
 
 # A record counts if its fix is at most this far from its poll.
@@ -27,7 +27,7 @@ class LineWindows(StreamJob):
         self.period_s = period_s
         self.sightings = VersionedTable(spark, f"{root}/sightings", ["period"], rebalance=False)
         self.windows = VersionedTable(spark, f"{root}/windows", ["period"])
-        self.set_aside = BatchFolders(spark, f"{root}/set-aside", StructType.fromDDL(SCHEMAS["bus_positions"]))
+        self.set_aside = AppendedTable(spark, f"{root}/set-aside", StructType.fromDDL(SCHEMAS["bus_positions"]))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         on_time = F.coalesce(checks.is_timely(ON_TIME_S), F.lit(False))

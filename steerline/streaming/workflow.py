@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from steerline.plans.steps import VIEW_PREFIX, Step, StepRefused, Value, apply_step, as_steps
+from steerline.plans.steps import VIEW_PREFIX, Binding, Step, StepRefused, Value, as_steps
 from steerline.sources.folders import admission_options
+from steerline.sources.inference import Inference, as_schema, text_schema, with_types
 from steerline.storage.folders import CommitLog, Location
+from steerline.streaming import changes, state
 from steerline.streaming.job import DEFAULT_INTERVAL, FileSink
-from steerline.streaming.progress import ROWS_IN, ROWS_OUT, ProgressLog, counted
-from steerline.streaming.trial import Footprint, try_steps
+from steerline.streaming.kinds import kind_of, watermarked
+from steerline.streaming.kinds.base import Deployment, Footprint
+from steerline.streaming.progress import ROWS_IN, ProgressLog, counted
+from steerline.streaming.trial import swap_objection, try_steps
 
 StartQuery = Callable[[str | None], StreamingQuery]
 
@@ -25,6 +29,12 @@ class Options:
     Steps hand over through Parquet, which keeps types and prunes columns; only the last one writes
     ``output_format``. With ``single_file`` every batch is one file and passes each later step alone.
     ``track_progress`` counts rows in and out, which keeps filters from being pushed into the scan.
+
+    With a ``csv_handoff`` the steps share nothing but CSV files. When a step first starts, it takes the names and
+    types of its input from all files committed by then, and it keeps them for later ones.
+
+    ``buckets`` is the number of parts in which a step with a key stores its rows; a batch reads only those that
+    hold its keys. A workflow keeps the number that it was first opened with.
     """
 
     name: str = "workflow"
@@ -33,6 +43,8 @@ class Options:
     output_options: Mapping[str, str] = field(default_factory=dict)
     single_file: bool = False
     track_progress: bool = False
+    csv_handoff: Inference | None = None
+    buckets: int = 8
 
 
 @dataclass(frozen=True)
@@ -43,20 +55,28 @@ class _Stage:
     footprint: Footprint
     generation: int = 0
     output_generation: int = 0
+    input_types: Mapping[str, str] | None = None
 
     def to_json(self) -> dict:
         footprint = vars(self.footprint) | {"schema": self.footprint.schema.jsonValue()}
-        return vars(self) | {"step": {"sql": self.step.sql, "params": dict(self.step.params)}, "footprint": footprint}
+        return vars(self) | {"step": self.step.to_json(), "footprint": footprint}
 
     @classmethod
-    def from_json(cls, saved: dict) -> "_Stage":
-        footprint = saved["footprint"] | {"schema": StructType.fromJson(saved["footprint"]["schema"])}
-        return cls(**saved | {"step": Step(**saved["step"]), "footprint": Footprint(**footprint)})
+    def from_json(cls, saved: dict, view_prefix: str) -> "_Stage":
+        reads = [f"{view_prefix}{view}" if isinstance(view, int) else view for view in saved["footprint"]["reads"]]
+        footprint = saved["footprint"] | {"schema": StructType.fromJson(saved["footprint"]["schema"]), "reads": reads}
+        return cls(**saved | {"step": Step.from_json(saved["step"]), "footprint": Footprint(**footprint)})
+
+
+def saved_steps(spark: SparkSession, root: str) -> list[Step]:
+    """The steps in force at a root; none if no workflow has been opened there."""
+    saved = CommitLog(Location(spark, f"{root}/definition")).latest() or {"stages": []}
+    return [Step.from_json(stage["step"]) for stage in saved["stages"]]
 
 
 def unless_saved(spark: SparkSession, root: str, steps: Sequence[Step | str]) -> Sequence[Step | str] | None:
     """The steps to open a workflow with: these the first time, and after that the saved ones with their edits."""
-    return None if CommitLog(Location(spark, f"{root}/definition")).latest() else steps
+    return None if saved_steps(spark, root) else steps
 
 
 class Workflow:
@@ -68,6 +88,7 @@ class Workflow:
     ``:generation``, which every edit raises, and ``:run_no``, which counts the openings from 1.
 
     ``upstream`` starts queries that feed or accompany the source; they run before the first step.
+    ``sources`` are further streams, which every step may read under their names.
     If the source has other columns than at the last opening, all steps are replayed with them.
     """
 
@@ -78,13 +99,15 @@ class Workflow:
         root: str,
         options: Options = Options(),
         upstream: Sequence[StartQuery] = (),
+        sources: Mapping[str, DataFrame] | None = None,
     ):
-        if source is None or not source.isStreaming:
+        if source is None or not all(rows.isStreaming for rows in (source, *(sources or {}).values())):
             raise ValueError("a workflow needs a streaming source")
         self.spark = source.sparkSession
         self.root = str(root)
         self.options = options
         self._source = source
+        self._sources = dict(sources or {})
         self._upstream = upstream
         self._log = CommitLog(Location(self.spark, f"{root}/definition"))
         self._progress = ProgressLog(self.spark, f"{root}/progress") if options.track_progress else None
@@ -95,7 +118,8 @@ class Workflow:
 
         saved = self._log.latest() or {"run_no": 0, "stages": []}
         self.run_no = saved["run_no"] + 1
-        self._stages = [_Stage.from_json(stage) for stage in saved["stages"]]
+        self._buckets = saved.get("buckets", options.buckets)
+        self._stages = [_Stage.from_json(stage, options.view_prefix) for stage in saved["stages"]]
         if not self._stages:
             chain = as_steps(steps)
             self._save([_Stage(*pair) for pair in zip(chain, self._try(1, chain))])
@@ -170,14 +194,15 @@ class Workflow:
         with self._lock:
             return [error for query in self._all_queries() if (error := query.exception())]
 
-    def swap(self, number: int, sql: str | None = None, /, **params: Value) -> None:
-        """Give a step new SQL or parameter values, from now on; what it wrote before stays.
+    def swap(self, number: int, edit: Step | str | None = None, /, **params: Value) -> None:
+        """Give a step new SQL, functions or parameter values, from now on; what it wrote before stays.
 
         The edit is checked before anything stops. Then this step and the later ones restart from
-        their saved progress, into the same output, while earlier steps keep running.
+        their saved progress, into the same output, while earlier steps keep running. A step that aggregates
+        goes on with its open groups, so the edit must keep their keys, their windows and the kinds of their totals.
         """
         with self._lock:
-            self._swap(number, self._edited(number, sql, params))
+            self._swap(number, self._stage(number).step.edited(edit, params))
 
     def steer(self, line: str) -> None:
         """Change the line that the first step keeps, its parameter ``:line``."""
@@ -195,14 +220,14 @@ class Workflow:
                 if step != self._stage(number).step:
                     self._swap(number, step)
 
-    def replay(self, number: int, sql: str | None = None, /, **params: Value) -> None:
+    def replay(self, number: int, edit: Step | str | None = None, /, **params: Value) -> None:
         """Edit a step and recompute it and the later ones from their very first input.
 
         They get new output and progress folders, which :meth:`output` reads from then on. The old
         ones are left as they are. Unlike a swap, a replay may change the step's columns.
         """
         with self._lock:
-            self.replay_steps(number, [self._edited(number, sql, params), *self.steps[number:]])
+            self.replay_steps(number, [self._stage(number).step.edited(edit, params), *self.steps[number:]])
 
     def replay_steps(self, number: int, steps: Sequence[Step | str]) -> None:
         """As :meth:`replay`, with new definitions for a step and all later ones at once."""
@@ -216,16 +241,39 @@ class Workflow:
             self._restart(number, [_Stage(*pair, generation, generation) for pair in zip(chain, footprints)])
 
     def output(self, number: int | None = None) -> DataFrame:
-        """The committed output of a step, by default the last."""
+        """The committed output of a step, by default the last, without the rows that it has withdrawn."""
+        rows = self.stored(number)
+        return changes.current_rows(rows) if changes.CHANGE in rows.columns else rows
+
+    def stored(self, number: int | None = None) -> DataFrame:
+        """All that a step has committed. If it can withdraw rows, each has its signed ``_change`` and ``_batch``."""
         number = number or len(self._stages)
         return self.sink(number).read(self._stage(number).footprint.schema)
 
+    def late_rows(self, number: int, view: str | None = None) -> DataFrame:
+        """The rows of an input, by default its own, that a step with watermarks left out because they came late.
+
+        ``_batch`` brought the row, and ``_due_at`` is the end of the closed window that it belonged to, or without
+        windows its own time. A row that missed several sliding windows is listed for each.
+        """
+        view = view or f"{self.options.view_prefix}{number}"
+        if not self._stage(number).step.watermarks:
+            raise ValueError(f"step {number} has no watermark, so no row is late for it")
+        return watermarked.late_rows(self.sink(number), view, self._schemas(number)[view])
+
+    def open_groups(self, number: int) -> DataFrame:
+        """The windows that a step has not closed yet, with their running totals, from its saved state."""
+        return state.open_groups(self.spark, self.sink(number).checkpoint)
+
+    def waiting_rows(self, number: int, side: str) -> DataFrame:
+        """The rows that a step keeps for the ``left`` or ``right`` side of its join, from its saved state."""
+        return state.waiting_rows(self.spark, self.sink(number).checkpoint, side)
+
     def sink(self, number: int) -> FileSink:
         """Where a step stores its output and its progress."""
         folder = f"{self.root}/step-{number}/generation-{self._stage(number).output_generation}"
-        if number < len(self._stages):
-            return FileSink(self.spark, folder)
-        return FileSink(self.spark, folder, self.options.output_format, dict(self.options.output_options))
+        is_last = number == len(self._stages)
+        return FileSink(self.spark, folder, self._format(is_last), dict(self.options.output_options) if is_last else {})
 
     def progress(self) -> DataFrame:
         """Rows in and out, duration and, if the input has it, the last ``captured_at`` of every step and batch."""
@@ -254,31 +302,54 @@ class Workflow:
             raise StepRefused(number, f"the steps are numbered 1 to {len(self._stages)}")
         return self._stages[number - 1]
 
-    def _edited(self, number: int, sql: str | None, params: Mapping[str, Value]) -> Step:
-        old = self._stage(number).step
-        return Step(old.sql if sql is None else sql, {**old.params, **params})
+    def _format(self, is_last: bool) -> str:
+        return self.options.output_format if is_last else "csv" if self.options.csv_handoff else "parquet"
 
-    def _bind(self, inputs: list[DataFrame], step: Step, generation: int) -> DataFrame:
-        values = {"generation": generation, "run_no": self.run_no}
-        return apply_step(inputs, step, values, self.options.view_prefix)
+    def _binding(self, number: int, step: Step, generation: int = 0) -> Binding:
+        return Binding(number, step, {"generation": generation, "run_no": self.run_no}, self.options.view_prefix)
 
-    def _try(self, first: int, chain: Sequence[Step]) -> list[Footprint]:
+    def _schemas(self, number: int) -> dict[str, StructType]:
+        """The columns of the views that a step is offered."""
+        inputs = [self._source.schema]
+        for before, stage in zip(self._stages, self._stages[1:number]):
+            inputs.append(as_schema(stage.input_types) if stage.input_types else before.footprint.schema)
+        further = {view: rows.schema for view, rows in self._sources.items()}
+        return {f"{self.options.view_prefix}{place}": schema for place, schema in enumerate(inputs, 1)} | further
+
+    def _input(self, number: int) -> DataFrame:
+        if number == 1:
+            return self._source
+        before, types = self.sink(number - 1), self._stage(number).input_types
+        admission = admission_options(1 if self.options.single_file else None)
+        if types is None:
+            return before.stream(self._stage(number - 1).footprint.schema, **admission)
+        return with_types(before.stream(text_schema(types), **admission), types)
+
+    def _infer_input(self, number: int) -> None:
+        """Fix the types of a step's input by the CSV that is there now, and try the step with them."""
+        if self._interval is not None:
+            self.drain()
+        before = self.sink(number - 1)
+        texts = before.read(text_schema(self._stage(number - 1).footprint.schema.names))
+        types = self.options.csv_handoff.types_of(texts if texts.isEmpty() else before.read_by_header())
+        stage = self._stage(number)
+        (footprint,) = self._try(number, [stage.step], own_input=as_schema(types))
+        fixed = replace(stage, input_types=types, footprint=footprint)
+        self._save([*self._stages[: number - 1], fixed, *self._stages[number:]])
+
+    def _try(self, first: int, chain: Sequence[Step], own_input: StructType | None = None) -> list[Footprint]:
         last = len(self._stages) or len(chain)
-        schemas = [self._source.schema, *(stage.footprint.schema for stage in self._stages[: first - 1])]
-        formats = [self.options.output_format if first + ahead == last else "parquet" for ahead in range(len(chain))]
-        return try_steps(self.spark, schemas, formats, lambda inputs: self._bind(inputs, chain[len(inputs) - first], 0))
+        bindings = [self._binding(number, step) for number, step in enumerate(chain, first)]
+        schemas = self._schemas(first) | ({bindings[0].view: own_input} if own_input else {})
+        return try_steps(self.spark, schemas, bindings, [self._format(step.number == last) for step in bindings])
 
     def _swap(self, number: int, step: Step) -> None:
         stage = self._stage(number)
         old, (new,) = stage.footprint, self._try(number, [step])
-        if new.schema.simpleString() != old.schema.simpleString():
-            columns = f"from {old.schema.simpleString()} to {new.schema.simpleString()}"
-            raise StepRefused(number, f"its output columns would change {columns}; use a replay")
-        if list(new.reads) != list(old.reads):
-            raise StepRefused(number, "it would read other inputs than its saved progress covers; use a replay")
-        if (old.keeps_state or new.keeps_state) and step.sql != stage.step.sql:
-            raise StepRefused(number, "saved state does not carry over to other SQL; use a replay")
-        restarted = [replace(stage, step=step), *self._stages[number:]]
+        saved_state = old.state and (state.layout(self.spark, self.sink(number).checkpoint) or old.state)
+        if objection := swap_objection(old, new, saved_state, same_sql=step.sql == stage.step.sql):
+            raise StepRefused(number, f"{objection}; use a replay")
+        restarted = [replace(stage, step=step, footprint=new), *self._stages[number:]]
         self._restart(number, [replace(later, generation=self.generation + 1) for later in restarted])
 
     def _restart(self, number: int, stages: list[_Stage]) -> None:
@@ -305,19 +376,17 @@ class Workflow:
                 self._start_step(number)
 
     def _start_step(self, number: int) -> StreamingQuery:
-        stage = self._stage(number)
-        name = f"{self.options.name}_g{stage.generation}_step{number}"
-        admission = admission_options(1 if self.options.single_file else None)
-        inputs = [self._source]
-        for earlier in range(1, number):
-            inputs.append(self.sink(earlier).stream(self._stage(earlier).footprint.schema, **admission))
+        if self.options.csv_handoff and number > 1 and self._stage(number).input_types is None:
+            self._infer_input(number)
+        stage, options = self._stage(number), self.options
+        name = f"{options.name}_g{stage.generation}_step{number}"
+        binding = self._binding(number, stage.step, stage.generation)
+        views = {f"{options.view_prefix}{place}": self._input(place) for place in range(1, number + 1)} | self._sources
         if self._progress:
             self._progress.expect(name, number, stage.generation)
-            inputs[-1] = counted(inputs[-1], ROWS_IN)
-        rows = self._bind(inputs, stage.step, stage.generation)
-        if self._progress:
-            rows = counted(rows, ROWS_OUT)
-        self.queries[number] = self.sink(number).start(rows, self._interval, name, self.options.single_file)
+            views[binding.view] = counted(views[binding.view], ROWS_IN)
+        where = Deployment(self.sink(number), name, self._interval, options.single_file, self._buckets, self._progress)
+        self.queries[number] = kind_of(binding, self._schemas(number))(binding, where).start(views, stage.footprint)
         return self.queries[number]
 
     def _stop_from(self, first: int) -> None:

@@ -8,9 +8,12 @@ from steerline.jobs.workflows import line_filter_step
 from steerline.sources.csv_snapshots import EXPECTED_HEADER
 from steerline.sources.folders import read_files, stream_files
 from steerline.sources.inbox import Inbox
+from steerline.sources.inference import Inference
+from steerline.sources.open_csv import OpenCsv
 from steerline.streaming.expiry import ExpiringChain
 from steerline.streaming.open_feeds import inferred_csv_workflow, mixed_workflow, open_json_workflow
-from tests.support import archive_table, assert_rows, table, utc
+from tests.chains import OFTEN, Chain
+from tests.support import archive_table, assert_rows, file_rows, table, utc
 
 ALL = "SELECT * FROM input1"
 
@@ -56,6 +59,60 @@ def test_an_inferred_schema_holds_until_a_restart_finds_new_columns(spark, tmp_p
     assert_rows(opened().run().output().select("seats", "`a.b`"), [(40.0, None), (2.5, "new")])
 
 
+def test_keys_known_at_the_start_are_columns_and_a_new_one_causes_no_replay(spark, tmp_path):
+    def run():
+        files, present = arriving(spark, tmp_path / "in"), read_files(spark, str(tmp_path / "in"), feed_id=1)
+        steps = [ALL, "SELECT codigo, ignicao FROM input2"]
+        return open_json_workflow(files, steps, str(tmp_path / "out"), present=present).run()
+
+    arriving(spark, tmp_path / "in")
+    (tmp_path / "in/a.json").write_text('{"veiculos": [{"codigo": "a", "Codigo": 1, "": 2}, {"ignicao": true}]}')
+    run()
+    (tmp_path / "in/b.json").write_text('{"veiculos": [{"codigo": "b", "door": 1}]}')
+    resumed = run()
+    assert_rows(resumed.output(), [("a", None), (None, "true"), ("b", None)])
+    assert resumed.generation == 0
+
+
+def test_files_without_a_header_cannot_grow_the_schema_and_lose_no_value(spark):
+    headless = [f"v{number},w{number}\n1,2\n" for number in range(300)]
+    files = file_rows(spark, *headless, "codigo,seats,rare\n7,40,x\n", "seats,codigo\n,8\n", "asked\n5\n")
+    dialect = OpenCsv(further_columns=1)
+    types = dialect.column_types(files, {"codigo", "asked", "select"})
+    assert types == {"asked": "bigint", "codigo": "string", "seats": "bigint"}
+    kept = dialect.records(files, types).where("file_id >= 299").select("seats", "other_fields")
+    assert_rows(kept, [(None, '{"v299":"1","w299":"2"}'), (40, '{"rare":"x"}'), (None, None), (None, None)])
+
+
+def test_quotes_and_further_types_are_options(spark):
+    lines = ['"a,b",on,at', '"x, ""y""\\",true,2025-03-10 12:00:00', '"",FALSE,2025-03-10T09:00:00.5-03:00', '"open,,']
+    files, dialect = file_rows(spark, "\n".join(lines)), OpenCsv(quoted=True, inference=Inference(further_types=True))
+    types = dialect.column_types(files, {"on"})
+    assert types == {"a,b": "string", "at": "timestamp", "on": "boolean"}
+    expected = [('x, "y"\\', utc("2025-03-10 12:00:00"), True), (None, utc("2025-03-10 12:00:00.5"), False)]
+    assert_rows(dialect.records(files, types).select("`a,b`", "at", "on"), expected)
+    assert set(OpenCsv(quoted=True).column_types(files, {"on"}).values()) == {"string"}
+
+
+def test_a_step_infers_its_input_from_csv_once_and_keeps_those_types(spark, tmp_path):
+    schema = "linha string, seats string, door string, unused int"
+    chain = Chain(spark, tmp_path, schema, csv_handoff=Inference(further_types=True))
+    chain.deliver(("061", "40", "true", None)).deliver(("3E1", None, "False", None))
+    with chain.open(ALL, "SELECT linha, seats + 1 AS n, door, typeof(unused) AS kind FROM input2").start(OFTEN) as first:
+        first.drain()
+    resumed = chain.deliver((' a,"b"\r\n', "2.5", "ajar", 1)).open().run()
+    expected = [("061", 41, True, "string"), ("3E1", None, False, "string"), (' a,"b"\r\n', None, None, "string")]
+    assert_rows(resumed.output(), expected)
+    assert all(path.endswith(".csv") for path in resumed.output(1).inputFiles())
+
+
+def test_the_first_step_follows_the_log_of_converted_snapshots_and_lists_no_folder(spark, tmp_path):
+    workflow = open_json_workflow(arriving(spark, tmp_path / "in"), ["SELECT codigo FROM input1"], str(tmp_path / "out"))
+    (tmp_path / "in/a.json").write_text('{"veiculos": [{"codigo": "a"}]}')
+    workflow.run().output().write.mode("append").parquet(str(tmp_path / "out/conversion/records/data"))
+    assert_rows(workflow.run().output(), [("a",)])
+
+
 def test_the_first_step_takes_so_many_files_per_batch_oldest_first(spark, tmp_path):
     body = f"{EXPECTED_HEADER}\n{{}},1,1,BRTLAGO,1,ida,1,x,1\n".format
     rows = [(number, 1, "a.csv", utc(f"2025-03-15 10:0{5 - number}:00"), body(number)) for number in range(5)]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from steerline.storage import tables
 from steerline.storage.folders import CommitLog, Location, scratch_folder, scratch_scope
-from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.storage.tables import AppendedTable, VersionedTable
 from tests.support import assert_rows, table, utc
 
 
@@ -98,7 +98,7 @@ def test_any_value_survives_csv(spark, tmp_path):
     times = [utc("0001-01-01 00:00:00"), utc("9999-12-31 23:59:59.999999"), None]
     rows = [(text, numbers[place % 5], times[place % 3], text) for place, text in enumerate(texts)]
     schema = "first string, number double, at timestamp, last string"
-    stored = BatchFolders(spark, str(tmp_path), StructType.fromDDL(schema), "csv")
+    stored = AppendedTable(spark, str(tmp_path), StructType.fromDDL(schema), "csv")
     assert_rows(stored.read(), [])
     for _ in range(2):
         stored.append(table(spark, schema, rows), batch_id=0)

@@ -14,7 +14,7 @@ from steerline.functions.clock import DAY
 from steerline.jobs import cross_checks
 from steerline.sources.archive import read_table
 from steerline.sources.inbox import Inbox, deliveries
-from steerline.storage.tables import BatchFolders, VersionedTable
+from steerline.storage.tables import AppendedTable, VersionedTable
 from steerline.streaming.alarms import FeedAlarms
 from steerline.streaming.current import LastPositions, LivePositions, log_and_records
 from steerline.streaming.ingest import FileBatches, SnapshotConverter, SnapshotLoader
@@ -45,7 +45,7 @@ def absorb_with_crashes(job, rows, batch_id: int) -> None:
 
         return wrapper
 
-    stores = {name: store for name, store in vars(job).items() if isinstance(store, (VersionedTable, BatchFolders))}
+    stores = {name: store for name, store in vars(job).items() if isinstance(store, (VersionedTable, AppendedTable))}
     for name, store in stores.items():
         for method in ("replace", "patch") if isinstance(store, VersionedTable) else ("append",):
             if hasattr(store, method):
