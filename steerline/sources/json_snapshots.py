@@ -28,6 +28,12 @@ _NEXT_INEXACT_NUMBER = (
 _MARKED_NUMBER = rf'"?{_MARK}([-+.\deE]++){_MARK}"?'
 _LONG_FIX_TIME = r'"datahora"\s*+:\s*+-?[\d.]{17}'
 
+# Spark also writes a nested value anew. So that is cut from the body and made a string, after another such mark.
+_RAW = "\ufdd1"
+_DEEPEST = 48
+_NO_BRACKETS = r'[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"'
+_NESTED = reduce(lambda inner, _: rf"[\[{{](?:{_NO_BRACKETS}|{inner})*+[\]}}]", range(_DEEPEST), "(?!)")
+
 
 def is_snapshot_name() -> Column:
     """The file is a finished JSON delivery, not a ``.json.tmp`` or some other file."""
@@ -47,19 +53,19 @@ def capture_time() -> Column:
 
 
 def _may_be_respelt(records: Column, fields: Sequence[str]) -> Column:
-    """Whether reading bare numbers as doubles may have changed a value: ``3E1`` to 30.0, or a time's last digit."""
+    """Whether the quick way may have changed a value: ``3E1`` to 30.0, a time's last digit, or a nested one."""
 
     def any_of(names: Sequence[str], matches: Callable[[Column], Column]) -> Column:
         read = [name for name in names if name in fields]
         return F.exists(records, lambda record: reduce(or_, (matches(record[name]) for name in read), F.lit(False)))
 
-    def has_fraction(text: Column) -> Column:
-        return text.contains(".") & (~text.contains(" ") | text.startswith("[") | text.startswith("{"))
+    def is_fraction_or_nested(text: Column) -> Column:
+        return (text.contains(".") & ~text.contains(" ")) | text.startswith("[") | text.startswith("{")
 
     body = F.col("body")
     return (
-        any_of(_TEXT_FIELDS, has_fraction)
-        | (body.contains("-0") & any_of(_TEXT_FIELDS, lambda text: text.rlike(r"\A(?:0\z|[\[{])")))
+        any_of(_TEXT_FIELDS, is_fraction_or_nested)
+        | (body.contains("-0") & any_of(_TEXT_FIELDS, lambda text: text == "0"))
         | (body.rlike(r"[eE]\+?\d{3}") & any_of(fields, lambda text: text.contains('Infinity"')))
         | any_of(["datahora"], lambda text: text.contains(".") & ~text.endswith("E12"))
         | body.rlike(_LONG_FIX_TIME)
@@ -67,11 +73,35 @@ def _may_be_respelt(records: Column, fields: Sequence[str]) -> Column:
 
 
 def _unmarked(text: Column) -> Column:
-    return F.when(text.contains(_MARK), F.regexp_replace(text, _MARKED_NUMBER, "$1")).otherwise(text)
+    number = F.when(text.contains(_MARK), F.regexp_replace(text, _MARKED_NUMBER, "$1")).otherwise(text)
+    return F.when(text.startswith(_RAW), F.substr(text, F.lit(2))).otherwise(number)
 
 
-def _exact_records(record_type: str, fields: Sequence[str]) -> Column:
-    """The slow, careful way: numbers keep their spelling at any depth, and an element that is no object is null.
+def _marked_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_INEXACT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _marked_members(container: Column) -> Column:
+    """An object or array in which every nested value has become a marked string of its own text."""
+
+    def marked(piece: Column, place: Column) -> Column:
+        as_string = F.btrim(F.to_json(F.array(F.concat(F.lit(_RAW), piece))), F.lit("[]"))
+        return F.when((place > 0) & (piece.startswith("[") | piece.startswith("{")), as_string).otherwise(piece)
+
+    pieces = F.regexp_extract_all(container, F.lit(rf"\A\s*+.|(?:{_NO_BRACKETS})++|{_NESTED}|."), 0)
+    return F.array_join(F.transform(pieces, marked), "")
+
+
+def _objects_cut_from_body() -> Column:
+    """The text of each element that is an object, with its numbers and nested values marked."""
+    array = F.from_json(_marked_members(F.col("body")), f"{RECORDS_KEY} string")[RECORDS_KEY]
+    elements = F.from_json(_marked_members(F.regexp_substr(array, F.lit(rf"(?s)(?<=\A{_RAW})\[.*"))), "array<string>")
+    objects = F.transform(elements, lambda text: F.when(text.startswith(f"{_RAW}{{"), F.substr(text, F.lit(2))))
+    return F.transform(objects, lambda text: _marked_numbers(_marked_members(text)))
+
+
+def _objects_written_anew() -> Column:
+    """The same with only the numbers marked, for a body without nested values or with absurdly deep ones.
 
     Read as text, an object looks like a string that spells one, so a copy in which no string begins with a
     brace tells them apart.
@@ -80,14 +110,21 @@ def _exact_records(record_type: str, fields: Sequence[str]) -> Column:
     def elements(body: Column) -> Column:
         return F.from_json(body, f"{RECORDS_KEY} array<string>", _STRICT)[RECORDS_KEY]
 
+    texts = elements(_marked_numbers(F.col("body")))
+    shapes = elements(F.regexp_replace("body", r'"(?=\{|\\u007[bB])', '" '))
+    return F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
+
+
+def _exact_records(record_type: str, fields: Sequence[str]) -> Column:
+    """The slow, careful way: values keep their spelling, and an element that is no object is null."""
+
     def unmarked(record: Column) -> Column:
         if not fields:
             return F.transform_values(record, lambda _, text: _unmarked(text))
         return F.when(record.isNotNull(), F.struct(*(_unmarked(record[name]).alias(name) for name in fields)))
 
-    texts = elements(F.regexp_replace("body", _NEXT_INEXACT_NUMBER, f'$1"{_MARK}$2{_MARK}"'))
-    shapes = elements(F.regexp_replace("body", r'"(?=\{|\\u007[bB])', '" '))
-    objects = F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
+    has_nested = (F.regexp_count("body", F.lit(r":\s*+[\[{]")) > 1) & F.col("body").rlike(rf"\A\s*+{_NESTED}")
+    objects = F.when(has_nested, _objects_cut_from_body()).otherwise(_objects_written_anew())
     return F.transform(F.transform(objects, lambda text: F.from_json(text, record_type)), unmarked)
 
 
