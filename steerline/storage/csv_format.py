@@ -22,9 +22,11 @@ READ_OPTIONS = _DIALECT | {"multiLine": "true", "nullValue": "\u0000null", "mode
 MILLISECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
 
-def write_options(file_format: str) -> dict[str, str]:
-    """The options to write a format with."""
-    return WRITE_OPTIONS if file_format == "csv" else {}
+def write_options(file_format: str, n_columns: int) -> dict[str, str]:
+    """The options to write a format with. A lone null is spelt out, as an empty line would be no row."""
+    if file_format != "csv":
+        return {}
+    return WRITE_OPTIONS | ({"nullValue": READ_OPTIONS["nullValue"]} if n_columns == 1 else {})
 
 
 def read_options(file_format: str) -> dict[str, str]:

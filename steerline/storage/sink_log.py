@@ -35,12 +35,12 @@ def commit_batch(
     only on a stream, so this calls Spark's own sink class, and is the one place that names it.
     """
     spark = rows.sparkSession
-    jvm = spark._jvm
+    jvm, dialect = spark._jvm, csv_format.write_options(file_format, len(rows.columns) - len(partition_by))
     sink = getattr(jvm, f"{_EXECUTION}.streaming.sinks.FileStreamSink")(
         spark._jsparkSession,
         path,
         getattr(jvm, f"{_EXECUTION}.datasources.{_FORMATS[file_format]}")(),
         jvm.PythonUtils.toSeq(list(partition_by)),
-        jvm.PythonUtils.toScalaMap(csv_format.write_options(file_format) | dict(options or {})),
+        jvm.PythonUtils.toScalaMap(dialect | dict(options or {})),
     )
     sink.addBatch(batch_id, rows._jdf)

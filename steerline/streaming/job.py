@@ -50,7 +50,7 @@ class FileSink:
             .writeStream.queryName(name or self.path)
             .outputMode("append")
             .format(self.file_format)
-            .options(**(csv_format.write_options(self.file_format) | self.options))
+            .options(**(csv_format.write_options(self.file_format, len(rows.columns)) | self.options))
             .option("checkpointLocation", self.checkpoint)
         )
         return triggered(writer, interval).start(self.path)
