@@ -25,18 +25,6 @@ def with_choice(arrivals: DataFrame, choices: DataFrame) -> DataFrame:
     return as_of_join(arrivals, events, Timeline(["feed_id"], ["arrived_at"], period_no("arrived_at", HOUR)), "choice")
 
 
-def _in_force_during(moments: DataFrame, choices: DataFrame) -> DataFrame:
-    """Each feed's choices from its first moment to its last, and the one choice that was in force before."""
-    spans = moments.groupBy("feed_id").agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
-    return (
-        choices.join(spans, "feed_id")
-        .where(F.col("linha").isNotNull() & (F.col("chosen_at") <= F.col("last")))
-        .groupBy("feed_id", F.greatest("chosen_at", "first"))
-        .agg(F.max(F.struct("chosen_at", "choice_id", "linha")).alias("choice"))
-        .select("feed_id", "choice.*")
-    )
-
-
 def _line_in_force(default_line: str) -> Column:
     return F.coalesce("choice.linha", F.lit(default_line))
 
@@ -47,7 +35,7 @@ def steered_records(records: DataFrame, choices: DataFrame, default_line: str =
     The line is looked up once per feed and moment; the records themselves meet only an equality join.
     """
     moments = materialize(records.select("feed_id", "arrived_at").distinct(), "moments")
-    moments = with_choice(moments, _in_force_during(moments, choices))
+    moments = with_choice(moments, choices)
     in_force = moments.select("feed_id", "arrived_at", _line_in_force(default_line).alias("linha"), "choice.choice_id")
     return records.join(in_force, ["feed_id", "arrived_at", "linha"])
 

@@ -6,7 +6,7 @@ from steerline.analytics import current
 from steerline.jobs.common import arriving_positions, output_root, positions
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS
 from steerline.sources import result_files
-from steerline.sources.archive import read_table
+from steerline.sources.archive import read_table, stream_table
 from steerline.sources.inbox import Inbox, deliveries
 from steerline.streaming.current import LastPositions, LivePositions, log_and_records
 
@@ -40,13 +40,10 @@ def live_positions(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Keep a table in which each feed's newest snapshot replaces its whole previous set."""
     root = output_root(spark, out, "live-positions")
     logged = deliveries(read_table(spark, data_dir, "snapshot_log"), "arrived_at")
-    loaded = [rows.select("record_id", "snapshot_id", *MAP_FIELDS) for rows in arriving_positions(spark, data_dir)]
-    log, archive = Inbox(spark, f"{root}/log", logged[0].schema), Inbox(spark, f"{root}/records", loaded[0].schema)
-    live = LivePositions(spark, root, archive.read)
-    for snapshots, records in zip(logged, loaded):
+    log, live = Inbox(spark, f"{root}/log", logged[0].schema), LivePositions(spark, root)
+    for snapshots in logged:
         log.deliver(snapshots)
-        archive.deliver(records)
-        live.run(log_and_records(log.stream(), archive.stream()))
+        live.run(log_and_records(log.stream(), stream_table(spark, data_dir, "bus_positions")))
     return live.result()
 
 

@@ -1,56 +1,77 @@
 """Tables of where the vehicles are now."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerline.analytics.current import good_snapshots, newest_snapshots
 from steerline.functions import checks
+from steerline.functions.clock import floor_div
 from steerline.schema import MAP_FIELDS
 from steerline.storage.folders import materialize
 from steerline.storage.tables import VersionedTable
 from steerline.streaming.job import StreamJob
 
+# Snapshots are remembered in blocks of neighbouring ids, so that a batch rewrites few of them.
+_IDS_PER_BLOCK = 8192
+_BLOCKS = 1024
+
+_RECORD = ("record_id", "snapshot_id", *MAP_FIELDS)
+
 
 def log_and_records(log: DataFrame, records: DataFrame) -> DataFrame:
-    """Two streams as the one that :class:`LivePositions` follows. A record is only the id of its snapshot."""
-    return log.select(*LivePositions.columns).unionByName(records.select("snapshot_id"), allowMissingColumns=True)
+    """Two streams as the one that :class:`LivePositions` follows. A row of the log has no ``record_id``."""
+    entries = log.select("feed_id", "snapshot_id", "captured_at", "message")
+    return entries.unionByName(records.select(*_RECORD), allowMissingColumns=True)
 
 
 class LivePositions(StreamJob):
     """Follows the log and the records; each feed's newest good snapshot replaces that feed's whole set of rows.
 
-    ``read_archive`` gives the records as they are stored when it is called. A current snapshot is read from
-    it when it is logged and again whenever more of its records arrive, so either may come first. Next to
-    its records a feed has one row without a ``record_id``, which remembers the snapshot even if it was
+    Next to its records a feed has one row without a ``record_id``, which remembers the snapshot even if it was
     empty. Feeds are spread over ``buckets``, and only those with a change are rewritten.
+
+    A snapshot's records may come before or after its log row. A second table holds the ids that were logged and
+    the records that still wait for that. All other records are let go, so a batch reads no history.
     """
 
-    columns = ("feed_id", "snapshot_id", "captured_at", "message")
+    columns = ("feed_id", "captured_at", "message", *_RECORD)
 
-    def __init__(self, spark: SparkSession, root: str, read_archive: Callable[[], DataFrame], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         super().__init__(spark, root)
-        self.read_archive = read_archive
         self.buckets = buckets
         self.table = VersionedTable(spark, f"{root}/positions", ["bucket"])
+        self.snapshots = VersionedTable(spark, f"{root}/snapshots", ["block"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
+        if self.snapshots.has_batch(batch_id):
             return
-        offered = good_snapshots(batch.where(F.col("feed_id").isNotNull())).drop("message")
+        arrived = batch.withColumn("block", F.pmod(floor_div("snapshot_id", _IDS_PER_BLOCK), F.lit(_BLOCKS)))
+        news = materialize(arrived.select("feed_id", "snapshot_id", "captured_at", "message", "block").distinct(), "news")
+        blocks, arrived = self.snapshots.partitions_of(news), arrived.select(*_RECORD, "block")
+        earlier = self.snapshots.read_like(arrived, blocks)
+        records = arrived.unionByName(earlier).where(F.col("record_id").isNotNull())
+        if not self.table.has_batch(batch_id):
+            self._refresh(news, records.drop("block"), batch_id)
+
+        logged = news.where(F.col("feed_id").isNotNull()).select("snapshot_id", "block")
+        logged = logged.unionByName(earlier.where(F.col("record_id").isNull()).select(*logged.columns)).distinct()
+        waiting = records.join(logged, "snapshot_id", "left_anti")
+        self.snapshots.replace(waiting.unionByName(logged, allowMissingColumns=True), blocks, batch_id)
+
+    def _refresh(self, news: DataFrame, records: DataFrame, batch_id: int) -> None:
+        """Rewrite the feeds that have another current snapshot, or more of its records."""
+        offered = good_snapshots(news.where(F.col("feed_id").isNotNull())).drop("message", "block")
         held = self.table.read_like(offered.withColumn("record_id", F.lit(0))).where(F.col("record_id").isNull())
         newest = newest_snapshots(offered.unionByName(held.select(*offered.columns)))
-        grown = batch.where(F.col("feed_id").isNull()).select("snapshot_id").distinct()
+        grown = news.where(F.col("feed_id").isNull()).select("snapshot_id")
         changed = newest.join(held.join(grown, "snapshot_id", "left_anti"), "snapshot_id", "left_anti")
         heads = materialize(changed.withColumn("bucket", F.pmod("feed_id", F.lit(self.buckets))), "heads")
-        buckets, low, high = heads.agg(F.collect_set("bucket"), F.min("snapshot_id"), F.max("snapshot_id")).first()
 
-        in_range = self.read_archive().where(F.col("snapshot_id").between(F.lit(low), F.lit(high)))
-        records = in_range.select("record_id", "snapshot_id", *MAP_FIELDS).join(heads, "snapshot_id")
-        fresh = records.unionByName(heads, allowMissingColumns=True)
-        others = self.table.read_like(fresh, buckets).join(heads, "feed_id", "left_anti")
-        self.table.replace(fresh.unionByName(others), buckets, batch_id)
+        buckets = self.table.partitions_of(heads)
+        stored = self.table.read_like(records.join(heads, "snapshot_id"), buckets)
+        current = records.unionByName(stored.select(*_RECORD).where(F.col("record_id").isNotNull()))
+        fresh = current.join(heads, "snapshot_id").unionByName(heads, allowMissingColumns=True)
+        self.table.replace(fresh.unionByName(stored.join(heads, "feed_id", "left_anti")), buckets, batch_id)
 
     def result(self) -> DataFrame:
         """The records of every feed's current snapshot."""

@@ -1,16 +1,17 @@
 """Steering many feeds at once, with the choices as data."""
 
+import math
+from bisect import bisect_right
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from steerline.analytics.steering import steered_records
-from steerline.functions.clock import HOUR, MINUTE, period_no
+from steerline.functions.clock import DAY, HOUR, MINUTE, period_no
 from steerline.schema import DEFAULT_LINE, MAP_FIELDS
 from steerline.sources.archive import SCHEMAS
-from steerline.sources.inbox import Inbox
 from steerline.storage.folders import materialize
 from steerline.storage.tables import AppendedTable, VersionedTable
 from steerline.streaming.job import StreamJob
@@ -22,6 +23,39 @@ _STEERED = (
 _MATCHES = "choice_id bigint, record_id bigint, captured_at timestamp, codigo string, latitude double, longitude double"
 
 
+class ChoiceHistory:
+    """People's choices by day. Each day also has every feed's last choice before it, so no reader looks further back."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        # A running stream reads while people choose, so each has a view of the table of its own.
+        self._written, self._read = (VersionedTable(spark, path, ["day"]) for _ in range(2))
+
+    def _between(self, table: VersionedTable, first: int, last: float) -> tuple[list[int], DataFrame]:
+        stored = sorted(map(int, table.partitions()))
+        days = [day for day in stored[max(bisect_right(stored, first) - 1, 0) :] if day <= last]
+        return days, table.read_like(self.spark.createDataFrame([], SCHEMAS["line_choices"]), days)
+
+    def during(self, first_day: int, last_day: int) -> DataFrame:
+        """The choices that can be in force on these days, counted from 1970; some are repeated."""
+        return self._between(self._read, first_day, last_day)[1].drop("day")
+
+    def add(self, choices: DataFrame) -> None:
+        """Take in choices, also late and repeated ones. The days from the earliest of them on are rewritten."""
+        new = choices.where(F.col("linha").isNotNull()).withColumn("day", period_no("chosen_at", DAY))
+        if not (new_days := self._written.partitions_of(new)):
+            return
+        days, stored = self._between(self._written, min(new_days), math.inf)
+        days = sorted(day for day in {*days, *new_days} if day >= min(new_days))
+        made = new.unionByName(stored.withColumn("day", period_no("chosen_at", DAY)))
+
+        lasts = made.groupBy("feed_id", "day").agg(F.max(F.struct("chosen_at", "choice_id", "linha")).alias("last"))
+        until = F.lead("day", default=days[-1]).over(Window.partitionBy("feed_id").orderBy("day"))
+        opened = F.filter(F.lit(days), lambda day: (day > F.col("day")) & (day <= F.col("until")))
+        openings = lasts.withColumn("until", until).select("feed_id", "last.*", F.explode(opened).alias("day"))
+        self._written.replace(made.where(F.col("day") >= days[0]).unionByName(openings).distinct(), days)
+
+
 class SteeredFilter(StreamJob):
     """A first step that keeps, for every feed, the line that was picked when a record arrived.
 
@@ -35,7 +69,7 @@ class SteeredFilter(StreamJob):
     def __init__(self, spark: SparkSession, root: str, default_line: str = DEFAULT_LINE):
         super().__init__(spark, root)
         self.default_line = default_line
-        self.choices = Inbox(spark, f"{root}/choices", SCHEMAS["line_choices"])
+        self.choices = ChoiceHistory(spark, f"{root}/choices")
         self.output = AppendedTable(spark, f"{root}/output", StructType.fromDDL(_STEERED))
 
     def choose(self, feed_id: int, line: str, at: datetime | None = None) -> None:
@@ -44,10 +78,12 @@ class SteeredFilter(StreamJob):
         values = (F.unix_micros(F.lit(now)), F.lit(feed_id), F.lit(at or now), F.lit(line))
         fields = StructType.fromDDL(SCHEMAS["line_choices"])
         typed = (value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields))
-        self.choices.deliver(self.spark.range(1, numPartitions=1).select(*typed))
+        self.choices.add(self.spark.range(1, numPartitions=1).select(*typed))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(steered_records(batch, self.choices.read(), self.default_line), batch_id)
+        day = period_no("arrived_at", DAY)
+        choices = self.choices.during(*(bound or 0 for bound in batch.agg(F.min(day), F.max(day)).first()))
+        self.output.append(steered_records(batch, choices, self.default_line), batch_id)
 
     def result(self) -> DataFrame:
         """The kept records, each with the choice that kept it; null stands for the default line."""

@@ -20,7 +20,7 @@ from steerline.streaming.current import LastPositions, LivePositions, log_and_re
 from steerline.streaming.ingest import FileBatches, SnapshotConverter, SnapshotLoader
 from steerline.streaming.records import DistinctFixes
 from steerline.streaming.runs import LineHistory, SpeedingEpisodes, StationVisits, VehicleSessions
-from steerline.streaming.steering import ChoiceMatches, SteeredFilter, choices_and_positions
+from steerline.streaming.steering import ChoiceHistory, ChoiceMatches, SteeredFilter, choices_and_positions
 from steerline.streaming.windows import LineWindows, SlidingSpeed
 from tests.support import archive_table, assert_matches_sql, assert_rows, in_parallel, rows_of, table, utc
 
@@ -85,15 +85,13 @@ def outcomes(spark, awkward_archive, tmp_path_factory):
     read = partial(read_table, spark, awkward_archive)
     records = shuffled(read("bus_positions"), "record_id", "captured_at")
     choices = shuffled(read("line_choices"), "choice_id", "chosen_at")
+    log = shuffled(read("snapshot_log"), "snapshot_id", "captured_at")[::-1]
     both = [
         choices_and_positions(*sides) for sides in zip([*choices[::-1], read("line_choices")], [*records, records[2]])
     ]
     cases = {
         "last_position_upsert": (LastPositions, records),
-        "live_positions": (
-            partial(LivePositions, read_archive=lambda: read("bus_positions"), buckets=2),
-            shuffled(read("snapshot_log"), "snapshot_id", "captured_at")[::-1],
-        ),
+        "live_positions": (partial(LivePositions, buckets=2), list(map(log_and_records, log, records))),
         "stream_line_windows": (LineWindows, records),
         "stream_sliding_speed": (SlidingSpeed, records),
         "stream_station_visits": (partial(StationVisits, stations=read("stations")), records),
@@ -230,14 +228,15 @@ def test_a_choice_steers_one_feed_of_a_running_step_from_then_on(spark, tmp_path
 
 def test_an_empty_snapshot_clears_its_feed_and_keeps_older_ones_out(spark, tmp_path):
     records = [{"record_id": number, "snapshot_id": number, "codigo": f"bus {number}"} for number in (1, 2, 4)]
-    live = LivePositions(spark, str(tmp_path), lambda: archive_table(spark, "bus_positions", records))
+    live = LivePositions(spark, str(tmp_path))
 
     def deliver(batch_id: int, *snapshots: tuple[int, int, int]) -> list:
         log = [
             {"snapshot_id": n, "feed_id": feed, "captured_at": NOON.replace(minute=minute)}
             for n, feed, minute in snapshots
         ]
-        live.absorb(archive_table(spark, "snapshot_log", log).select(*live.columns), batch_id)
+        arrived = archive_table(spark, "bus_positions", [] if batch_id else records)
+        live.absorb(log_and_records(archive_table(spark, "snapshot_log", log), arrived), batch_id)
         return sorted(rows_of(live.result().select("codigo")))
 
     assert deliver(0, (1, 1, 0), (2, 2, 0)) == [("bus 1",), ("bus 2",)]
@@ -247,17 +246,46 @@ def test_an_empty_snapshot_clears_its_feed_and_keeps_older_ones_out(spark, tmp_p
 
 
 def test_records_that_come_after_their_log_row_still_reach_the_map(spark, tmp_path):
-    records = []
-    live = LivePositions(spark, str(tmp_path), lambda: archive_table(spark, "bus_positions", records))
+    live = LivePositions(spark, str(tmp_path))
     log = archive_table(spark, "snapshot_log", [{"snapshot_id": 1, "feed_id": 1, "captured_at": NOON}])
     for batch_id, arrived in enumerate([[], [(1, 1)], [(2, 1), (3, 9)]]):
         new = [{"record_id": record_id, "snapshot_id": snapshot_id} for record_id, snapshot_id in arrived]
-        records += new
         logged = log.limit(0) if batch_id else log
         live.absorb(log_and_records(logged, archive_table(spark, "bus_positions", new)), batch_id)
     assert_rows(live.result().select("record_id", "feed_id"), [(1, 1), (2, 1)])
 
 
+def test_live_positions_keep_no_record_of_a_replaced_snapshot(spark, tmp_path):
+    live, sizes = LivePositions(spark, str(tmp_path)), []
+    for number in range(5):
+        entry = {"snapshot_id": number, "feed_id": 1, "captured_at": NOON.replace(minute=number)}
+        records = archive_table(spark, "bus_positions", [{"record_id": number + 1, "snapshot_id": number + 1}])
+        live.absorb(log_and_records(archive_table(spark, "snapshot_log", [entry]), records), number)
+        sizes.append(len(live.table.read().inputFiles() + live.snapshots.read().inputFiles()))
+    assert len(set(sizes[1:])) == 1
+    assert_rows(live.result().select("record_id"), [(4,)])
+    assert_rows(live.snapshots.read().select("record_id").dropna(), [(5,)])
+
+
+def test_a_day_of_choices_opens_with_those_in_force_even_if_they_come_late(spark, tmp_path):
+    history, today = ChoiceHistory(spark, str(tmp_path)), int(NOON.timestamp()) // DAY
+
+    def add(*choices: tuple[int, int, int]) -> None:
+        rows = [(number, feed, NOON + timedelta(days=day), "A") for number, feed, day in choices]
+        history.add(archive_table(spark, "line_choices", rows))
+
+    def read_on(day: int) -> list[int]:
+        choices = history.during(today + day, today + day)
+        assert len(choices.inputFiles()) <= 1
+        return sorted(row.choice_id for row in choices.collect())
+
+    assert read_on(0) == []
+    add((1, 1, 0), (2, 1, 0), (3, 2, 2), (4, 1, 6))
+    add((5, 2, 9))
+    add((6, 3, 1), (7, 2, 4), (4, 1, 6))
+    assert [read_on(day) for day in (-1, 0, 3, 6, 30)] == [[], [1, 2], [2, 3, 6], [2, 4, 6, 7], [4, 5, 6, 7]]
+
+
 def polls(spark, *polled: tuple[int | None, float, str | None]):
     rows = [(feed, NOON + timedelta(minutes=minutes), message) for feed, minutes, message in polled]
     return table(spark, "feed_id bigint, arrived_at timestamp, message string", rows)
