@@ -21,6 +21,9 @@ from steerline.plans.steps import VIEW_PREFIX
 from steerline.schema import DEFAULT_LINE
 from steerline.session import build_session
 from steerline.sources.folders import read_files, read_listed_files, stream_files
+from steerline.sources.inference import Inference
+from steerline.sources.open_csv import OpenCsv
+from steerline.streaming.archiving import InboxLoader
 from steerline.streaming.editing import StepFolderEditor
 from steerline.streaming.ingest import csv_workflow, json_workflow
 from steerline.streaming.job import DEFAULT_INTERVAL, newest_batch_files
@@ -52,10 +55,19 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     params = {"line": args.line} | dict(args.param)
     pattern, workflow_over = _FORMATS[args.format]
+    inference = Inference(args.further_types)
     if workflow_over is inferred_csv_workflow:
-        workflow_over = partial(workflow_over, read_files(spark, args.input, pattern, args.feed))
+        dialect = OpenCsv(args.quoted, inference=inference)
+        workflow_over = partial(workflow_over, read_files(spark, args.input, pattern, args.feed), dialect=dialect)
+    elif workflow_over is open_json_workflow:
+        workflow_over = partial(workflow_over, present=read_files(spark, args.input, pattern, args.feed))
     files = stream_files(spark, args.input, pattern, args.feed, args.files_per_batch or None)
-    options = Options(view_prefix=args.view_prefix, single_file=args.single_file, track_progress=args.track_progress)
+    options = Options(
+        view_prefix=args.view_prefix,
+        single_file=args.single_file,
+        track_progress=args.track_progress,
+        csv_handoff=inference if args.csv_handoff else None,
+    )
     steps = read_step_files(spark, args.steps, params)
     with workflow_over(files, None if args.replay_from else steps, args.out, options) as workflow:
         if args.replay_from:
@@ -64,12 +76,28 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         if args.once:
             workflow.run()
             return
-        stop = threading.Event()
-        for interruption in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(interruption, lambda *_: stop.set())
+        stop = _interruption()
         StepFolderEditor(workflow.start(args.interval), args.steps, params).follow(stop)
 
 
+def _interruption() -> threading.Event:
+    stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    loader = InboxLoader(spark, args.inbox, args.out, args.archive)
+    if args.once:
+        loader.run(loader.stream())
+        return
+    stop, query = _interruption(), loader.start(loader.stream(), args.interval)
+    while not query.awaitTermination(1):
+        if stop.is_set():
+            query.stop()
+
+
 def _steer(spark: SparkSession, args: argparse.Namespace) -> None:
     choose(spark, args.steps, line=args.line)
 
@@ -153,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("steps", help="a folder of numbered .sql files")
     run.add_argument("out", help="the folder for outputs and progress; use it again to resume")
     run.add_argument("--format", choices=_FORMATS, default="json", help="the format of the snapshots")
+    run.add_argument("--quoted", action="store_true", help="with any-csv, fields may stand in double quotes")
+    run.add_argument("--further-types", action="store_true", help="infer timestamps and booleans too")
+    run.add_argument("--csv-handoff", action="store_true", help="steps share only CSV, and infer its types")
     run.add_argument("--param", **assignments, help="a text value for :NAME")
     run.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often each step looks for input")
     run.add_argument("--files-per-batch", type=int, default=1, help="0 takes all that are waiting")
@@ -163,6 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--once", action="store_true", help="handle the waiting files, then stop")
     run.set_defaults(action=_run)
 
+    load = commands.add_parser("load", help="load an inbox of JSON snapshots into a table, each once")
+    load.add_argument("inbox", help="a folder with one numbered folder of snapshot files per feed")
+    load.add_argument("out", help="the folder for the records and progress; use it again to resume")
+    load.add_argument("--archive", help="move consumed files to this folder")
+    load.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often to look for files")
+    load.add_argument("--once", action="store_true", help="handle the waiting files, then stop")
+    load.set_defaults(action=_load)
+
     steer = commands.add_parser("steer", help="change the line of the workflow that runs a folder of steps")
     steer.add_argument("steps", help="the folder of steps; the choice is stored in it and overrides --line")
     steer.add_argument("line", help="the line to keep from now on")

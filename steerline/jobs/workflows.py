@@ -26,7 +26,7 @@ from steerline.sources.result_files import committed
 from steerline.storage.folders import Location
 from steerline.streaming import open_feeds
 from steerline.streaming.editing import StepFolderEditor
-from steerline.streaming.expiry import ExpiringChain
+from steerline.streaming.expiry import ExpiringChain, retire_output
 from steerline.streaming.ingest import csv_workflow, json_workflow
 from steerline.streaming.job import DEFAULT_INTERVAL, FileSink
 from steerline.streaming.steering import SteeredFilter
@@ -147,14 +147,14 @@ def line_filter_step(
     data_dir: str,
     out: str | None = None,
     line: str = DEFAULT_LINE,
-    files_per_batch: int = 0,
+    files_per_batch: int = 1,
     interval: str = DEFAULT_INTERVAL,
     single_file: bool = False,
 ) -> DataFrame:
     """The first step alone: CSV files in, the well-formed records of one line out as CSV.
 
-    By default this catches up, taking all waiting files at once. With ``files_per_batch`` it takes that
-    many, oldest first, every ``interval``. ``single_file`` writes each batch as one file.
+    It takes ``files_per_batch`` files, oldest first, every ``interval``; 0 takes all that are waiting, at once.
+    ``single_file`` writes each batch as one file.
     """
     root, options = output_root(spark, out, "line-filter"), Options(name="line_filter", single_file=single_file)
     if not files_per_batch:
@@ -170,6 +170,13 @@ def line_filter_step(
     return workflow.output().select("file_id", *POSITION_FIELDS)
 
 
+def line_filter_catch_up(
+    spark: SparkSession, data_dir: str, out: str | None = None, line: str = DEFAULT_LINE
+) -> DataFrame:
+    """The first step over a backlog of files, for which one file every five seconds would take hours."""
+    return line_filter_step(spark, data_dir, out, line, files_per_batch=0)
+
+
 def run_workflow(
     spark: SparkSession, data_dir: str, out: str | None = None, steps: Sequence[Step | str] | None = None
 ) -> DataFrame:
@@ -242,7 +249,8 @@ def expire_step_output(
             chain.through = steps
             inbox.deliver(records)
             chain.run(inbox.stream())
-        chain.retire({1: first_cut_off, 2: second_cut_off}, grace_s=0)
+        retired, unfreed = retire_output(spark, root, {1: first_cut_off, 2: second_cut_off}, grace_s=0)
+        _logger.info("rows retired per step: %s; bytes left for their owner to delete: %s", retired, unfreed)
     chain.through = 2
     inbox.deliver(after)
     chain.run(inbox.stream())
@@ -363,7 +371,7 @@ def steer_line(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     query = step.start(inbox.stream(), PLAYBACK_INTERVAL)
     try:
         for picked, arrived in zip(choices, split_at(records, "arrived_at", cuts)):
-            step.choices.deliver(picked)
+            step.choices.add(picked)
             inbox.deliver(arrived)
             query.processAllAvailable()
     finally:

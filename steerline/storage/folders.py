@@ -49,6 +49,10 @@ class Location:
         dated = sorted((status.getModificationTime(), status.getPath().toString()) for status in matches)
         return [path.removeprefix(prefix) for _, path in dated]
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

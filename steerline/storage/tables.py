@@ -24,6 +24,9 @@ _FEW_PARTITIONS = 6
 # How long replaced files stay for the queries that are still reading them.
 _GRACE_S = 3600
 
+# Per table, the folders that this process has written, and when each was first seen to be out of use.
+_OWN_WRITES: dict[str, dict[NewFolder, float]] = {}
+
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
@@ -42,7 +45,7 @@ class VersionedTable:
     partitions, which saves a shuffle. A commit may name the micro-batch that made it; committing
     that batch again does nothing.
 
-    Files are never changed. Those that this object wrote are removed an hour after it replaced them;
+    Files are never changed. Those that this process wrote are removed an hour after they were replaced;
     what earlier runs left behind is for the owner to retire, see :meth:`unreferenced`.
     """
 
@@ -52,7 +55,7 @@ class VersionedTable:
         self.rebalance = rebalance
         self._data = Location(spark, f"{path}/data")
         self._log = CommitLog(Location(spark, f"{path}/commits"))
-        self._own_writes: dict[NewFolder, float] = {}
+        self._own_writes = _OWN_WRITES.setdefault(self._data.uri(), {})
 
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever committed."""
@@ -84,7 +87,7 @@ class VersionedTable:
         return [f"{self._data.path}/{name}" for name in sorted(set(names) - in_use)]
 
     def free_replaced(self, grace_s: float) -> None:
-        """Remove the writes that this object made and that have been out of use for so long."""
+        """Remove the writes that this process made and that have been out of use for so long."""
         in_use, now = {write for writes in self._head()["writes"].values() for write in writes}, time.monotonic()
         for folder, replaced_at in list(self._own_writes.items()):
             if folder.id not in in_use:

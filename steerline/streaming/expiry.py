@@ -20,12 +20,21 @@ class ExpiringChain(StreamJob):
 
     A file sink's log names its files for ever, so its rows cannot be retired. Here a later step takes the
     batches that the step before has committed, and its own commit records how far it has come. Steps
-    work row by row on their own input and keep ``captured_at``. ``through`` holds later steps back.
+    work row by row on their own input and keep ``captured_at``. ``through`` holds later steps back. Without
+    ``steps``, a root is opened with those that it last ran.
     """
 
-    def __init__(self, spark: SparkSession, root: str, steps: Sequence[Step | str], through: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, steps: Sequence[Step | str] | None = None, through: int | None = None
+    ):
         super().__init__(spark, root)
-        self.steps = as_steps(steps)
+        definitions = CommitLog(Location(spark, f"{root}/expiring-steps"))
+        saved = [Step.from_json(step) for step in (definitions.latest() or {"steps": []})["steps"]]
+        if steps is None and not saved:
+            raise FileNotFoundError(f"no chain that can forget has been run at {root}")
+        self.steps = saved if steps is None else as_steps(steps)
+        if self.steps != saved:
+            definitions.commit({"steps": [step.to_json() for step in self.steps]})
         self.through = through or len(self.steps)
         self._tables = {
             number: VersionedTable(spark, f"{root}/step-{number}", [_BATCH], rebalance=False)
@@ -62,7 +71,7 @@ class ExpiringChain(StreamJob):
         """Take from each step its rows of UTC days before its cut-off, and tell how many those were.
 
         Rows that the next step has not handled stay. Each step changes in one commit. The replaced files that
-        this object wrote are freed after ``grace_s``, by this or a later call; see :meth:`unreferenced` for others.
+        this process wrote are freed after ``grace_s``, by this or a later call; see :meth:`unreferenced` for others.
         """
         retired = {}
         for number, cut_off in cut_offs.items():
@@ -83,9 +92,10 @@ class ExpiringChain(StreamJob):
         """The cut-off and the rows retired per step, of the latest retirement."""
         return (self._retirements.latest() or {"steps": []})["steps"]
 
-    def unreferenced(self) -> list[str]:
-        """Folders under the root that no step uses any more, for their owner to delete."""
-        return [folder for table in self._tables.values() for folder in table.unreferenced()]
+    def unreferenced(self) -> dict[str, int]:
+        """Folders under the root that no step uses any more, with their bytes, for their owner to delete."""
+        folders = (folder for table in self._tables.values() for folder in table.unreferenced())
+        return {folder: Location(self.spark, folder).size() for folder in folders}
 
     def output(self, number: int) -> DataFrame:
         """What a step still stores."""
@@ -94,3 +104,14 @@ class ExpiringChain(StreamJob):
     def result(self) -> DataFrame:
         """What the last step still stores."""
         return self.output(len(self.steps))
+
+
+def retire_output(
+    spark: SparkSession, root: str, cut_offs: Mapping[int, date], grace_s: float = 3600
+) -> tuple[dict[int, int], dict[str, int]]:
+    """Retire old output of the chain at a root: the rows retired per step, and the folders that were not freed.
+
+    Files of other processes are never deleted. They are out of the tables, and listed here with their bytes.
+    """
+    chain = ExpiringChain(spark, root)
+    return chain.retire(cut_offs, grace_s), chain.unreferenced()

@@ -53,6 +53,18 @@ def test_a_steered_line_overrides_the_one_given_at_the_start(spark, snapshots, t
     assert_rows(spark.read.csv(output, header=True).select("codigo", "linha"), [("b", "8")])
 
 
+def test_step_files_can_declare_keys_and_give_a_changelog(spark, snapshots, tmp_path, capsys):
+    steps = str(REPOSITORY / "examples" / "totals")
+    assert main(["run", snapshots, steps, str(tmp_path / "out"), "--once", "--files-per-batch=0"]) == 0
+    changes = spark.read.csv(capsys.readouterr().out.removeprefix("output: ").strip(), header=True)
+    assert_rows(changes, [("7", "2", "1", "0"), ("8", "1", "1", "0")])
+
+
+def test_load_empties_the_inbox_into_the_archive(snapshots, tmp_path):
+    assert main(["load", snapshots, str(tmp_path / "out"), "--archive", str(tmp_path / "old"), "--once"]) == 0
+    assert [len(list(Path(folder).rglob("*.json"))) for folder in (snapshots, tmp_path / "old")] == [0, 3]
+
+
 def test_locate_answers_from_each_feeds_last_usable_snapshot(spark, snapshots, tmp_path):
     assert main(["locate", snapshots, "--line", "7", "--save", str(tmp_path / "now")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "now")).select("feed_id", "label"), [(1, "7; a"), (2, "7; c")])

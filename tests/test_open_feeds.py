@@ -10,7 +10,8 @@ from steerline.sources.folders import read_files, stream_files
 from steerline.sources.inbox import Inbox
 from steerline.sources.inference import Inference
 from steerline.sources.open_csv import OpenCsv
-from steerline.streaming.expiry import ExpiringChain
+from steerline.storage import tables
+from steerline.streaming.expiry import ExpiringChain, retire_output
 from steerline.streaming.open_feeds import inferred_csv_workflow, mixed_workflow, open_json_workflow
 from tests.chains import OFTEN, Chain
 from tests.support import archive_table, assert_rows, file_rows, table, utc
@@ -123,7 +124,7 @@ def test_the_first_step_takes_so_many_files_per_batch_oldest_first(spark, tmp_pa
     assert_rows(by_file.groupBy("file").agg({"codigo": "max"}).drop("file"), zip("420"))
 
 
-def test_retiring_frees_files_and_spares_what_the_next_step_has_not_handled(spark, tmp_path):
+def test_retiring_frees_files_and_spares_what_the_next_step_has_not_handled(spark, tmp_path, monkeypatch):
     chain = ExpiringChain(spark, str(tmp_path), [ALL, "SELECT * FROM input2"])
     inbox = Inbox(spark, str(tmp_path / "inbox"), "id int, captured_at timestamp")
 
@@ -134,9 +135,13 @@ def test_retiring_frees_files_and_spares_what_the_next_step_has_not_handled(spar
 
     arrive(2, 10, 11, 14)
     arrive(1, 12)
-    assert chain.retire({1: date(2025, 3, 13), 2: date(2025, 3, 11)}, grace_s=0) == {1: 2, 2: 1}
-    assert not chain.unreferenced()
+    cut_offs = {1: date(2025, 3, 13), 2: date(2025, 3, 11)}
+    assert retire_output(spark, str(tmp_path), cut_offs, grace_s=0) == ({1: 2, 2: 1}, {})
     on_disk = spark.read.parquet(f"{tmp_path}/step-1/data", recursiveFileLookup=True)
     assert_rows(on_disk.select("id"), zip([12, 14]))
     arrive(2, 15)
     assert_rows(chain.result().select("id"), zip([11, 12, 14, 15]))
+
+    monkeypatch.setattr(tables, "_OWN_WRITES", {})
+    retired, unfreed = retire_output(spark, str(tmp_path), {2: date(2025, 3, 13)}, grace_s=0)
+    assert retired == {2: 2} and len(unfreed) == 2 and all(Path(path).exists() and unfreed[path] for path in unfreed)

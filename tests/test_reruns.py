@@ -16,6 +16,7 @@ JOBS = {
     for name, job in available_jobs().items()
     if "out" in inspect.signature(job).parameters and not job.__module__.endswith(".models")
 }
+JOBS["line_filter_step"] = partial(JOBS["line_filter_step"], files_per_batch=4, interval="20 milliseconds")
 
 _DELIVERIES_LEFT: ContextVar[int] = ContextVar("deliveries_left", default=-1)
 

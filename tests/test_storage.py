@@ -64,7 +64,9 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
 
 def test_a_table_removes_only_replaced_files_that_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_GRACE_S", 0)
-    earlier_run, stored = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    earlier_run = VersionedTable(spark, str(tmp_path))
+    monkeypatch.setattr(tables, "_OWN_WRITES", {})
+    stored = VersionedTable(spark, str(tmp_path))
     folders = []
     for writer, value in ((earlier_run, "theirs"), (stored, "replaced"), (stored, "current")):
         writer.replace(parts(spark, (1, value)))
