@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from steerline.operators.skew import spread_join
 from steerline.storage.folders import materialize
 
 
@@ -15,15 +16,16 @@ def _store(rows: DataFrame, *figures: Column) -> tuple[DataFrame, tuple]:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return edges.join(least, "a")
+    """The edges of a large star are dealt over many tasks, each of which gets a copy of its one ``least``."""
+    nodes = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("degree"))
+    return spread_join(edges, nodes, ["a"], "degree", F.col("b"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the least node around it."""
     both_ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     larger = _with_least_neighbour(both_ways).where(F.col("b") > F.col("a"))
-    return larger.select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return larger.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     stars, before = _store(downward.where(F.col("a") != F.col("b")), *fingerprint)
     while before[0]:
-        stars, after = _store(_small_star(_large_star(stars)), *fingerprint)
+        stars, after = _store(_small_star(materialize(_large_star(stars), "graph")), *fingerprint)
         if after == before:
             break
         before = after

@@ -12,15 +12,22 @@ _MAX_SHARES = 4096
 
 
 def spread_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, spread_by: Column, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    spread_by: Column,
+    how: str = "inner",
+    weights: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join with one fact per key, in which the rows of a heavy key are dealt over many tasks.
+    """An inner or left join with few facts per key, in which the rows of a heavy key are dealt over many tasks.
 
-    The facts' column ``weight`` tells how many rows have that key, and ``spread_by`` varies among those rows. Only
-    the list of the heaviest keys is broadcast, and only their facts are copied, once to each share of their rows.
+    The column ``weight`` tells how many rows have a key, and ``spread_by`` varies among those rows. It is in
+    ``weights``, which has each key once, or else in the facts if they do. Only the list of the heaviest keys is
+    broadcast, and only their facts are copied, once to each share of their rows.
     """
-    keys = list(keys)
-    heaviest = facts.where(F.col(weight) > _ROWS_PER_SHARE).orderBy(F.desc(weight), *keys).limit(_HEAVY_KEYS)
+    keys, weights = list(keys), facts if weights is None else weights
+    heaviest = weights.where(F.col(weight) > _ROWS_PER_SHARE).orderBy(F.desc(weight), *keys).limit(_HEAVY_KEYS)
     needed = F.least(F.ceil(F.col(weight) / _ROWS_PER_SHARE), F.lit(_MAX_SHARES))
     heavy = F.broadcast(heaviest.select(F.struct(*keys).alias("_heavy"), needed.alias("_shares")))
 
