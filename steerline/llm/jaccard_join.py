@@ -27,6 +27,7 @@ from steerline.llm.overlap import Jaccard
 from steerline.llm.shingles import shingle_commonness, shingle_sets
 from steerline.llm.sieve import sieve
 from steerline.operators.graph import connected_components
+from steerline.operators.skew import spread_join
 
 # Leaders go again for as long as the prefix entries would meet more than this many members each.
 _CROWDED = 8
@@ -60,10 +61,11 @@ def _prefixes(texts: DataFrame, width: int, jaccard: Jaccard, cell_bits: int) ->
 def _grouped(distinct: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The documents that may have a partner, with the shingles of their ``prefix`` that are shared, and a ``group``."""
     entries = distinct.select("doc_id", "size", F.posexplode("prefix").alias("offset", "shingle"))
-    shared = store(entries.groupBy("shingle").count().where(F.col("count") > 1).select("shingle"), "shared")
+    shared = store(entries.groupBy("shingle").count().where(F.col("count") > 1), "shared")
     length = jaccard.prefix_lengths(F.col("size"))
     prefix = F.sort_array(F.collect_set(F.when(F.col("offset") < length, F.struct("offset", "shingle"))))
-    members = entries.join(shared, "shingle", "left_semi").groupBy("doc_id", "size")
+    likely = entries.where(sieve(shared, "shingle")(F.col("shingle"))).hint("merge")
+    members = spread_join(likely, shared, ["shingle"], "count", F.col("doc_id")).groupBy("doc_id", "size")
     members = members.agg(prefix.alias("prefix"), F.count("*").alias("n_shared"))
     # A partner has at least this size, so both prefixes are longer by as much as that size gives.
     least_extra = F.floor((F.col("size") - length + 1) / _SHINGLES_PER_EXTRA)
@@ -120,17 +122,18 @@ class JaccardJoin:
     def _may_match(self) -> Column:
         """The length and positional filters on the group entries ``a`` and ``b``, if not yet connected."""
         a_size, a_offset, b_size, b_offset = map(F.col, ("a.size", "a.offset", "b.size", "b.offset"))
-        return (
-            (F.col("a.shingle") == F.col("b.shingle"))
-            & self._jaccard.positions_allow(a_size, a_offset, b_size, b_offset)
-            & F.coalesce(F.col("a.component") != F.col("b.component"), F.lit(True))
-        )
+        apart = F.coalesce(F.col("a.component") != F.col("b.component"), F.lit(True))
+        return self._jaccard.positions_allow(a_size, a_offset, b_size, b_offset) & apart
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
+        """Only the sets that the pairs may name are shuffled, and the pairs of one leader are dealt over many tasks."""
         pairs = pairs.where(F.col("a") != F.col("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        left, right = (self._sets.toDF(side, f"{side}_shingles") for side in "ab")
-        both = pairs.join(left, "a").join(right, "b")
+        pairs = store(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        both = pairs
+        for side, other in ("ab", "ba"):
+            sets = self._sets.toDF(side, f"{side}_shingles").where(sieve(pairs, side)(F.col(side)))
+            uses = pairs.groupBy(side).count()
+            both = spread_join(both.hint("merge"), sets, [side], "count", F.col(other), weights=uses)
         return both.where(self._jaccard.holds(F.col("a_shingles"), F.col("b_shingles"))).select("a", "b")
 
     def _with_units(self, components: DataFrame | None) -> DataFrame:
@@ -140,7 +143,8 @@ class JaccardJoin:
         return members.withColumn("unit", F.xxhash64("group", F.col("component").isNull(), "component"))
 
     def _all_links(self, members: DataFrame, probes: DataFrame, entries: DataFrame) -> DataFrame:
-        groups = probes.alias("a").join(entries.alias("b"), self._may_match()).select("a.unit", "b.unit")
+        meetings = probes.alias("a").join(entries.alias("b"), "shingle")
+        groups = meetings.where(self._may_match()).select("a.unit", "b.unit")
         left, right = (members.select("unit", "doc_id").toDF(f"{side}_unit", side) for side in "ab")
         return self._verified(groups.toDF("a_unit", "b_unit").distinct().join(left, "a_unit").join(right, "b_unit"))
 
@@ -150,9 +154,13 @@ class JaccardJoin:
         At first a shingle's leader is the one with the least of its own before it, and later one drawn at random.
         """
         merit = F.struct("offset", -F.col("members"), "head") if draw == 0 else F.xxhash64(F.lit(draw), "head")
-        leaders = probes.groupBy("shingle").agg(F.min_by(F.struct(*probes.columns), merit).alias("leader"))
-        led = entries.alias("a").join(leaders.select("leader.*").alias("b"), self._may_match())
-        votes = led.where((F.col("a.head") != F.col("b.head")) | (F.col("a.members") > 1)).groupBy("a.unit", "b.head")
+        leader = F.min_by(F.struct("size", "offset", "component", "head"), merit).alias("b")
+        leaders = store(probes.groupBy("shingle").agg(leader), "leaders")
+        own = entries.select("shingle", F.struct("size", "offset", "component", "head", "members", "unit").alias("a"))
+        uses = entries.groupBy("shingle").count()
+        led = spread_join(own.hint("merge"), leaders, ["shingle"], "count", F.col("a.unit"), weights=uses)
+        is_other = (F.col("a.head") != F.col("b.head")) | (F.col("a.members") > 1)
+        votes = led.where(self._may_match() & is_other).groupBy("a.unit", "b.head")
         led = votes.count().groupBy("unit").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
         return self._verified(led.join(members.select("unit", F.col("doc_id").alias("a")), "unit"))
 

@@ -12,7 +12,7 @@ from steerline.llm.batches import offsets_of, scramble, shipped, split_words, te
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _STRIPES = 256
-_STRIPE_SCHEMA = "stripe int, cells binary, counts binary"
+_STRIPE_SCHEMA = "stripe int, counts binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -36,20 +36,19 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The cells in use, in stripes that different tasks can add up."""
+    """The counts in stripes that different tasks can add up, each in the narrowest integers that hold it."""
     for number, stripe in enumerate(counts.reshape(_STRIPES, -1)):
-        if len(used := np.flatnonzero(stripe)):
-            cells = (used + number * len(stripe)).astype(np.uint32)
-            columns = [pa.array([number], pa.int32()), [cells.tobytes()], [stripe[used].tobytes()]]
-            yield pa.record_batch(columns, ["stripe", "cells", "counts"])
+        if greatest := stripe.max():
+            narrow = stripe.astype(np.min_scalar_type(greatest))
+            yield pa.record_batch([pa.array([number], pa.int32()), [narrow.tobytes()]], ["stripe", "counts"])
 
 
 def _added_up(batches: Iterator[pa.RecordBatch], cell_bits: int) -> np.ndarray:
-    counts = np.zeros(1 << cell_bits, np.float64)
+    stripes = np.zeros(1 << cell_bits, np.uint64).reshape(_STRIPES, -1)
     for batch in batches:
-        for cells, added in zip(batch["cells"], batch["counts"]):
-            counts[np.frombuffer(cells.as_buffer(), np.uint32)] += np.frombuffer(added.as_buffer(), np.float64)
-    return counts
+        for number, added in zip(batch["stripe"].to_pylist(), batch["counts"]):
+            stripes[number] += np.frombuffer(added.as_buffer(), f"u{len(added.as_buffer()) // stripes.shape[1]}")
+    return stripes.ravel()
 
 
 def shingle_commonness(texts: DataFrame, width: int, cell_bits: int) -> np.ndarray:
@@ -59,10 +58,10 @@ def shingle_commonness(texts: DataFrame, width: int, cell_bits: int) -> np.ndarr
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << cell_bits, np.float64)
+        counts = np.zeros(1 << cell_bits, np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                np.add.at(counts, np.concatenate(shingle_sets(batch["text"][part], width)) & (len(counts) - 1), 1.0)
+                np.add.at(counts, np.concatenate(shingle_sets(batch["text"][part], width)) & (len(counts) - 1), 1)
         yield from _stripes(counts)
 
     stripes = texts.select("text").mapInArrow(shipped(count), _STRIPE_SCHEMA).repartition("stripe")
