@@ -34,8 +34,8 @@ class Windows:
     length: int
 
     def __post_init__(self):
-        if not 16 <= self.length <= 100_000:
-            raise ValueError("a repeat must be from 16 to 100,000 bytes long")
+        if not 32 <= self.length <= 100_000:
+            raise ValueError("a repeat must be from 32 to 100,000 bytes long")
 
     @property
     def leads(self) -> int:

@@ -14,21 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steerline.llm import collection_bwt
-from steerline.llm.batches import offsets_of, shipped
+from steerline.llm.batches import offsets_of, shipped, utf8_bytes
 from steerline.llm.fragments import Windows
 from steerline.llm.frames import add_columns, document_key, free_name, keyed_texts, look_up, store, store_outcome
 from steerline.llm.sieve import sieve
 from steerline.operators.skew import spread_join
 from steerline.storage.folders import Location, scratch_folder
 
-# A symbol is eight bytes, counted from the anchor, so equal windows hold equal symbols and the rounds are few.
-_SYMBOL_BYTES = 8
+# A symbol is sixteen bytes, counted from the anchor, so equal windows hold equal symbols and the rounds are few.
+_SYMBOL_BYTES = 16
 _BANDS_PER_SPLIT = 4
 
 _TEXT, _FRAGMENT = ["doc_id", "version"], ["anchor", "digest"]
 _SPANS = "array<struct<start int, end int>>"
 
 
+def _first_bytes(count: int) -> np.ndarray:
+    """The mask that keeps so many bytes of a symbol."""
+    return np.frombuffer((b"\xff" * count).ljust(_SYMBOL_BYTES, b"\0"), np.uint64)
+
+
 def _repeated_spans(strings: list[bytes], leads: np.ndarray, length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """Per string, the start of its first and the end of its last window that occurs twice in this collection.
 
@@ -39,8 +44,10 @@ def _repeated_spans(strings: list[bytes], leads: np.ndarray, length: int, folder
     counts = -(-(margins + sizes) // _SYMBOL_BYTES) + 1
     widths, bounds = (counts * _SYMBOL_BYTES).tolist(), offsets_of(counts)
     padded = ((bytes(margin) + own).ljust(width) for margin, own, width in zip(margins.tolist(), strings, widths))
-    alphabet, ranks = np.unique(np.frombuffer(b"".join(padded), ">u8").astype(np.uint64), return_inverse=True)
-    symbols = ranks + 1
+    content = pa.Array.from_buffers(pa.binary(_SYMBOL_BYTES), bounds[-1], [None, pa.py_buffer(b"".join(padded))])
+    encoded = content.dictionary_encode()
+    alphabet = utf8_bytes(encoded.dictionary)[0].view(np.uint64).reshape(len(encoded.dictionary), -1)
+    symbols = encoded.indices.to_numpy() + 1
     symbols[bounds[1:] - 1] = collection_bwt.END
     rows = collection_bwt.transform(symbols, folder)
 
@@ -51,12 +58,10 @@ def _repeated_spans(strings: list[bytes], leads: np.ndarray, length: int, folder
         whole, tail = divmod(length - head, _SYMBOL_BYTES)
         agrees = rows.common >= whole
         at = np.flatnonzero((agrees | np.roll(agrees, -1)) & (offsets >= head) & (offsets - head <= last_offsets))
-        windows = {
-            "head": alphabet[rows.symbol[at] - 1] & np.uint64(256**head - 1),
-            "whole": np.cumsum(~agrees)[at],
-            "tail": alphabet[ranks[rows.suffix[at] + whole]] & np.uint64(2**64 - 256 ** (_SYMBOL_BYTES - tail)),
-        }
-        at = at[pd.DataFrame(windows).duplicated(keep=False).to_numpy()]
+        heads = alphabet[rows.symbol[at] - 1] & ~_first_bytes(_SYMBOL_BYTES - head)
+        tails = alphabet[symbols[rows.suffix[at] + whole] - 1] & _first_bytes(tail)
+        windows = pd.DataFrame(np.column_stack([heads, np.cumsum(~agrees, dtype=np.uint64)[at], tails]))
+        at = at[windows.duplicated(keep=False).to_numpy()]
         np.minimum.at(starts, owners[at], offsets[at] - head)
         np.maximum.at(ends, owners[at], offsets[at] - head + length)
     return starts, ends
