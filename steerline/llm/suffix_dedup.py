@@ -162,7 +162,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(results, pa.struct({"kept": pa.binary(), "removed": pa.list_(span)}))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, crowd: int = 2000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, crowd: int = 500) -> DataFrame:
     """Add ``kept``, the UTF-8 bytes of each text that no repeated string covers, and the byte spans ``removed``.
 
     A string of ``length`` bytes is repeated if it also starts anywhere else, in the same text or another, even
