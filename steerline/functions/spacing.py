@@ -29,7 +29,8 @@ def stripped_upper(text: pa.Array) -> pa.Array:
 @F.arrow_udf(StructType().add("n", LongType()).add("median", DoubleType()))
 def count_and_median(values: pa.Array) -> pa.Scalar:
     """An aggregate: the number of values that are not null, and their median."""
-    return pa.scalar({"n": pc.count(values).as_py(), "median": pc.quantile(values, interpolation="midpoint")[0].as_py()})
+    (median,) = pc.quantile(values, interpolation="midpoint").to_pylist()
+    return pa.scalar({"n": pc.count(values).as_py(), "median": median})
 
 
 def _shortest_chords(points: np.ndarray, lines: np.ndarray, vehicles: np.ndarray) -> np.ndarray:

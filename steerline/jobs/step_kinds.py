@@ -149,7 +149,9 @@ def _rehearse(workflow: Workflow, number: int, edits: Sequence[Step | str]) -> N
             _logger.warning("%s; the old SQL keeps running", refusal)
 
 
-def _after_each_run(inbox: Inbox, arrivals: Sequence[DataFrame], resume: Callable[[], Workflow], root: str) -> DataFrame:
+def _after_each_run(
+    inbox: Inbox, arrivals: Sequence[DataFrame], resume: Callable[[], Workflow], root: str
+) -> DataFrame:
     """A workflow's output as it stood after each delivery, for which it is opened anew, with the ``run_no``."""
     standings = VersionedTable(inbox.spark, f"{root}/standings")
     for run_no, rows in enumerate(arrivals, 1):
@@ -288,16 +290,16 @@ def snapshot_sql_workflow(
     records = positions(spark, data_dir).select("record_id", "snapshot_id", "captured_at", *columns)
     before, after = _snapshots_around(records, edit_at)
     inbox = Inbox(spark, f"{root}/inbox", before.schema)
-    steps = unless_saved(spark, root, BUSIEST_LINES_STEPS)
+    steps, options = unless_saved(spark, root, BUSIEST_LINES_STEPS), Options(name="ranked")
 
     inbox.deliver(before)
-    with Workflow(inbox.stream(), steps, root, Options(name="ranked")) as workflow:
+    with Workflow(inbox.stream(), steps, root, options) as workflow:
         workflow.start(PLAYBACK_INTERVAL).drain()
         if not workflow.generation:
             workflow.swap(2, places=places)
         inbox.deliver(after)
         workflow.drain()
-    return workflow.output()
+    return Workflow(inbox.stream(), None, root, options).run().output()
 
 
 def user_function_workflow(

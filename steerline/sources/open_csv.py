@@ -62,8 +62,9 @@ class OpenCsv:
             .agg(self.inference.fitting_types(F.col("text")).alias("fitting"), F.count_if("is_header").alias("n_files"))
             .withColumn("is_wanted", F.lower("name").isin(*wanted))
             .where(F.col("is_wanted") | (F.col("n_files") > 0))
+            .orderBy(F.desc("is_wanted"), F.desc("n_files"), "name")
         )
-        ranked = columns.orderBy(F.desc("is_wanted"), F.desc("n_files"), "name").take(len(wanted) + self.further_columns)
+        ranked = columns.take(len(wanted) + self.further_columns)
         taken = ranked[: sum(column.is_wanted for column in ranked) + self.further_columns]
         return dict(sorted((column.name, self.inference.choose(column.name, column.fitting)) for column in taken))
 

@@ -47,7 +47,8 @@ class InboxLoader(SnapshotLoader):
         listed = list_deliveries(self.spark, self.inbox.path).where(is_snapshot_name())
         name, turn = ["feed_id", "file_name"], F.struct("modified_at", "file_id")
         waiting = listed.where(F.col("length") > 0).join(batch.select("delivery"), "delivery", "left_anti")
-        empty = listed.where(F.col("length") == 0).join(waiting.groupBy(name).agg(F.min(turn).alias("next")), name, "left")
+        first_waiting = waiting.groupBy(name).agg(F.min(turn).alias("next"))
+        empty = listed.where(F.col("length") == 0).join(first_waiting, name, "left")
         return empty.where(F.coalesce(turn < F.col("next"), F.lit(True))).drop("length", "next")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,5 +77,6 @@ class InboxLoader(SnapshotLoader):
                         file_system.move(source.path, target.path)
                 yield batch
 
-        spread = self.taken.read().select("delivery").repartition(self.spark.sparkContext.defaultParallelism, "delivery")
+        tasks = self.spark.sparkContext.defaultParallelism
+        spread = self.taken.read().select("delivery").repartition(tasks, "delivery")
         spread.mapInArrow(move, "delivery string").write.format("noop").mode("append").save()

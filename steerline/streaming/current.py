@@ -46,7 +46,7 @@ class LivePositions(StreamJob):
         if self.snapshots.has_batch(batch_id):
             return
         arrived = batch.withColumn("block", F.pmod(floor_div("snapshot_id", _IDS_PER_BLOCK), F.lit(_BLOCKS)))
-        news = materialize(arrived.select("feed_id", "snapshot_id", "captured_at", "message", "block").distinct(), "news")
+        news = materialize(arrived.drop("record_id", *MAP_FIELDS).distinct(), "news")
         blocks, arrived = self.snapshots.partitions_of(news), arrived.select(*_RECORD, "block")
         earlier = self.snapshots.read_like(arrived, blocks)
         records = arrived.unionByName(earlier).where(F.col("record_id").isNotNull())

@@ -22,7 +22,8 @@ _Row = tuple[Sequence[int], int | None]
 def _value(number: Column, kind: DataType) -> Column:
     if isinstance(kind, DateType):
         return F.date_from_unix_date(number)
-    return (number if isinstance(kind, (NumericType, StringType, TimestampType, BooleanType)) else F.lit(None)).cast(kind)
+    takes_numbers = isinstance(kind, (NumericType, StringType, TimestampType, BooleanType))
+    return (number if takes_numbers else F.lit(None)).cast(kind)
 
 
 def made_up(views: Views, key: Sequence[str] = (), rows: Sequence[_Row] = ()) -> dict[str, DataFrame]:

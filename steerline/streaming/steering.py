@@ -24,7 +24,7 @@ _MATCHES = "choice_id bigint, record_id bigint, captured_at timestamp, codigo st
 
 
 class ChoiceHistory:
-    """People's choices by day. Each day also has every feed's last choice before it, so no reader looks further back."""
+    """People's choices by day. Each day also has every feed's last choice before it, so no reader looks back."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -30,7 +30,8 @@ class Chain:
         return self
 
     def open(self, *steps, **sources) -> Workflow:
-        return Workflow(self.inbox.stream(self.files_per_batch), steps or None, self.root, self.options, sources=sources)
+        source = self.inbox.stream(self.files_per_batch)
+        return Workflow(source, steps or None, self.root, self.options, sources=sources)
 
 
 def forget_last_commit(workflow: Workflow, number: int) -> None:

@@ -34,7 +34,8 @@ def crash(*_) -> None:
 
 def test_crashes_before_and_amid_archiving_lose_and_repeat_nothing(spark, tmp_path):
     first = {"1/20~5~a.json": body("second"), "1/10~9~a.json": body("a", "a"), "2/a b.json": body("b"), "2/c.json": "{"}
-    later = {"1/30~1~a.json": body("third"), "1/1~2~d.json": "", "1/2~3~d.json": body("after a blank"), "3/e.json": body("e")}
+    later = {"1/30~1~a.json": body("third"), "1/1~2~d.json": "", "1/2~3~d.json": body("after a blank")}
+    later["3/e.json"] = body("e")
     strays = {"1/f.JSON": body("stray"), "1/f.json.tmp": "", "notes/g.json": body("stray")}
     deliver(tmp_path / "in", first | strays)
     deliver(tmp_path / "archive", {"3/e.json": "was here before"})
@@ -53,7 +54,8 @@ def test_crashes_before_and_amid_archiving_lose_and_repeat_nothing(spark, tmp_pa
         loader = loader_over(spark, tmp_path)
         loader.run(loader.stream())
         assert contents(tmp_path / "in") == strays
-        assert contents(tmp_path / "archive") == first | later | {"3/e.json": "was here before", "3/e.json.1": body("e")}
+        side_by_side = {"3/e.json": "was here before", "3/e.json.1": body("e")}
+        assert contents(tmp_path / "archive") == first | later | side_by_side
         assert_rows(loader.archive.read().select("feed_id", "codigo"), [(1, "a"), (1, "a"), (2, "b"), (3, "e")])
 
 

@@ -99,7 +99,8 @@ def test_a_step_infers_its_input_from_csv_once_and_keeps_those_types(spark, tmp_
     schema = "linha string, seats string, door string, unused int"
     chain = Chain(spark, tmp_path, schema, csv_handoff=Inference(further_types=True))
     chain.deliver(("061", "40", "true", None)).deliver(("3E1", None, "False", None))
-    with chain.open(ALL, "SELECT linha, seats + 1 AS n, door, typeof(unused) AS kind FROM input2").start(OFTEN) as first:
+    second_step = "SELECT linha, seats + 1 AS n, door, typeof(unused) AS kind FROM input2"
+    with chain.open(ALL, second_step).start(OFTEN) as first:
         first.drain()
     resumed = chain.deliver((' a,"b"\r\n', "2.5", "ajar", 1)).open().run()
     expected = [("061", 41, True, "string"), ("3E1", None, False, "string"), (' a,"b"\r\n', None, None, "string")]
@@ -108,7 +109,8 @@ def test_a_step_infers_its_input_from_csv_once_and_keeps_those_types(spark, tmp_
 
 
 def test_the_first_step_follows_the_log_of_converted_snapshots_and_lists_no_folder(spark, tmp_path):
-    workflow = open_json_workflow(arriving(spark, tmp_path / "in"), ["SELECT codigo FROM input1"], str(tmp_path / "out"))
+    steps = ["SELECT codigo FROM input1"]
+    workflow = open_json_workflow(arriving(spark, tmp_path / "in"), steps, str(tmp_path / "out"))
     (tmp_path / "in/a.json").write_text('{"veiculos": [{"codigo": "a"}]}')
     workflow.run().output().write.mode("append").parquet(str(tmp_path / "out/conversion/records/data"))
     assert_rows(workflow.run().output(), [("a",)])

@@ -40,7 +40,7 @@ def test_a_vehicle_that_changes_line_is_withdrawn_down_the_chain_and_a_repeated_
         Step("SELECT linha, count(*) AS n FROM input1 GROUP BY linha HAVING count(*) % 2 = 1", key="linha"),
         Step("SELECT linha, codigo, count(*) AS n FROM input1 GROUP BY linha, codigo", key="linha"),
         Step("SELECT seen, count(DISTINCT codigo) AS n FROM input1 GROUP BY 1 ORDER BY n DESC, seen LIMIT 2", key=()),
-        Step("SELECT linha FROM input1 WHERE seen > 1 EXCEPT ALL SELECT linha FROM input1 WHERE seen <= 1", key="linha"),
+        Step("SELECT linha FROM input1 WHERE seen > 1 EXCEPT ALL SELECT linha FROM input1 WHERE seen < 2", key="linha"),
     ],
     ids=["having", "coarser key", "top two", "bag difference"],
 )

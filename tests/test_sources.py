@@ -37,9 +37,10 @@ def test_numbers_never_pass_through_a_double(spark):
 
 
 def test_nested_values_keep_their_spaces_and_escapes(spark):
-    values = ['{"a": [1.50, 2], "b" : "x\\/\\u00e9 \\"]}"}', "[\n  ]", "[ " * 40 + "]" * 40, "[" * 200 + "1.0" + "]" * 200]
-    body = ' {{"more": [[]], "veiculos" : ["[1]", [{{}}], {{"codigo": {0}, "sensores": {0}, "linha": "[\\/]"}}]}}\n'.format
-    files = file_rows(spark, *map(body, values), '{"x": {}, "y": {}, "veiculos": "[{}]"}')
+    values = ['{"a": [1.50, 2], "b" : "x\\/\\u00e9 \\"]}"}', "[\n  ]"]
+    values += ["[ " * 40 + "]" * 40, "[" * 200 + "1.0" + "]" * 200]
+    body = ' {{"more": [[]], "veiculos" : ["[1]", [{{}}], {{"codigo": {0}, "sensores": {0}, "linha": "[\\/]"}}]}}\n'
+    files = file_rows(spark, *map(body.format, values), '{"x": {}, "y": {}, "veiculos": "[{}]"}')
     expected = [(3, value, "[/]") for value in values]
     assert_rows(json_snapshots.json_records(files).select("record_no", "codigo", "linha"), expected)
     assert_rows(json_snapshots.open_records(files).select("record_no", "extra.sensores", "linha"), expected)

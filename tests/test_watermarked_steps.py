@@ -75,9 +75,10 @@ def test_a_join_of_two_inputs_equals_the_batch_join_and_forgets_old_rows(spark,
     draw = random.Random(1)
     times = sorted((draw.randrange(600) / 4 for _ in range(300)), key=lambda time: time + 9 * draw.random())
     rows = [(n, minute(time), draw.choice(["a", "b", None]), 0.0, None, draw.random()) for n, time in enumerate(times)]
-    columns = "record_id int, captured_at timestamp, codigo string, latitude double, longitude double, velocidade double"
+    columns = "record_id int, captured_at timestamp, codigo string, latitude double, longitude int, velocidade double"
     marks = [Watermark("captured_at", "10 minutes", view) for view in ("input1", "input2")]
-    chain, steps = Chain(spark, tmp_path, columns), [f"{ALL} WHERE velocidade > 0.7", Step(AROUND_ALERTS_SQL, {"bound": 120}, marks)]
+    chain = Chain(spark, tmp_path, columns)
+    steps = [f"{ALL} WHERE velocidade > 0.7", Step(AROUND_ALERTS_SQL, {"bound": 120}, marks)]
 
     chain.deliver(*rows[:100]).open(*steps).run()
     with chain.open().start(OFTEN) as first_step_behind:
@@ -92,7 +93,7 @@ def test_a_join_of_two_inputs_equals_the_batch_join_and_forgets_old_rows(spark,
         assert not waiting.isEmpty() and waiting.where(waiting.captured_at < minute(130)).isEmpty()
     with pytest.raises(StepRefused, match="only the state of aggregations"):
         workflow.swap(2, AROUND_ALERTS_SQL.replace("near.codigo = alert.codigo AND", ""))
-    chain.deliver((999, minute(3), "a", 0.0, 0.0, 0.0))
+    chain.deliver((999, minute(3), "a", 0.0, None, 0.0))
     assert_rows(workflow.run().late_rows(2, "input1").select("record_id"), [(999,)])
 
 
