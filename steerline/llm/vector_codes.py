@@ -87,7 +87,8 @@ class Codebooks:
         """The rows with the ``code`` and ``error`` of their nearest entries; earlier codes name their balls."""
 
         def search(vectors: pa.Array, *codes: pa.Array) -> pa.Array:
-            found = map(reassign if codes else _assign, self.parts_of(vectors), self.entries, *map(self._indexes, codes))
+            balls = map(self._indexes, codes)
+            found = map(reassign if codes else _assign, self.parts_of(vectors), self.entries, *balls)
             indexes, distances = map(np.array, zip(*found))
             packed = pa.array([code.tobytes() for code in indexes.T.astype(np.uint8)], pa.binary())
             return pa.StructArray.from_arrays([packed, distances.sum(axis=0)], ["code", "error"])

@@ -13,11 +13,11 @@ WORDS = "word string, n bigint"
 
 def brute_force(counts: dict[str, int]) -> list[tuple]:
     """The rows of ``group_variants``, from looking up every string that is one edit away."""
-    alphabet = set("".join(counts))
+    middles = {"", *"".join(counts)}
 
     def near(word: str) -> set[str]:
         halves = [(word[:place], word[place:]) for place in range(len(word) + 1)]
-        edits = (left + middle + right[skip:] for left, right in halves for middle in ("", *alphabet) for skip in (0, 1))
+        edits = (left + middle + right[skip:] for left, right in halves for middle in middles for skip in (0, 1))
         return {edit for edit in edits if edit in counts} - {word}
 
     neighbours, forms = {word: near(word) for word in counts}, {}
@@ -28,7 +28,9 @@ def brute_force(counts: dict[str, int]) -> list[tuple]:
     def root(word: str) -> str:
         return word if forms[word] is None else root(forms[word])
 
-    return [(word, forms[word], root(word), n, len(neighbours[word]), counts.get(forms[word])) for word, n in counts.items()]
+    return [
+        (word, form, root(word), counts[word], len(neighbours[word]), counts.get(form)) for word, form in forms.items()
+    ]
 
 
 def random_counts(seed: int, alphabet: str, lengths: range, size: int) -> dict[str, int]:

@@ -35,7 +35,7 @@ def test_the_transform_equals_that_of_sorted_suffixes(tmp_path, alphabet, block_
     draw = random.Random(alphabet)
     strings = [draw.choices(range(1, alphabet + 1), k=draw.randrange(12)) for _ in range(25 if alphabet < 9 else 200)]
     symbols = [symbol for own in [*strings, strings[3], []] for symbol in [*own, collection_bwt.END]]
-    suffixes = sorted((symbols[start : symbols.index(collection_bwt.END, start)], start) for start in range(len(symbols)))
+    suffixes = sorted((symbols[at : symbols.index(collection_bwt.END, at)], at) for at in range(len(symbols)))
 
     rows = collection_bwt.transform(np.array(symbols), tmp_path.as_uri(), block_rows)
     assert rows.suffix.tolist() == [start for _, start in suffixes]

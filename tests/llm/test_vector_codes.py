@@ -67,7 +67,8 @@ def test_the_core_is_not_searched_and_far_entries_are_no_neighbours():
 
 def test_awkward_rows(spark):
     grid = np.random.default_rng(3).integers(-2, 2, (60, 4)) / 1024
-    usable = [(0, [0.0] * 4), (1, [-1e-9, 0.0, 0.5, 0.0]), *((2 + n // 2, row) for n, row in enumerate(sorted(grid.tolist())))]
+    usable = [(0, [0.0] * 4), (1, [-1e-9, 0.0, 0.5, 0.0])]
+    usable += [(2 + number // 2, row) for number, row in enumerate(sorted(grid.tolist()))]
     usable += [usable[-1], (None, [1.0] * 4)]
     unusable = [(-1, None), (-2, [None] * 4), (-3, [float("nan")] * 9), (-4, [float("-inf"), 0.0])]
     given = [(0, []), (1, [-1e-9, 0.0, 0.5]), *usable[2:], *unusable]
