@@ -146,7 +146,8 @@ def near_duplicate_vectors(
     far less often; equal vectors always link. A task compares at most about twice ``block_rows`` vectors at a time.
 
     Vectors that are null, empty, zero or not finite link with nothing, nor do vectors of different lengths. Rows
-    without an id are left out, and of rows that share an id the least usable vector stands for it.
+    without an id are left out, and of rows that share an id the least usable vector stands for it. An empty table gives
+    no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

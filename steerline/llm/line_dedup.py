@@ -202,8 +202,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, cell_bits: int
     are kept in ``2 ** cell_bits`` cells of 4 bytes, up to 24 bits: raise it with the vocabulary, for speed only.
 
     Every row stays, even if its text is left empty. Lines without words, null texts and rows without an id are
-    unchanged. Repeated rows are one document and get the same result. Different texts under one id are ordered
-    line by line, and by a hash of the text where that ties.
+    unchanged. Repeated rows are one document and get the same result. Different texts under one id are ordered line by
+    line, and by a hash of the text where that ties. A column named ``removed_lines`` is replaced, and an empty table
+    stays empty.
     """
     return _rewritten(docs, "removed_lines", threshold, cell_bits)
 

@@ -148,10 +148,10 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` largest inner products found in an index: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Scores are exact in double precision, and ties go to the smaller id. Each true neighbour is found with a
-    probability of at least ``confidence``. A query does not find its own id or vectors of another length, and gets
-    all candidates if there are fewer than ``k``. Queries are read as in :func:`build_index`, so an unusable one
-    gets no rows. Blocks of about ``block_rows`` queries meet every shard.
+    Scores are exact in double precision, and ties go to the smaller id. Each true neighbour is found with a probability
+    of at least ``confidence``. A query does not find its own id or vectors of another length, and gets all candidates
+    if there are fewer than ``k``. Queries are read as in :func:`build_index`, so an unusable one gets no rows. Blocks
+    of about ``block_rows`` queries meet every shard. An empty index or an empty table of queries gives no rows.
     """
     blocks = max(1, math.ceil(queries.count() / block_rows))
     shards = index.agg(F.max("shard")).first()[0] or 0

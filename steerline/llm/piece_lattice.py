@@ -208,9 +208,9 @@ def _expand(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: ``doc_id``, the ``ids`` of its whole text, and ``round_trip``, whether they decode to that text.
 
-    A null text counts as empty and has no ids. A character without a piece is spelt in bytes, or is the unknown
-    piece if the model has none. Repeated rows and rows without an id are encoded like any other. The ids are those
-    of the SentencePiece library, however long an unbroken run is.
+    A null text counts as empty and has no ids. A character without a piece is spelt in bytes, or is the unknown piece
+    if the model has none. Repeated rows and rows without an id are encoded like any other. The ids are those of the
+    SentencePiece library, however long an unbroken run is. An empty table gives no rows.
     """
     blocks = store(_blocks(docs, model), "blocks")
     answers = store_outcome(docs.sparkSession, "answers", lambda: _answers(blocks, model))

@@ -155,11 +155,11 @@ def _without(text: Column, ranges: Column) -> Column:
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """The documents without what a repeated span or long passage covers, and the ``removed`` (``start``, ``end``).
 
-    Either repeats if it occurs in a document with a smaller ``doc_id`` or earlier in its own. A passage that starts
-    or ends inside a sentence leaves the rest of that sentence. Offsets count code points of the original text, and
-    a sentence or word goes with the white space after it. Every row stays, even if its text is left empty. Null
-    texts, texts too short for a span and rows without an id are unchanged. Rows that share an id take nothing from
-    each other, and repeated rows get the same result.
+    Either repeats if it occurs in a document with a smaller ``doc_id`` or earlier in its own. A passage that starts or
+    ends inside a sentence leaves the rest of that sentence. Offsets count code points of the original text, and a
+    sentence or word goes with the white space after it. Every row stays, even if its text is left empty. Null texts,
+    texts too short for a span and rows without an id are unchanged. Rows that share an id take nothing from each other,
+    and repeated rows get the same result. A column named ``removed`` is replaced, and an empty table stays empty.
     """
     repeated = store_outcome(docs.sparkSession, "repeats", lambda: _repeated_ranges(docs, rule))
     key, text = document_key(), F.col("text")

@@ -52,7 +52,8 @@ def _counter(rank_file: bytes) -> Callable[[pa.Array], pa.Array]:
 def count_tokens(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """The documents with ``n_tokens``, the exact length of the whole text; 0 for a null or empty one.
 
-    ``rank_file`` is read where this is called and is sent to the executors; it has a fixed size of about a megabyte.
+    ``rank_file`` is read where this is called and is sent to the executors; it has a fixed size of about a megabyte. A
+    column named ``n_tokens`` is replaced, and an empty table stays empty.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(tokenizer_file("byte_bpe_50k.tiktoken", rank_file))
     return docs.withColumn("n_tokens", per_text(lambda: _counter(ranks.value), "long")("text"))

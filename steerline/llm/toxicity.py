@@ -207,7 +207,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, longest: in
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents with ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 up.
 
-    Only the text is scored, whole, and no row is shuffled. Null and empty texts get the score of an empty bag.
+    Only the text is scored, whole, and no row is shuffled. Null and empty texts get the score of an empty bag. Repeated
+    rows score alike. Columns named ``score`` or ``predicted`` are replaced, and an empty table stays empty.
     """
     return add_columns(
         docs, model.score("text"), lambda score: {"score": score, "predicted": (score >= 0.5).cast("int")}

@@ -113,10 +113,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     """The pages with their ``url``'s ``host`` and ``path``, and the ``verdict`` of the rules on it.
 
     ``rules`` is any union of :func:`site_rules` and :func:`pattern_rules`. A site rule that fits goes before all
-    patterns and is named in ``rule``; else a pattern that fits is named in ``pattern``. The longest of a kind
-    wins, and ``block`` wins a tie. Where nothing fits, as for a null URL or one without ``://``, the verdict is
-    ``otherwise``. Every row stays, and equal URLs are judged once. The rules are stored and joined, so they are
-    broadcast only if they measure small.
+    patterns and is named in ``rule``; else a pattern that fits is named in ``pattern``. The longest of a kind wins, and
+    ``block`` wins a tie. Where nothing fits, as for a null URL or one without ``://``, the verdict is ``otherwise``.
+    Every row stays, and equal URLs are judged once. The rules are stored and joined, so they are broadcast only if they
+    measure small. Columns with the names of the added ones are replaced, and an empty table stays empty.
     """
     address = _address(F.col("url"))
     tokens = F.array_union(F.split(_ascii_lower(F.col("address")), "[^a-z0-9]+"), F.array(F.lit(_ANY_TOKEN)))
