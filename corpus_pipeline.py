@@ -1,7 +1,8 @@
 """From raw documents to training batches: drop toxic texts, remove repeats, mask secrets and pack what is left.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
-before it kept. All but the last return the columns of their input, with ``n_chars`` following the text.
+before it kept. All but the last return the columns of their input, with ``n_chars`` following the text. An
+empty table stays empty. Repeated rows get the same result and all stay, except that the near-duplicate stage keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
