@@ -156,7 +156,8 @@ def line_filter_step(
     It takes ``files_per_batch`` files, oldest first, every ``interval``; 0 takes all that are waiting, at once.
     ``single_file`` writes each batch as one file.
     """
-    root, options = output_root(spark, out, "line-filter"), Options(name="line_filter", single_file=single_file)
+    root = output_root(spark, out, "line-filter")
+    options = Options(name="line_filter" if files_per_batch else "line_backlog", single_file=single_file)
     if not files_per_batch:
         arrivals = arriving_files(spark, data_dir, "csv_files")
         kept = _run_on_files(csv_workflow, arrivals, [keep_line(line)], root, options)

@@ -81,6 +81,8 @@ class KeyedStep(_RevisingStep):
     per group. Totals cannot take back a maximum or decide a ``HAVING`` or an ``EXCEPT``. So for all other SQL the state
     is the inputs' distinct rows with their counts, and the SQL runs again over those of the touched keys. The key
     must then be among the columns of each input, and no result may rest on rows of another key.
+
+    A swap is forward only: a key gets the rows of the new SQL when a batch next touches it.
     """
 
     def _keyed(self, rows: DataFrame) -> DataFrame:

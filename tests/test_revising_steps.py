@@ -1,13 +1,14 @@
 """Steps that withdraw rows: after every batch their output is the batch answer over all that has arrived."""
 
 import random
+import threading
 
 import pytest
 
 from steerline.plans.steps import Step, StepRefused, run_chain
 from steerline.storage import tables
 from steerline.streaming.changes import SignedTable, current_rows
-from tests.chains import Chain, forget_last_commit
+from tests.chains import OFTEN, Chain, forget_last_commit
 from tests.support import assert_rows, table
 
 ROWS = "codigo string, linha string, seen int"
@@ -52,6 +53,22 @@ def test_sql_that_totals_cannot_keep_current_equals_the_batch_answer_after_each_
         assert_rows(workflow.run().output(), run_chain(chain.inbox.read(), [step]))
 
 
+def test_swaps_at_any_moment_leave_a_join_of_totals_with_their_input_right(spark, tmp_path):
+    steps = [
+        Step("SELECT linha, max(seen) AS newest FROM input1 GROUP BY linha", key="linha"),
+        Step("SELECT linha, codigo, newest - seen AS age FROM input2 JOIN input1 USING (linha)", key="linha"),
+    ]
+    chain = Chain(spark, tmp_path, ROWS, files_per_batch=2)
+    deliveries = threading.Thread(target=lambda: [chain.deliver(("a", "XY"[seen % 2], seen)) for seen in range(8)])
+    with chain.open(*steps).start(OFTEN) as workflow:
+        deliveries.start()
+        for edit in range(4):
+            workflow.swap(1 + edit % 2, f"{steps[edit % 2].sql} -- edit {edit}")
+        deliveries.join()
+        workflow.drain()
+    assert_rows(workflow.output(), run_chain(chain.inbox.read(), steps))
+
+
 def test_a_late_right_hand_row_withdraws_a_difference(spark, tmp_path):
     left, right = Chain(spark, tmp_path, "linha string"), Chain(spark, tmp_path / "right", "linha string")
     step = "-- @key linha\n-- @sets\nSELECT * FROM input1 EXCEPT SELECT * FROM running"

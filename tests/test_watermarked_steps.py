@@ -97,6 +97,34 @@ def test_a_join_of_two_inputs_equals_the_batch_join_and_forgets_old_rows(spark,
     assert_rows(workflow.run().late_rows(2, "input1").select("record_id"), [(999,)])
 
 
+def test_sessions_close_and_a_later_step_can_aggregate_them_again(spark, tmp_path):
+    sessions = """
+    -- @watermark at 1 minute
+    SELECT linha, session_window.end AS at, count(*) AS n FROM input1 GROUP BY linha, session_window(at, :gap)
+    """
+    hours = "-- @watermark at 0 seconds\nSELECT window.start, sum(n) AS n FROM input2 GROUP BY window(at, '1 hour')"
+    chain = Chain(spark, tmp_path, ROWS).deliver(*(("A", minute(number), 0) for number in (0, 2, 20, 70, 90)))
+    workflow = chain.open(Step.from_text(sessions, {"gap": "5 minutes"}), hours).run()
+    chain.deliver(("A", minute(21), 0))
+    assert_rows(workflow.run().output(1), [("A", minute(7), 2), ("A", minute(25), 1), ("A", minute(75), 1)])
+    assert_rows(workflow.output(), [(minute(0), 3)])
+    assert_rows(workflow.late_rows(1).select("at", "_due_at"), [(minute(21), minute(26))])
+
+
+def test_an_outer_join_gives_a_row_without_a_match_once_its_bound_has_passed(spark, tmp_path):
+    stop_after = """
+    -- @watermark input1.at 1 minute
+    -- @watermark at 1 minute
+    SELECT fast.linha, stop.at FROM input2 AS fast LEFT JOIN input1 AS stop
+    ON stop.linha = fast.linha AND stop.at > fast.at AND stop.at <= fast.at + INTERVAL 5 MINUTES
+    """
+    chain = Chain(spark, tmp_path, ROWS).deliver(("A", minute(0), 99), ("B", minute(0), 99), ("A", minute(2), 0))
+    workflow = chain.open(f"{ALL} WHERE speed > 60", stop_after).run()
+    assert_rows(workflow.output(), [("A", minute(2))])
+    chain.deliver(("C", minute(30), 99))
+    assert_rows(workflow.run().output(), [("A", minute(2)), ("B", None)])
+
+
 @pytest.mark.parametrize(
     "step, reason",
     [
