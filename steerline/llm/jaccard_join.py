@@ -112,7 +112,9 @@ class JaccardJoin:
         copies = filled.join(store(firsts.where(F.col("copies") > 1), "firsts"), "digest")
         copies = copies.where(F.col("doc_id") != F.col("representative")).select("doc_id", "digest", "representative")
         self._copies = store(copies, "copies")
-        distinct = filled.join(self._copies, ["doc_id", "digest"], "left_anti")
+        may_be_copy = sieve(self._copies, "doc_id")(F.col("doc_id"))
+        no_copies_after_all = filled.where(may_be_copy).join(self._copies, ["doc_id", "digest"], "left_anti")
+        distinct = filled.where(~may_be_copy).unionByName(no_copies_after_all)
         self._members = store(_grouped(distinct, self._jaccard), "members")
 
         shingles = per_text(lambda: lambda batch: _as_lists(shingle_sets(batch, width)), "array<long>")
