@@ -120,3 +120,15 @@ def haversine_m(a: tuple[float, float], b: tuple[float, float]) -> float:
         math.sin(north / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(east / 2) ** 2
     )
     return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(half)))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes, when Spark does not merge small shuffle partitions."""
+    settings, merging = rows.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = settings.get(merging)
+    settings.set(merging, "false")
+    try:
+        counts = dict(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()).values()
+    finally:
+        settings.set(merging, before)
+    return max(counts) / sum(counts)

@@ -22,8 +22,8 @@ from steerline.operators.ordered import (
 )
 from steerline.operators.quantiles import exact_quantiles
 from steerline.operators.runs import Measure, RunRule, count_rows
-from steerline.operators.skew import spread_join
-from tests.support import assert_rows, haversine_m, plan_of, table
+from steerline.operators.skew import spread_join, tiled_join
+from tests.support import assert_rows, haversine_m, largest_task_share, plan_of, table
 
 SCHEMA = "key string, at bigint, value bigint"
 
@@ -211,3 +211,13 @@ def test_a_heavy_key_is_dealt_over_the_tasks_of_a_spread_join(spark):
     joined = spread_join(rows.hint("merge"), facts, ["key"], "count", F.col("id"), "left")
     assert_rows(joined, rows.join(facts, "key", "left"))
     assert re.search(r"hashpartitioning\(key#\w+, _share#", plan_of(joined))
+
+
+def test_a_key_crowded_on_both_sides_is_cut_into_tiles_and_each_pair_meets_once(spark):
+    key = F.when(F.col("id") % 3 > 0, -1).otherwise(F.nullif("id", F.lit(0))).alias("key")
+    left, right = spark.range(600).select(key, "id"), spark.range(3, 300).select(key, F.col("id").alias("other"))
+    left = left.union(left.where("id < 5"))
+    joined = tiled_join(left.hint("merge"), right, ["key"], F.col("id"), F.col("other"), block_rows=32)
+    assert_rows(joined, left.join(right, "key"))
+    assert largest_task_share(joined) < 0.5
+    assert tiled_join(left, right.limit(0), ["key"], F.col("id"), F.col("other"), block_rows=32).isEmpty()
