@@ -5,11 +5,13 @@ that order, so lines meet only under those words. Their sizes, the positions of
 nearly all pairs that meet, and the rest are verified on the words themselves.
 
 A line goes as soon as one earlier match is known, so a crowd of variants never turns into all of its pairs:
-equal lines are collapsed, a semi-join keeps the few that may have a partner at all, each of those is tried
-against the likeliest of a handful of leaders, and only the ones still open meet every earlier line.
+
+1. A semi-join under rare words, which few lines share, clears most lines without shuffling any text.
+2. The others are suspects. Equal ones are collapsed, and each is tried against the likeliest of a few leaders.
+3. Only those still open meet every earlier suspect, in tiles, and short lines under two words at once.
 """
 
-from decimal import Decimal
+import math
 from functools import reduce
 from operator import add
 
@@ -19,178 +21,244 @@ from pyspark.sql import functions as F
 from steerline.llm.frames import document_key, free_name, keyed_texts, look_up, store, store_outcome
 from steerline.llm.overlap import Jaccard
 from steerline.llm.sieve import as_array, sieve
+from steerline.operators.skew import spread_join, tiled_join
 
-_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
-# Up to this size one 64-bit word of bitmap is enough to tell unrelated lines apart.
-_NARROW_SIZE = 96
-_LEADERS_PER_WORD = 4
 _HAS_WORD = r"[^ \t\r\n]"
-_HALF = 2**31
-_PLACES_PER_DOCUMENT = Decimal(2**63 - 1)
+# A word's rank is the level of its frequency, followed by this many bits of its hash.
+_HASH_BITS = 56
+_LEVELS_PER_DOUBLING = 3
+# Fewer lines than this hold a rare word.
+_RARE_USES = 2048
+_FIRST_COMMON_RANK = int(math.log2(_RARE_USES)) * _LEVELS_PER_DOUBLING << _HASH_BITS
+# Up to these sizes, bitmaps of 64 and of 128 bits tell unrelated lines apart. Larger lines have 256 bits.
+_NARROW_SIZE, _MEDIUM_SIZE = 80, 176
+# A line whose prefix is no longer than this has few enough pairs of words to be looked up under each.
+_PAIRED_PREFIX = 6
+_LEADERS_PER_WORD = 4
+_SKETCH = ("size", "bits", "finer")
 
 
-def _split(line: Column | str) -> Column:
-    return F.split(F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
+def _split(text: Column | str, blanks: str = "\t\r") -> Column:
+    return F.split(reduce(lambda spaced, blank: F.replace(spaced, F.lit(blank), F.lit(" ")), blanks, text), " ")
 
 
 def _words(line: Column | str) -> Column:
     return F.array_remove(F.array_distinct(_split(line)), "")
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` that has words once, with an ``id``, its number of ``copies`` and its first ``place``.
-
-    The place is one number, made of document, line number and version, so that a hash table can take its least.
-    """
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``doc_id``, and ``within`` that: its number, followed by the version of the text."""
     lines = keyed_texts(docs).select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    within = F.shiftleft(F.col("number").cast("long"), 32) + F.col("version") + _HALF
-    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(_PLACES_PER_DOCUMENT) + within
-    firsts = lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
-    return firsts.where(F.col("line").rlike(_HAS_WORD)).withColumn("id", F.xxhash64("line"))
+    within = F.shiftleft(F.col("number").cast("long"), 32) + F.col("version") + 2**31
+    return lines.select("doc_id", within.alias("within"), "line")
+
 
+def _place() -> Column:
+    return F.struct("doc_id", "within")
 
-def _cell(word: Column, cell_bits: int) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - cell_bits)
 
+def _cell(word_hash: Column, cell_bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - cell_bits).cast("int")
 
-def _ranks(lines: DataFrame, cell_bits: int) -> Column:
-    """Per cell of the words' hashes, a number that orders it from rare to common. The words of all lines are counted.
 
-    The filters see a word as its cell. Words that share one can only make a pair look closer than it is.
+def _levels(docs: DataFrame, cell_bits: int) -> Column:
+    """Per cell of the words' hashes, the level of its frequency. The words of all lines are counted.
+
+    Words that share a cell look more common than they are, which changes their order but no result.
     """
-    words = lines.select(F.explode(_split("line")).alias("word"))
-    counts = words.groupBy(_cell(F.col("word"), cell_bits).alias("cell")).count()
-    level = F.least(F.floor(F.log2("count") * 3), F.lit(2 ** (31 - cell_bits) - 1))
-    ranks = counts.select("cell", (F.shiftleft(level, cell_bits) + F.col("cell")).alias("value"))
-    return as_array(ranks, cell_bits, "ranks")
+    words = keyed_texts(docs).select(F.explode(_split("text", "\t\r\n")).alias("word"))
+    counts = words.groupBy(_cell(F.xxhash64("word"), cell_bits).alias("cell")).count()
+    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(2 ** (63 - _HASH_BITS) - 1))
+    return as_array(counts.select("cell", level.alias("value")), cell_bits, "levels")
+
+
+def _parities(ranks: Column, marks: int = 0) -> Column:
+    """One bit per value of a rank's low six bits, flipped by each word whose rank has all the bits ``marks``."""
+
+    def flip(bits: Column, rank: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), rank.bitwiseAND(63).cast("int")))
+
+    if marks:
+        ranks = F.filter(ranks, lambda rank: rank.bitwiseAND(marks) == marks)
+    return F.aggregate(ranks, F.lit(0).cast("long"), flip)
 
 
-def _parities(ranks: Column, quarter: int | None = None) -> Column:
-    """One bit per value of a rank's low six bits, flipped by each word, or by each of one quarter of them."""
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    if quarter is not None:
-        ranks = F.filter(ranks, lambda rank: rank.bitwiseAND(192) == quarter * 64)
-    return F.aggregate(ranks, zero, lambda bits, rank: bits.bitwiseXOR(F.call_function("shiftleft", one, rank)))
+def _sketched(lines: DataFrame, levels: Column, jaccard: Jaccard, cell_bits: int, spare: int = 0) -> DataFrame:
+    """Lines with their ``size``, the ``prefix`` of their ordered words and ``spare`` more, and bitmaps of all words.
 
+    ``bits`` is the bitmap of all words. Larger lines have ``finer`` ones, of two halves and of what those share.
+    """
+
+    def rank(word_hash: Column) -> Column:
+        # Arrays that cannot hold nulls are sorted as primitives, which is several times as fast.
+        level = F.coalesce(F.get("levels", _cell(word_hash, cell_bits)), F.lit(0)).cast("long")
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**_HASH_BITS - 1))
 
-def _sketches(lines: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
-    """Each line as its ``size``, the ``prefix`` of its ordered words and a bitmap of them all."""
-    ordered = F.sort_array(F.transform(_words("line"), lambda word: F.get("table", _cell(word, cell_bits))))
+    hashes = F.transform(F.array_remove(_split("line"), ""), lambda word: F.xxhash64(word))
+    ordered = F.sort_array(F.array_distinct(F.transform(hashes, rank)))
     ranks, size = F.col("ranks"), F.size("ranks")
-    bitmap = [F.when(size > _NARROW_SIZE, _parities(ranks, quarter)) for quarter in range(4)]
-    return (
-        lines.withColumn("table", _ranks(lines, cell_bits))
-        .select("id", ordered.alias("ranks"))
-        .select(
-            "id",
-            size.alias("size"),
-            F.array_distinct(F.slice(ranks, 1, jaccard.prefix_lengths(size))).alias("prefix"),
-            bitmap[0].otherwise(_parities(ranks)).alias(_BITMAP[0]),
-            *(bits.otherwise(0).alias(name) for bits, name in zip(bitmap[1:], _BITMAP[1:])),
-        )
+    finer = F.struct(
+        _parities(ranks, 64).alias("half"),
+        F.when(size > _MEDIUM_SIZE, _parities(ranks, 128)).alias("other_half"),
+        F.when(size > _MEDIUM_SIZE, _parities(ranks, 192)).alias("quarter"),
     )
+    ranked = lines.withColumn("levels", levels).select(*lines.columns, ordered.alias("ranks"))
+    return ranked.select(
+        *lines.columns,
+        size.alias("size"),
+        F.slice(ranks, 1, jaccard.prefix_lengths(size) + spare).alias("prefix"),
+        _parities(ranks).alias("bits"),
+        F.when(size > _NARROW_SIZE, finer).alias("finer"),
+    )
+
+
+def _differences(bitmap: str) -> Column:
+    return F.col(f"a.{bitmap}").bitwiseXOR(F.col(f"b.{bitmap}"))
 
 
 def _least_distance() -> Column:
     """Each bit in which the bitmaps of the sides ``a`` and ``b`` of a join differ is a word that only one has."""
-    differences = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _BITMAP]
-    folded = F.bit_count(reduce(lambda left, right: left.bitwiseXOR(right), differences))
-    both_wide = F.least("a.size", "b.size") > _NARROW_SIZE
-    return F.when(both_wide, reduce(add, map(F.bit_count, differences))).otherwise(folded)
+    whole, half, other, quarter = map(_differences, ("bits", "finer.half", "finer.other_half", "finer.quarter"))
+    rest, other_only = whole.bitwiseXOR(half), other.bitwiseXOR(quarter)
+    quarters = (quarter, half.bitwiseXOR(quarter), other_only, rest.bitwiseXOR(other_only))
+    return F.coalesce(*(reduce(add, map(F.bit_count, parts)) for parts in (quarters, (half, rest), (whole,))))
 
 
 def _may_match(jaccard: Jaccard) -> Column:
-    """The prefix, length and bitmap filters."""
+    """The bitmap, positional and length filters, the one that rules out most for its cost first."""
     sizes = F.col("a.size"), F.col("b.size")
-    same_word = F.col("a.word") == F.col("b.word")
-    return same_word & jaccard.sizes_allow(*sizes) & jaccard.distance_allows(_least_distance(), *sizes)
+    return (
+        jaccard.distance_allows(F.bit_count(_differences("bits")), *sizes)
+        & jaccard.sizes_allow(*sizes)
+        & jaccard.positions_allow(*map(F.col, ("a.size", "a.offset", "b.size", "b.offset")))
+        & jaccard.distance_allows(_least_distance(), *sizes)
+    )
+
 
+def _not_cleared(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The ``place`` of each line that may have a partner, and the ``first`` offset in its prefix at which it may.
+
+    Lines meet only under rare words, so no key is crowded. A common word clears no line: its entry has a negative key
+    of its own and matches itself, which lets both sides of the join read one shuffle.
+    """
+    entries = sketches.select("doc_id", "within", *_SKETCH, F.posexplode_outer("prefix").alias("offset", "word"))
+    word, alone = F.col("word"), F.hash("doc_id", "within", "offset").bitwiseOR(-(2**31))
+    key = F.when(word < _FIRST_COMMON_RANK, word.bitwiseAND(2**31 - 1).cast("int")).otherwise(alone)
+    entries = entries.where(word.isNotNull()).withColumn("key", key).drop("word")
+    another = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.within") != F.col("b.within"))
+    partner = (F.col("a.key") == F.col("b.key")) & ((_may_match(jaccard) & another) | (F.col("a.key") < 0))
+    met = entries.alias("a").join(entries.alias("b").hint("merge"), partner, "left_semi")
+    return met.groupBy("doc_id", "within").agg(F.min("offset").alias("first")).select(_place().alias("place"), "first")
 
-def _prefix_entries(sketches: DataFrame, *columns: str) -> DataFrame:
-    return sketches.select("id", "size", *_BITMAP, *columns, F.posexplode("prefix").alias("offset", "word"))
 
+def _distinct_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at these places, each once, with an ``id``, its number of ``copies`` and its earliest ``place``."""
+    wanted = lines.where(sieve(places, "place")(_place()))
+    firsts = wanted.groupBy("line").agg(F.min(_place()).alias("place"), F.count("*").alias("copies"))
+    return firsts.join(places.hint("merge"), "place").withColumn("id", F.xxhash64("line"))
 
-def _with_possible_partner(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """A semi-join stops at a line's first partner, however many it has."""
-    entries = _prefix_entries(sketches).drop("offset")
-    partner = _may_match(jaccard) & (F.col("a.id") != F.col("b.id"))
-    return entries.alias("a").join(entries.alias("b"), partner, "left_semi").select("id").distinct()
 
+def _word_entries(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each suspect under the words of its prefix, but for those that are known to lead to no partner."""
+    entries = suspects.select("*", F.posexplode("prefix").alias("offset", "key"))
+    return entries.where(F.col("offset").between(F.col("first"), jaccard.prefix_lengths(F.col("size")) - 1))
 
-def _candidates(later: DataFrame, earlier: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Pairs of a line among the prefix entries ``later`` and an ``other`` before it that pass all filters."""
-    positions = jaccard.positions_allow(*map(F.col, ("a.size", "a.offset", "b.size", "b.offset")))
-    candidate = _may_match(jaccard) & positions & (F.col("b.place") < F.col("a.place"))
-    pairs = later.alias("a").join(earlier.alias("b"), candidate)
+
+def _entries(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each suspect under every ``key`` by which a similar line may know it: a word of its prefix, or two common ones.
+
+    The second word that similar lines share is in their prefixes or just after. Short lines over a small vocabulary,
+    as in logs and tables, share single words with a large part of the corpus, but pairs with far less.
+    """
+    size, offset = F.col("size").cast("long"), F.col("offset")
+    largest_partner = F.call_function("div", size * jaccard.whole, F.lit(jaccard.shared))
+    one_word_may_do = size * jaccard.shared <= jaccard.whole
+    entries, common = _word_entries(suspects, jaccard), F.col("key") >= _FIRST_COMMON_RANK
+    singly = entries.where(~common | (jaccard.prefix_lengths(largest_partner) > _PAIRED_PREFIX) | one_word_may_do)
+    paired = entries.where(common & (jaccard.prefix_lengths(size) <= _PAIRED_PREFIX))
+    paired = paired.withColumn("second", F.explode(F.slice("prefix", offset + 2, _PAIRED_PREFIX)))
+    return singly.unionByName(paired.withColumn("key", F.xxhash64("key", "second")).drop("second"))
+
+
+def _side(entries: DataFrame, name: str, *columns: str) -> DataFrame:
+    return entries.select("key", *columns, F.struct("id", "place", "offset", *_SKETCH).alias(name))
+
+
+def _candidates(met: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Of the lines ``a`` and ``b`` that met, the pairs of a line and an ``other`` before it that pass all filters."""
+    pairs = met.where(_may_match(jaccard) & (F.col("b.place") < F.col("a.place")))
     return pairs.select("a.id", F.col("b.id").alias("other"), _least_distance().alias("distance"))
 
 
+def _with_leaders(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each suspect with its likeliest leader, under its common words and the one that made it a suspect.
+
+    Per word and random share of its lines, the earliest and the most repeated lead; variants tend to come from those.
+    """
+    promising = (F.col("offset") == F.col("first")) | (F.col("key") >= _FIRST_COMMON_RANK)
+    entries = _word_entries(suspects, jaccard).where(promising)
+    shares = _side(entries, "b", "copies").groupBy("key", F.pmod("b.id", F.lit(_LEADERS_PER_WORD)))
+    picks = shares.agg(F.array(F.min_by("b", "b.place"), F.max_by("b", F.struct("copies", "b.id"))).alias("picks"))
+    leaders = picks.select("key", F.explode(F.array_distinct("picks")).alias("b"))
+    met = spread_join(_side(entries, "a"), leaders, ["key"], "count", F.col("a.id"), weights=_uses(entries, "key"))
+    return _candidates(met, jaccard).groupBy("id").agg(F.min_by("other", "distance").alias("other"))
+
+
+def _with_all_earlier(lines: DataFrame, suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Some of the suspects, each with every earlier one that it may be similar to."""
+    later, earlier = _side(_entries(lines, jaccard), "a"), _side(_entries(suspects, jaccard), "b")
+    return _candidates(tiled_join(later, earlier, ["key"], F.col("a.id"), F.col("b.id")), jaccard).drop("distance")
+
+
+def _uses(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count()
+
+
 def _verified(pairs: DataFrame, suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The ``id`` of each line that is similar to an ``other`` that it is paired with."""
+    pairs = store(pairs, "pairs")
     others = suspects.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
-    both = pairs.join(others, "other").join(suspects.select("id", "line"), "id")
-    return both.where(jaccard.holds(_words("line"), _words("other_line"))).select("id").distinct()
-
-
-def _leaders(entries: DataFrame) -> DataFrame:
-    """Per word and random share of its lines, the earliest and the most repeated, which variants tend to come from."""
-    entry = F.struct(*entries.columns)
-    shares = entries.groupBy("word", F.pmod("id", F.lit(_LEADERS_PER_WORD)))
-    picks = shares.agg(F.array(F.min_by(entry, "place"), F.max_by(entry, F.struct("copies", "id"))).alias("picks"))
-    return picks.select(F.inline(F.array_distinct("picks")))
-
-
-def _matched(lines: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
-    """The ids of the distinct lines that are similar to an earlier one."""
-    sketches = store(_sketches(lines, jaccard, cell_bits), "sketches")
-    partnered = store(_with_possible_partner(sketches, jaccard), "partnered")
-    may_be_partnered = sieve(partnered, "id")(F.col("id"))
-    suspects = lines.where(may_be_partnered).join(sketches.where(may_be_partnered), "id")
-    suspects = store(suspects.join(partnered, "id", "left_semi"), "suspects")
-
-    entries = _prefix_entries(suspects, "place", "copies")
-    likeliest = _candidates(entries, _leaders(entries), jaccard).groupBy("id").agg(F.min_by("other", "distance"))
-    led = store(_verified(likeliest.toDF("id", "other"), suspects, jaccard), "led")
-    still_open = _prefix_entries(suspects.join(led, "id", "left_anti"), "place")
-    others = _candidates(still_open, entries, jaccard).select("id", "other").distinct()
-    return led.unionByName(_verified(others, suspects, jaccard))
-
-
-def _kept_lines(docs: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
-    """For each document, the ``numbers`` of its lines that have words and stay."""
-    lines = store(_distinct_lines(docs), "lines")
-    kept = lines.select("id", "place").join(store(_matched(lines, jaccard, cell_bits), "matched"), "id", "left_anti")
-    within = F.pmod("place", F.lit(_PLACES_PER_DOCUMENT))
-    doc_id = F.call_function("div", F.col("place") - within, F.lit(_PLACES_PER_DOCUMENT))
-    kept = kept.select(doc_id.alias("doc_id"), within.cast("long").alias("within"))
-    version = (F.col("within") % (1 << 32) - _HALF).cast("int").alias("version")
-    return kept.groupBy("doc_id", version).agg(F.collect_list(F.shiftright("within", 32).cast("int")).alias("numbers"))
-
-
-def _cleaned(text: Column, kept: Column) -> Column:
-    """A struct of the ``text`` that is left and the numbers of the lines ``removed``."""
-
-    def cleaned(lines: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        removed = F.filter(F.array_except(numbers, kept), lambda number: F.get(lines, number).rlike(_HAS_WORD))
-        left = F.transform(F.array_except(numbers, removed), lambda number: F.get(lines, number))
-        return F.struct(F.array_join(left, "\n").alias("text"), removed.alias("removed"))
+    both = spread_join(pairs, others, ["other"], "count", F.col("id"), weights=_uses(pairs, "other"))
+    both = spread_join(both, suspects.select("id", "line"), ["id"], "count", F.col("other"), weights=_uses(pairs, "id"))
+    return store(both.where(jaccard.holds(_words("line"), _words("other_line"))).select("id").distinct(), "verified")
+
+
+def _removed_lines(docs: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
+    """For each document that loses lines, their ``numbers`` in order."""
+    lines, levels = _lines(docs), _levels(docs, cell_bits)
+    places = store(_not_cleared(_sketched(lines, levels, jaccard, cell_bits), jaccard), "places")
+    suspects = store(_sketched(_distinct_lines(lines, places), levels, jaccard, cell_bits, spare=1), "suspects")
+
+    led = _verified(_with_leaders(suspects, jaccard), suspects, jaccard)
+    still_open = store(suspects.drop("line").join(led, "id", "left_anti"), "open")
+    matched = _verified(_with_all_earlier(still_open, suspects, jaccard).distinct(), suspects, jaccard)
+    removed = places.join(still_open.join(matched, "id", "left_anti"), "place", "left_anti").select("place.*")
+
+    version = (F.col("within") % 2**32 - 2**31).cast("int").alias("version")
+    numbers = F.sort_array(F.collect_list(F.shiftright("within", 32).cast("int")))
+    return removed.groupBy("doc_id", version).agg(numbers.alias("numbers"))
+
+
+def _without(text: Column, numbers: Column) -> Column:
+    def kept(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(left, lambda number: F.get(lines, number)), "\n")
 
     # The array of one element binds the split text to a name, so that it is not split again for every line.
-    return F.transform(F.array(F.split(text, "\n")), cleaned)[0]
+    return F.transform(F.array(F.split(text, "\n")), kept)[0]
 
 
 def _rewritten(docs: DataFrame, removed: str, threshold: float, cell_bits: int) -> DataFrame:
-    jaccard, outcome = Jaccard(threshold), free_name(docs, "outcome")
-    kept = store_outcome(docs.sparkSession, "kept-lines", lambda: _kept_lines(docs, jaccard, cell_bits))
+    jaccard, key, text = Jaccard(threshold), document_key(), F.col("text")
+    losses = store_outcome(docs.sparkSession, "removed-lines", lambda: _removed_lines(docs, jaccard, cell_bits))
+    may_change = sieve(losses, "doc_id")(key["doc_id"])
 
     def clean(found: Column) -> dict[str, Column]:
-        cleaned = _cleaned(F.col("text"), F.coalesce(found["numbers"], F.array()))
-        return {outcome: F.when(F.col("doc_id").isNotNull(), cleaned)}
+        cleaned = F.when(found.isNull(), text).otherwise(_without(text, found["numbers"]))
+        return {"text": cleaned, removed: F.coalesce(found["numbers"], F.array())}
 
-    # A generator keeps later filters from rewriting the text once more.
-    marked = look_up(docs, kept, document_key(), clean).withColumn(outcome, F.explode_outer(F.array(outcome)))
-    changes = {"text": F.coalesce(f"{outcome}.text", "text"), removed: F.coalesce(f"{outcome}.removed", F.array())}
-    return marked.withColumns(changes).drop(outcome)
+    rewritten = look_up(docs.where(may_change), losses.hint("merge"), key, clean)
+    return rewritten.union(docs.where(~may_change).withColumn(removed, F.array()))
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, cell_bits: int = 20) -> DataFrame:

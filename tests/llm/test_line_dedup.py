@@ -43,6 +43,19 @@ def test_removal_equals_brute_force(spark, threshold, cell_bits):
     assert_keeps_clashing_columns(cleaned)
 
 
+@pytest.mark.parametrize("threshold", ["0.8", "0.5"])
+def test_lines_of_a_small_vocabulary_and_a_crowd_of_variants_equal_brute_force(spark, threshold):
+    draw = random.Random(2)
+    vocabulary = [f"w{number}" for number in range(60)]
+    stock = [draw.sample(vocabulary, size) for size in range(1, 41)]
+    lines = [draw.sample(vocabulary, draw.choice([2, 12, 12, 24, 30])) for _ in range(1200)]
+    for base in draw.choices(stock, k=600) + [stock[19]] * 1200:
+        lines.append(draw.sample(base, len(base) - draw.randint(0, len(base) // 5)) + draw.sample(vocabulary, 1))
+    rows = list(enumerate(map(" ".join, draw.sample(lines, len(lines)))))
+    cleaned = remove_similar_lines(documents(spark, rows), float(threshold), cell_bits=4)
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), brute_force(rows, Fraction(threshold)))
+
+
 def test_awkward_rows_have_their_stated_results(spark):
     draw = random.Random(1)
     long_line, many_lines = prose(draw, 5000), "\n".join(f"line{number}" for number in range(30_000))
