@@ -1,4 +1,4 @@
-"""Removing lines that are near copies of earlier lines: an exact set-similarity join with built-in functions only.
+"""Removing lines that are near copies of earlier lines: an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to common. Similar lines must share a word in a short prefix of
 that order, so lines meet only under those words. Their sizes, the positions of the word and a small bitmap rule out
@@ -6,12 +6,11 @@ nearly all pairs that meet, and the rest are verified on the words themselves.
 
 A line goes as soon as one earlier match is known, so a crowd of variants never turns into all of its pairs:
 
-1. A semi-join under rare words, which few lines share, clears most lines without shuffling any text.
+1. A screen under rare words, which few lines share, clears most lines without shuffling any text.
 2. The others are suspects. Equal ones are collapsed, and each is tried against the likeliest of a few leaders.
 3. Only those still open meet every earlier suspect, in tiles, and short lines under two words at once.
 """
 
-import math
 from functools import reduce
 from operator import add
 
@@ -19,143 +18,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steerline.llm.frames import document_key, free_name, keyed_texts, look_up, store, store_outcome
+from steerline.llm.line_sketches import BITMAP, screened, sketch_lines, unpacked
 from steerline.llm.overlap import Jaccard
-from steerline.llm.sieve import as_array, sieve
+from steerline.llm.sieve import sieve
 from steerline.operators.skew import spread_join, tiled_join
 
 _HAS_WORD = r"[^ \t\r\n]"
-# A word's rank is the level of its frequency, followed by this many bits of its hash.
-_HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 3
-# Fewer lines than this hold a rare word.
-_RARE_USES = 2048
-_FIRST_COMMON_RANK = int(math.log2(_RARE_USES)) * _LEVELS_PER_DOUBLING << _HASH_BITS
-# Up to these sizes, bitmaps of 64 and of 128 bits tell unrelated lines apart. Larger lines have 256 bits.
-_NARROW_SIZE, _MEDIUM_SIZE = 80, 176
 # A line whose prefix is no longer than this has few enough pairs of words to be looked up under each.
 _PAIRED_PREFIX = 6
 _LEADERS_PER_WORD = 4
-_SKETCH = ("size", "bits", "finer")
 
 
-def _split(text: Column | str, blanks: str = "\t\r") -> Column:
-    return F.split(reduce(lambda spaced, blank: F.replace(spaced, F.lit(blank), F.lit(" ")), blanks, text), " ")
-
-
-def _words(line: Column | str) -> Column:
-    return F.array_remove(F.array_distinct(_split(line)), "")
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` with its ``doc_id``, and ``within`` that: its number, followed by the version of the text."""
-    lines = keyed_texts(docs).select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    within = F.shiftleft(F.col("number").cast("long"), 32) + F.col("version") + 2**31
-    return lines.select("doc_id", within.alias("within"), "line")
+def _words(line: str) -> Column:
+    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
 
 
 def _place() -> Column:
-    return F.struct("doc_id", "within")
-
-
-def _cell(word_hash: Column, cell_bits: int) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - cell_bits).cast("int")
-
-
-def _levels(docs: DataFrame, cell_bits: int) -> Column:
-    """Per cell of the words' hashes, the level of its frequency. The words of all lines are counted.
-
-    Words that share a cell look more common than they are, which changes their order but no result.
-    """
-    words = keyed_texts(docs).select(F.explode(_split("text", "\t\r\n")).alias("word"))
-    counts = words.groupBy(_cell(F.xxhash64("word"), cell_bits).alias("cell")).count()
-    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(2 ** (63 - _HASH_BITS) - 1))
-    return as_array(counts.select("cell", level.alias("value")), cell_bits, "levels")
-
-
-def _parities(ranks: Column, marks: int = 0) -> Column:
-    """One bit per value of a rank's low six bits, flipped by each word whose rank has all the bits ``marks``."""
-
-    def flip(bits: Column, rank: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), rank.bitwiseAND(63).cast("int")))
-
-    if marks:
-        ranks = F.filter(ranks, lambda rank: rank.bitwiseAND(marks) == marks)
-    return F.aggregate(ranks, F.lit(0).cast("long"), flip)
-
-
-def _sketched(lines: DataFrame, levels: Column, jaccard: Jaccard, cell_bits: int, spare: int = 0) -> DataFrame:
-    """Lines with their ``size``, the ``prefix`` of their ordered words and ``spare`` more, and bitmaps of all words.
-
-    ``bits`` is the bitmap of all words. Larger lines have ``finer`` ones, of two halves and of what those share.
-    """
-
-    def rank(word_hash: Column) -> Column:
-        # Arrays that cannot hold nulls are sorted as primitives, which is several times as fast.
-        level = F.coalesce(F.get("levels", _cell(word_hash, cell_bits)), F.lit(0)).cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash.bitwiseAND(2**_HASH_BITS - 1))
-
-    hashes = F.transform(F.array_remove(_split("line"), ""), lambda word: F.xxhash64(word))
-    ordered = F.sort_array(F.array_distinct(F.transform(hashes, rank)))
-    ranks, size = F.col("ranks"), F.size("ranks")
-    finer = F.struct(
-        _parities(ranks, 64).alias("half"),
-        F.when(size > _MEDIUM_SIZE, _parities(ranks, 128)).alias("other_half"),
-        F.when(size > _MEDIUM_SIZE, _parities(ranks, 192)).alias("quarter"),
-    )
-    ranked = lines.withColumn("levels", levels).select(*lines.columns, ordered.alias("ranks"))
-    return ranked.select(
-        *lines.columns,
-        size.alias("size"),
-        F.slice(ranks, 1, jaccard.prefix_lengths(size) + spare).alias("prefix"),
-        _parities(ranks).alias("bits"),
-        F.when(size > _NARROW_SIZE, finer).alias("finer"),
-    )
-
+    return F.struct("doc_id", "within").alias("place")
 
-def _differences(bitmap: str) -> Column:
-    return F.col(f"a.{bitmap}").bitwiseXOR(F.col(f"b.{bitmap}"))
 
-
-def _least_distance() -> Column:
-    """Each bit in which the bitmaps of the sides ``a`` and ``b`` of a join differ is a word that only one has."""
-    whole, half, other, quarter = map(_differences, ("bits", "finer.half", "finer.other_half", "finer.quarter"))
-    rest, other_only = whole.bitwiseXOR(half), other.bitwiseXOR(quarter)
-    quarters = (quarter, half.bitwiseXOR(quarter), other_only, rest.bitwiseXOR(other_only))
-    return F.coalesce(*(reduce(add, map(F.bit_count, parts)) for parts in (quarters, (half, rest), (whole,))))
-
-
-def _may_match(jaccard: Jaccard) -> Column:
-    """The bitmap, positional and length filters, the one that rules out most for its cost first."""
-    sizes = F.col("a.size"), F.col("b.size")
-    return (
-        jaccard.distance_allows(F.bit_count(_differences("bits")), *sizes)
-        & jaccard.sizes_allow(*sizes)
-        & jaccard.positions_allow(*map(F.col, ("a.size", "a.offset", "b.size", "b.offset")))
-        & jaccard.distance_allows(_least_distance(), *sizes)
-    )
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``place`` that its sketch has."""
+    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    within = F.shiftleft(F.col("number").cast("long"), 32) + F.col("version") + 2**31
+    return lines.withColumn("within", within).select(_place(), "line")
 
 
 def _not_cleared(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The ``place`` of each line that may have a partner, and the ``first`` offset in its prefix at which it may.
+    """The ``id`` of each set that occurs twice or may have a partner, and the ``first`` offset at which it may.
 
-    Lines meet only under rare words, so no key is crowded. A common word clears no line: its entry has a negative key
-    of its own and matches itself, which lets both sides of the join read one shuffle.
+    It ``follows`` if a partner may come before it. A common word in the prefix clears no line.
     """
-    entries = sketches.select("doc_id", "within", *_SKETCH, F.posexplode_outer("prefix").alias("offset", "word"))
-    word, alone = F.col("word"), F.hash("doc_id", "within", "offset").bitwiseOR(-(2**31))
-    key = F.when(word < _FIRST_COMMON_RANK, word.bitwiseAND(2**31 - 1).cast("int")).otherwise(alone)
-    entries = entries.where(word.isNotNull()).withColumn("key", key).drop("word")
-    another = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.within") != F.col("b.within"))
-    partner = (F.col("a.key") == F.col("b.key")) & ((_may_match(jaccard) & another) | (F.col("a.key") < 0))
-    met = entries.alias("a").join(entries.alias("b").hint("merge"), partner, "left_semi")
-    return met.groupBy("doc_id", "within").agg(F.min("offset").alias("first")).select(_place().alias("place"), "first")
+    has_common = F.col("rare") < jaccard.prefix_lengths(F.col("size"))
+    uses = sketches.select("id", F.when(has_common, F.col("rare")), has_common, F.lit(1))
+    signs = screened(sketches, jaccard).withColumn("uses", F.lit(0)).union(uses).groupBy("id")
+    totals = signs.agg(F.min("offset").alias("first"), F.max("follows").alias("follows"), F.sum("uses").alias("uses"))
+    return totals.where((F.col("uses") > 1) | F.col("first").isNotNull()).drop("uses")
 
 
-def _distinct_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at these places, each once, with an ``id``, its number of ``copies`` and its earliest ``place``."""
-    wanted = lines.where(sieve(places, "place")(_place()))
-    firsts = wanted.groupBy("line").agg(F.min(_place()).alias("place"), F.count("*").alias("copies"))
-    return firsts.join(places.hint("merge"), "place").withColumn("id", F.xxhash64("line"))
+def _collapsed(sketches: DataFrame) -> DataFrame:
+    """Each set of words once, with its number of ``copies`` and its earliest ``place``."""
+    sets = sketches.groupBy("id", "second_id", "size", "rare", "prefix", *BITMAP)
+    sets = sets.agg(F.min(_place()).alias("place"), F.count("*").alias("copies"))
+    return sets.withColumn("prefix", unpacked(F.col("prefix"))).drop("second_id")
 
 
 def _word_entries(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -164,30 +70,44 @@ def _word_entries(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
     return entries.where(F.col("offset").between(F.col("first"), jaccard.prefix_lengths(F.col("size")) - 1))
 
 
+def _is_common() -> Column:
+    return F.col("offset") >= F.col("rare")
+
+
 def _entries(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Each suspect under every ``key`` by which a similar line may know it: a word of its prefix, or two common ones.
 
     The second word that similar lines share is in their prefixes or just after. Short lines over a small vocabulary,
     as in logs and tables, share single words with a large part of the corpus, but pairs with far less.
     """
-    size, offset = F.col("size").cast("long"), F.col("offset")
+    entries, size = _word_entries(suspects, jaccard), F.col("size").cast("long")
     largest_partner = F.call_function("div", size * jaccard.whole, F.lit(jaccard.shared))
     one_word_may_do = size * jaccard.shared <= jaccard.whole
-    entries, common = _word_entries(suspects, jaccard), F.col("key") >= _FIRST_COMMON_RANK
-    singly = entries.where(~common | (jaccard.prefix_lengths(largest_partner) > _PAIRED_PREFIX) | one_word_may_do)
-    paired = entries.where(common & (jaccard.prefix_lengths(size) <= _PAIRED_PREFIX))
-    paired = paired.withColumn("second", F.explode(F.slice("prefix", offset + 2, _PAIRED_PREFIX)))
+    singly = entries.where(~_is_common() | (jaccard.prefix_lengths(largest_partner) > _PAIRED_PREFIX) | one_word_may_do)
+    paired = entries.where(_is_common() & (jaccard.prefix_lengths(size) <= _PAIRED_PREFIX))
+    paired = paired.withColumn("second", F.explode(F.slice("prefix", F.col("offset") + 2, _PAIRED_PREFIX)))
     return singly.unionByName(paired.withColumn("key", F.xxhash64("key", "second")).drop("second"))
 
 
 def _side(entries: DataFrame, name: str, *columns: str) -> DataFrame:
-    return entries.select("key", *columns, F.struct("id", "place", "offset", *_SKETCH).alias(name))
+    return entries.select("key", *columns, F.struct("id", "place", "offset", "size", *BITMAP).alias(name))
 
 
 def _candidates(met: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Of the lines ``a`` and ``b`` that met, the pairs of a line and an ``other`` before it that pass all filters."""
-    pairs = met.where(_may_match(jaccard) & (F.col("b.place") < F.col("a.place")))
-    return pairs.select("a.id", F.col("b.id").alias("other"), _least_distance().alias("distance"))
+    sizes = F.col("a.size"), F.col("b.size")
+    distance = reduce(add, (F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in BITMAP))
+    pairs = met.where(
+        jaccard.sizes_allow(*sizes)
+        & jaccard.positions_allow(*map(F.col, ("a.size", "a.offset", "b.size", "b.offset")))
+        & jaccard.distance_allows(distance, *sizes)
+        & (F.col("b.place") < F.col("a.place"))
+    )
+    return pairs.select("a.id", F.col("b.id").alias("other"), distance.alias("distance"))
+
+
+def _uses(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count()
 
 
 def _with_leaders(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -195,47 +115,56 @@ def _with_leaders(suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
 
     Per word and random share of its lines, the earliest and the most repeated lead; variants tend to come from those.
     """
-    promising = (F.col("offset") == F.col("first")) | (F.col("key") >= _FIRST_COMMON_RANK)
-    entries = _word_entries(suspects, jaccard).where(promising)
+    entries = _word_entries(suspects, jaccard).where((F.col("offset") == F.col("first")) | _is_common())
     shares = _side(entries, "b", "copies").groupBy("key", F.pmod("b.id", F.lit(_LEADERS_PER_WORD)))
     picks = shares.agg(F.array(F.min_by("b", "b.place"), F.max_by("b", F.struct("copies", "b.id"))).alias("picks"))
     leaders = picks.select("key", F.explode(F.array_distinct("picks")).alias("b"))
-    met = spread_join(_side(entries, "a"), leaders, ["key"], "count", F.col("a.id"), weights=_uses(entries, "key"))
+    followers = _side(entries.where("follows"), "a")
+    met = spread_join(followers, leaders, ["key"], "count", F.col("a.id"), weights=_uses(followers, "key"))
     return _candidates(met, jaccard).groupBy("id").agg(F.min_by("other", "distance").alias("other"))
 
 
 def _with_all_earlier(lines: DataFrame, suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Some of the suspects, each with every earlier one that it may be similar to."""
-    later, earlier = _side(_entries(lines, jaccard), "a"), _side(_entries(suspects, jaccard), "b")
-    return _candidates(tiled_join(later, earlier, ["key"], F.col("a.id"), F.col("b.id")), jaccard).drop("distance")
+    later = store(_side(_entries(lines, jaccard), "a"), "later")
+    earlier = _side(_entries(suspects, jaccard).where(sieve(later, "key")(F.col("key"))), "b")
+    met = tiled_join(later, earlier, ["key"], F.col("a.id"), F.col("b.id"))
+    return _candidates(met, jaccard).select("id", "other").distinct()
 
 
-def _uses(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count()
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The ``id`` of each line that is similar to an ``other`` that it is paired with."""
-    pairs = store(pairs, "pairs")
-    others = suspects.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
+    pairs, others = store(pairs, "pairs"), lines.toDF("other", "other_line")
     both = spread_join(pairs, others, ["other"], "count", F.col("id"), weights=_uses(pairs, "other"))
-    both = spread_join(both, suspects.select("id", "line"), ["id"], "count", F.col("other"), weights=_uses(pairs, "id"))
-    return store(both.where(jaccard.holds(_words("line"), _words("other_line"))).select("id").distinct(), "verified")
+    both = spread_join(both, lines, ["id"], "count", F.col("other"), weights=_uses(pairs, "id"))
+    # A generator keeps the filter from splitting each line once per use of its words.
+    sets = both.select("id", F.inline(F.array(F.struct(_words("line").alias("a"), _words("other_line").alias("b")))))
+    return store(sets.where(jaccard.holds(F.col("a"), F.col("b"))).select("id").distinct(), "verified")
+
+
+def _matched(suspects: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The ``id`` of each suspect that is similar to an earlier one."""
+    wanted = _lines(texts).where(sieve(suspects, "place")(F.col("place")))
+    lines = store(wanted.join(suspects.hint("merge"), "place").select("id", "line"), "lines")
+    led = _verified(_with_leaders(suspects, jaccard), lines, jaccard)
+    still_open = suspects.where("follows").join(led.hint("merge"), "id", "left_anti")
+    return led.union(_verified(_with_all_earlier(still_open, suspects, jaccard), lines, jaccard))
 
 
 def _removed_lines(docs: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
     """For each document that loses lines, their ``numbers`` in order."""
-    lines, levels = _lines(docs), _levels(docs, cell_bits)
-    places = store(_not_cleared(_sketched(lines, levels, jaccard, cell_bits), jaccard), "places")
-    suspects = store(_sketched(_distinct_lines(lines, places), levels, jaccard, cell_bits, spare=1), "suspects")
+    texts = keyed_texts(docs)
+    sketches = store(sketch_lines(texts, jaccard, cell_bits), "sketches")
+    doubtful = store(_not_cleared(sketches, jaccard), "doubtful")
+    involved = sketches.where(sieve(doubtful, "id")(F.col("id")))
+    sets = store(_collapsed(involved).join(doubtful.hint("merge"), "id", "left"), "sets")
 
-    led = _verified(_with_leaders(suspects, jaccard), suspects, jaccard)
-    still_open = store(suspects.drop("line").join(led, "id", "left_anti"), "open")
-    matched = _verified(_with_all_earlier(still_open, suspects, jaccard).distinct(), suspects, jaccard)
-    removed = places.join(still_open.join(matched, "id", "left_anti"), "place", "left_anti").select("place.*")
+    matched = _matched(sets.where(F.col("first").isNotNull()), texts, jaccard)
+    kept = sets.join(matched.hint("merge"), "id", "left_anti").select("place.*")
+    removed = involved.join(kept.hint("merge"), ["doc_id", "within"], "left_anti")
 
     version = (F.col("within") % 2**32 - 2**31).cast("int").alias("version")
-    numbers = F.sort_array(F.collect_list(F.shiftright("within", 32).cast("int")))
+    numbers = F.sort_array(F.collect_set(F.shiftright("within", 32).cast("int")))
     return removed.groupBy("doc_id", version).agg(numbers.alias("numbers"))
 
 
@@ -267,7 +196,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, cell_bits: int
     Lines end at line feeds, count from 0 and are ordered by ``doc_id`` and then by number. Words are separated by
     spaces, tabs and carriage returns, and case matters. Two lines are similar if the Jaccard similarity of their
     sets of words is at least ``threshold``; the earlier one counts even if it is removed itself. Word frequencies
-    are kept in ``2 ** cell_bits`` cells of 4 bytes, up to 24 bits: raise it with the vocabulary, for speed only.
+    are kept in ``2 ** cell_bits`` cells, up to 24 bits: raise it with the vocabulary, for speed only. The filters know
+    a word by 56 bits of its hash and equal sets by two sums of those; all other matches are verified on the text.
 
     Every row stays, even if its text is left empty. Lines without words, null texts and rows without an id are
     unchanged. Repeated rows are one document and get the same result. Different texts under one id are ordered line by

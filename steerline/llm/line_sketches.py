@@ -1,0 +1,196 @@
+"""Lines as sets of hashed words ordered from rare to common, and a screen that clears most lines of having a partner.
+
+A line's sketch is its number of distinct words, the prefix of their order, and a bitmap in which each word flips one
+bit. Every bit in which two bitmaps differ stands for a word that only one of the lines has.
+"""
+
+import math
+from collections.abc import Iterator
+from itertools import permutations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from steerline.llm.batches import list_array, offsets_of, ranges, scramble, shipped, text_slices, utf8_bytes
+from steerline.llm.overlap import Jaccard
+from steerline.llm.shingles import cell_counts
+
+BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
+
+# A word's rank is the level of its frequency, followed by this many bits of its hash.
+_HASH_BITS = 56
+_LEVELS_PER_DOUBLING = 3
+# Fewer lines than this hold a rare word.
+_RARE_USES = 2048
+_FIRST_COMMON_RANK = int(math.log2(_RARE_USES)) * _LEVELS_PER_DOUBLING << _HASH_BITS
+# Up to this size, a bitmap folded to 64 bits is enough to tell unrelated lines apart.
+_NARROW_SIZE = 80
+_BUCKET_ENTRIES = 1 << 17
+_LARGEST_SORTED_SIZE = (1 << 16) - 1
+
+_SKETCH_SCHEMA = f"""
+    doc_id long, within long, id long, second_id long, size int, rare int, prefix binary,
+    {", ".join(f"{name} long" for name in BITMAP)}
+"""
+_ENTRY = np.dtype(
+    [("word", "u4"), ("id", "i8"), ("bits", "u8"), ("size", "i4"), ("offset", "i4"), ("doc_id", "i8"), ("half", "u8")]
+)
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+
+def _hashed_words(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash and the start of each word in bytes that end with a line feed. Words are read 8 bytes at once."""
+    blank = (content == ord(" ")) | (content == ord("\n")) | (content == ord("\t")) | (content == ord("\r"))
+    edges = np.flatnonzero(np.diff(blank, prepend=True))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(content), "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+
+    def piece(start: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble((eights[start] & _BYTE_MASKS[np.minimum(left, 8)]) ^ scramble(left.view(np.uint64)))
+
+    hashes, longer = piece(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    owners, skipped = np.repeat(longer, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, owners, piece(starts[owners] + skipped, lengths[owners] - skipped))
+    return hashes, starts
+
+
+def _ordered_sets(hashes: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lines of ``counts`` words, the ranks of each line's distinct words in order, and the line of each."""
+    words = pa.array(hashes).dictionary_encode()
+    distinct = words.dictionary.to_numpy()
+    level = levels[distinct.view(np.int64) & (len(levels) - 1)].astype(np.uint64)
+    ranks, order = np.unique(level << _HASH_BITS | distinct >> (64 - _HASH_BITS), return_inverse=True)
+    uses = np.sort(np.repeat(np.arange(len(counts)) << 32, counts) | order[words.indices.to_numpy()])
+    uses = uses[np.diff(uses, prepend=-1) != 0]
+    return ranks[uses & 0xFFFFFFFF], uses >> 32
+
+
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Runs of ``counts`` values as bytes, which Spark moves far more cheaply than lists."""
+    offsets = (offsets_of(counts) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(prefix: Column) -> Column:
+    """A sketch's prefix as an array of ranks."""
+
+    def unpack(prefixes: pa.Array) -> pa.Array:
+        content, offsets = utf8_bytes(prefixes)
+        return list_array(content.copy().view(np.int64), np.diff(offsets) // 8)
+
+    return F.arrow_udf(shipped(unpack), "array<long>")(prefix)
+
+
+def _sketch_texts(docs: pa.RecordBatch, levels: np.ndarray, jaccard: Jaccard) -> pa.RecordBatch:
+    content, offsets = utf8_bytes(docs["text"])
+    hashes, starts = _hashed_words(content)
+    line_ends = np.flatnonzero(content == ord("\n"))
+    ranks, holders = _ordered_sets(hashes, np.diff(np.searchsorted(starts, line_ends), prepend=0), levels)
+
+    firsts = np.flatnonzero(np.diff(holders, prepend=-1))
+    lines, sizes = holders[firsts], np.diff(firsts, append=len(ranks))
+    owners = np.searchsorted(offsets, line_ends[lines], "right") - 1
+    numbers = lines - np.searchsorted(line_ends, offsets)[owners]
+    lengths, signed = jaccard.prefix_length(sizes), ranks.view(np.int64)
+    kept = np.minimum(lengths + 1, sizes)
+    flips, quarters = 1 << (signed & 63), (signed >> 6 & 3).astype(np.uint8)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(owners),
+            "within": (numbers << 32) + docs["version"].to_numpy()[owners] + 2**31,
+            "id": np.add.reduceat(scramble(ranks), firsts).view(np.int64),
+            "second_id": np.add.reduceat(signed, firsts),
+            "size": sizes.astype(np.int32),
+            "rare": np.minimum(np.add.reduceat(ranks < _FIRST_COMMON_RANK, firsts), lengths).astype(np.int32),
+            "prefix": _packed(signed[ranges(firsts, kept)], kept),
+        }
+        | {name: np.bitwise_xor.reduceat(flips * (quarters == part), firsts) for part, name in enumerate(BITMAP)}
+    )
+
+
+def sketch_lines(texts: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFrame:
+    """A row for each line with words of the texts, which come with their ``doc_id`` and ``version``.
+
+    ``within`` is the line's number followed by the version. ``id`` and ``second_id`` are two hashes of its set of
+    words. ``prefix`` packs one rank more than the prefix filter needs; the first ``rare`` of those needed are rare.
+
+    The words of all lines are counted, in ``2 ** cell_bits`` cells or 256 if that is more. Words that share a cell look
+    more common than they are, which changes their order but no result.
+    """
+    ended = texts.withColumn("text", F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).cast("binary"))
+    counts = cell_counts(ended, lambda part: _hashed_words(utf8_bytes(part)[0])[0].view(np.int64), max(cell_bits, 8))
+    levels = np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING
+    levels = np.minimum(levels, 2 ** (63 - _HASH_BITS) - 1).astype(np.uint8)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_sketch_texts(batch[part], levels, jaccard) for part in text_slices(batch["text"]))
+
+    return ended.mapInArrow(shipped(sketch), _SKETCH_SCHEMA)
+
+
+def _packed_entries(sketches: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """An entry for each rare word of each prefix, packed by the word's ``bucket``."""
+    rare, *bitmap = (sketches[name].to_numpy() for name in ("rare", *BITMAP))
+    owners, offsets = np.repeat(np.arange(len(rare)), rare), ranges(np.zeros(len(rare), np.int64), rare)
+    prefixes, starts = utf8_bytes(sketches["prefix"])
+    words = prefixes.view(np.int64)[starts[owners] // 8 + offsets]
+    order = np.argsort(dealt := words % buckets)
+    owners, entries = owners[order], np.empty(len(order), _ENTRY)
+    half = bitmap[0] ^ bitmap[1]
+    per_line = {name: sketches[name].to_numpy() for name in ("id", "doc_id", "size")}
+    per_line |= {"bits": half ^ bitmap[2] ^ bitmap[3], "half": half * (per_line["size"] > _NARROW_SIZE)}
+    entries["word"], entries["offset"] = words[order] >> 8, offsets[order]
+    for name, values in per_line.items():
+        entries[name] = values[owners]
+    used, counts = np.unique(dealt, return_counts=True)
+    return pa.record_batch({"bucket": used, "entries": _packed(entries, counts)})
+
+
+def _screen_bucket(bucket: pa.Table, jaccard: Jaccard) -> pa.Table:
+    """The entries that pass the length, bitmap and positional filters with another line's entry for the same word."""
+    entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), _ENTRY)
+
+    def sort_key(sizes: np.ndarray) -> np.ndarray:
+        return entries["word"].astype(np.int64) << 32 | np.minimum(sizes, _LARGEST_SORTED_SIZE).astype(np.int64) << 16
+
+    entries = entries.take(np.argsort(sort_key(entries["size"]) | entries["id"] & 0xFFFF))
+    distinct = np.flatnonzero(np.append(True, (np.diff(entries["id"]) != 0) | (np.diff(entries["word"]) != 0)))
+    entries, first_docs = entries.take(distinct), np.minimum.reduceat(entries["doc_id"], distinct)
+    ids, bits, half, sizes = entries["id"], entries["bits"].copy(), entries["half"], entries["size"].astype(np.int64)
+    largest_partners = sizes * jaccard.whole // jaccard.shared
+    reach = np.searchsorted(sort_key(sizes), sort_key(largest_partners), "right") - np.arange(len(entries))
+    widest_distances = largest_partners - sizes + 1
+    met, follows = np.zeros((2, len(entries)), bool)
+
+    active = np.arange(len(entries))
+    for step in range(1, reach.max()):
+        active = active[reach[active] > step]
+        a = active[np.bitwise_count(bits[active] ^ bits[step:][active]) <= widest_distances[active]]
+        a = a[~(follows[a] & follows[a + step])]
+        b = a + step
+        whole = bits[a] ^ bits[b]
+        part = (half[a] ^ half[b]) * (sizes[a] > _NARROW_SIZE)
+        distance, total = np.bitwise_count(part) + np.bitwise_count(whole ^ part), sizes[a] + sizes[b]
+        rests = np.minimum(sizes[a] - entries["offset"][a], sizes[b] - entries["offset"][b])
+        most_shared = np.minimum(rests, (total - distance) // 2)
+        passing = (most_shared * (jaccard.whole + jaccard.shared) >= total * jaccard.shared) & (ids[a] != ids[b])
+        for own, other in permutations([a[passing], b[passing]]):
+            met[own] = True
+            follows[own] |= first_docs[own] >= first_docs[other]
+    return pa.table({"id": ids[met], "offset": entries["offset"][met], "follows": follows[met]})
+
+
+def screened(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The ``id`` of each stored sketch that may have a different partner under a rare word, and that word's ``offset``.
+
+    It ``follows`` if such a partner may come before it. Few lines hold a rare word, so a bucket of such words fits a
+    task and an entry has a bounded number of pairs.
+    """
+    buckets = 1 + (sketches.agg(F.sum("rare")).first()[0] or 0) // _BUCKET_ENTRIES
+    pack = shipped(lambda batches: (_packed_entries(batch, buckets) for batch in batches))
+    packed = sketches.drop("within", "second_id").mapInArrow(pack, "bucket long, entries binary").groupBy("bucket")
+    return packed.applyInArrow(lambda bucket: _screen_bucket(bucket, jaccard), "id long, offset int, follows boolean")

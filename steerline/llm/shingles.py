@@ -1,6 +1,6 @@
 """Documents as sets of hashed word shingles, and how common each shingle is in a corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,19 +51,25 @@ def _added_up(batches: Iterator[pa.RecordBatch], cell_bits: int) -> np.ndarray:
     return stripes.ravel()
 
 
-def shingle_commonness(texts: DataFrame, width: int, cell_bits: int) -> np.ndarray:
-    """For each value of a shingle's low ``cell_bits``, a 16-bit level that grows with the documents that hold one.
-
-    Every shingle of every ``text`` is counted, and the table's size does not depend on the corpus.
-    """
+def cell_counts(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], cell_bits: int) -> np.ndarray:
+    """How often each value of the low ``cell_bits``, 8 or more, occurs among the hashes of every ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << cell_bits, np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                np.add.at(counts, np.concatenate(shingle_sets(batch["text"][part], width)) & (len(counts) - 1), 1)
+                np.add.at(counts, hashes_of(batch["text"][part]) & (len(counts) - 1), 1)
         yield from _stripes(counts)
 
     stripes = texts.select("text").mapInArrow(shipped(count), _STRIPE_SCHEMA).repartition("stripe")
     totals = stripes.mapInArrow(lambda batches: _stripes(_added_up(batches, cell_bits)), _STRIPE_SCHEMA)
-    return (np.log2(1 + _added_up(totals.toArrow().to_batches(), cell_bits)) * 1500).astype(np.uint16)
+    return _added_up(totals.toArrow().to_batches(), cell_bits)
+
+
+def shingle_commonness(texts: DataFrame, width: int, cell_bits: int) -> np.ndarray:
+    """For each value of a shingle's low ``cell_bits``, a 16-bit level that grows with the documents that hold one.
+
+    Every shingle of every ``text`` is counted, and the table's size does not depend on the corpus.
+    """
+    counts = cell_counts(texts, lambda part: np.concatenate(shingle_sets(part, width)), cell_bits)
+    return (np.log2(1 + counts) * 1500).astype(np.uint16)
