@@ -57,18 +57,14 @@ def bunched_pairs(positions: DataFrame, within_m: float = 200) -> DataFrame:
     records = positions.where(usable & checks.is_timely(10 * MINUTE)).select(
         *group, "codigo", "record_id", "latitude", "longitude"
     )
-    vehicles = first_rows(records, ["snapshot_id", "codigo"], "record_id").drop("record_id")
-    return (
-        spatial.join_within(vehicles, vehicles, within_m, "other", on=group, radii_per_cube=12)
-        .where(F.col("codigo") < F.col("other.codigo"))
-        .select(
-            "snapshot_id",
-            F.col("codigo").alias("codigo_a"),
-            F.col("other.codigo").alias("codigo_b"),
-            "linha",
-            "sentido",
-            "distance_m",
-        )
+    vehicles = materialize(first_rows(records, ["snapshot_id", "codigo"], "record_id").drop("record_id"), "vehicles")
+    return spatial.pairs_within(vehicles, within_m, "codigo", group, radii_per_cube=12).select(
+        "snapshot_id",
+        F.col("codigo").alias("codigo_a"),
+        F.col("other.codigo").alias("codigo_b"),
+        "linha",
+        "sentido",
+        "distance_m",
     )
 
 

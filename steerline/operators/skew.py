@@ -47,15 +47,16 @@ def tiled_join(
     """An inner join in which a key may be crowded on both sides, so that its pairs are too many for one task.
 
     Each side of such a key is dealt into blocks of about ``block_rows``, by a hash of ``left_by`` or ``right_by``. A
-    tile is a block of one side with a block of the other, and every pair meets in exactly one. Only the list of the
-    heaviest keys is broadcast. Both sides are read twice, and share no column names but the keys.
+    tile is a block of one side with a block of the other, and every pair meets in exactly one. The list of the
+    heaviest keys has a limit, by which Spark knows that it can broadcast it. Both sides are read twice, and share no
+    column names but the keys.
     """
     keys, sides = list(keys), ("_left", "_right")
     marked = left.select(*keys, F.lit("_left").alias("_side")).union(right.select(*keys, F.lit("_right")))
     counts = marked.groupBy(*keys).agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
     heaviest = counts.where(F.greatest(*sides) > block_rows).orderBy(F.greatest(*sides).desc(), *keys)
     needed = (F.ceil(F.col(side) / block_rows).alias(side) for side in sides)
-    heavy = F.broadcast(heaviest.limit(_HEAVY_KEYS).select(F.struct(*keys).alias("_heavy"), *needed))
+    heavy = heaviest.limit(_HEAVY_KEYS).select(F.struct(*keys).alias("_heavy"), *needed)
 
     def dealt(rows: DataFrame, by: Column, own: str, other: str) -> DataFrame:
         known = rows.join(heavy, F.struct(*keys) == F.col("_heavy"), "left")
@@ -63,4 +64,6 @@ def tiled_join(
         facing = F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))
         return known.select(*rows.columns, block.alias(own), facing.alias(other))
 
-    return dealt(left, left_by, *sides).join(dealt(right, right_by, *sides[::-1]), [*keys, *sides]).drop(*sides)
+    # Without a shuffle, the tiles of a key would stay in the tasks that hold its rows.
+    shuffled = dealt(right, right_by, *sides[::-1]).hint("merge")
+    return dealt(left, left_by, *sides).join(shuffled, [*keys, *sides]).drop(*sides)

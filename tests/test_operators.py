@@ -217,7 +217,16 @@ def test_a_key_crowded_on_both_sides_is_cut_into_tiles_and_each_pair_meets_once(
     key = F.when(F.col("id") % 3 > 0, -1).otherwise(F.nullif("id", F.lit(0))).alias("key")
     left, right = spark.range(600).select(key, "id"), spark.range(3, 300).select(key, F.col("id").alias("other"))
     left = left.union(left.where("id < 5"))
-    joined = tiled_join(left.hint("merge"), right, ["key"], F.col("id"), F.col("other"), block_rows=32)
+    joined = tiled_join(left, right, ["key"], F.col("id"), F.col("other"), block_rows=32)
     assert_rows(joined, left.join(right, "key"))
-    assert largest_task_share(joined) < 0.5
+    assert largest_task_share(joined) < 0.5 and "BroadcastHashJoin LeftOuter" in plan_of(joined)
     assert tiled_join(left, right.limit(0), ["key"], F.col("id"), F.col("other"), block_rows=32).isEmpty()
+
+
+def test_the_pairs_of_one_crowded_spot_come_from_several_tasks(spark):
+    spot = ("-22.9 + id % 17 * 1e-5 AS latitude", "-43.2 + id % 19 * 1e-5 + if(id < 5, id * 1e-3, 0) AS longitude")
+    points = spark.range(200).selectExpr("id", "'A' AS line", *spot)
+    pairs = spatial.pairs_within(points, 200, "id", ["line"], block_rows=16)
+    plain = spatial.join_within(points, points, 200, "other", ["line"]).where("id < other.id")
+    assert_rows(*(rows.selectExpr("id", "other.id AS other", "distance_m") for rows in (pairs, plain)))
+    assert largest_task_share(pairs) < 0.5
