@@ -5,6 +5,7 @@ linear softmax; vectors and softmax are trained together. A misspelt insult that
 n-grams with the insult, and so most of its vector.
 """
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steerline.llm.batches import (
@@ -26,7 +27,8 @@ from steerline.llm.batches import (
     split_words,
     text_slices,
 )
-from steerline.llm.frames import add_columns
+from steerline.llm.frames import add_columns, store
+from steerline.storage.folders import scratch_scope
 
 _CELL_BITS = 22
 _NGRAM_LENGTHS = range(3, 7)
@@ -178,12 +180,28 @@ def fit(
     return ToxicityModel(subwords, vectors, output, bias)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, longest: int = 12_000) -> ToxicityModel:
+def _within_budget(sample: DataFrame, per_class: int, characters: int) -> pa.Table:
+    """Of each class, as many of the shortest whole texts as the two bounds allow."""
+    with scratch_scope():
+        sample = store(sample.withColumns({"length": F.length("text"), "draw": F.xxhash64("text")}), "sample")
+        shortest_first = Window.partitionBy("toxic").orderBy("length", "draw")
+        fits = (F.sum("length").over(shortest_first) <= characters) & (F.count("*").over(shortest_first) <= per_class)
+        chosen = sample.select("draw", fits.alias("fits")).where("fits")
+        taken = sample.join(chosen, "draw", "left_semi").orderBy("draw").select("text", "toxic").toArrow()
+        if len(taken["toxic"].unique()) < sample.select("toxic").distinct().count():
+            warnings.warn(f"one class is not learned: each of its texts has over {characters} characters", stacklevel=3)
+    return taken
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, per_class: int = 3000, characters: int = 7_000_000, vocabulary: int = 4096
+) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    The sample has at most ``per_class`` toxic and as many harmless documents, drawn by a hash of the id, and leaves
-    out those of more than ``longest`` characters. Other labels are ignored, a document labelled both ways is toxic,
-    and repeated texts count once. Without any usable label all texts score one third.
+    The sample has at most ``per_class`` toxic and as many harmless documents, drawn by a hash of the id. If a class has
+    more than ``characters`` in all, its longest texts are left out, with a warning if none is left. Other labels are
+    ignored, a document labelled both ways is toxic, and repeated texts count once. Without any usable label all texts
+    score one third. See :func:`fit` for ``vocabulary``.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -194,14 +212,11 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, longest: in
     sample = (
         docs.select("doc_id", readable("text").alias("text"))
         .join(F.broadcast(harmless.unionByName(toxic)), "doc_id")
-        .where(F.length("text") <= longest)
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("text"))
-        .limit(2 * per_class)
-        .toArrow()
     )
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    taken = _within_budget(sample, per_class, characters)
+    return fit(taken["text"].combine_chunks(), taken["toxic"].to_numpy(), vocabulary)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from steerline.llm import jobs, toxicity
+from steerline.llm.batches import scramble
 from tests.llm.corpus import assert_keeps_clashing_columns, documents, sample_rows, with_clashing_columns, words
 from tests.support import assert_rows, plan_of, table
 
@@ -51,6 +52,39 @@ def test_awkward_rows_all_get_a_score(spark, model):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 1
 
 
+def plain_subwords(text: str) -> list[int]:
+    hashes = []
+    for word in text.lower().split():
+        points = [ord(letter) for letter in f"<{word.strip('!,')}>"]
+        placed = [point + (len(points) - place << 32) for place, point in enumerate(points)]
+        hashes.append(sum(scramble(np.array(placed, np.uint64)).tolist()))
+        for size in range(3, 7):
+            for gram in (points[start : start + size] for start in range(len(points) - size + 1)):
+                hashes.append(sum(point * 0x9E3779B97F4A7C15 ** (size - place) for place, point in enumerate(gram)))
+    return [value % 2**64 >> 42 for value in hashes]
+
+
+def test_a_score_is_the_softmax_of_the_average_of_plain_subword_vectors(spark, model):
+    draw, vectors = random.Random(3), dict(zip(model.subwords.tolist(), model.vectors))
+    texts = ["", "Blockhead!", *(f"{text_with(draw, (), length)}, scoundrell" for length in (30, 100, 300, 1000))]
+    scores = dict(toxicity.score_toxicity(documents(spark, enumerate(texts)), model)["doc_id", "score"].collect())
+    for number, text in enumerate(texts):
+        bag = plain_subwords(text)
+        total = sum((vectors[subword] for subword in bag if subword in vectors), np.zeros(len(model.output)))
+        harmless, toxic = np.exp(total * 1000 / (len(bag) + 200) @ model.output + model.bias)
+        assert scores[number] == pytest.approx(toxic / (harmless + toxic), rel=1e-4)
+
+
+def test_long_labelled_texts_are_learned_from_within_the_budget(spark):
+    draw = random.Random(4)
+    docs = documents(spark, [(number, text_with(draw, INSULTS * (number % 2), 3000)) for number in range(50)])
+    labels = table(spark, LABELS, [(number, number % 2) for number in range(40)])
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
+    assert_rows(scored.select("doc_id", "predicted"), [(number, number % 2) for number in range(50)])
+    with pytest.warns(UserWarning, match="not learned"):
+        assert not len(toxicity.train(docs, labels, characters=1000).subwords)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.train(documents(spark, []), table(spark, LABELS, []))
     assert toxicity.score_toxicity(documents(spark, [(1, "blockhead")]), model).first().score == pytest.approx(1 / 3)
