@@ -1,13 +1,16 @@
 """Groups of near-duplicate embeddings, by random-hyperplane hashing.
 
-Each of several tables keys a vector by its side of some random hyperplanes, and vectors with the same key are
-compared by their exact cosine. A pair counts in the first table in which it meets, so pairs never leave the task
-that finds them: it hands on only each vector's number of links and one edge to its local component.
+A vector's signature is its side of a few hundred random hyperplanes, and each of several tables keys it by some of
+them. Only signatures are shuffled into the tables. A pair is a candidate in the first table in which it meets, if its
+signatures are close, and only then are its vectors fetched for the exact cosine. Pairs never leave the task that
+finds them: it hands on only each vector's number of links and one edge to its local component.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from steerline.llm.batches import list_array, shipped
 from steerline.llm.frames import store, store_outcome
-from steerline.llm.vectors import as_matrix, directions, rescaled, row_products, usable_vectors
+from steerline.llm.vectors import directions, per_length, rescaled, row_products, usable_vectors
 from steerline.operators.graph import connected_components
 from steerline.operators.python_tasks import map_sorted_groups
 
@@ -26,45 +29,83 @@ _BUCKET_ROWS = 256
 _BITS = range(4, 31)
 _ROUNDING = 1e-12
 _BUCKET = ["dimensions", "table", "key"]
+_TILE = [*_BUCKET, "low_block", "high_block"]
+_TILE_ORDER = ["block", "vec_id"]
+_ENTRY_SCHEMA = "dimensions int, table int, key int, low_block long, high_block long, block long, vec_id long"
+_LINK_SCHEMA = "representative long, links long, root long"
+# The part of the allowed misses that may come from signatures that are too far apart.
+_SCREEN_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """``tables`` keys of ``bits`` hyperplanes each."""
+    """``tables`` keys, each of ``bits`` out of all ``planes``. At most ``most_apart`` planes part a candidate pair."""
 
     bits: int
     tables: int
+    planes: int
+    most_apart: int
     seed: int = 0
 
     @classmethod
     def sized(cls, vectors: int, threshold: float, miss_rate: float, seed: int = 0) -> "Hashing":
         """Enough bits for small buckets, and enough tables to miss a pair on the threshold at most this often."""
         bits = min(max(math.ceil(math.log2(1 + vectors / _BUCKET_ROWS)), _BITS[0]), _BITS[-1])
-        meeting = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-meeting)) if meeting < 1 else 1, seed)
-
-    def keys(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's key in every table."""
-        lengths = vectors.value_lengths().to_numpy()
-        keys = np.zeros((len(vectors), self.tables), np.int32)
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).standard_normal((length, self.tables * self.bits))
-            sides = directions(as_matrix(vectors.filter(lengths == length))) @ planes > 0
-            keys[lengths == length] = sides.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
-        return list_array(keys.ravel(), np.full(len(vectors), self.tables))
-
-
-def _similar_pairs(matrix: np.ndarray, left: slice, right: slice, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        planes, parting = 64 * max(4, math.ceil(bits / 3)), math.acos(threshold) / math.pi
+        chances = [math.comb(planes, n) * parting**n * (1 - parting) ** (planes - n) for n in range(planes + 1)]
+        most_apart = next(n for n in range(planes + 1) if sum(chances[n + 1 :]) <= _SCREEN_SHARE * miss_rate)
+        meeting = np.array([math.comb(planes - n, bits) / math.comb(planes, bits) for n in range(planes + 1)])
+        meeting[most_apart + 1 :] = 0
+        tables = bisect_left(range(1 << 20), True, 1, key=lambda count: chances @ (1 - meeting) ** count <= miss_rate)
+        return cls(bits, tables, planes, most_apart, seed)
+
+    @cached_property
+    def choices(self) -> np.ndarray:
+        """For each table, the planes of its key."""
+        random = np.random.default_rng([self.seed, 1])
+        return np.array([random.choice(self.planes, self.bits, replace=False) for _ in range(self.tables)])
+
+    @cached_property
+    def _masks(self) -> np.ndarray:
+        chosen = np.zeros((self.tables, self.planes), bool)
+        np.put_along_axis(chosen, self.choices, True, axis=1)
+        return np.packbits(chosen, axis=1).view(np.uint64)
+
+    def sides(self, matrix: np.ndarray) -> np.ndarray:
+        """Each row's side of every plane."""
+        return directions(matrix) @ np.random.default_rng(self.seed).standard_normal((matrix.shape[1], self.planes)) > 0
+
+    def hashes(self, vectors: pa.Array) -> pa.StructArray:
+        """Each vector's ``signature``, and its ``keys`` in all tables."""
+        sides = per_length(vectors, self.sides)
+        keys = np.column_stack([sides[:, chosen] @ (1 << np.arange(self.bits)) for chosen in self.choices])
+        signatures = pa.array(map(bytes, np.packbits(sides, axis=1)), pa.binary())
+        lists = list_array(keys.ravel().astype(np.int32), np.full(len(vectors), self.tables))
+        return pa.StructArray.from_arrays([signatures, lists], ["signature", "keys"])
+
+    def candidates(self, signatures: np.ndarray, left: slice, right: slice, table: int) -> tuple[np.ndarray, ...]:
+        """The pairs of rows whose signatures are close, and which have met in no table before this one."""
+        signs = np.unpackbits(signatures, axis=1).astype(np.float32) * 2 - 1
+        a, b = np.nonzero(signs[left] @ signs[right].T >= self.planes - 2 * self.most_apart)
+        a, b = a + left.start, b + right.start
+        a, b, words = a[a < b], b[a < b], signatures.view(np.uint64)
+        for mask in self._masks[:table]:
+            if not len(a):
+                break
+            parted = ((words[a] ^ words[b]) & mask).any(axis=1)
+            a, b = a[parted], b[parted]
+        return a, b
+
+
+def _are_similar(matrix: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     units = directions(matrix)
-    cosines = units[left] @ units[right].T
-    a, b = np.nonzero(cosines >= threshold - _ROUNDING)
-    sure = cosines[a, b] >= threshold + _ROUNDING
-    a, b = a + left.start, b + right.start
+    cosines = (units[: a.max() + 1] @ units[b.min() :].T)[a, b - b.min()]
+    similar = cosines >= threshold
     # On the threshold itself, the plain formula decides, whatever the order in which the matrix product summed.
-    doubtful = np.flatnonzero(~sure & (a < b))
+    doubtful = np.flatnonzero(np.abs(cosines - threshold) <= _ROUNDING)
     x, y = rescaled(matrix[a[doubtful]]), rescaled(matrix[b[doubtful]])
-    sure[doubtful] = row_products(x, y) / np.sqrt(row_products(x, x) * row_products(y, y)) >= threshold
-    return a[sure & (a < b)], b[sure & (a < b)]
+    similar[doubtful] = row_products(x, y) / np.sqrt(row_products(x, x) * row_products(y, y)) >= threshold
+    return similar
 
 
 def _local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -76,30 +117,41 @@ def _local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _compare_tiles(rows: pd.DataFrame, begins: np.ndarray, threshold: float) -> pd.DataFrame:
-    """A tile is one block of a bucket against itself, or two blocks against each other."""
-    ids, copies, tables, blocks, vectors, keys = (
-        rows[name].to_numpy() for name in ("vec_id", "copies", "table", "block", "embedding", "keys")
-    )
-    links, roots = np.zeros(len(rows), np.int64), ids.copy()
+def _tiles_with_candidates(rows: pd.DataFrame, begins: np.ndarray, hashing: Hashing) -> Iterator[tuple]:
+    """The rows of each tile and its pairs. A tile is a block of a bucket against itself, or against another."""
+    tables, blocks = rows["table"].to_numpy(), rows["block"].to_numpy()
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
     alone = (rows["low_block"] == rows["high_block"]).to_numpy()
     for start, stop in pairwise([*np.flatnonzero(begins), len(rows)]):
-        size, first = stop - start, np.count_nonzero(blocks[start:stop] == blocks[start])
-        left, right = slice(0, first), slice(0 if alone[start] else first, size)
-        a, b = _similar_pairs(np.stack(vectors[start:stop]).astype(np.float64), left, right, threshold)
+        first = np.count_nonzero(blocks[start:stop] == blocks[start])
+        left, right = slice(0, first), slice(0 if alone[start] else first, stop - start)
+        a, b = hashing.candidates(signatures[start:stop], left, right, tables[start])
         if len(a):
-            for earlier in np.stack(keys[start:stop]).T[: tables[start]]:
-                new = earlier[a] != earlier[b]
-                a, b = a[new], b[new]
-            weights = copies[start:stop]
-            links[start:stop] = np.bincount(a, weights[b], size) + np.bincount(b, weights[a], size)
-            roots[start:stop] = ids[start:stop][_local_roots(size, a, b)]
+            yield slice(start, stop), a, b
+
+
+def _screen_tiles(rows: pd.DataFrame, begins: np.ndarray, hashing: Hashing) -> pd.DataFrame:
+    """The entries that are in a candidate pair of their tile."""
+    paired = np.zeros(len(rows), bool)
+    for tile, a, b in _tiles_with_candidates(rows, begins, hashing):
+        paired[tile][a] = paired[tile][b] = True
+    return rows.loc[paired, [*_TILE, *_TILE_ORDER]]
+
+
+def _compare_tiles(rows: pd.DataFrame, begins: np.ndarray, hashing: Hashing, threshold: float) -> pd.DataFrame:
+    ids, copies, vectors = (rows[name].to_numpy() for name in ("vec_id", "copies", "embedding"))
+    links, roots = np.zeros(len(rows), np.int64), ids.copy()
+    for tile, a, b in _tiles_with_candidates(rows, begins, hashing):
+        similar = _are_similar(np.stack(vectors[tile]).astype(np.float64), a, b, threshold)
+        a, b, weights = a[similar], b[similar], copies[tile]
+        links[tile] = np.bincount(a, weights[b], len(weights)) + np.bincount(b, weights[a], len(weights))
+        roots[tile] = ids[tile][_local_roots(len(weights), a, b)]
     return pd.DataFrame({"representative": ids, "links": links, "root": roots})[links > 0]
 
 
 def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector in its bucket of every table. A crowded bucket is dealt into blocks; each pair is a tile."""
-    entries = hashed.select("*", F.posexplode("keys").alias("table", "key"))
+    """Each signature in its bucket of every table. A crowded bucket is dealt into blocks; each pair is a tile."""
+    entries = hashed.select("vec_id", "dimensions", "signature", F.posexplode("keys").alias("table", "key"))
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     entries = entries.join(store(sizes.where(F.col("blocks") > 1), "crowded"), _BUCKET, "left").fillna({"blocks": 1})
     block, other = F.pmod(F.xxhash64("vec_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -108,19 +160,31 @@ def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
     return paired.withColumns(ends).drop("other", "blocks")
 
 
+def with_hashes(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    """Usable vectors with their ``signature`` and ``keys``."""
+
+    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(hashing.hashes, batches)
+
+    both = F.arrow_udf(shipped(hashes), "struct<signature: binary, keys: array<int>>")("embedding")
+    return vectors.withColumn("hashes", both).select(*vectors.columns, "hashes.*")
+
+
+def candidate_entries(hashed: DataFrame, hashing: Hashing, block_rows: int) -> DataFrame:
+    """The tiles in which each ``vec_id`` has a candidate, found from the signatures alone."""
+    return map_sorted_groups(_tiles(hashed, block_rows), _TILE, _TILE_ORDER, _screen_tiles, _ENTRY_SCHEMA, hashing)
+
+
 def _groups(embeddings: DataFrame, threshold: float, miss_rate: float, block_rows: int, seed: int) -> DataFrame:
     vectors = store(usable_vectors(embeddings), "vectors")
     distinct = vectors.groupBy("embedding", "dimensions").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     )
     hashing = Hashing.sized(vectors.count(), threshold, miss_rate, seed)
-
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(hashing.keys, batches)
-
-    hashed = store(distinct.withColumn("keys", F.arrow_udf(shipped(keys), "array<int>")("embedding")), "hashed")
-    tile, schema = [*_BUCKET, "low_block", "high_block"], "representative long, links long, root long"
-    found = map_sorted_groups(_tiles(hashed, block_rows), tile, ["block", "vec_id"], _compare_tiles, schema, threshold)
+    hashed = store(with_hashes(distinct, hashing), "hashed")
+    wanted = store(candidate_entries(hashed, hashing, block_rows), "candidates")
+    fetched = wanted.join(hashed.select("vec_id", "copies", "signature", "embedding").hint("merge"), "vec_id")
+    found = map_sorted_groups(fetched, _TILE, _TILE_ORDER, _compare_tiles, _LINK_SCHEMA, hashing, threshold)
     found = store(found, "links")
 
     links = found.groupBy("representative").agg(F.sum("links").alias("links"))
@@ -151,6 +215,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    if not 0 < miss_rate < 1:
+        raise ValueError("the miss rate must be between 0 and 1")
     groups = store_outcome(
         embeddings.sparkSession, "groups", lambda: _groups(embeddings, threshold, miss_rate, block_rows, seed)
     )

@@ -1,5 +1,7 @@
 """Embeddings as rows and as matrices."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,13 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def per_length(vectors: pa.Array, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A row for each of one or more lists, computed on the matrix of those that are as long as it."""
+    lengths = vectors.value_lengths().to_numpy()
+    rows = np.concatenate([compute(as_matrix(vectors.filter(lengths == length))) for length in np.unique(lengths)])
+    return rows[lengths.argsort(kind="stable").argsort()]
+
+
 def rescaled(matrix: np.ndarray) -> np.ndarray:
     """Rows times a power of two, which is exact, so that their squares neither overflow nor vanish."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from steerline.llm import jobs, plain_sql
-from steerline.llm.embedding_dedup import Hashing, near_duplicate_vectors
+from steerline.llm.embedding_dedup import Hashing, candidate_entries, near_duplicate_vectors, with_hashes
+from steerline.llm.vectors import usable_vectors
 from tests.llm.corpus import components, embeddings, sql_rows
 from tests.support import assert_rows
 
@@ -14,7 +15,28 @@ from tests.support import assert_rows
 @pytest.mark.parametrize("vectors", [0, 1000, 10**6, 10**11])
 def test_a_pair_on_the_threshold_is_missed_equally_rarely_at_every_size(vectors):
     hashing = Hashing.sized(vectors, 0.9, 1e-4)
-    assert 1e-5 < (1 - (1 - math.acos(0.9) / math.pi) ** hashing.bits) ** hashing.tables <= 1e-4
+    parting, missed = math.acos(0.9) / math.pi, 0
+    for apart in range(hashing.planes + 1):
+        chance = math.comb(hashing.planes, apart) * parting**apart * (1 - parting) ** (hashing.planes - apart)
+        meeting = math.prod(1 - apart / (hashing.planes - drawn) for drawn in range(hashing.bits))
+        missed += chance * ((1 - meeting) ** hashing.tables if apart <= hashing.most_apart else 1)
+    assert 1e-5 < missed <= 1e-4
+
+
+def test_real_pairs_on_the_threshold_are_missed_as_often_as_planned():
+    hashing, pairs = Hashing.sized(10**6, 0.9, 0.02), 20_000
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(pairs, 128, 2)))[0]
+    parted = hashing.sides(axes[:, :, 0]) != hashing.sides(axes @ [0.9, math.sqrt(0.19)])
+    found = (~parted[:, hashing.choices].any(axis=2)).any(axis=1) & (parted.sum(axis=1) <= hashing.most_apart)
+    assert 0.01 < 1 - found.mean() < 0.025
+
+
+def test_a_vector_is_fetched_once_for_its_twin_and_never_without_one(spark):
+    random, hashing = np.random.default_rng(2), Hashing.sized(10**5, 0.9, 1e-4)
+    singles = random.normal(size=(1000, 64))
+    vectors = np.vstack([singles, singles[:50] + random.normal(0, 0.1, (50, 64))])
+    hashed = with_hashes(usable_vectors(embeddings(spark, enumerate(vectors.tolist()))), hashing)
+    assert_rows(candidate_entries(hashed, hashing, 1024).select("vec_id"), zip([*range(50), *range(1000, 1050)]))
 
 
 def test_links_and_components_equal_brute_force_with_a_crowd_split_into_tiles(spark):
