@@ -4,6 +4,9 @@ Under m such projections, a squared distance shrinks or grows by a chi-square fa
 projected vectors are kept in a kd-tree. A query opens its leaves from the nearest outward and verifies the points
 on their real vectors, until a closer neighbour would most likely have been projected nearer than what is left.
 
+The top of the tree cuts the table into cells. A query searches its own cell first, and then travels only to the cells
+that the test has not ruled out.
+
 After Sun, Wang, Qin, Zhang and Lin, "SRS: Solving c-Approximate Nearest Neighbor Queries in High Dimensional
 Euclidean Space with a Tiny Index" (2014). Vectors get one more component that brings them all to one length,
 which turns the largest inner product into the smallest distance.
@@ -11,19 +14,25 @@ which turns the largest inner product into the smallest distance.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steerline.llm.batches import offsets_of, shipped
-from steerline.llm.frames import store
-from steerline.llm.vectors import as_matrix, directions, row_products, usable_vectors
+from steerline.llm.batches import list_array, offsets_of, shipped
+from steerline.llm.frames import store, store_outcome
+from steerline.llm.kd_tree import Boxes, Cuts, box_distances, kd_leaves
+from steerline.llm.vectors import as_matrix, directions, per_length, row_products, usable_vectors
 
 _ROUNDING = 1e-12
+_MAX_DEPTH = 14
+# A matrix product is this many times faster per pair than gathering single pairs.
+_MATRIX_GAIN = 16
+_CELL = ["dimensions", "cell"]
 _LEAF_SCHEMA = """
-    dimensions int, shard long, leaf long, seed long, length double, low array<double>, high array<double>,
+    dimensions int, cell long, shard long, leaf long, seed long, length double, low array<double>, high array<double>,
     ids binary, copy_numbers binary, vectors binary, points binary
 """
 
@@ -42,73 +51,117 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _projection(seed: int, shard: int, dimensions: int, projections: int) -> np.ndarray:
-    return np.random.default_rng([seed, shard]).standard_normal((dimensions + 1, projections))
+@dataclass(frozen=True)
+class _Space:
+    """The projections of an index whose longest vector has this ``length``."""
+
+    seed: int
+    projections: int
+    length: float
+
+    def _matrix(self, dimensions: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, dimensions]).standard_normal((dimensions + 1, self.projections))
+
+    def points(self, vectors: np.ndarray) -> np.ndarray:
+        """Where indexed vectors lie."""
+        scaled = vectors / self.length
+        lift = np.sqrt(np.maximum(1 - row_products(scaled, scaled), 0))
+        return np.column_stack([scaled, lift]) @ self._matrix(vectors.shape[1])
 
+    def query_points(self, vectors: np.ndarray) -> np.ndarray:
+        """Where queries lie."""
+        return directions(vectors) @ self._matrix(vectors.shape[1])[:-1]
 
-def _kd_leaves(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
-    """Halve the rows at the median of their widest coordinate until they fit a leaf."""
-    if len(rows) <= leaf_rows:
-        yield rows
-        return
-    order = np.argsort(points[rows, np.ptp(points[rows], axis=0).argmax()], kind="stable")
-    for half in np.array_split(rows[order], 2):
-        yield from _kd_leaves(points, half, leaf_rows)
+    def ceilings(self, vectors: np.ndarray) -> np.ndarray:
+        """The highest score that each query could reach."""
+        return row_products(vectors, directions(vectors)) * self.length
 
 
-def _index_shard(shard: pa.Table, projections: int, leaf_rows: int, seed: int) -> pa.Table:
+def _radii(kth: np.ndarray, ceilings: np.ndarray, stretch: float) -> np.ndarray:
+    """The squared projected distances beyond which the chi-square test expects nothing better than the k-th."""
+    return stretch * (2 - 2 * kth / ceilings + _ROUNDING)
+
+
+def _index_shard(shard: pa.Table, space: _Space, leaf_rows: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
-    ids, vectors, number = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]), shard["shard"][0].as_py()
-    lengths = row_products(vectors, directions(vectors))
-    length = lengths.max()
-    lifted = np.column_stack([vectors / length, np.sqrt(1 - (lengths / length) ** 2)])
-    points = lifted @ _projection(seed, number, vectors.shape[1], projections)
+    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
+    points, place = space.points(vectors), {name: shard[name][0].as_py() for name in ("cell", "shard")}
     kinds, sizes = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)[1:]
     copy_numbers = np.empty(len(ids), np.int64)
     copy_numbers[np.argsort(kinds, kind="stable")] = np.arange(len(ids)) - np.repeat(offsets_of(sizes)[:-1], sizes)
     columns = {"ids": ids, "copy_numbers": copy_numbers, "vectors": vectors, "points": points}
     leaves = [
-        {"shard": number, "leaf": leaf, "seed": seed, "length": length}
+        place
+        | {"leaf": leaf, "seed": space.seed, "length": space.length}
         | {"low": points[rows].min(axis=0), "high": points[rows].max(axis=0)}
         | {name: values[rows].tobytes() for name, values in columns.items()}
-        for leaf, rows in enumerate(_kd_leaves(points, np.arange(len(ids)), leaf_rows))
+        for leaf, rows in enumerate(kd_leaves(points, np.arange(len(ids)), leaf_rows))
     ]
     return pa.Table.from_pylist(leaves).add_column(0, "dimensions", shard["dimensions"][: len(leaves)])
 
 
+def _sampled_points(vectors: DataFrame, space: _Space, count: int, sample_rows: int) -> np.ndarray:
+    def point_of(embedding: pa.Array) -> pa.Array:
+        return list_array(per_length(embedding, space.points).ravel(), np.full(len(embedding), space.projections))
+
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    point = F.arrow_udf(shipped(point_of), "array<double>")("embedding")
+    drawn = vectors.where(draw < sample_rows).select(draw.alias("draw"), "vec_id", point.alias("point"))
+    points = drawn.orderBy("draw", "vec_id").limit(sample_rows).toArrow()["point"]
+    return points.combine_chunks().flatten().to_numpy().reshape(-1, space.projections)
+
+
+def _index(vectors: DataFrame, space: _Space, cuts: Cuts, shard_rows: int, leaf_rows: int) -> DataFrame:
+    def cell_of(embedding: pa.Array) -> pa.Array:
+        return pa.array(cuts.cells(per_length(embedding, space.points)))
+
+    placed = vectors.withColumn("cell", F.arrow_udf(shipped(cell_of), "long")("embedding"))
+    sizes = store(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / shard_rows).alias("shards")), "cells")
+    shard = F.pmod(F.xxhash64(F.lit("shard"), "vec_id"), F.coalesce("shards", F.lit(1)))
+    dealt = placed.join(sizes, _CELL, "left").withColumn("shard", shard)
+    index = shipped(lambda rows: _index_shard(rows, space, leaf_rows))
+    return dealt.groupBy(*_CELL, "shard").applyInArrow(index, _LEAF_SCHEMA)
+
+
 def build_index(
-    embeddings: DataFrame, projections: int = 8, shard_rows: int = 16_384, leaf_rows: int = 128, seed: int = 0
+    embeddings: DataFrame,
+    projections: int = 8,
+    shard_rows: int = 16_384,
+    leaf_rows: int = 128,
+    seed: int = 0,
+    sample_rows: int = 16_384,
 ) -> DataFrame:
-    """A table of kd-tree leaves over every usable vector, which can be saved and searched again.
+    """A table of the leaves of one kd-tree over every usable vector, which can be saved and searched again.
 
-    Vectors are dealt by a hash of their id into shards of about ``shard_rows``, each with its own tree. Nothing is
-    fitted. Vectors that are null, empty, zero or not finite and rows without an id take no part; of rows that
-    share an id, the least usable vector stands for it.
+    The top of the tree is fitted on at most ``sample_rows`` projected vectors, drawn by a hash of the id. It has up to
+    16,384 cells, and one with more than ``shard_rows`` vectors, such as a crowd of copies, is dealt into shards.
+    Vectors that are null, empty, zero or not finite and rows without an id take no part; of rows that share an id,
+    the least usable vector stands for it. An empty table gives an empty index.
     """
-    shards = max(1, math.ceil(embeddings.count() / shard_rows))
-    vectors = usable_vectors(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    index = shipped(lambda shard: _index_shard(shard, projections, leaf_rows, seed))
-    return store(vectors.groupBy("dimensions", "shard").applyInArrow(index, _LEAF_SCHEMA), "index")
+
+    def build() -> DataFrame:
+        vectors = store(usable_vectors(embeddings), "vectors")
+        lengths = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+        count, length = vectors.agg(F.count("*"), F.max(lengths)).first()
+        space, cuts = _Space(seed, projections, length), Cuts()
+        if count > shard_rows:
+            sample = _sampled_points(vectors, space, count, sample_rows)
+            cuts = Cuts.fitted(sample, min(math.ceil(math.log2(count / shard_rows)), _MAX_DEPTH))
+        return _index(vectors, space, cuts, shard_rows, leaf_rows)
+
+    return store_outcome(embeddings.sparkSession, "index", build)
 
 
 class _Search:
     """A block of queries walking one shard's tree together, each in its own order and until its own stop."""
 
-    def __init__(self, queries: pa.Table, leaves: pa.Table, k: int, confidence: float):
-        self.leaves, self.k = leaves.sort_by("leaf").to_pylist(), k
-        first = self.leaves[0]
+    def __init__(self, queries: pa.Table, leaves: pa.Table, space: _Space, k: int, stretch: float):
+        self.leaves, self.k, self.stretch = leaves.sort_by("leaf").to_pylist(), k, stretch
         self.ids, self.vectors = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
-        units, projections = directions(self.vectors), len(first["low"])
-        self.points = units @ _projection(first["seed"], first["shard"], units.shape[1], projections)[:-1]
-        self.ceilings = row_products(self.vectors, units) * first["length"]
-        self.stretch = chi_square_quantile(confidence, projections)
-        self.kth = np.full(len(self.ids), -np.inf)
+        self.points, self.ceilings = space.query_points(self.vectors), space.ceilings(self.vectors)
+        self.kth = queries["kth"].to_numpy().copy()
         self.best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
-    def _radii(self) -> np.ndarray:
-        """The squared projected distances beyond which the chi-square test expects nothing better than the k-th."""
-        return self.stretch * (2 - 2 * self.kth / self.ceilings + _ROUNDING)
-
     def _verify(self, leaf: dict, queries: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
         # Of equal vectors only the first k, and one more in case it is the query, can be among the best.
         ids, useful = np.frombuffer(leaf["ids"], np.int64), np.frombuffer(leaf["copy_numbers"], np.int64) <= self.k
@@ -116,8 +169,14 @@ class _Search:
         ids, own = ids[useful], self.points[queries]
         distances = (own**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * own @ points.T
         floor = self.kth[queries] - _ROUNDING * self.ceilings[queries]
-        promising = (distances <= radii[queries, None]) & (self.vectors[queries] @ vectors.T >= floor[:, None])
-        rows, columns = np.nonzero(promising & (self.ids[queries, None] != ids))
+        promising = (distances <= radii[queries, None]) & (self.ids[queries, None] != ids)
+        if np.count_nonzero(promising) * _MATRIX_GAIN > promising.size:
+            promising &= self.vectors[queries] @ vectors.T >= floor[:, None]
+        else:
+            rows, columns = np.nonzero(promising)
+            products = np.einsum("ij,ij->i", self.vectors[queries[rows]], vectors[columns])
+            promising[rows, columns] = products >= floor[rows]
+        rows, columns = np.nonzero(promising)
         return queries[rows], ids[columns], row_products(self.vectors[queries[rows]], vectors[columns])
 
     def _keep_best(self, found: list[tuple[np.ndarray, ...]]) -> None:
@@ -129,11 +188,10 @@ class _Search:
 
     def run(self) -> pa.Table:
         """Open leaves by their distance in rounds that double, and test between rounds."""
-        gaps = (np.clip(self.points, leaf["low"], leaf["high"]) - self.points for leaf in self.leaves)
-        distances = np.array([(gap**2).sum(axis=1) for gap in gaps])
+        distances = np.array([box_distances(self.points, leaf["low"], leaf["high"]) for leaf in self.leaves])
         turns = distances.argsort(axis=0, kind="stable").argsort(axis=0) + 1
         for first in 2 ** np.arange(len(self.leaves).bit_length()):
-            radii = self._radii()
+            radii = _radii(self.kth, self.ceilings, self.stretch)
             due = (first <= turns) & (turns < 2 * first) & (distances <= radii)
             if not due.any():
                 break
@@ -143,6 +201,68 @@ class _Search:
         return pa.table({"query_id": self.ids[queries], "vec_id": ids, "score": scores})
 
 
+class Searcher:
+    """Sends queries to the cells of an index that is not empty. Only the cells' boxes pass through the driver."""
+
+    def __init__(self, index: DataFrame, k: int = 20, confidence: float = 0.99, block_rows: int = 1024):
+        self.index, self.k, self.block_rows = index, k, block_rows
+        self.space = _Space(*index.select("seed", F.size("low"), "length").first())
+        self.stretch, axes = chi_square_quantile(confidence, self.space.projections), range(self.space.projections)
+        low = F.array(*(F.min(F.col("low")[axis]) for axis in axes))
+        high = F.array(*(F.max(F.col("high")[axis]) for axis in axes))
+        cells = index.groupBy("cell").agg(low.alias("low"), high.alias("high")).toArrow()
+        self.boxes = Boxes.around(cells["cell"].to_numpy(), as_matrix(cells["low"]), as_matrix(cells["high"]))
+
+    def first_visits(self, queries: DataFrame) -> DataFrame:
+        """The usable queries, each with its own cell as the only one of its ``cells``."""
+        space, boxes = self.space, self.boxes
+
+        def home_of(embedding: pa.Array) -> pa.Array:
+            return pa.array(boxes.homes(per_length(embedding, space.query_points)))
+
+        cells = F.array(F.arrow_udf(shipped(home_of), "long")("embedding"))
+        return store(usable_vectors(queries).withColumns({"cells": cells, "kth": F.lit(-math.inf)}), "visits")
+
+    def further_visits(self, visits: DataFrame, found: DataFrame) -> DataFrame:
+        """The queries with their ``kth`` score so far, and the other ``cells`` within the radius that it gives."""
+        space, boxes, stretch = self.space, self.boxes, self.stretch
+
+        def reach_of(embedding: pa.Array, kth: pa.Array) -> pa.Array:
+            radii = _radii(kth.to_numpy(), per_length(embedding, space.ceilings), stretch)
+            return list_array(*boxes.within(per_length(embedding, space.query_points), radii))
+
+        scores = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"), "score")
+        known = visits.join(scores, "vec_id", "left").withColumn("kth", F.coalesce("score", "kth")).drop("score")
+        reach = F.arrow_udf(shipped(reach_of), "array<long>")("embedding", "kth")
+        return store(known.withColumn("cells", F.array_except(reach, "cells")), "visits")
+
+    def visit(self, visits: DataFrame) -> DataFrame:
+        """What queries find in each shard of their cells. A shard is copied once per block of its own visitors."""
+        space, k, stretch = self.space, self.k, self.stretch
+
+        def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
+            if len(block) and len(shard):
+                return _Search(block, shard, space, k, stretch).run()
+            return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
+
+        visitors = visits.withColumn("cell", F.explode("cells")).drop("cells")
+        demand = visitors.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
+        demand = store(demand.join(self.index.groupBy(*_CELL).agg(F.max("shard").alias("last")), _CELL), "demand")
+        block, zero = F.pmod(F.xxhash64(F.lit("block"), "vec_id"), "blocks"), F.lit(0).cast("long")
+        asking = visitors.join(demand, _CELL).withColumn("block", block)
+        asking = asking.withColumn("shard", F.explode(F.sequence(zero, "last")))
+        leaves = self.index.join(demand.drop("last").toDF(*_CELL, "copies"), _CELL)
+        leaves = leaves.withColumn("block", F.explode(F.sequence(zero, F.col("copies") - 1)))
+        tile = (*_CELL, "shard", "block")
+        tiles = asking.groupBy(*tile).cogroup(leaves.groupBy(*tile))
+        return tiles.applyInArrow(shipped(meet), "query_id long, vec_id long, score double")
+
+    def best(self, found: DataFrame) -> DataFrame:
+        """Each query's k highest scores, with their ``rank``."""
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+
+
 def search(
     index: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.99, block_rows: int = 1024
 ) -> DataFrame:
@@ -150,22 +270,13 @@ def search(
 
     Scores are exact in double precision, and ties go to the smaller id. Each true neighbour is found with a probability
     of at least ``confidence``. A query does not find its own id or vectors of another length, and gets all candidates
-    if there are fewer than ``k``. Queries are read as in :func:`build_index`, so an unusable one gets no rows. Blocks
-    of about ``block_rows`` queries meet every shard. An empty index or an empty table of queries gives no rows.
+    if there are fewer than ``k``. Queries are read as in :func:`build_index`, so an unusable one gets no rows. A task
+    takes about ``block_rows`` queries and one shard at a time. Vectors without any structure rule out no cell, and
+    every query then visits all of them. An empty index or an empty table of queries gives no rows.
     """
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    shards = index.agg(F.max("shard")).first()[0] or 0
-    asking = usable_vectors(queries).withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(blocks)))
-    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards))))
-    leaves = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
-
-    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if len(block) and len(shard):
-            return _Search(block, shard, k, confidence).run()
-        return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
-
-    tile = ("dimensions", "shard", "block")
-    tiles = asking.groupBy(*tile).cogroup(leaves.groupBy(*tile))
-    found = tiles.applyInArrow(shipped(meet), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    if index.isEmpty():
+        return index.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    searcher = Searcher(index, k, confidence, block_rows)
+    at_home = searcher.first_visits(queries)
+    nearby = store(searcher.best(searcher.visit(at_home)), "nearby")
+    return searcher.best(nearby.drop("rank").unionByName(searcher.visit(searcher.further_visits(at_home, nearby))))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from steerline.llm import jobs
-from steerline.llm.neighbours import build_index, chi_square_quantile, search
+from steerline.llm.kd_tree import Boxes, Cuts, box_distances
+from steerline.llm.neighbours import Searcher, build_index, chi_square_quantile, search
 from tests.llm.corpus import embeddings, sample_rows
 from tests.support import assert_rows
 
@@ -43,6 +44,40 @@ def test_recall_follows_the_confidence_over_many_shards_and_lengths(spark):
     assert recall(search(index, queries, k=10, confidence=0.05), rows, 10) < 0.9
 
 
+def test_the_top_of_the_tree_is_balanced_and_finds_the_boxes_that_a_scan_finds():
+    random = np.random.default_rng(1)
+    points, queries, radii = random.normal(size=(640, 3)), random.normal(size=(50, 3)), random.uniform(0, 2, 50)
+    cells = Cuts.fitted(points, 5).cells(points)
+    assert np.bincount(cells).tolist() == [20] * 32
+    filled = np.delete(np.arange(32), [4, 5, 31])
+    low, high = (np.array([end(points[cells == cell], axis=0) for cell in filled]) for end in (np.min, np.max))
+    boxes, held = Boxes.around(filled, low, high), np.isin(cells, filled)
+    near = np.column_stack([box_distances(queries, *box) <= radii for box in zip(low, high)])
+    found, counts = boxes.within(queries, radii)
+    assert found.tolist() == filled[np.nonzero(near)[1]].tolist() and counts.tolist() == near.sum(axis=1).tolist()
+    assert np.array_equal(boxes.homes(points)[held], cells[held]) and np.isin(boxes.homes(points), filled).all()
+
+
+def test_among_clustered_vectors_a_query_visits_few_cells_and_loses_no_recall(spark):
+    random = np.random.default_rng(2)
+    clustered = random.normal(size=(100, 32))[random.integers(100, size=8000)] + random.normal(0, 0.1, (8000, 32))
+    rows = list(enumerate((clustered / np.linalg.norm(clustered, axis=1, keepdims=True)).tolist()))
+    vectors = embeddings(spark, rows)
+    index, queries = build_index(vectors, shard_rows=200, sample_rows=2000), vectors.where("vec_id % 20 = 0")
+    searcher = Searcher(index, k=10)
+    at_home = searcher.first_visits(queries)
+    further = searcher.further_visits(at_home, searcher.best(searcher.visit(at_home)))
+    assert index.select("cell").distinct().count() == 64 and further.selectExpr("avg(size(cells))").first()[0] < 12
+    assert recall(search(index, queries, k=10), rows, 10) >= 0.98
+
+
+def test_a_crowd_of_copies_is_dealt_into_shards(spark):
+    index = build_index(embeddings(spark, [(number, [1.0, 2.0]) for number in range(2000)]), shard_rows=200)
+    shards = index.selectExpr("cell", "shard", "length(ids) / 8 AS n").groupBy("cell", "shard").sum("n")
+    sizes = [size for *_, size in shards.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 260
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     copies = [(number, [0.1, 0.7, 0.3]) for number in range(100, 700)]
     unusable = [(1, None), (2, []), (3, [0.0] * 3), (4, [9.0, None, 9.0]), (5, [np.nan] * 3), (6, [np.inf] * 3)]
