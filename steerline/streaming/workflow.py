@@ -366,7 +366,7 @@ class Workflow:
             raise
 
     def _save(self, stages: list[_Stage]) -> None:
-        saved = {"run_no": self.run_no, "source": self._source.schema.simpleString()}
+        saved = {"run_no": self.run_no, "source": self._source.schema.simpleString(), "buckets": self._buckets}
         self._log.commit(saved | {"stages": [stage.to_json() for stage in stages]})
         self._stages = stages
 

@@ -35,6 +35,14 @@ def test_a_vehicle_that_changes_line_is_withdrawn_down_the_chain_and_a_repeated_
     assert_rows(resumed.run().output(), zip([1, 1, 2]))
 
 
+def test_a_workflow_that_is_reopened_with_other_options_keeps_its_buckets(spark, tmp_path):
+    step = Step("SELECT linha, count(DISTINCT codigo) AS n FROM input1 GROUP BY linha", key="linha")
+    lines = [f"line {number}" for number in range(3)]
+    Chain(spark, tmp_path, ROWS, buckets=64).deliver(*(("a", line, 1) for line in lines)).open(step).run()
+    reopened = Chain(spark, tmp_path, ROWS, buckets=1).deliver(*(("b", line, 2) for line in lines)).open().run()
+    assert_rows(reopened.output(), [(line, 2) for line in lines])
+
+
 @pytest.mark.parametrize(
     "step",
     [
