@@ -8,7 +8,7 @@ n-grams with the insult, and so most of its vector.
 import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from steerline.llm.batches import (
-    Words,
-    code_points,
-    offsets_of,
-    per_text,
-    ranges,
-    readable,
-    scramble,
-    split_words,
-    text_slices,
-)
+from steerline.llm.batches import code_points, offsets_of, per_text, readable, scramble, split_words, text_slices
 from steerline.llm.frames import add_columns, store
 from steerline.storage.folders import scratch_scope
 
@@ -38,27 +28,16 @@ _PUNCTUATION = "\"'.,;:!?()[]{}<>|*_-…“”‘’«»¿¡"
 _BAG_PADDING = 200
 # Averages are taken per this many subwords, which brings those of telling subwords near 1.
 _BAG_SCALE = 1000.0
+_WORDS_AT_ONCE = 1 << 14
 
 
-class _Bags(NamedTuple):
-    words: Words
-    cells: np.ndarray
-    """The hashed subwords of the distinct words."""
-    holders: np.ndarray
-    """For each of ``cells``, its distinct word."""
+def _shares(bag_sizes: np.ndarray) -> np.ndarray:
+    """For each text, the weight of one subword in its average."""
+    return _BAG_SCALE / (bag_sizes + _BAG_PADDING)
 
-    def sums(self, values: np.ndarray | None = None) -> np.ndarray:
-        """For each text, the sum of a value per subword, or the number of subwords."""
-        return self.words.totals(np.bincount(self.holders, values, len(self.words.distinct)))
 
-    def shares(self) -> np.ndarray:
-        """For each text, the weight of one subword in its average."""
-        return _BAG_SCALE / (self.sums() + _BAG_PADDING)
-
-
-def _bags(texts: pa.Array) -> _Bags:
-    words = split_words(texts)
-    bare = pc.utf8_trim(pc.utf8_lower(words.distinct), _PUNCTUATION)
+def _hash_subwords(words: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
+    bare = pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
     lengths = pc.utf8_length(bare).to_numpy() + 2
     points = code_points("".join(f"<{word}>" for word in bare.to_pylist())).astype(np.uint64)
     offsets, holders = offsets_of(lengths), np.repeat(np.arange(len(bare), dtype=np.int32), lengths)
@@ -73,7 +52,28 @@ def _bags(texts: pa.Array) -> _Bags:
             inside = np.flatnonzero(left >= length)
             found.append((rolling[inside], holders[inside]))
     hashes, holders = map(np.concatenate, zip(*found))
-    return _Bags(words, (hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int32), holders)
+    return (hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int32), holders + first
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed subwords of some words, and for each the place of its word."""
+    firsts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+    parts = (_hash_subwords(words[first : first + _WORDS_AT_ONCE], first) for first in firsts)
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _word_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and a sparse matrix of their uses in three rows: text, word and count."""
+    distinct, entries = [], []
+    for part in text_slices(texts):
+        words = split_words(texts[part])
+        pairs, counts = np.unique(words.owners << 32 | words.codes, return_counts=True)
+        places = (pairs & 0xFFFFFFFF) + sum(map(len, distinct))
+        entries.append(np.array([(pairs >> 32) + part.start, places, counts], np.int32))
+        distinct.append(words.distinct)
+    merged, uses = pa.concat_arrays(distinct).dictionary_encode(), np.concatenate(entries, axis=1)
+    uses[1] = merged.indices.to_numpy()[uses[1]]
+    return merged.dictionary, uses
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -81,103 +81,106 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
+def _scorer(subwords: np.ndarray, pulls: np.ndarray, bias: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    pull = np.zeros(1 << _CELL_BITS, np.float32)
+    pull[subwords] = pulls
+
+    def score(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        cells, holders = _subwords(words.distinct)
+        sums, sizes = (words.totals(np.bincount(holders, each, len(words.distinct))) for each in (pull[cells], None))
+        margin = sums * _shares(sizes)
+        return pa.array(_softmax(np.outer(margin, [0, 1]) + bias)[:, 1])
+
+    return score
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``vectors`` of the hashed ``subwords``, and the softmax over (harmless, toxic). Other subwords are zero."""
+    """The ``vectors`` of the hashed ``subwords``, and the softmax over (harmless, toxic). Unseen ones are zero."""
 
     subwords: np.ndarray
     vectors: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def scorer(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from texts to the probability that each is toxic."""
-        # Averaging and the output layer are both linear, so each subword's vector is projected only once.
-        pull = np.zeros(1 << _CELL_BITS, np.float32)
-        pull[self.subwords] = self.vectors @ (self.output[:, 1] - self.output[:, 0])
-
-        def score(texts: pa.Array) -> pa.Array:
-            bags = _bags(texts)
-            margin = bags.sums(pull[bags.cells]) * bags.shares()
-            return pa.array(_softmax(np.outer(margin, [0, 1]) + self.bias)[:, 1])
-
-        return score
+    @property
+    def direction(self) -> np.ndarray:
+        """The way in which an average must move for its text to count as more toxic."""
+        return self.output[:, 1] - self.output[:, 0]
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic."""
-        return per_text(self.scorer, "double")(text)
-
-
-def _telling_subwords(texts: pa.Array, toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords that toxic texts use several times as often as harmless ones, and the log-likelihood of that."""
-    uses = np.zeros((2, 1 << _CELL_BITS), np.float32)
-    for part in text_slices(texts):
-        bags = _bags(texts[part])
-        size = max(len(bags.words.distinct), 1)
-        owners, codes = np.divmod(np.unique(bags.words.owners * size + bags.words.codes, return_counts=True)[0], size)
-        for label in (0, 1):
-            texts_with_word = np.bincount(codes[toxic[part][owners] == label], minlength=size)
-            np.add.at(uses[label], bags.cells, texts_with_word[bags.holders].astype(np.float32))
-    share = (uses[1].sum(dtype=float) + 1) / (uses.sum(dtype=float) + 2)
-    cells = np.flatnonzero((uses[1] >= 2) & (uses[1] * (1 - share) >= 4 * share * uses[0]))
-    observed = uses[:, cells].astype(float)
-    expected = np.outer([1 - share, share], observed.sum(axis=0))
-    evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:most]
-    return cells[best], evidence[best]
-
-
-def _averages(texts: pa.Array, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of each subword's weight in each text's average: rows, columns and values."""
-    places = np.full(1 << _CELL_BITS, -1, np.int32)
-    places[subwords] = np.arange(len(subwords))
-    entries = []
-    for part in text_slices(texts):
-        bags = _bags(texts[part])
-        known = np.flatnonzero(places[bags.cells] >= 0)
-        known = known[np.argsort(bags.holders[known], kind="stable")]
-        per_word = np.bincount(bags.holders[known], minlength=len(bags.words.distinct))
-        codes = bags.words.codes
-        columns = places[bags.cells[known]][ranges(offsets_of(per_word)[codes], per_word[codes])]
-        cells, counts = np.unique(np.repeat(bags.words.owners, per_word[codes]) << 32 | columns, return_counts=True)
-        entries.append(((cells >> 32) + part.start, cells & 0xFFFFFFFF, counts * bags.shares()[cells >> 32]))
-    return tuple(map(np.concatenate, zip(*entries)))
+        # Averaging and the output layer are both linear, so tasks need only each vector's pull along the direction.
+        return per_text(partial(_scorer, self.subwords, self.vectors @ self.direction, self.bias), "double")(text)
+
+
+class Sample:
+    """Labelled texts in memory, as two sparse matrices: the words of each text, and the subwords of each word."""
+
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+        words, (self._texts, self._words, counts) = _word_counts(texts)
+        cells, self._holders = _subwords(words)
+        seen = np.zeros(1 << _CELL_BITS, bool)
+        seen[cells] = True
+        self.toxic, self.subwords = toxic, np.flatnonzero(seen).astype(np.int32)
+        self._columns, self._distinct = (np.cumsum(seen, dtype=np.int32) - 1)[cells], len(words)
+        sizes = np.bincount(self._texts, counts * np.bincount(self._holders)[self._words], len(toxic))
+        self._weights = (counts * _shares(sizes)[self._texts]).astype(np.float32)
+
+    def _per_subword(self, values: np.ndarray) -> np.ndarray:
+        per_word = np.bincount(self._words, values, self._distinct)
+        return np.bincount(self._columns, per_word[self._holders], len(self.subwords)).astype(np.float32)
+
+    def evidence(self) -> np.ndarray:
+        """For each subword, the log-likelihood that toxic texts use it several times as often as harmless ones."""
+        uses = np.array([self._per_subword(self.toxic[self._texts] == label) for label in (0, 1)])
+        share = (uses[1].sum(dtype=float) + 1) / (uses.sum(dtype=float) + 2)
+        expected = np.outer([1 - share, share], uses.sum(axis=0))
+        leans = (uses[1] >= 2) & (uses[1] * (1 - share) >= 4 * share * uses[0])
+        return (leans * (uses * np.log(np.maximum(uses, 1) / expected)).sum(axis=0)).astype(np.float32)
+
+    def slopes(self, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradient of the cross entropy by each subword's pull toward toxic, by the softmax and by its bias.
+
+        That by a subword's vector is the first times the model's ``direction``.
+        """
+        per_word = np.bincount(self._holders, (model.vectors @ model.direction)[self._columns], self._distinct)
+        margins = np.bincount(self._texts, self._weights * per_word[self._words], len(self.toxic))
+        errors = _softmax(np.outer(margins, [0, 1]) + model.bias)[:, 1] - self.toxic
+        blame = self._per_subword(self._weights * errors[self._texts])
+        return blame, np.outer(blame @ model.vectors, [-1, 1]), errors.sum() * np.array([-1, 1])
 
 
 def fit(
-    texts: pa.Array,
-    toxic: np.ndarray,
-    vocabulary: int = 4096,
-    dimensions: int = 8,
-    epochs: int = 300,
-    rate: float = 0.03,
-    penalty: float = 100.0,
+    texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epochs: int = 80, rate: float = 0.1, penalty: float = 100.0
 ) -> ToxicityModel:
-    """Train vectors and softmax together, with Adam on the cross entropy of texts that are in memory.
+    """Train a vector for every subword of some texts together with the softmax, by Adam on the cross entropy.
 
-    Only the ``vocabulary`` most telling subwords get a vector. The less evidence there is for a subword, the harder
-    its vector is drawn to zero, which keeps a small sample from being learned by heart.
+    The less evidence there is for a subword, the harder its vector is drawn to zero, which keeps a small sample from
+    being learned by heart. That is done by shrinking after each step, which is stable however hard it draws.
     """
-    subwords, evidence = _telling_subwords(texts, toxic, vocabulary)
-    rows, columns, values = _averages(texts, subwords)
-    random = np.random.default_rng(0)
-    vectors = np.zeros((len(subwords), dimensions))
-    output = random.normal(0, dimensions**-0.5, (dimensions, 2))
+    sample = Sample(texts, toxic)
+    vectors = np.zeros((len(sample.subwords), dimensions), np.float32, order="F")
+    output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.log(np.bincount(toxic, minlength=2) + [1.0, 0.5])
-    decay = penalty * np.maximum(evidence[:, None] / 5, 0.1) ** -4
-    weights = (vectors, output, bias)
-    moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
-    for epoch in range(1, epochs + 1 if len(subwords) else 0):
-        projected = vectors @ output
-        logits = np.column_stack([np.bincount(rows, values * side[columns], len(toxic)) for side in projected.T])
-        errors = _softmax(logits + bias) - np.eye(2)[toxic]
-        blame = np.column_stack([np.bincount(columns, values * side[rows], len(subwords)) for side in errors.T])
-        gradients = (blame @ output.T + decay * vectors, vectors.T @ blame + output, errors.sum(axis=0))
-        for weight, gradient, (mean, square) in zip(weights, gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            weight -= rate * (mean / (1 - 0.9**epoch)) / (np.sqrt(square / (1 - 0.999**epoch)) + 1e-8)
-    return ToxicityModel(subwords, vectors, output, bias)
+    model = ToxicityModel(sample.subwords, vectors, output, bias)
+    decay = penalty * np.maximum(sample.evidence() / 5, 0.3) ** -4
+    moments = [(np.zeros_like(shaped), np.zeros_like(shaped)) for shaped in (decay, output, bias)]
+    for epoch in range(1, epochs + 1 if len(vectors) else 0):
+        blame, by_output, by_bias = sample.slopes(model)
+        strides, moves = [], []
+        for gradient, (mean, square) in zip((blame, by_output + output, by_bias), moments):
+            mean += 0.2 * (gradient - mean)
+            square += 0.05 * (gradient**2 - square)
+            strides.append(rate / (np.sqrt(square / (1 - 0.95**epoch)) + 1e-8))
+            moves.append(strides[-1] * mean / (1 - 0.8**epoch))
+        kept = 1 / (1 + strides[0] * decay)
+        for component, along in zip(vectors.T, model.direction):
+            component[:] = (component - along * moves[0]) * kept
+        output -= moves[1]
+        bias -= moves[2]
+    return model
 
 
 def _within_budget(sample: DataFrame, per_class: int, characters: int) -> pa.Table:
@@ -193,15 +196,13 @@ def _within_budget(sample: DataFrame, per_class: int, characters: int) -> pa.Tab
     return taken
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, per_class: int = 3000, characters: int = 7_000_000, vocabulary: int = 4096
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, characters: int = 7_000_000) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     The sample has at most ``per_class`` toxic and as many harmless documents, drawn by a hash of the id. If a class has
     more than ``characters`` in all, its longest texts are left out, with a warning if none is left. Other labels are
     ignored, a document labelled both ways is toxic, and repeated texts count once. Without any usable label all texts
-    score one third. See :func:`fit` for ``vocabulary``.
+    score one third.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -216,7 +217,7 @@ def train(
         .agg(F.max("toxic").alias("toxic"))
     )
     taken = _within_budget(sample, per_class, characters)
-    return fit(taken["text"].combine_chunks(), taken["toxic"].to_numpy(), vocabulary)
+    return fit(taken["text"].combine_chunks(), taken["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

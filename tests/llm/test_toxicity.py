@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from steerline.llm import jobs, toxicity
@@ -75,6 +76,33 @@ def test_a_score_is_the_softmax_of_the_average_of_plain_subword_vectors(spark, m
         assert scores[number] == pytest.approx(toxic / (harmless + toxic), rel=1e-4)
 
 
+def test_every_subword_of_the_sample_is_trained():
+    draw, toxic = random.Random(5), np.arange(60) % 2
+    texts = [text_with(draw, INSULTS * label) for label in toxic]
+    fitted = toxicity.fit(pa.array(texts), toxic)
+    assert fitted.subwords.tolist() == sorted(set(plain_subwords(" ".join(texts))))
+    assert len(fitted.subwords) > 5000 and fitted.vectors.any(axis=1).all()
+
+
+def test_the_gradients_are_those_of_the_plain_cross_entropy():
+    draw, normal = random.Random(6), np.random.default_rng(6).normal
+    texts, toxic = [*(text_with(draw, INSULTS * (number % 2), 25) for number in range(4)), ""], np.arange(5) % 2
+    sample = toxicity.Sample(pa.array(texts), toxic)
+    bags = [np.searchsorted(sample.subwords, plain_subwords(text)) for text in texts]
+    weights = [normal(0, 0.02, (len(sample.subwords), 3)), normal(size=(3, 2)), normal(size=2)]
+
+    def loss(vectors: np.ndarray, output: np.ndarray, bias: np.ndarray) -> float:
+        logits = np.array([vectors[bag].sum(axis=0) * 1000 / (len(bag) + 200) @ output + bias for bag in bags])
+        return (np.logaddexp(*logits.T) - logits[np.arange(len(bags)), toxic]).sum()
+
+    start = toxicity.ToxicityModel(sample.subwords, *weights)
+    blame, *others = sample.slopes(start)
+    for place, gradient in enumerate([np.outer(blame, start.direction), *others]):
+        nudge = normal(0, 1e-6, gradient.shape)
+        up, down = (loss(*weights[:place], weights[place] + step, *weights[place + 1 :]) for step in (nudge, -nudge))
+        assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
+
+
 def test_long_labelled_texts_are_learned_from_within_the_budget(spark):
     draw = random.Random(4)
     docs = documents(spark, [(number, text_with(draw, INSULTS * (number % 2), 3000)) for number in range(50)])
