@@ -6,7 +6,7 @@ n-grams with the insult, and so most of its vector.
 """
 
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from steerline.llm.batches import code_points, offsets_of, per_text, readable, scramble, split_words, text_slices
+from steerline.llm.batches import (
+    code_points,
+    list_array,
+    offsets_of,
+    per_text,
+    readable,
+    scramble,
+    shipped,
+    split_words,
+    text_slices,
+)
 from steerline.llm.frames import add_columns, store
 from steerline.storage.folders import scratch_scope
 
@@ -29,6 +39,7 @@ _BAG_PADDING = 200
 # Averages are taken per this many subwords, which brings those of telling subwords near 1.
 _BAG_SCALE = 1000.0
 _WORDS_AT_ONCE = 1 << 14
+_MODEL_SCHEMA = "subwords array<int>, vectors array<float>, output array<float>, bias array<double>"
 
 
 def _shares(bag_sizes: np.ndarray) -> np.ndarray:
@@ -183,19 +194,38 @@ def fit(
     return model
 
 
-def _within_budget(sample: DataFrame, per_class: int, characters: int) -> pa.Table:
+def _within_budget(sample: DataFrame, per_class: int, characters: int) -> DataFrame:
     """Of each class, as many of the shortest whole texts as the two bounds allow."""
-    with scratch_scope():
-        sample = store(sample.withColumns({"length": F.length("text"), "draw": F.xxhash64("text")}), "sample")
-        shortest_first = Window.partitionBy("toxic").orderBy("length", "draw")
-        fits = (F.sum("length").over(shortest_first) <= characters) & (F.count("*").over(shortest_first) <= per_class)
-        chosen = sample.select("draw", fits.alias("fits")).where("fits")
-        taken = sample.join(chosen, "draw", "left_semi").orderBy("draw").select("text", "toxic").toArrow()
-        if len(taken["toxic"].unique()) < sample.select("toxic").distinct().count():
-            warnings.warn(f"one class is not learned: each of its texts has over {characters} characters", stacklevel=3)
+    sample = store(sample.withColumns({"length": F.length("text"), "draw": F.xxhash64("text")}), "sample")
+    shortest_first = Window.partitionBy("toxic").orderBy("length", "draw")
+    fits = (F.sum("length").over(shortest_first) <= characters) & (F.count("*").over(shortest_first) <= per_class)
+    taken = store(sample.join(sample.select("draw", fits.alias("fits")).where("fits"), "draw", "left_semi"), "taken")
+    if not sample.select("toxic").subtract(taken.select("toxic").distinct()).isEmpty():
+        warnings.warn(f"one class is not learned: each of its texts has over {characters} characters", stacklevel=3)
     return taken
 
 
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of a sample, in rows of some thousand subwords each."""
+    sample = pa.Table.from_batches(list(batches)).sort_by("draw")
+    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    for first in range(0, max(len(model.subwords), 1), _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        weights = vars(model) | {"subwords": model.subwords[part], "vectors": model.vectors[part]}
+        yield pa.record_batch({name: list_array(own.ravel(), [own.size]) for name, own in weights.items()})
+
+
+def _fit_in_task(sample: DataFrame) -> ToxicityModel:
+    """Fit on an executor, so that the driver needs memory only for the model. The sample is bounded."""
+    if sample.isEmpty():
+        return fit(pa.array([], pa.string()), np.empty(0, np.int64))
+    rows = sample.select("draw", "text", "toxic").coalesce(1).mapInArrow(shipped(_fit_batches), _MODEL_SCHEMA).toArrow()
+    subwords, vectors, output, bias = (column.combine_chunks() for column in rows.columns)
+    output = output[0].values.to_numpy().reshape(-1, 2)
+    vectors = vectors.flatten().to_numpy().reshape(-1, len(output))
+    return ToxicityModel(subwords.flatten().to_numpy(), vectors, output, bias[0].values.to_numpy())
+
+
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, characters: int = 7_000_000) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
@@ -216,8 +246,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, characters:
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
-    taken = _within_budget(sample, per_class, characters)
-    return fit(taken["text"].combine_chunks(), taken["toxic"].to_numpy())
+    with scratch_scope():
+        return _fit_in_task(_within_budget(sample, per_class, characters))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
