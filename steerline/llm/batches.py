@@ -1,7 +1,9 @@
 """Arrow and numpy helpers for the texts of one batch."""
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,6 +23,22 @@ def shipped(function: Callable) -> Callable:
     return function
 
 
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Have a task over batches hand the memory that it has freed back to the system when it ends.
+
+    Workers are reused, and even idle ones would otherwise keep much of what their hungriest task needed.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(ctypes.c_size_t(0))
+
+    return run
+
+
 def readable(text: Column | str) -> Column:
     """A text as tasks take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -42,7 +60,7 @@ def per_text(prepare: Callable[[], Callable[[pa.Array], pa.Array]], kind: str) -
             compute = compute or prepare()
             yield pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
-    function = F.arrow_udf(shipped(run), kind)
+    function = F.arrow_udf(shipped(releasing(run)), kind)
     return lambda text: function(readable(text))
 
 

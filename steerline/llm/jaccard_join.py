@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from steerline.llm.batches import list_array, per_text, readable, shipped, text_slices
+from steerline.llm.batches import list_array, per_text, readable, releasing, shipped, text_slices
 from steerline.llm.frames import free_name, look_up, store, store_outcome
 from steerline.llm.overlap import Jaccard
 from steerline.llm.shingles import shingle_commonness, shingle_sets
@@ -44,6 +44,7 @@ def _prefixes(texts: DataFrame, width: int, jaccard: Jaccard, cell_bits: int) ->
     """Per document, the ``size`` of its set, a 128-bit ``digest`` of it and its lengthened ``prefix``."""
     commonness = texts.sparkSession.sparkContext.broadcast(shingle_commonness(texts, width, cell_bits))
 
+    @releasing
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = commonness.value
         for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):

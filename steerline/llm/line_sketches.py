@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from steerline.llm.batches import list_array, offsets_of, ranges, scramble, shipped, text_slices, utf8_bytes
+from steerline.llm.batches import list_array, offsets_of, ranges, releasing, scramble, shipped, text_slices, utf8_bytes
 from steerline.llm.overlap import Jaccard
 from steerline.llm.shingles import cell_counts
 
@@ -125,6 +125,7 @@ def sketch_lines(texts: DataFrame, jaccard: Jaccard, cell_bits: int) -> DataFram
     levels = np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING
     levels = np.minimum(levels, 2 ** (63 - _HASH_BITS) - 1).astype(np.uint8)
 
+    @releasing
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (_sketch_texts(batch[part], levels, jaccard) for part in text_slices(batch["text"]))
@@ -191,6 +192,6 @@ def screened(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
     task and an entry has a bounded number of pairs.
     """
     buckets = 1 + (sketches.agg(F.sum("rare")).first()[0] or 0) // _BUCKET_ENTRIES
-    pack = shipped(lambda batches: (_packed_entries(batch, buckets) for batch in batches))
+    pack = shipped(releasing(lambda batches: (_packed_entries(batch, buckets) for batch in batches)))
     packed = sketches.drop("within", "second_id").mapInArrow(pack, "bucket long, entries binary").groupBy("bucket")
     return packed.applyInArrow(lambda bucket: _screen_bucket(bucket, jaccard), "id long, offset int, follows boolean")

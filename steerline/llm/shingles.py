@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from steerline.llm.batches import offsets_of, scramble, shipped, split_words, text_slices
+from steerline.llm.batches import offsets_of, releasing, scramble, shipped, split_words, text_slices
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _STRIPES = 256
@@ -54,6 +54,7 @@ def _added_up(batches: Iterator[pa.RecordBatch], cell_bits: int) -> np.ndarray:
 def cell_counts(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], cell_bits: int) -> np.ndarray:
     """How often each value of the low ``cell_bits``, 8 or more, occurs among the hashes of every ``text``."""
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << cell_bits, np.int64)
         for batch in batches:
@@ -62,7 +63,7 @@ def cell_counts(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], c
         yield from _stripes(counts)
 
     stripes = texts.select("text").mapInArrow(shipped(count), _STRIPE_SCHEMA).repartition("stripe")
-    totals = stripes.mapInArrow(lambda batches: _stripes(_added_up(batches, cell_bits)), _STRIPE_SCHEMA)
+    totals = stripes.mapInArrow(releasing(lambda batches: _stripes(_added_up(batches, cell_bits))), _STRIPE_SCHEMA)
     return _added_up(totals.toArrow().to_batches(), cell_bits)
 
 

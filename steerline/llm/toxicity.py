@@ -22,6 +22,7 @@ from steerline.llm.batches import (
     offsets_of,
     per_text,
     readable,
+    releasing,
     scramble,
     shipped,
     split_words,
@@ -39,6 +40,7 @@ _BAG_PADDING = 200
 # Averages are taken per this many subwords, which brings those of telling subwords near 1.
 _BAG_SCALE = 1000.0
 _WORDS_AT_ONCE = 1 << 14
+_ENTRIES_AT_ONCE = 1 << 16
 _MODEL_SCHEMA = "subwords array<int>, vectors array<float>, output array<float>, bias array<double>"
 
 
@@ -126,6 +128,15 @@ class ToxicityModel:
         return per_text(partial(_scorer, self.subwords, self.vectors @ self.direction, self.bias), "double")(text)
 
 
+def _spread(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` targets, the sum of the values of the sources that are paired with it."""
+    sums = np.zeros(size, values.dtype)
+    for first in range(0, len(sources), _ENTRIES_AT_ONCE):
+        part = slice(first, first + _ENTRIES_AT_ONCE)
+        np.add.at(sums, targets[part].astype(np.intp), values.take(sources[part]))
+    return sums
+
+
 class Sample:
     """Labelled texts in memory, as two sparse matrices: the words of each text, and the subwords of each word."""
 
@@ -141,7 +152,7 @@ class Sample:
 
     def _per_subword(self, values: np.ndarray) -> np.ndarray:
         per_word = np.bincount(self._words, values, self._distinct)
-        return np.bincount(self._columns, per_word[self._holders], len(self.subwords)).astype(np.float32)
+        return _spread(per_word, self._holders, self._columns, len(self.subwords)).astype(np.float32)
 
     def evidence(self) -> np.ndarray:
         """For each subword, the log-likelihood that toxic texts use it several times as often as harmless ones."""
@@ -156,7 +167,7 @@ class Sample:
 
         That by a subword's vector is the first times the model's ``direction``.
         """
-        per_word = np.bincount(self._holders, (model.vectors @ model.direction)[self._columns], self._distinct)
+        per_word = _spread(model.vectors @ model.direction, self._columns, self._holders, self._distinct)
         margins = np.bincount(self._texts, self._weights * per_word[self._words], len(self.toxic))
         errors = _softmax(np.outer(margins, [0, 1]) + model.bias)[:, 1] - self.toxic
         blame = self._per_subword(self._weights * errors[self._texts])
@@ -205,6 +216,7 @@ def _within_budget(sample: DataFrame, per_class: int, characters: int) -> DataFr
     return taken
 
 
+@releasing
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The model of a sample, in rows of some thousand subwords each."""
     sample = pa.Table.from_batches(list(batches)).sort_by("draw")
