@@ -10,7 +10,6 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -37,7 +36,7 @@ _LINK_SCHEMA = "representative long, links long, root long"
 _SCREEN_SHARE = 0.1
 
 
-@dataclass(frozen=True)
+@dataclass
 class Hashing:
     """``tables`` keys, each of ``bits`` out of all ``planes``. At most ``most_apart`` planes part a candidate pair."""
 
@@ -59,17 +58,12 @@ class Hashing:
         tables = bisect_left(range(1 << 20), True, 1, key=lambda count: chances @ (1 - meeting) ** count <= miss_rate)
         return cls(bits, tables, planes, most_apart, seed)
 
-    @cached_property
-    def choices(self) -> np.ndarray:
-        """For each table, the planes of its key."""
-        random = np.random.default_rng([self.seed, 1])
-        return np.array([random.choice(self.planes, self.bits, replace=False) for _ in range(self.tables)])
-
-    @cached_property
-    def _masks(self) -> np.ndarray:
-        chosen = np.zeros((self.tables, self.planes), bool)
+    def __post_init__(self):
+        """Draw the ``choices``: for each table, the planes of its key."""
+        random, chosen = np.random.default_rng([self.seed, 1]), np.zeros((self.tables, self.planes), bool)
+        self.choices = np.array([random.choice(self.planes, self.bits, replace=False) for _ in range(self.tables)])
         np.put_along_axis(chosen, self.choices, True, axis=1)
-        return np.packbits(chosen, axis=1).view(np.uint64)
+        self._masks = np.packbits(chosen, axis=1).view(np.uint64)
 
     def sides(self, matrix: np.ndarray) -> np.ndarray:
         """Each row's side of every plane."""
