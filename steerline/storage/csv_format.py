@@ -12,7 +12,13 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-WRITE_OPTIONS = _DIALECT
+# A value may hold line breaks, so one task has to read a whole file. More rows go on in further files.
+ROWS_PER_FILE = 250_000
+
+WRITE_OPTIONS = _DIALECT | {"maxRecordsPerFile": str(ROWS_PER_FILE)}
+
+# For a batch that has to stay in one file, however long.
+UNSPLIT = {"maxRecordsPerFile": "0"}
 
 # An empty field is null whatever nullValue says. Giving it a value that no feed sends keeps a
 # quoted "" from being taken for null too.

@@ -50,14 +50,15 @@ class FileSink:
             .writeStream.queryName(name or self.path)
             .outputMode("append")
             .format(self.file_format)
-            .options(**(csv_format.write_options(self.file_format, len(rows.columns)) | self.options))
+            .options(**(csv_format.write_options(self.file_format, len(rows.columns)) | self._options(single_file)))
             .option("checkpointLocation", self.checkpoint)
         )
         return triggered(writer, interval).start(self.path)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, single_file: bool = False) -> None:
         """Commit rows that were computed in batch as this micro-batch, unless an earlier attempt did."""
-        commit_batch(rows, self.path, batch_id, self.file_format, self.options)
+        rows = rows.repartition(1) if single_file else rows
+        commit_batch(rows, self.path, batch_id, self.file_format, self._options(single_file))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The committed rows. Stray files in the folder are not read."""
@@ -71,6 +72,9 @@ class FileSink:
         """The committed rows as a stream; start it after the query that writes them."""
         return self._load(self.spark.readStream.options(**options), schema)
 
+    def _options(self, single_file: bool) -> dict:
+        return (csv_format.UNSPLIT if single_file else {}) | self.options
+
     def _load(self, reader, schema: StructType | str) -> DataFrame:
         options = csv_format.read_options(self.file_format)
         return reader.format(self.file_format).options(**options).schema(schema).load(self.path)

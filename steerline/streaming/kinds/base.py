@@ -127,4 +127,4 @@ class StepKind(ABC):
         if self.deployment.progress:
             rows = self._land(rows)
             self.deployment.progress.note_output(self.deployment.name, batch_id, rows.count())
-        self.sink.append(rows.repartition(1) if self.deployment.single_file else rows, batch_id)
+        self.sink.append(rows, batch_id, self.deployment.single_file)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from steerline.storage import tables
+from steerline.storage import csv_format, tables
 from steerline.storage.folders import CommitLog, Location, scratch_folder, scratch_scope
 from steerline.storage.tables import AppendedTable, VersionedTable
+from steerline.streaming.job import FileSink
 from tests.support import assert_rows, table, utc
 
 
@@ -112,3 +113,15 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
     assert Path(first).parent == Path(root or spark.sparkContext.getCheckpointDir())
+
+
+@pytest.mark.parametrize("single_file, n_files", [(False, 2), (True, 1)])
+def test_a_long_csv_batch_goes_on_in_further_files_unless_one_is_asked_for(spark, tmp_path, single_file, n_files):
+    rows = spark.range(csv_format.ROWS_PER_FILE + 1, numPartitions=1).withColumn("text", F.lit("two\nlines"))
+    rows.write.parquet(f"{tmp_path}/in")
+    sink, stream = FileSink(spark, f"{tmp_path}/out", "csv"), spark.readStream.schema(rows.schema)
+    sink.start(stream.parquet(f"{tmp_path}/in"), interval=None, single_file=single_file).awaitTermination()
+    sink.append(rows, 1, single_file)
+    stored = sink.read(rows.schema)
+    assert len(stored.inputFiles()) == 2 * n_files
+    assert stored.where(F.col("text") == "two\nlines").count() == 2 * (csv_format.ROWS_PER_FILE + 1)
