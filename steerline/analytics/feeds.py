@@ -46,7 +46,7 @@ def record_faults() -> Column:
 
 
 class ValidatedPositions:
-    """The archive split into a clean table and a quarantine, both written by one scan without a shuffle."""
+    """The archive split into a clean table and a quarantine, each written by one scan without a shuffle or sort."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, ["verdict"], rebalance=False)
@@ -54,8 +54,8 @@ class ValidatedPositions:
     def write(self, positions: DataFrame) -> None:
         """Check every record and replace both parts at once."""
         checked = positions.withColumn("faults", record_faults())
-        verdict = F.when(F.col("faults") == "", "clean").otherwise("quarantine")
-        self.table.replace(checked.withColumn("verdict", verdict))
+        sound = F.col("faults").eqNullSafe("")
+        self.table.replace_by_parts({"clean": checked.where(sound), "quarantine": checked.where(~sound)})
 
     def clean(self) -> DataFrame:
         """The sound records."""

@@ -5,7 +5,7 @@ ones are safe. Both tables here write fresh files and then publish them with one
 """
 
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,6 +146,16 @@ class VersionedTable:
             dropped = None if partitions is None else [str(key) for key in partitions]
             self._commit(rows, dropped, check, **({} if batch_id is None else {"last_batch": batch_id}))
 
+    def replace_by_parts(self, parts: Mapping[str, DataFrame]) -> None:
+        """Put these partitions, which have the same columns, in place of the whole table.
+
+        Each is written on its own, so no task has to hold its rows to sort them by partition.
+        """
+        head, folder, (column,) = self._head(), NewFolder(self._data, "write_id="), self.partition_by
+        for key, rows in parts.items():
+            rows.write.parquet(f"{folder.path}/{column}={key}")
+        self._publish(head, folder, StructType(list(rows.schema)).add(column, "string"), None)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert: rewrite the partitions that the changes touch as ``combine(changes + stored)``."""
         if not self.has_batch(batch_id):
@@ -166,12 +176,14 @@ class VersionedTable:
         arranged.write.mode("append").partitionBy(*self.partition_by).parquet(folder.path)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder.path))
+        self._publish(head, folder, rows.schema, dropped, **notes)
 
+    def _publish(self, head: dict, folder: NewFolder, schema: StructType, dropped: list[str] | None, **notes) -> None:
         writes = {} if dropped is None else {key: head["writes"][key] for key in head["writes"].keys() - set(dropped)}
         written = self._partitions_in(folder)
         for key in written:
             writes[key] = [*writes.get(key, ()), folder.id]
-        self._log.commit(head | {"schema": rows.schema.jsonValue(), "writes": writes, "written": written} | notes)
+        self._log.commit(head | {"schema": schema.jsonValue(), "writes": writes, "written": written} | notes)
         self._own_writes[folder] = float("inf")
         self.free_replaced(_GRACE_S)
 

@@ -2,9 +2,9 @@
 
 import math
 import threading
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 
@@ -113,6 +113,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans, as text, of the writes to files that ran inside; the list is filled at the end."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    ran = (execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last)
+    plans += (plan for plan in ran if "WriteFiles" in plan)
+
+
 def haversine_m(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The great-circle distance between two (latitude, longitude) pairs."""
     north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])

@@ -8,7 +8,7 @@ import pytest
 from steerline.cli import available_jobs
 from steerline.jobs.common import positions
 from steerline.plans.steps import keep_columns, keep_line, run_chain
-from tests.support import in_parallel, plan_of
+from tests.support import in_parallel, plan_of, written_plans
 
 RECORD_BY_RECORD = [
     "epoch_to_timestamp",
@@ -62,3 +62,9 @@ def test_record_by_record_jobs_neither_shuffle_nor_leave_the_jvm(plans, name):
 @pytest.mark.parametrize("name", JOINS_AND_WINDOWS)
 def test_no_job_pairs_all_rows_forces_a_broadcast_or_gathers_rows_in_one_task(plans, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Pandas", plans[name].result())
+
+
+def test_validation_writes_records_as_they_pass(spark, awkward_archive):
+    with written_plans(spark) as written:
+        available_jobs()["position_validation"](spark, awkward_archive)
+    assert written and not re.search("Sort|Exchange", "".join(written))
