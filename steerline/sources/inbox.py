@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from steerline.sources.folders import admission_options
 from steerline.storage.folders import Location, NewFolder
 
+# Spark cannot split what one task sends to another, so the rows of a turn are sent in this many shares.
+_SHARES_PER_TURN = 32
+
 
 class Inbox:
     """A folder that rows are delivered to, unchanged, and that a stream follows.
@@ -41,10 +44,15 @@ class Inbox:
             draft.publish_as(self._folder / draft.id)
 
     def deliver_in_turn(self, rows: DataFrame, turn: Column) -> Iterator[int]:
-        """Write rows once, and deliver those of the next number in ``turn`` each time that this is advanced."""
+        """Write rows once, and deliver those of the next number in ``turn`` each time that this is advanced.
+
+        A task sorts what it writes by turn. The rebalance gives it a bounded part, however densely the input is packed.
+        """
         if (new := self._new(rows)) is not None:
             draft = NewFolder(self._drafts)
-            new.withColumn("turn", turn).write.mode("append").partitionBy("turn").parquet(draft.path)
+            share = F.pmod(F.xxhash64(*(self._key or rows.columns[:1])), F.lit(_SHARES_PER_TURN))
+            dealt = new.withColumns({"turn": turn, "_share": share}).hint("rebalance", "turn", "_share").drop("_share")
+            dealt.write.mode("append").partitionBy("turn").parquet(draft.path)
             for number in sorted(int(name.removeprefix("turn=")) for name in draft.names() if name.startswith("turn=")):
                 (draft / f"turn={number}").publish_as(self._folder / f"{draft.id}-{number}")
                 yield number
