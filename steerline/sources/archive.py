@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from steerline.schema import POSITION_DDL
-from steerline.sources.folders import NEVER_TOO_OLD
+from steerline.sources.admission import NEVER_TOO_OLD
 
 _FILE_COLUMNS = "file_id bigint, feed_id bigint, file_name string, modified_at timestamp"
 

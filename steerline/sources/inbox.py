@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from steerline.sources.folders import admission_options
+from steerline.sources.admission import admission_options
 from steerline.storage.folders import Location, NewFolder
 
 # Spark cannot split what one task sends to another, so the rows of a turn are sent in this many shares.

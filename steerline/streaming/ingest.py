@@ -13,8 +13,8 @@ from steerline.functions.clock import HOUR, period_no, utc_day
 from steerline.operators.ordered import Timeline, running_totals, split_crowded_blocks
 from steerline.plans.steps import Step, with_fix_time
 from steerline.schema import POSITION_DDL, POSITION_FIELDS
+from steerline.sources.admission import admission_options
 from steerline.sources import csv_snapshots, json_snapshots
-from steerline.sources.folders import admission_options
 from steerline.storage.csv_format import MILLISECOND_TIMES
 from steerline.storage.folders import CommitLog, Location, materialize
 from steerline.storage.tables import AppendedTable, VersionedTable

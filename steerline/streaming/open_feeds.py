@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from steerline.plans.steps import Step, as_steps, with_fix_time
 from steerline.schema import POSITION_DDL, POSITION_FIELDS
+from steerline.sources.admission import admission_options
 from steerline.sources import csv_snapshots, json_snapshots
-from steerline.sources.folders import admission_options
 from steerline.sources.open_csv import OpenCsv
 from steerline.storage.folders import CommitLog, Location
 from steerline.storage.tables import AppendedTable

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from steerline.plans.steps import VIEW_PREFIX, Binding, Step, StepRefused, Value, as_steps
-from steerline.sources.folders import admission_options
+from steerline.sources.admission import admission_options
 from steerline.sources.inference import Inference, as_schema, text_schema, with_types
 from steerline.storage.folders import CommitLog, Location
 from steerline.streaming import changes, state
