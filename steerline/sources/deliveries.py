@@ -11,8 +11,10 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerline.sources.folders import LISTING_SCHEMA, admission_options
-from steerline.storage.folders import Location
+from steerline.sources.admission import admission_options
+from steerline.sources.folders import LISTING_SCHEMA, stream_noted
+from steerline.sources.listing import is_reachable, list_files
+from steerline.storage.folders import Location, materialize
 
 _STAMP = r"\A(-?\d{1,18})~(-?\d{1,19})~"
 
@@ -30,10 +32,22 @@ def _described(listing: DataFrame, *others) -> DataFrame:
     ).where(F.col("feed_id").isNotNull())
 
 
-def stream_deliveries(spark: SparkSession, inbox: str, pattern: str, files_per_batch: int | None) -> DataFrame:
-    """The files that match a pattern, with their ``body``, as a stream. Spark passes over empty files."""
-    reader = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).options(**admission_options(files_per_batch))
-    listing = reader.option("pathGlobFilter", pattern).load(f"{inbox}/*")
+def stream_deliveries(
+    spark: SparkSession, inbox: str, pattern: str, files_per_batch: int | None, notes: str | None = None
+) -> DataFrame:
+    """The files that match a pattern, with their ``body``, as a stream. Spark passes over empty files.
+
+    With a folder for ``notes`` the executors list and read them, see :func:`steerline.sources.folders.stream_noted`.
+    """
+    if notes and files_per_batch is not None:
+        raise ValueError("notes are for taking all waiting files")
+    folder = Location(spark, inbox)
+    if notes and is_reachable(folder):
+        feeds = [name for name in folder.names() if name.strip().lstrip("+-").isdecimal()]
+        listing = stream_noted(materialize(list_files(folder, feeds, pattern), "listing"), folder, notes)
+    else:
+        reader = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
+        listing = reader.options(**admission_options(files_per_batch), pathGlobFilter=pattern).load(f"{inbox}/*")
     return _described(listing, F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
 
 

@@ -38,9 +38,14 @@ class InboxLoader(SnapshotLoader):
         if self.moved_to and f"{self.moved_to.uri()}/".startswith(f"{self.inbox.uri()}/"):
             raise ValueError("the archive must lie outside the inbox")
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The stream to :meth:`start` or :meth:`run` this on."""
-        return stream_deliveries(self.spark, self.inbox.path, "*.json", files_per_batch)
+    def stream(self, files_per_batch: int | None = None, backlog: bool = False) -> DataFrame:
+        """The stream to :meth:`start` or :meth:`run` this on.
+
+        With ``backlog``, each call has the executors note the files that are waiting, however many, and the stream
+        takes those. Use it for all runs on a root or for none.
+        """
+        notes = f"{self.root}/notes" if backlog else None
+        return stream_deliveries(self.spark, self.inbox.path, "*.json", files_per_batch, notes)
 
     def _empty_files(self, batch: DataFrame) -> DataFrame:
         """Those whose turn has come, as no earlier delivery of their name waits for a later batch."""

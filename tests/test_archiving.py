@@ -67,3 +67,21 @@ def test_no_file_moves_unless_an_archive_outside_the_inbox_is_given(spark, tmp_p
     loader.run(loader.stream())
     assert contents(tmp_path / "in") == {"1/a.json": body("a")}
     assert_rows(loader.result().select("file_name", "n_records"), [("a.json", 1)])
+
+
+def test_a_backlog_is_archived_across_a_crash_with_no_file_logged_on_the_driver(spark, tmp_path):
+    first, later = {"1/a.json": body("a"), "-2/b c.json": body("b")}, {"1/d.json": body("d"), "1/e.json": ""}
+    deliver(tmp_path / "in", first | {"1/f.txt": "stray"})
+    unmoved = loader_over(spark, tmp_path)
+    unmoved.move_taken = crash
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        unmoved.run(unmoved.stream(backlog=True))
+
+    deliver(tmp_path / "in", later)
+    for _ in range(2):
+        loader = loader_over(spark, tmp_path)
+        loader.run(loader.stream(backlog=True))
+        assert contents(tmp_path / "in") == {"1/f.txt": "stray"}
+        assert contents(tmp_path / "archive") == first | later
+        assert_rows(loader.archive.read().select("feed_id", "codigo"), [(1, "a"), (-2, "b"), (1, "d")])
+    assert not any(".json" in entry.read_text() for entry in tmp_path.glob("out/checkpoint/sources/0/[0-9]*"))
