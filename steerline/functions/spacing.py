@@ -13,6 +13,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from steerline.functions.geo import EARTH_RADIUS_M
 
+# Up to this many points, looking at all pairs of a line at once is sooner done than a sweep's many small steps.
+_FEW_POINTS = 256
+
+_SUMMARY = pa.struct([("n", pa.int64()), ("median", pa.float64())])
+
 
 @F.arrow_udf(StringType())
 def stripped(text: pa.Array) -> pa.Array:
@@ -30,14 +35,20 @@ def stripped_upper(text: pa.Array) -> pa.Array:
 def count_and_median(values: pa.Array) -> pa.Scalar:
     """An aggregate: the number of values that are not null, and their median."""
     (median,) = pc.quantile(values, interpolation="midpoint").to_pylist()
-    return pa.scalar({"n": pc.count(values).as_py(), "median": median})
+    return pa.scalar({"n": len(values) - values.null_count, "median": median}, _SUMMARY)
 
 
 def _shortest_chords(points: np.ndarray, lines: np.ndarray, vehicles: np.ndarray) -> np.ndarray:
     """Per point on the unit sphere, the chord to the nearest of the same line and another vehicle; else infinity.
 
-    The points are swept along their widest axis, and each looks ahead and back only as far as its best chord so far.
+    Many points are swept along their widest axis, and each looks ahead and back only as far as its best chord so far.
     """
+    if len(points) <= _FEW_POINTS:
+        own, other = np.nonzero((lines[:, None] == lines) & (vehicles[:, None] < vehicles))
+        chords, found = np.full(len(points), np.inf), np.linalg.norm(points[own] - points[other], axis=1)
+        np.minimum.at(chords, own, found)
+        np.minimum.at(chords, other, found)
+        return chords
     along = points[:, np.ptp(points, axis=0).argmax()]
     order, chords = np.lexsort([along, lines]), np.full(len(points), np.inf)
     places, steps = np.tile(np.arange(len(order)), 2), np.repeat([1, -1], len(order))
@@ -69,11 +80,12 @@ class Gaps:
     def terminate(self) -> Iterator[pa.Table]:
         if not self._batches:
             return
-        rows = pa.concat_batches(self._batches)
+        rows = pa.concat_batches(self._batches) if len(self._batches) > 1 else self._batches[0]
         north, east = (np.radians(rows[name].to_numpy()) for name in ("latitude", "longitude"))
         points = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
         lines, vehicles = (rows[name].dictionary_encode().indices.to_numpy() for name in ("linha", "codigo"))
         chords = _shortest_chords(points, lines, vehicles)
         gaps = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / 2, 1))
         if (found := np.isfinite(chords)).any():
-            yield pa.table({"snapshot_id": rows["snapshot_id"], "gap_m": gaps}).filter(found)
+            columns = [rows["snapshot_id"].filter(pa.array(found)), pa.array(gaps[found])]
+            yield pa.Table.from_arrays(columns, ["snapshot_id", "gap_m"])

@@ -3,10 +3,11 @@
 import csv
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from steerline.functions import checks, clock, geo, text
+from steerline.functions import checks, clock, geo, spacing, text
 from tests.support import assert_rows, haversine_m, rows_of, table, utc
 
 
@@ -116,3 +117,15 @@ def test_packed_cells_sort_like_their_numbers_and_unpack(spark):
     cells = [(-3, 5), (-1, -737280), (-1, 0), (0, -1), (368640, 737280)]
     packed = table(spark, "y int, x int", cells).select(geo.pack_cell(F.col("y"), F.col("x")).alias("cell"))
     assert rows_of(packed.orderBy("cell").select(*geo.unpack_cell(F.col("cell")))) == cells
+
+
+@pytest.mark.parametrize("size", [1, 2, 100, 256, 257])
+def test_few_vehicles_get_their_gaps_without_a_sweep_and_the_same_as_with_one(monkeypatch, size):
+    draw = np.random.default_rng(size)
+    snapshot = draw.integers(0, 30, (size, 3)) / 7, draw.integers(0, 12, size), draw.integers(0, 40, size)
+    with monkeypatch.context() as patch:
+        patch.setattr(spacing, "_FEW_POINTS", 0)
+        swept = spacing._shortest_chords(*snapshot)
+    if size <= spacing._FEW_POINTS:
+        monkeypatch.setattr(np, "lexsort", None)
+    assert spacing._shortest_chords(*snapshot).tolist() == swept.tolist()
