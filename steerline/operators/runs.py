@@ -53,8 +53,8 @@ class RunRule:
         """The runs among some rows that satisfy ``keep``."""
         return self.stitch(materialize(self.cut(rows), "pieces"))
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """The runs within each block. Those marked ``at_edge`` may go on in another block."""
+    def cut(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The runs within each block, found by so many ``tasks``. Those marked ``at_edge`` may go on in another."""
         keys, order = self.timeline.keys, self.timeline.order
         singles = rows.select(
             *keys,
@@ -63,6 +63,7 @@ class RunRule:
             F.struct(*order, *self.columns).alias("first"),
             *(measure.of_row.alias(name) for name, measure in self.measures.items()),
         ).withColumns({"last": F.col("first"), **dict.fromkeys(self.legs, F.lit(0.0))})
+        singles = singles.repartition(tasks, *keys, BLOCK) if tasks else singles
         pieces = self._join_adjacent(singles, [*keys, BLOCK], order, may_join=F.lit(True)).drop("is_latest")
         return pieces if self.keep is None else pieces.where(F.col("at_edge") | self.keep)
 

@@ -30,6 +30,9 @@ _NEVER = 2**62
 # A batch with up to this share of its periods' vehicles is stored as a patch; the result is the same either way.
 _PATCHED_SHARE = 0.5
 
+# Spark sizes tasks by compressed bytes, of which an observation takes one or two. Many are dealt out by their number.
+_TASK_ROWS = 250_000
+
 
 def _periods(table: VersionedTable, since: int = -_NEVER, before: int = _NEVER + 1) -> list[int]:
     return [period for period in map(int, table.partitions()) if since <= period < before]
@@ -71,6 +74,10 @@ class _RunsJob(StreamJob):
     def finish(self, runs: DataFrame) -> DataFrame:
         """Runs as they are stored, with the ``period`` in which they end."""
 
+    def deal(self, observations: DataFrame, tasks: int) -> DataFrame:
+        """Many observations, arranged for so many tasks to combine."""
+        return observations
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rule, hours = self.rule(), self.period_s // HOUR
         observed = self.observe(batch).withColumn("period", floor_div(rule.timeline.block, hours))
@@ -90,7 +97,7 @@ class _RunsJob(StreamJob):
             else:
                 table.patch(rows, vehicles, periods, batch_id)
 
-        pieces = rule.cut(self.combine(concerned(self.observations.read(touched))))
+        pieces = self._cut(concerned(self.observations.read(touched)))
         store(self.pieces, pieces.withColumn("period", floor_div(BLOCK, hours)), touched)
         since = min(touched, default=0) - self.looks_back
         self._update_openings(since, batch_id)
@@ -98,6 +105,12 @@ class _RunsJob(StreamJob):
         runs = self.finish(rule.stitch(concerned(pieces))).where(F.col("period") >= since)
         store(self.runs, runs, {*_periods(self.runs, since), *touched})
 
+    def _cut(self, observations: DataFrame) -> DataFrame:
+        tasks = observations.count() // _TASK_ROWS
+        if tasks <= self.spark.sparkContext.defaultParallelism:
+            return self.rule().cut(self.combine(observations))
+        return self.rule().cut(self.combine(self.deal(observations, tasks)), tasks)
+
     def _few_vehicles(self, batch: DataFrame, touched: list[int]) -> DataFrame | None:
         """The batch's vehicles, unless they are so large a part of the fleet that rewriting all is cheaper."""
         if not self.runs.exists():
@@ -243,6 +256,10 @@ class VehicleSessions(_ShortGapsJob):
     def observe(self, batch: DataFrame) -> DataFrame:
         return batch
 
+    def deal(self, observations: DataFrame, tasks: int) -> DataFrame:
+        # Few rows are equal, so counting them before the shuffle would hold a whole split in memory.
+        return observations.repartition(tasks, *self.columns)
+
     def combine(self, observations: DataFrame) -> DataFrame:
         return observations.groupBy(*self.columns).agg(F.count("*").alias("n"))
 
