@@ -4,8 +4,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from steerline.models.map_matching import match_to_routes
 from steerline.streaming import runs
-from tests.support import assert_rows, written_plans
+from tests import small_city
+from tests.support import archive_table, assert_rows, written_plans
 
 
 def test_sessions_are_found_by_more_tasks_as_the_observations_grow(spark, tmp_path, monkeypatch):
@@ -19,3 +21,11 @@ def test_sessions_are_found_by_more_tasks_as_the_observations_grow(spark, tmp_pa
     for last_key in ("linha", "_block"):
         assert re.search(rf"{last_key}#\w+, {tasks}\), REPARTITION_BY_NUM", "".join(written))
     assert_rows(job.result().select("codigo", "n_records", "state"), [(code, 5 * tasks, "open") for code in "01"])
+
+
+def test_candidates_for_a_small_catalogue_are_neither_stored_nor_shuffled(spark):
+    positions = archive_table(spark, "bus_positions", [])
+    with written_plans(spark) as written:
+        match_to_routes(positions, archive_table(spark, "routes", small_city.catalogue()))
+    assert "cost#" in "".join(written)
+    assert not re.search(r"\) (Exchange|WriteFiles)\nInput .*\bcost#", "".join(written))
