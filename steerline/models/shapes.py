@@ -92,8 +92,8 @@ def infer_route_shapes(positions: DataFrame, spacing_m: float = 150, passes: int
     few fixes for the wanted spacing; ``spacing_m`` is what it got. A route with ``no usable trip``, that
     is none of some length and like its others, has one row without a point.
     """
-    fixes = without_jumps(located_fixes(positions, ROUTE_ID, "linha", "sentido", usable=has_route()))
-    points = materialize(number_trips(fixes, ROUTE_ID), "trip-points")
+    fixes = without_jumps(located_fixes(positions, ROUTE_ID, usable=has_route()))
+    points = materialize(number_trips(fixes, ROUTE_ID).drop("datahora"), "trip-points")
     placed = materialize(_placed_fixes(points, spacing_m), "placed")
     path = materialize(_medians(placed), "path")
     for _ in range(passes):

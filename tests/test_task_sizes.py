@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from steerline.models.map_matching import match_to_routes
+from steerline.models.shapes import infer_route_shapes
 from steerline.streaming import runs
 from tests import small_city
 from tests.support import archive_table, assert_rows, written_plans
@@ -29,3 +30,9 @@ def test_candidates_for_a_small_catalogue_are_neither_stored_nor_shuffled(spark)
         match_to_routes(positions, archive_table(spark, "routes", small_city.catalogue()))
     assert "cost#" in "".join(written)
     assert not re.search(r"\) (Exchange|WriteFiles)\nInput .*\bcost#", "".join(written))
+
+
+def test_shapes_are_learned_from_fixes_without_their_line_and_direction(spark):
+    with written_plans(spark) as written:
+        infer_route_shapes(archive_table(spark, "bus_positions", []), passes=0)
+    assert written and not re.search(r"\) (Exchange|WriteFiles)\nInput .*\b(linha|sentido)#", "".join(written))
