@@ -9,7 +9,7 @@ import pytest
 from steerline.llm import jobs
 from steerline.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from tests.llm.corpus import assert_keeps_clashing_columns, documents, edited, prose, sample_rows, words
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, written_plans
 
 
 def brute_force(rows: list[tuple[int, str]], threshold: Fraction) -> list[tuple[int, str, list[int]]]:
@@ -84,6 +84,12 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(documents(spark, []), cell_bits=4).isEmpty()
 
 
+def test_no_python_runs_on_the_executors(spark):
+    with written_plans(spark) as written:
+        cleaned = remove_similar_lines(documents(spark, [(1, "a b c d e"), (2, "a b c d")]), cell_bits=4)
+    assert written and not re.search("Python|Pandas|Arrow", "".join([*written, plan_of(cleaned)]))
+
+
 def test_the_job_equals_brute_force(spark, archives):
     expected = brute_force(sample_rows(archives / "sf0.001", "documents", "doc_id", "text"), Fraction("0.8"))
     assert_rows(jobs.texts_without_similar_lines(spark, str(archives / "sf0.001")).drop("n_removed_lines"), expected)
