@@ -229,7 +229,7 @@ def step_join_workflow(spark: SparkSession, data_dir: str, out: str | None = Non
     inbox = Inbox(spark, f"{root}/inbox", records.schema)
     # A row that lies exactly on a watermark is late, so the delay is a little longer than the disorder.
     watermarks = [Watermark("captured_at", "2 hours 1 second", view) for view in ("input1", "input2")]
-    steps = [FAST_STEP, Step(AROUND_ALERTS_SQL, {"bound": bound_s}, watermarks)]
+    steps = [FAST_STEP, Step(AROUND_ALERTS_SQL, {"bound": bound_s}, watermarks, within=":bound seconds")]
 
     for arrived in split_at(records, "captured_at", [F.timestamp_micros(F.lit(cut)) for cut in thirds]):
         inbox.deliver(arrived)

@@ -73,6 +73,9 @@ class Step:
       makes false. An empty key is the whole result. With ``sets`` it sees each distinct input row once.
 
     ``functions`` maps names in the SQL to the user's own functions, each given as ``module:attribute``.
+
+    An inner join of two inputs with watermarks may promise that the times of matching rows are ``within`` a span,
+    such as ``2 minutes`` or ``:bound seconds``. It then stores only the rows that wait, which is faster on a backlog.
     """
 
     sql: str
@@ -82,6 +85,7 @@ class Step:
     key: Sequence[str] | None = None
     sets: bool = False
     functions: Mapping[str, str] = field(default_factory=dict)
+    within: str | None = None
 
     def __post_init__(self):
         """Lists and tuples compare equal, so that a saved step is not taken for an edit."""
@@ -94,7 +98,7 @@ class Step:
         """A step whose declarations are comments in its SQL, each on a line of its own. Other comments are ignored.
 
         They are ``-- @watermark [view.]column delay``, ``-- @snapshots key [size]``, ``-- @key [column ...]``,
-        ``-- @sets`` and ``-- @function name module:attribute``.
+        ``-- @within span``, ``-- @sets`` and ``-- @function name module:attribute``.
         """
         step = cls(sql, params or {})
         for kind, rest in _DECLARATION.findall(sql or ""):
@@ -103,6 +107,8 @@ class Step:
                     view, _, column = qualified.rpartition(".")
                     mark = Watermark(column, " ".join(delay), view or None)
                     step = replace(step, watermarks=[*step.watermarks, mark])
+                case ["within", *span]:
+                    step = replace(step, within=" ".join(span))
                 case ["snapshots", key, *size]:
                     step = replace(step, snapshots=Snapshots(key, *size[:1]))
                 case ["key", *columns]:

@@ -8,6 +8,7 @@ from steerline.plans.steps import Binding, StepRefused
 from steerline.streaming.changes import CHANGE
 from steerline.streaming.kinds.appending import AppendingStep
 from steerline.streaming.kinds.base import StepKind
+from steerline.streaming.kinds.joining import BoundedJoinStep
 from steerline.streaming.kinds.revising import KeyedStep, RowwiseStep
 from steerline.streaming.kinds.snapshots import SnapshotStep
 from steerline.streaming.kinds.watermarked import WatermarkedStep
@@ -18,6 +19,8 @@ def kind_of(binding: Binding, schemas: Mapping[str, StructType]) -> type[StepKin
     step, named = binding.step, binding.step.names()
     if bool(step.watermarks) + bool(step.snapshots) + (step.key is not None) > 1:
         raise StepRefused(binding.number, "it may declare only one of watermarks, snapshots and a key")
+    if step.within and not step.watermarks:
+        raise StepRefused(binding.number, "a join within a span needs a watermark on each of its inputs")
     if step.key is not None:
         return KeyedStep
     if step.sets:
@@ -26,4 +29,6 @@ def kind_of(binding: Binding, schemas: Mapping[str, StructType]) -> type[StepKin
         if step.watermarks or step.snapshots:
             raise StepRefused(binding.number, "rows of its input can be withdrawn, so no window or snapshot is final")
         return RowwiseStep
+    if step.within:
+        return BoundedJoinStep
     return SnapshotStep if step.snapshots else WatermarkedStep if step.watermarks else AppendingStep

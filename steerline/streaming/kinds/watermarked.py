@@ -16,14 +16,14 @@ from steerline.streaming import state
 from steerline.streaming.job import FileSink
 from steerline.streaming.kinds.base import Footprint, StepKind, Views, tagged, untagged
 
-_RESULT, _DUE, _BATCH = "_result", "_due_at", "_batch"
+_RESULT, DUE, BATCH = "_result", "_due_at", "_batch"
 
 
 def late_rows(sink: FileSink, view: str, schema: StructType) -> DataFrame:
     """The rows of one input that came too late for the step that writes to this sink."""
-    row = StructType(list(schema)).add(_DUE, "timestamp")
-    stored = FileSink(sink.spark, f"{sink.root}/late").read(StructType().add(view, row).add(_BATCH, "long"))
-    return untagged(stored, view, _BATCH)
+    row = StructType(list(schema)).add(DUE, "timestamp")
+    stored = FileSink(sink.spark, f"{sink.root}/late").read(StructType().add(view, row).add(BATCH, "long"))
+    return untagged(stored, view, BATCH)
 
 
 class WatermarkedStep(StepKind):
@@ -45,9 +45,9 @@ class WatermarkedStep(StepKind):
     def _with_due_time(self, views: Views, mark: Watermark) -> DataFrame:
         view = mark.view or self.bind.view
         if not (call := self._window_call(mark)):
-            return views[view].withColumn(_DUE, F.col(quoted(mark.column)))
+            return views[view].withColumn(DUE, F.col(quoted(mark.column)))
         unmarked = replace(self.bind, step=replace(self.step, watermarks=()))
-        return unmarked(views, f"SELECT *, {call}.end AS {_DUE} FROM {view}")
+        return unmarked(views, f"SELECT *, {call}.end AS {DUE} FROM {view}")
 
     def _windows(self) -> str:
         """The windows around one instant, which are the same however their length is spelt."""
@@ -77,13 +77,13 @@ class WatermarkedStep(StepKind):
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             limit = F.timestamp_millis(F.lit(state.lateness_limit_ms(self.spark, self.sink.checkpoint, batch_id)))
-            overdue = reduce(or_, (F.col(view)[_DUE] <= limit for view in batch.columns if view != _RESULT))
+            overdue = reduce(or_, (F.col(view)[DUE] <= limit for view in batch.columns if view != _RESULT))
             kept = batch.where(F.col(_RESULT).isNotNull() | (overdue & F.lit(footprint.keeps_state))).persist()
             try:
                 # The state is saved by running the batch, also one whose rows an earlier attempt has stored.
                 kept.count()
                 missed = kept.where(F.col(_RESULT).isNull()).drop(_RESULT)
-                late.append(missed.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+                late.append(missed.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
                 self._emit(untagged(kept, _RESULT), batch_id)
             finally:
                 kept.unpersist()

@@ -14,7 +14,7 @@ from steerline.sources.inference import Inference, as_schema, text_schema, with_
 from steerline.storage.folders import CommitLog, Location
 from steerline.streaming import changes, state
 from steerline.streaming.job import DEFAULT_INTERVAL, FileSink
-from steerline.streaming.kinds import kind_of, watermarked
+from steerline.streaming.kinds import joining, kind_of, watermarked
 from steerline.streaming.kinds.base import Deployment, Footprint
 from steerline.streaming.progress import ROWS_IN, ProgressLog, counted
 from steerline.streaming.trial import swap_objection, try_steps
@@ -266,7 +266,12 @@ class Workflow:
         return state.open_groups(self.spark, self.sink(number).checkpoint)
 
     def waiting_rows(self, number: int, side: str) -> DataFrame:
-        """The rows that a step keeps for the ``left`` or ``right`` side of its join, from its saved state."""
+        """The rows that a step keeps for the ``left`` or ``right`` side of its join, from its saved state.
+
+        The sides of a join ``within`` a span go by the names of its inputs.
+        """
+        if self._stage(number).step.within:
+            return joining.waiting_rows(self.sink(number), side)
         return state.waiting_rows(self.spark, self.sink(number).checkpoint, side)
 
     def sink(self, number: int) -> FileSink:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from steerline.jobs.step_kinds import AROUND_ALERTS_SQL
+from steerline.jobs.step_kinds import AROUND_ALERTS_SQL, step_join_workflow
 from steerline.plans.steps import Step, StepRefused, Watermark, run_chain
 from tests.chains import OFTEN, Chain, forget_last_commit, minute
 from tests.support import assert_rows
@@ -97,6 +97,59 @@ def test_a_join_of_two_inputs_equals_the_batch_join_and_forgets_old_rows(spark,
     assert_rows(workflow.run().late_rows(2, "input1").select("record_id"), [(999,)])
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_join_within_a_span_equals_the_batch_join_and_stores_only_waiting_rows(spark, tmp_path, files_per_batch):
+    draw = random.Random(1)
+    times = sorted((draw.randrange(600) / 4 for _ in range(300)), key=lambda time: time + 9 * draw.random())
+    rows = [(n, minute(time), draw.choice(["a", "b", None]), 0.0, None, draw.random()) for n, time in enumerate(times)]
+    rows += [rows[-1], (300, None, "a", 0.0, None, 0.9)]
+    columns = "record_id int, captured_at timestamp, codigo string, latitude double, longitude int, velocidade double"
+    marks = [Watermark("captured_at", "10 minutes", view) for view in ("input1", "input2")]
+    chain = Chain(spark, tmp_path, columns, files_per_batch)
+    steps = [f"{ALL} WHERE velocidade > 0.7", Step(AROUND_ALERTS_SQL, {"bound": 120}, marks, within=":bound seconds")]
+
+    forget_last_commit(chain.deliver(*rows[:100]).open(*steps).run(), 2)
+    with chain.open().start(OFTEN) as first_step_behind:
+        first_step_behind.queries[1].stop()
+        chain.deliver(*rows[100:200])
+        first_step_behind.queries[2].processAllAvailable()
+    workflow = chain.deliver(*rows[200:]).open().run()
+
+    assert_rows(workflow.output(), run_chain(chain.inbox.read(), steps))
+    timed = [row for row in rows if row[1]]
+    oldest = max(row[1] for row in timed if row[5] > 0.7) - (minute(12) - minute(0))
+    for view, least_speed in (("input1", -1), ("input2", 0.7)):
+        expected = [row[:1] for row in timed if row[1] >= oldest and row[5] > least_speed]
+        assert_rows(workflow.waiting_rows(2, view).select("record_id"), expected)
+    chain.deliver((999, minute(3), "a", 0.0, None, 0.0))
+    assert_rows(workflow.run().late_rows(2, "input1").select("record_id", "_due_at"), [(999, minute(3))])
+
+
+def test_the_alert_job_keeps_its_backlog_out_of_the_state_store(spark, archives, tmp_path):
+    assert not step_join_workflow(spark, str(archives / "sf0.001"), str(tmp_path)).isEmpty()
+    assert list(tmp_path.rglob("waiting/data/*")) and not list(tmp_path.rglob("checkpoint/state"))
+
+
+@pytest.mark.parametrize(
+    "span, join, reason",
+    [
+        ("5 minutes", "LEFT JOIN input1", "inner join"),
+        ("5 minutes", "JOIN input2", "inner join"),
+        (":unknown seconds", "JOIN input1", "span|INTERVAL"),
+    ],
+)
+def test_a_span_is_refused_where_joining_batch_by_batch_would_be_wrong(spark, tmp_path, span, join, reason):
+    stop_after = f"""
+    -- @watermark input1.at 1 minute
+    -- @watermark at 1 minute
+    -- @within {span}
+    SELECT fast.linha, stop.at FROM input2 AS fast {join} AS stop
+    ON stop.linha = fast.linha AND stop.at > fast.at AND stop.at <= fast.at + INTERVAL 5 MINUTES
+    """
+    with pytest.raises(StepRefused, match=reason):
+        Chain(spark, tmp_path, ROWS).open(f"{ALL} WHERE speed > 60", stop_after)
+
+
 def test_sessions_close_and_a_later_step_can_aggregate_them_again(spark, tmp_path):
     sessions = """
     -- @watermark at 1 minute
