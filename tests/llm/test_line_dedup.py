@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from steerline.llm import jobs
-from steerline.llm.line_dedup import drop_similar_lines, remove_similar_lines
+from steerline.llm.line_dedup import _levels, drop_similar_lines, remove_similar_lines
 from tests.llm.corpus import assert_keeps_clashing_columns, documents, edited, prose, sample_rows, words
 from tests.support import assert_rows, plan_of, written_plans
 
@@ -90,6 +90,13 @@ def test_no_python_runs_on_the_executors(spark):
     assert written and not re.search("Python|Pandas|Arrow", "".join([*written, plan_of(cleaned)]))
 
 
+def test_the_word_frequencies_that_every_task_gets_take_one_byte_a_cell(spark):
+    levels = _levels(documents(spark, [(1, " ".join(["word"] * 5000))]), cell_bits=4)
+    table = spark.range(1).select(levels.alias("levels"))
+    assert table.dtypes == [("levels", "array<tinyint>")]
+    assert sorted(table.first().levels) == [0] * 15 + [36]
+
+
 def test_the_job_equals_brute_force(spark, archives):
     expected = brute_force(sample_rows(archives / "sf0.001", "documents", "doc_id", "text"), Fraction("0.8"))
     assert_rows(jobs.texts_without_similar_lines(spark, str(archives / "sf0.001")).drop("n_removed_lines"), expected)
