@@ -5,8 +5,9 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from steerline.llm import jobs
+from steerline.llm import jobs, line_dedup
 from steerline.llm.line_dedup import _levels, drop_similar_lines, remove_similar_lines
 from tests.llm.corpus import assert_keeps_clashing_columns, documents, edited, prose, sample_rows, words
 from tests.support import assert_rows, plan_of, written_plans
@@ -80,6 +81,32 @@ def test_awkward_rows_have_their_stated_results(spark):
     assert_rows(kept.select("doc_id", "text"), [(doc_id, after) for doc_id, _, after in cases if doc_id != 3])
 
 
+def test_lines_that_have_only_exact_copies_are_not_searched_for_partners(spark, monkeypatch):
+    with_leaders, searched = line_dedup._with_leaders, []
+
+    def watched(suspects, jaccard):
+        searched.extend(row.line for row in suspects.select("line").collect())
+        return with_leaders(suspects, jaccard)
+
+    monkeypatch.setattr(line_dedup, "_with_leaders", watched)
+    text = "\n".join(" ".join(f"w{line}x{word}" for word in range(20)) for line in range(30))
+    rows = [(1, f"{text}\n \t\n{text}"), (2, f" \t\n{text}"), (3, "a b c d e\na b c d"), (4, "a b c d\na b c d e")]
+    with written_plans(spark) as written:
+        cleaned = remove_similar_lines(documents(spark, rows), cell_bits=12)
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), brute_force(rows, Fraction("0.8")))
+    assert sorted(searched) == ["a b c d", "a b c d e"]
+    assert "AS levels#" not in "".join(written), "the word frequencies are copied into every row"
+
+
+def test_words_that_share_a_code_stay_different_words(spark):
+    vocabulary = spark.range(300_000).select(F.format_string("w%d", "id").alias("word"))
+    groups = vocabulary.groupBy(line_dedup._codes(F.col("word"))[0]).agg(F.collect_list("word").alias("words"))
+    one, other = groups.where(F.size("words") == 2).first().words
+    rows = list(enumerate([f"{one} {other} a b", f"{one} {other} a b c", f"{one} x y", f"{other} x y"]))
+    cleaned = remove_similar_lines(documents(spark, rows), cell_bits=4)
+    assert_rows(cleaned.select("doc_id", "removed_lines"), [(0, []), (1, [0]), (2, []), (3, [])])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(documents(spark, []), cell_bits=4).isEmpty()
 
